@@ -1,0 +1,70 @@
+"""Loading car measurements and saving a full profile of them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from statloom.operators import binning, frequencies, ranking, statistics
+from statloom.operators.layout import stack_tagged
+from statloom.session import run_concurrently
+from statloom.sources.csv_files import infer_schema, read_csv
+from statloom.sources.tables import SCHEMAS
+from statloom.sources.warehouse import Warehouse
+
+CARS = "car_specs"
+MEASURES = ("mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb", "wheels")
+PREVIEW_ROWS = 5
+
+
+def read_car_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose first column, the car's name, has no heading.
+
+    Types are inferred, except for the name: a model called ``007`` stays text. The known columns
+    are then brought to the types of the car table, since nothing can be inferred for an empty one.
+    """
+    _, *inferred = infer_schema(spark, path)
+    cars = read_csv(spark, path, StructType([StructField("name", StringType()), *inferred]))
+    known = (field for field in StructType.fromDDL(SCHEMAS[CARS]) if field.name in cars.columns)
+    return cars.select(*(cars[field.name].cast(field.dataType) for field in known))
+
+
+def load_car_csv(warehouse: Warehouse, path: str) -> DataFrame:
+    """Store the cars from CSV files as a table and return it."""
+    return warehouse.replace(CARS, read_car_csv(warehouse.spark, path))
+
+
+def preview(cars: DataFrame) -> DataFrame:
+    """The first and the last rows in file order."""
+    sides = {
+        "head": ranking.head(cars, PREVIEW_ROWS, ["row_no"]),
+        "tail": ranking.tail(cars, PREVIEW_ROWS, ["row_no"]),
+    }
+    return stack_tagged(sides, "side")
+
+
+def gearbox_values(cars: DataFrame) -> DataFrame:
+    """The distinct numbers of gears and kinds of transmission, in order of first appearance."""
+    values = frequencies.unique_values(cars, ["gear", "am"], "row_no")
+    return values.withColumnsRenamed({"first": "first_row_no", "n": "n_cars"})
+
+
+def gearbox_grid(cars: DataFrame) -> DataFrame:
+    """The number of cars for every combination of gears and transmission, zeros included."""
+    return frequencies.complete_grid(cars, "gear", "am").withColumnRenamed("n", "n_cars")
+
+
+def run_profile(warehouse: Warehouse, cars: DataFrame) -> DataFrame:
+    """Save each part of the profile as a table ``profile_<part>``, and return the summary."""
+    parts = {
+        "summary": lambda: statistics.describe(cars, MEASURES),
+        "shape": lambda: statistics.table_shape(cars),
+        "columns": lambda: statistics.column_info(cars),
+        "preview": lambda: preview(cars),
+        "gearbox_values": lambda: gearbox_values(cars),
+        "gearbox_grid": lambda: gearbox_grid(cars),
+        "histograms": lambda: binning.histograms(cars, MEASURES),
+        "correlations": lambda: statistics.correlation_matrix(cars, MEASURES),
+    }
+    run_concurrently(
+        warehouse.spark, lambda part: warehouse.replace(f"profile_{part}", parts[part]()), parts
+    )
+    return warehouse.read("profile_summary")

@@ -1,0 +1,37 @@
+"""The ready-made queries restated in DuckDB's SQL, as an independent check of their results.
+
+Each statement is a file ``sql/<name>.sql`` beside the code that it checks, and reads the input
+tables as views. A line ``-- uses: a, b`` makes other statements available as tables.
+"""
+
+import re
+from pathlib import Path
+
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
+def statement(name: str) -> str:
+    """The named statement, complete with those that it uses."""
+    return with_dependencies(_text(name))
+
+
+def with_dependencies(text: str) -> str:
+    """A statement with everything that it uses, directly or not, put before it."""
+    used = [f"{name} AS MATERIALIZED (\n{_text(name)})" for name in _dependencies(text)]
+    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{text})" if used else text
+
+
+def _dependencies(text: str) -> list[str]:
+    names = []
+    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+        for name in line.split(", "):
+            names += [*_dependencies(_text(name)), name]
+    return list(dict.fromkeys(names))
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")

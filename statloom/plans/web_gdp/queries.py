@@ -9,11 +9,6 @@ from statloom.sources.tables import read_table
 from statloom.sources.warehouse import Warehouse
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched pages, spread over all cores."""
-    return spread(read_table(spark, data_dir, "gdp_pages"), "page_id")
-
-
 def html_gdp_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded table of countries with region, GDP in billions and rank position."""
     return _loaded(spark, data_dir).read(jobs.GDP_TABLE)
@@ -51,17 +46,17 @@ def html_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned cells of every page's GDP table, before any validation."""
-    return audits.table_cells(read_pages(spark, data_dir))
+    return audits.table_cells(_pages(spark, data_dir))
 
 
 def html_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's name and source organisation, from the two header rows."""
-    return audits.table_headers(read_pages(spark, data_dir))
+    return audits.table_headers(_pages(spark, data_dir))
 
 
 def html_table_text_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's plain text, saved as a JSON snapshot and read back."""
-    texts = audits.table_texts(read_pages(spark, data_dir))
+    texts = audits.table_texts(_pages(spark, data_dir))
     return save_snapshot(_scratch(spark), "table_texts", texts)
 
 
@@ -85,8 +80,12 @@ def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_names(*_inputs(spark, data_dir))
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "gdp_pages"), "page_id")
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_pages(spark, data_dir), read_table(spark, data_dir, "country_regions")
+    return _pages(spark, data_dir), read_table(spark, data_dir, "country_regions")
 
 
 def _scratch(spark: SparkSession) -> Warehouse:

@@ -78,7 +78,11 @@ class Warehouse:
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows by column name. Columns left out get their default, or else null."""
-        self.spark.sql(f"INSERT INTO {self.sql_name(name)} BY NAME TABLE {{rows}}", rows=rows)
+        table = self.sql_name(name)
+        # A micro-batch belongs to its stream's session, and each session caches file listings.
+        rows.sparkSession.catalog.refreshTable(table)
+        rows.sparkSession.sql(f"INSERT INTO {table} BY NAME TABLE {{rows}}", rows=rows)
+        self.spark.catalog.refreshTable(table)
 
     def insert_values(self, name: str, columns: Sequence[str], values: Sequence[tuple]) -> None:
         """Append literal rows for the listed columns, in one write."""

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_ARRAY_LENGTH = 2**31 - 1
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
@@ -19,7 +21,7 @@ def constant(value: list | dict, data_type: str) -> Column:
 
 def skip(array: Column, n: int) -> Column:
     """An array without its first ``n`` elements."""
-    return F.filter(array, lambda _, place: place >= n)
+    return F.slice(array, n + 1, _MAX_ARRAY_LENGTH - n)
 
 
 def quoted(name: str) -> str:

@@ -18,6 +18,7 @@ from statloom.functions.text import strip_white_space
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _TAG = r"<[A-Za-z/!?][^<>]*+>"
+_INNERMOST_FOOTNOTE = r"<sup[\s>][^<]*+(?:<(?!/?sup[\s>])[^<]*+)*+</sup\s*>"
 _ENTITY_OR_TEXT = r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z0-9]+;?)?|[^&]+"
 
 # Spark searches a map from its start, and code point order puts the common entities first.
@@ -63,51 +64,44 @@ def column_spans(row: Column, tag: str) -> Column:
 
 
 def drop_footnotes(markup: Column) -> Column:
-    """Remove the content of ``sup`` elements, however deeply they nest."""
-
-    def keep_outside(state: Column, piece: Column) -> Column:
-        step = F.when(piece.rlike(r"\A<sup[\s>]"), 1).when(piece.rlike(r"\A</sup\s*>"), -1)
-        depth = F.greatest(state["depth"] + step.otherwise(0), F.lit(0))
-        kept = F.when(depth == 0, F.concat(state["kept"], piece)).otherwise(state["kept"])
-        return F.struct(depth.alias("depth"), kept.alias("kept"))
-
-    pieces = F.regexp_extract_all(markup, F.lit(r"(?s).+?(?=</?sup[\s>]|\z)"), 0)
-    start = F.expr("struct(0 AS depth, '' AS kept)")
-    outside = F.aggregate(pieces, start, keep_outside)["kept"]
-    return F.when(markup.contains("<sup"), outside).otherwise(markup)
-
-
-def strip_tags(markup: Column) -> Column:
-    """Remove all tags and keep the text between them."""
-    return F.when(markup.contains("<"), F.regexp_replace(markup, _TAG, "")).otherwise(markup)
+    """Remove ``sup`` elements with their content, from the inside out if they nest."""
+    passes = F.array_repeat(F.lit(0), F.regexp_count(markup, F.lit("<sup")))
+    dropped = F.aggregate(
+        passes, markup, lambda left, _: F.regexp_replace(left, _INNERMOST_FOOTNOTE, "")
+    )
+    return F.when(markup.contains("<sup"), dropped).otherwise(markup)
 
 
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric entities exactly once; unknown names stay as they are."""
     named = constant(_NAMED_ENTITIES, "map<string,string>")
 
-    def decode(piece: Column) -> Column:
+    def decode_piece(piece: Column) -> Column:
         return (
             F.when(~piece.startswith("&"), piece)
             .when(piece.startswith("&#"), let(_code_point(piece), _character))
             .otherwise(F.coalesce(named[piece], piece))
         )
 
-    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
-    decoded = F.array_join(F.transform(pieces, decode), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    def decode_rest(rest: Column) -> Column:
+        pieces = F.regexp_extract_all(rest, F.lit(_ENTITY_OR_TEXT), 0)
+        decoded = F.array_join(F.transform(pieces, decode_piece), "")
+        return F.when(rest.contains("&"), decoded).otherwise(rest)
+
+    # Most texts have no entity but this one, and then needn't be taken apart.
+    return let(F.regexp_replace(text, "&(?:nbsp|#160);", "\N{NO-BREAK SPACE}"), decode_rest)
 
 
 def plain_text(markup: Column) -> Column:
-    """All text of the markup, footnotes and white space included."""
-    return let(let(markup, strip_tags), decode_entities)
+    """All text between the tags, footnotes and white space included."""
+    return decode_entities(F.regexp_replace(markup, _TAG, ""))
 
 
-def clean_cells(cells: Column) -> Column:
-    """The texts of an array of cells, without footnotes, tags, entities and outer white space."""
-    for step in (drop_footnotes, strip_tags, decode_entities, strip_white_space):
-        cells = F.transform(cells, step)
-    return cells
+def cell_text(markup: Column) -> Column:
+    """A cell's text, without footnotes and outer white space."""
+    is_marked_up = markup.contains("<") | markup.contains("&")
+    text = F.when(is_marked_up, plain_text(drop_footnotes(markup))).otherwise(markup)
+    return strip_white_space(text)
 
 
 def _code_point(entity: Column) -> Column:

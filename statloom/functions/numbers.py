@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _LEADING_NUMBER = r"\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
 
@@ -28,25 +28,16 @@ def scale_round(value: Column, divisor: float = 1, digits: int = 2) -> Column:
     return F.rint(value / float(divisor) * factor) / factor
 
 
-def try_parse_number(text: Column) -> Column:
-    """Read a plain decimal number that may have thousands commas.
-
-    Null stays null and any other text gives NaN, which keeps "missing" and "malformed" apart.
-    """
-    digits = F.replace(text, F.lit(","))
-    return F.when(~digits.rlike(_PLAIN_DECIMAL), math.nan).otherwise(digits.try_cast("double"))
-
-
 def parse_number(text: Column) -> Column:
-    """Like :func:`try_parse_number`, but malformed text fails the job."""
-    number = try_parse_number(text)
+    """Read a plain decimal number that may have thousands commas. Other text fails the job."""
+    digits = F.replace(text, F.lit(","))
     error = F.raise_error(F.concat(F.lit("not a number: "), text))
-    return F.when(F.isnan(number), error).otherwise(number)
+    return F.when(~digits.rlike(rf"\A{PLAIN_DECIMAL}\z"), error).otherwise(digits.cast("double"))
 
 
 def nullable_int(value: Column) -> Column:
-    """A double as a 64-bit integer; null if it is missing, not whole or out of range."""
-    return F.when(F.rint(value) == value, value.try_cast("bigint"))
+    """A double that holds a whole number as a 64-bit integer. NaN becomes null."""
+    return F.nanvl(value, F.lit(None)).cast("bigint")
 
 
 def leading_number(text: Column) -> Column:

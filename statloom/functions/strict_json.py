@@ -1,41 +1,44 @@
-"""JSON parsing that accepts exactly one complete, standard JSON value.
+"""JSON parsing that accepts standard JSON only and never converts a value to fit a type.
 
-Spark's parsers stop after the first value and ignore what follows it. Here the text is put in
-an array before a checksum of itself; the checksum comes out as the second element only if the
-text was one value and nothing more.
+Spark's parsers stop after the first value and ignore what follows it. To notice that, a text is
+put in an array before a checksum of itself; the checksum comes out as the second element only if
+the text was one value and nothing more.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statloom.functions.expressions import let
+from statloom.functions.expressions import let, quoted
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MISFIT = "_misfit"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value; false for null."""
+    return F.get(_beside_checksum(text), 1).eqNullSafe(_checksum(text))
 
 
 def unquote_json(text: Column) -> Column:
     """The content of a text that is one JSON string, unescaped once; otherwise null."""
-    checksum = _checksum(text)
-    parsed = F.from_json(_enclose(text, checksum), "array<string>", _STANDARD_JSON)
-    content = let(parsed, lambda pair: F.when(F.get(pair, 1) == checksum, F.get(pair, 0)))
+    content = let(
+        _beside_checksum(text),
+        lambda pair: F.when(F.get(pair, 1) == _checksum(text), F.get(pair, 0)),
+    )
     return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith('"'), content)
 
 
-def parse_json(text: Column) -> Column:
-    """The text as a variant if it is one JSON value; otherwise null."""
-    checksum = _checksum(text)
-    return let(
-        F.try_parse_json(_enclose(text, checksum)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == checksum,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-
+def typed_member(text: Column, name: str, data_type: str) -> Column:
+    """A member of a JSON object; null if it is absent or any part of it doesn't fit the type.
 
-def is_number_or_null(value: Column) -> Column:
-    """Whether a variant is a JSON number or null. Text that spells a number is neither."""
-    return F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE|VOID)")
+    Meant for nested maps of numbers: any JSON value fits a ``string``.
+    """
+    parsed = F.from_json(text, f"{quoted(name)} {data_type}, {_MISFIT} string", _STANDARD_JSON)
+    return let(parsed, lambda record: F.when(record[_MISFIT].isNull(), record[name]))
 
 
 def is_text_or_null(value: Column) -> Column:
@@ -47,5 +50,6 @@ def _checksum(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _enclose(text: Column, checksum: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))
+def _beside_checksum(text: Column) -> Column:
+    enclosed = F.concat(F.lit("["), text, F.lit(',"'), _checksum(text), F.lit('"]'))
+    return F.from_json(enclosed, "array<string>", _STANDARD_JSON)

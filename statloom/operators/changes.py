@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import join_lookup
 from statloom.operators.sequences import with_ordinal
 
 
@@ -27,7 +28,7 @@ def update_matching(frame: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     columns = [name for name in updates.columns if name not in keys]
     packed = updates.select(*keys, F.struct(*columns).alias("_update"))
     update = F.col("_update")
-    joined = frame.join(packed, list(keys), "left")
+    joined = join_lookup(frame, packed, keys)
     changed = update_where(joined, update.isNotNull(), {name: update[name] for name in columns})
     return changed.select(*frame.columns)
 

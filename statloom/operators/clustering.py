@@ -12,6 +12,9 @@ from statloom.sources.scratch import checkpointed
 
 Point = Sequence[float]
 
+# MLlib's many passes read about this many rows; the few passes that follow read them all.
+SEEDING_ROWS = 100_000
+
 
 def stable_segments(
     frame: DataFrame,
@@ -23,16 +26,18 @@ def stable_segments(
 ) -> DataFrame:
     """Each row's ``segment`` and its ``distance`` from the mean of that segment.
 
-    MLlib finds the centres, but promises neither that they are the means of their rows nor that
-    all ``k`` have rows. They are refined here until no more than ``unstable_share`` of the rows
-    are nearer to another segment's mean, and there are ``k`` segments if there are that many
-    different points. Segments are numbered from 0 by size descending, then by their lowest id.
+    MLlib proposes centres from a sample. They are refined on all rows until no more than
+    ``unstable_share`` of the rows are nearer to another segment's mean, and there are ``k``
+    segments if there are that many different points. Segments are numbered from 0 by size
+    descending, then by their lowest id.
     """
     points = checkpointed(frame.select(row_id, F.array(*coordinates).alias("point")))
-    if points.isEmpty():
+    n_rows = points.count()
+    if n_rows == 0:
         return points.selectExpr(row_id, "0L AS segment", "0D AS distance")
 
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    sample = points.sample(min(1.0, SEEDING_ROWS / n_rows), seed)
+    vectors = sample.select(array_to_vector(F.col("point")).alias("features"))
     centres = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()
     while True:
         assigned = points.withColumn("cluster", _nearest(centres))
@@ -48,8 +53,8 @@ def stable_segments(
             continue
 
         measured = assigned.withColumns({"segment": segment, "distances": _distances(centres)})
-        (share,) = measured.selectExpr("avg(int(distances[segment] > array_min(distances)))").first()
-        if share <= unstable_share:
+        n_unstable = measured.where("distances[segment] > array_min(distances)").count()
+        if n_unstable <= unstable_share * n_rows:
             return measured.selectExpr(row_id, "bigint(segment)", "distances[segment] AS distance")
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import join_lookup
 from statloom.operators.layout import stack
 from statloom.sources.scratch import checkpointed
 
@@ -24,21 +25,19 @@ def linked_groups(frame: DataFrame, row_id: str, links: Sequence[Sequence[str]])
     for columns in links:
         keyed = frame.dropna(subset=list(columns)).select(F.col(row_id).alias("high"), *columns)
         lowest = keyed.groupBy(*columns).agg(F.min("high").alias("low"), F.count("*").alias("n"))
-        edges.append(keyed.join(lowest.where("n > 1"), list(columns)).select("high", "low"))
+        linked = join_lookup(keyed, lowest.where("n > 1"), columns, "inner")
+        edges.append(linked.select("high", "low"))
 
     members = connected_components(stack(edges)).toDF(row_id, "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        frame.select(row_id)
-        .join(members, row_id, "left")
-        .withColumn("group_id", F.coalesce("group_id", row_id))
-        .join(sizes, "group_id", "left")
-        .select(row_id, "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    grouped = frame.select(row_id).join(members, row_id, "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", row_id))
+    sized = join_lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
+    return sized.select(row_id, "group_id", "group_size")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges in two columns, one row ``(node, root)`` per node that isn't its group's lowest."""
+    """From edges in two columns, ``(node, root)`` of each node that isn't its group's lowest."""
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = checkpointed(edges.where("high <> low").distinct())
@@ -50,12 +49,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return join_lookup(edges, lowest, ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and all its lower neighbours to the lowest of them."""
-    tied = edges.join(_lowest_neighbours(edges), "high")
+    tied = join_lookup(edges, _lowest_neighbours(edges), ["high"], "inner")
     return tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

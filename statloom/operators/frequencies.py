@@ -18,9 +18,11 @@ def group_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def unique_values(frame: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """Each column's distinct values, null included, numbered from 0 by ``first`` appearance.
 
-    ``n`` counts a value's rows and ``n_distinct`` the column's non-null values. The columns need
-    a common type.
+    ``n`` counts a value's rows and ``n_distinct`` the column's non-null values. If the columns
+    differ in type, the values are given as text.
     """
+    if len({frame.schema[name].dataType for name in columns}) > 1:
+        frame = frame.withColumns({name: frame[name].cast("string") for name in columns})
     values = (
         frame.unpivot(order, list(columns), "column_name", "value")
         .groupBy("column_name", "value")

@@ -23,7 +23,7 @@ def table_rows(table: Column, skip_rows: int = 0) -> Column:
 
 def row_cells(row: Column) -> Column:
     """The cleaned texts of a row's data and heading cells. ``colspan`` is ignored."""
-    return markup.clean_cells(markup.elements(row, "td", "th"))
+    return F.transform(markup.elements(row, "td", "th"), markup.cell_text)
 
 
 def table_header(table: Column, row_class: str) -> Column:
@@ -48,7 +48,7 @@ def table_header(table: Column, row_class: str) -> Column:
         texts = F.zip_with(
             F.slice(links, 1, F.size(names)),
             names,
-            lambda link, name: markup.clean_cells(F.array(link, name)),
+            lambda link, name: F.transform(F.array(link, name), markup.cell_text),
         )
         return F.transform(
             texts, lambda pair: F.struct(pair[0].alias("source"), pair[1].alias("name"))

@@ -18,11 +18,14 @@ def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("problem", problem).dropna(subset=["problem"])
 
 
-def require_primary_key(frame: DataFrame, key: str, table: str) -> None:
-    """Raise :class:`KeyViolation` unless the column is filled and unique."""
-    fault = duplicate_keys(frame, [key]).first()
+def check_primary_key(frame: DataFrame, key: str, table: str) -> int | None:
+    """The key's highest value. Raises :class:`KeyViolation` unless it is filled and unique."""
+    counts = frame.groupBy(F.col(key).alias("value")).agg(F.count("*").alias("n_rows"))
+    faulty = F.when(F.expr("value IS NULL OR n_rows > 1"), F.struct("value", "n_rows"))
+    highest, fault = counts.agg(F.max("value"), F.min(faulty)).first()
     if fault:
-        raise KeyViolation(f"{table}.{key} is {fault[key]} in {fault.n_rows} row(s)")
+        raise KeyViolation(f"{table}.{key} is {fault.value} in {fault.n_rows} row(s)")
+    return highest
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -1,17 +1,10 @@
-"""Adding columns from a lookup list, and testing membership in one.
-
-No join here forces a broadcast. Spark broadcasts a list that it finds small enough; otherwise
-both sides are shuffled, and as the large side is always the left one, adaptive execution can
-split a hot key over several tasks.
-"""
-
-from collections.abc import Sequence
+"""Adding columns from a lookup list of any length."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import constant
-from statloom.operators.layout import stack
+from statloom.operators.joins import join_lookup
 
 # Spark searches a map entry by entry, so a longer list is better joined.
 MAX_INLINE_ENTRIES = 2000
@@ -26,7 +19,7 @@ def first_per_key(dimension: DataFrame, key: str, order: str) -> DataFrame:
 
 def enrich(frame: DataFrame, dimension: DataFrame, key: str, dimension_key: str) -> DataFrame:
     """Add the dimension's other columns. A miss gives nulls; a repeated key repeats the row."""
-    return frame.join(dimension.withColumnRenamed(dimension_key, key), key, "left")
+    return join_lookup(frame, dimension.withColumnRenamed(dimension_key, key), [key])
 
 
 def lookup_strict(frame: DataFrame, dimension: DataFrame, key: str, order: str) -> DataFrame:
@@ -37,25 +30,7 @@ def lookup_strict(frame: DataFrame, dimension: DataFrame, key: str, order: str)
     firsts = first_per_key(dimension, key, order).withColumn("_listed", F.lit(True))
     miss = F.raise_error(F.concat_ws(" ", F.lit(f"unknown {key}:"), F.col(key).cast("string")))
     # As a filter, the check holds even if the caller selects none of the new columns.
-    return frame.join(firsts, key, "left").where(F.coalesce("_listed", miss)).drop("_listed")
-
-
-def exclude_keys(frame: DataFrame, keys: Sequence[str], *lists: DataFrame) -> DataFrame:
-    """The rows whose key is in none of the lists. Null keys match nothing."""
-    return frame.join(stack(listed.select(*keys) for listed in lists), list(keys), "left_anti")
-
-
-def with_membership(frame: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the three-valued result of SQL's ``key IN (SELECT key FROM listed)``.
-
-    It is unknown (null) where nothing matches but a comparison involves a null, so
-    ``where(~col(name))`` is ``NOT IN``. Spark's own ``NOT IN`` broadcasts the whole subquery,
-    whatever its size.
-    """
-    values = listed.select(key)
-    found = values.dropna().distinct().withColumn(name, F.lit(True))
-    unknown = values.where(F.col(key).isNull()).exists() | (F.col(key).isNull() & values.exists())
-    return frame.join(found, key, "left").withColumn(name, F.coalesce(name, F.when(~unknown, False)))
+    return join_lookup(frame, firsts, [key]).where(F.coalesce("_listed", miss)).drop("_listed")
 
 
 def with_lookup_map(
@@ -72,9 +47,9 @@ def with_lookup_map(
     if len(inline) <= MAX_INLINE_ENTRIES:
         return frame.withColumn(name, constant(dict(inline), "map<string,string>"))
 
+    asked = frame.select(row_id, F.explode(F.array_distinct(wanted)).alias("key"))
     found = (
-        frame.select(row_id, F.explode(F.array_distinct(wanted)).alias("key"))
-        .join(entries, "key")
+        join_lookup(asked, entries, ["key"], "inner")
         .groupBy(row_id)
         .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias(name))
     )
@@ -99,9 +74,9 @@ def with_nearest_text(frame: DataFrame, text: str, choices: DataFrame) -> DataFr
         distance = F.levenshtein(text, choice["suggestion"]).cast("bigint")
         return F.struct(distance.alias("distance"), choice.alias("choice"))
 
+    asking = frame.withColumn("_pack", F.explode(F.sequence(F.lit(0), F.lit(n_packs - 1))))
     return (
-        frame.withColumn("_pack", F.explode(F.sequence(F.lit(0), F.lit(n_packs - 1))))
-        .join(packs, "_pack", "left")
+        join_lookup(asking, packs, ["_pack"])
         .groupBy(*frame.columns)
         .agg(F.min(F.array_min(F.transform("_choices", scored))).alias("_best"))
         .select(*frame.columns, "_best.choice.suggestion", "_best.distance")

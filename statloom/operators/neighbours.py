@@ -11,6 +11,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import join_lookup
 from statloom.operators.ranking import top_n_per_group
 from statloom.sources.scratch import checkpointed
 
@@ -50,7 +51,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, k)
     return (
-        points.join(nearest, axes)
+        join_lookup(points, nearest, axes, "inner")
         .select("id", F.posexplode(others).alias("place", "found"))
         .selectExpr("id", "place + 1L AS rank", "found.neighbour", "found.distance")
         .withColumnRenamed("id", row_id)

@@ -19,7 +19,9 @@ def exact_quantiles(
     """
     counts = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     weight = F.col("count")
-    ranked = scan_groups(counts, keys, [value], totals={"up_to": weight}, remaining={"above": weight})
+    ranked = scan_groups(
+        counts, keys, [value], totals={"up_to": weight}, remaining={"above": weight}
+    )
     n = F.col("up_to") + F.col("above")
 
     def value_at(position: Column) -> Column:

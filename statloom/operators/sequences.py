@@ -1,9 +1,8 @@
 """Positions, running totals and neighbouring values along a sort order of any length.
 
 A window function puts each group into one task, and a whole table too if there are no groups.
-Here the sorted rows are cut into balanced blocks by range partitioning, so a hot group spans
-many blocks. Each block is processed by itself, and what it has to know about the other blocks
-comes from one summary row per block.
+Here the ordered rows are cut into blocks, so a hot group spans many tasks. Each block is processed
+by itself, and what it has to know about the others comes from one summary row per block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,98 +12,128 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.expressions import constant
+from statloom.functions.expressions import constant, quoted
 from statloom.sources.scratch import checkpointed
 
+# The columns that say in which block a row is, and where in it.
+BLOCK, PLACE = "_block", "_place"
+
+NUMBERS_PER_BLOCK = 2**16
+
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 _NONE: Mapping[str, Column] = MappingProxyType({})
 
 
+def sorted_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows into blocks of about equal size along any order, one block per shuffle partition.
+
+    The range boundaries are sampled, so the blocks are stored to look the same in every pass.
+    """
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+    return checkpointed(ranges.withColumns({BLOCK: F.spark_partition_id(), PLACE: place}))
+
+
+def numbered_blocks(frame: DataFrame, number: str) -> DataFrame:
+    """Cut rows into blocks by a serial number that is unique within each group, such as a line's.
+
+    The numbers themselves bound the size of a block, so this needs no pass over the data.
+    """
+    block = F.expr(f"{quoted(number)} DIV {NUMBERS_PER_BLOCK}")
+    return frame.withColumns({BLOCK: block, PLACE: F.col(quoted(number))})
+
+
 def with_ordinal(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
     """Number all rows without gaps from ``start``. ``order`` has to be unique."""
-    blocks = _sorted_blocks(frame, order)
-    sizes = dict(blocks.groupBy("_block").count().collect())
-    earlier_sizes = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
-    firsts = constant(list(accumulate(earlier_sizes, initial=start)), "array<bigint>")
-    ordinal = firsts[F.col("_block")] + F.col("_place")
-    return blocks.withColumn(name, ordinal).drop("_block", "_place")
+    blocks = sorted_blocks(frame, order)
+    last_block = blocks.rdd.getNumPartitions() - 1
+    sizes = dict(blocks.groupBy(BLOCK).count().collect()) if last_block > 0 else {}
+    firsts = accumulate((sizes.get(block, 0) for block in range(last_block)), initial=start)
+    ordinal = constant(list(firsts), "array<bigint>")[F.col(BLOCK)] + F.col(PLACE)
+    return blocks.withColumn(name, ordinal).drop(BLOCK, PLACE)
 
 
 def scan_groups(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    **wanted: Mapping[str, Column],
+) -> DataFrame:
+    """:func:`scan_blocks` along any ``order`` that is unique within a group."""
+    blocks = sorted_blocks(frame, [*keys, *order])
+    return scan_blocks(blocks, keys, sorted_by_keys=True, **wanted).drop(BLOCK, PLACE)
+
+
+def scan_blocks(
+    blocks: DataFrame,
+    keys: Sequence[str],
     *,
     totals: Mapping[str, Column] = _NONE,
     remaining: Mapping[str, Column] = _NONE,
     preceding: Mapping[str, Column] = _NONE,
     following: Mapping[str, Column] = _NONE,
+    sorted_by_keys: bool = False,
 ) -> DataFrame:
     """Add columns that depend on the rows before or after each row of its group.
 
-    ``order`` has to be unique within a group. Null is a key like any other, and without keys
-    the table is one group. Each mapping goes from a new column's name to the value it is about:
+    Null is a key like any other, and without keys the table is one group. Each mapping goes from
+    a new column's name to the value it is about:
 
     * ``totals``: the sum of the value up to and including the row, 0 if there is none;
     * ``remaining``: the sum of the value after the row, 0 if there is none;
     * ``preceding``: the last non-null value before the row;
     * ``following``: the first non-null value after the row.
+
+    ``sorted_by_keys`` says that the blocks are :func:`sorted_blocks` of an order that starts with
+    the keys. Only a block's first and last group can then continue elsewhere, so there are at most
+    two summaries to hand to each block, and they are broadcast.
     """
-    values = frame.withColumns({**totals, **remaining, **preceding, **following})
-    blocks = _sorted_blocks(values, [*keys, *order])
-
-    def scanned(partition: Sequence[str], position: str, totals_end: int) -> dict[str, Column]:
-        # A frame that runs to the end of a partition takes quadratic time, so the rows after
-        # the current one are taken as the rows before it in the reverse order.
-        forward = Window.partitionBy(*partition).orderBy(position)
-        before = forward.rowsBetween(Window.unboundedPreceding, -1)
-        after = before.orderBy(F.desc(position))
-        so_far = forward.rowsBetween(Window.unboundedPreceding, totals_end)
+    summed = {name: F.zeroifnull(value) for name, value in {**totals, **remaining}.items()}
+    neighbouring = {**preceding, **following}
+    parts = blocks.withColumns({**summed, **neighbouring, "_part": F.struct(*keys, BLOCK)})
+
+    def scanned(partition: Sequence[Column | str], position: str, end: int) -> dict[str, Column]:
+        ordered = Window.partitionBy(*partition).orderBy(position)
+        before, so_far, up_to_end, whole = (
+            ordered.rowsBetween(Window.unboundedPreceding, last)
+            for last in (-1, Window.currentRow, end, Window.unboundedFollowing)
+        )
+        # A window frame that starts after the current row would take quadratic time.
         return (
-            {name: F.sum(name).over(so_far) for name in totals}
-            | {name: F.sum(name).over(after) for name in remaining}
+            {name: F.sum(name).over(up_to_end) for name in totals}
+            | {name: F.sum(name).over(whole) - F.sum(name).over(so_far) for name in remaining}
             | {name: F.last(name, ignorenulls=True).over(before) for name in preceding}
-            | {name: F.last(name, ignorenulls=True).over(after) for name in following}
+            | {name: F.expr(f"lead({name}) IGNORE NULLS").over(ordered) for name in following}
         )
 
-    summaries = blocks.groupBy(*keys, "_block").agg(
-        *(F.sum(name).alias(name) for name in [*totals, *remaining]),
+    summaries = parts.groupBy("_part").agg(
+        *(F.sum(name).alias(name) for name in summed),
         *(F.max_by(name, _place_if_filled(name)).alias(name) for name in preceding),
         *(F.min_by(name, _place_if_filled(name)).alias(name) for name in following),
     )
-    across_blocks = scanned(keys, "_block", totals_end=-1)
+    group = [F.col("_part")[key] for key in keys]
+    across_blocks = scanned(group, f"_part.{BLOCK}", end=-1)
     carried = summaries.select(
-        F.struct(*keys, "_block").alias("_part"),
-        F.count("*").over(Window.partitionBy(*keys)).alias("_n_parts"),
-        F.struct(*(value.alias(name) for name, value in across_blocks.items())).alias("_carried"),
-    )
-    # Only a block's first and last group can continue in another block: two rows per block.
-    carried = F.broadcast(carried.where("_n_parts > 1").drop("_n_parts"))
-
-    outside, zero = F.col("_carried"), F.lit(0)
-    sums = {
-        name: F.coalesce(name, zero) + F.coalesce(outside[name], zero)
-        for name in [*totals, *remaining]
-    }
-    neighbours = {name: F.coalesce(name, outside[name]) for name in [*preceding, *following]}
+        "_part",
+        F.count("*").over(Window.partitionBy(*group)).alias("_n_parts"),
+        F.struct(*(value.alias(name) for name, value in across_blocks.items())).alias("_outside"),
+    ).where("_n_parts > 1")
+
+    outside = F.col("_outside")
     return (
-        blocks.withColumns(scanned([*keys, "_block"], "_place", totals_end=Window.currentRow))
-        .join(carried, F.struct(*keys, "_block") == F.col("_part"), "left")
-        .withColumns(sums | neighbours)
-        .drop("_block", "_place", "_part", "_carried")
+        parts.withColumns(scanned(["_part"], PLACE, end=Window.currentRow))
+        .join(F.broadcast(carried) if sorted_by_keys else carried, "_part", "left")
+        .withColumns(
+            {name: F.col(name) + F.zeroifnull(outside[name]) for name in summed}
+            | {name: F.coalesce(name, outside[name]) for name in neighbouring}
+        )
+        .drop(*carried.columns)
     )
 
 
-def _sorted_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Range boundaries are sampled, so the blocks are stored to look the same in every pass.
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    return checkpointed(ranges.withColumns({"_block": F.spark_partition_id(), "_place": place}))
-
-
 def _place_if_filled(name: str) -> Column:
-    return F.when(F.col(name).isNotNull(), F.col("_place"))
+    return F.when(F.col(name).isNotNull(), F.col(PLACE))

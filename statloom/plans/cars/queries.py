@@ -6,40 +6,54 @@ from pyspark.sql import functions as F
 from statloom.functions.numbers import finite
 from statloom.operators import binning, frequencies, statistics
 from statloom.operators.layout import spread
-from statloom.operators.ranking import sample_per_group
-from statloom.plans.cars import models, profile
-from statloom.plans.cars.profile import CARS, MEASURES
+from statloom.operators.ranking import sample_per_group, top_n_per_group
+from statloom.plans.cars import models
+from statloom.plans.cars.table import CARS, MEASURES
+from statloom.plans.table_profiles.report import preview, run_profile
 from statloom.sources.tables import read_table
 from statloom.sources.warehouse import Warehouse
 
+GEARBOX = ("gear", "am")
+TRANSMISSIONS = [0, 1]
 SCATTER_PAIRS = (("cyl", "hp"), ("mpg", "hp"), ("vs", "qsec"), ("wt", "drat"))
 SCATTER_POINTS_PER_CYL = 200
 
 
 def car_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the whole profile of the cars and return each measure's summary statistics."""
-    return profile.run_profile(Warehouse.scratch(spark, "cars"), _cars(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, "cars")
+    return run_profile(warehouse, _cars(spark, data_dir), "row_no", GEARBOX)["summary"]
 
 
 def car_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the last five cars in file order."""
-    return profile.preview(_cars(spark, data_dir))
+    return preview(_cars(spark, data_dir), "row_no")
 
 
 def car_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct gear and transmission values in order of first appearance, with counts."""
-    return profile.gearbox_values(_cars(spark, data_dir))
+    values = frequencies.unique_values(_cars(spark, data_dir), GEARBOX, "row_no")
+    return values.withColumnsRenamed({"first": "first_row_no", "n": "n_cars"})
 
 
 def gear_transmission_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cars by gears and transmission as a wide, zero-filled table."""
-    wide = frequencies.crosstab(_cars(spark, data_dir), "gear", "am", [0, 1])
+    wide = frequencies.crosstab(_cars(spark, data_dir), *GEARBOX, TRANSMISSIONS)
     return wide.toDF("gear", "am_0", "am_1")
 
 
 def gear_transmission_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cars by gears and transmission in long form, with absent combinations as zero."""
-    return profile.gearbox_grid(_cars(spark, data_dir))
+    grid = frequencies.complete_grid(_cars(spark, data_dir), *GEARBOX)
+    return grid.withColumnRenamed("n", "n_cars")
+
+
+def gear_transmission_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide count table stacked into the labelled bars of a chart, empty bars included."""
+    wide = frequencies.crosstab(_cars(spark, data_dir), *GEARBOX, TRANSMISSIONS)
+    return frequencies.stack_counts(wide, "am").selectExpr(
+        "gear", "bigint(am)", "concat('(', gear, ', ', am, ')') AS label", "n AS n_cars"
+    )
 
 
 def car_measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +77,16 @@ def car_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlation_matrix(spread(_cars(spark, data_dir), "row_no"), MEASURES)
 
 
+def car_strongest_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each measure, the three others that go with it or against it most closely."""
+    pairs = (
+        car_correlation_matrix(spark, data_dir)
+        .where("x_measure <> y_measure AND r IS NOT NULL")
+        .selectExpr("x_measure AS measure", "y_measure AS partner", "n", "r")
+    )
+    return top_n_per_group(pairs, ["measure"], [F.abs("r").desc(), "partner"], 3)
+
+
 def approx_car_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every measure, from a single scan."""
     return statistics.approx_percentiles(_cars(spark, data_dir), MEASURES, [25, 50, 75])

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.operators.layout import with_computed
 from statloom.sources.warehouse import Warehouse
 
 
@@ -54,18 +55,19 @@ def score_posts(posts: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     negation = rf"{_any_of(lexicon.negations)}\s+(?:\w+\s+)?"
 
     def count(words: Sequence[str], prefix: str = "") -> Column:
-        return F.regexp_count("text", F.lit(f"(?iU){prefix}{_any_of(words)}"))
+        return F.regexp_count("_mentions", F.lit(f"(?iU){prefix}{_any_of(words)}"))
 
-    counted = posts.withColumns(
-        {
-            "_praise": count(lexicon.praise),
-            "_complaints": count(lexicon.complaints),
-            "_turned": count(lexicon.complaints, negation) - count(lexicon.praise, negation),
-            "reports_incident": count(lexicon.incidents) > count(lexicon.incidents, negation),
-        }
-    )
-    opinion = F.expr("try_divide(_praise - _complaints + 2 * _turned, _praise + _complaints)")
-    return counted.withColumn("opinion", opinion).drop("_praise", "_complaints", "_turned")
+    # One pass over the text finds the few phrases that matter; the counting reads only those.
+    terms = _any_of([*lexicon.praise, *lexicon.complaints, *lexicon.incidents])
+    mentions = F.regexp_extract_all("text", F.lit(f"(?iU)(?:{negation})?{terms}"), 0)
+    n_praise, n_complaints = count(lexicon.praise), count(lexicon.complaints)
+    turned = count(lexicon.complaints, negation) - count(lexicon.praise, negation)
+    scores = {
+        "opinion": F.try_divide(n_praise - n_complaints + 2 * turned, n_praise + n_complaints),
+        "reports_incident": count(lexicon.incidents) > count(lexicon.incidents, negation),
+    }
+    mentioned = with_computed(posts, "_mentions", F.array_join(mentions, ". "))
+    return mentioned.withColumns(scores).drop("_mentions")
 
 
 def daily_opinion(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
@@ -120,5 +122,6 @@ def run_issue_alerts(
 
 
 def _any_of(phrases: Sequence[str]) -> str:
-    choices = "|".join(r"\s+".join(map(re.escape, phrase.split())) for phrase in phrases)
+    longest_first = sorted(phrases, key=len, reverse=True)
+    choices = "|".join(r"\s+".join(map(re.escape, phrase.split())) for phrase in longest_first)
     return rf"\b(?:{choices})\b" if choices else "(?!)"

@@ -33,6 +33,12 @@ def region_top_five_customer_mean(spark: SparkSession, data_dir: str) -> DataFra
     return reports.best_customers_per_region(customers, _sales(spark, data_dir), regions)
 
 
+def customer_region_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's revenue and its rank within the customer's region."""
+    customers, regions = read_tables(spark, data_dir, "customers", "country_regions")
+    return reports.customer_ranks(customers, _sales(spark, data_dir), regions)
+
+
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both reports keep one value per key, so repeated deliveries need no removing.
     return indicator_values(spread(read_table(spark, data_dir, "api_payloads"), "payload_id"))

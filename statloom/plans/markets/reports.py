@@ -1,22 +1,28 @@
 """Cross-source reports as transformations of loaded tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.ranking import best_per_group, top_n_per_group
+from statloom.operators.joins import join_lookup
+from statloom.operators.lookups import lookup_strict
+from statloom.operators.ranking import best_per_group, rank_in_group, top_n_per_group
 from statloom.operators.time_joins import join_latest
 from statloom.plans.gdp_reports import LARGE_ECONOMY_BILLIONS
-from statloom.plans.regions import by_name
+from statloom.plans.regions import by_name, region_lines
 from statloom.plans.service_gdp.decode import GDP_INDICATOR
 from statloom.plans.web_gdp.transform import MILLIONS_PER_BILLION
 from statloom.sources.scratch import checkpointed
 
 
 def reconcile_sources(page_rows: DataFrame, values: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each scraped figure beside the last one that the service had reported at that time."""
+    """Each scraped figure beside the last one that the service had reported at that time.
+
+    Pages only load if all their countries are listed, so a country that ``regions`` lacks means
+    that it is the wrong list, and fails the job.
+    """
+    with_figure = page_rows.where("gdp IS NOT NULL AND year IS NOT NULL")
     scraped = (
-        page_rows.where("gdp IS NOT NULL AND year IS NOT NULL")
-        .join(by_name(regions).drop("region"), "country", "left")
+        lookup_strict(with_figure, region_lines(regions).drop("region"), "country", "line_no")
         .withColumn("page_billion", F.col("gdp") / MILLIONS_PER_BILLION)
         .select("page_id", "index", "country", "code", "year", "page_billion", "fetched_at")
     )
@@ -63,13 +69,26 @@ def best_customers_per_region(
     customers: DataFrame, sales: DataFrame, regions: DataFrame, n: int = 5
 ) -> DataFrame:
     """The mean revenue of each region's ``n`` best customers; no region is a region too."""
-    earning = (
-        customers.join(sales.dropna(subset=["revenue"]), "customer_id")
-        .join(by_name(regions), "country", "left")
-    )
-    best = top_n_per_group(earning, ["region"], [F.desc("revenue"), "customer_id"], n)
+    best = top_n_per_group(_earning(customers, sales, regions), ["region"], _best_first(), n)
     return best.groupBy("region").agg(
         F.count("*").alias("n_customers"),
         F.min_by("customer_id", "rank").alias("top_customer_id"),
         (F.sum("revenue").cast("double") / F.count("*")).alias("avg_revenue"),
     )
+
+
+def customer_ranks(customers: DataFrame, sales: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every customer that has revenue, with its rank from 1 among those of its region."""
+    # Ranking samples its input first, which would otherwise repeat the joins.
+    earning = checkpointed(_earning(customers, sales, regions))
+    return rank_in_group(earning, ["region"], _best_first())
+
+
+def _earning(customers: DataFrame, sales: DataFrame, regions: DataFrame) -> DataFrame:
+    earning = customers.join(sales.dropna(subset=["revenue"]), "customer_id")
+    located = join_lookup(earning, by_name(regions), ["country"])
+    return located.select("region", "customer_id", "revenue")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("revenue"), F.asc("customer_id")]

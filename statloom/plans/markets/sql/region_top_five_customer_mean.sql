@@ -1,17 +1,6 @@
--- uses: first_region_lines
-WITH ranked AS (
-    SELECT region, customer_id, sum(price::DECIMAL(38, 2) * quantity) AS revenue,
-           row_number() OVER (PARTITION BY region ORDER BY revenue DESC, customer_id) AS rank
-    FROM order_details
-    JOIN products USING (product_id)
-    JOIN customer_orders USING (order_id)
-    JOIN customers USING (customer_id)
-    LEFT JOIN first_region_lines USING (country)
-    WHERE price IS NOT NULL AND quantity IS NOT NULL
-    GROUP BY region, customer_id
-)
+-- uses: customer_region_ranks
 SELECT region, count(*) AS n_customers, arg_min(customer_id, rank) AS top_customer_id,
        avg(revenue)::DOUBLE AS avg_revenue
-FROM ranked
+FROM customer_region_ranks
 WHERE rank <= 5
 GROUP BY region

@@ -15,9 +15,10 @@ def with_hourly_weather(trips: DataFrame, readings: DataFrame) -> DataFrame:
     hourly = readings.groupBy(_hour_of_year("measured_at").alias("hour")).agg(
         F.count("*").alias("n_readings"), F.avg("weather").alias("weather")
     )
+    # A year has no more than 8,784 hours, however many readings there are.
     return (
         trips.withColumn("hour", _hour_of_year("started_at"))
-        .join(hourly, "hour", "left")
+        .join(F.broadcast(hourly), "hour", "left")
         .select(*trips.columns, "n_readings", "weather")
         .fillna({"n_readings": 0})
     )

@@ -1,39 +1,49 @@
 """The region list: loading it from CSV, and the two ways in which jobs look countries up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from statloom.functions.text import empty_as_null
 from statloom.operators.lookups import first_per_key
-from statloom.sources.csv_files import read_csv
-from statloom.sources.tables import SCHEMAS
+from statloom.sources.csv_files import read_csv, read_headings
 from statloom.sources.warehouse import Warehouse
 
 REGIONS = "country_regions"
 
 
-def load_region_csv(warehouse: Warehouse, path: str) -> DataFrame:
-    """Store the region list from CSV files and return it.
+def read_region_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the region list with underscores for the hyphens in its headings.
 
-    The schema is declared, because inference would turn the code ``004`` into the number 4.
+    Its columns are declared as text, because inference would turn the code ``004`` into the
+    number 4. Files without a ``line_no`` are numbered in the order in which they are written.
     """
-    return warehouse.replace(REGIONS, read_csv(warehouse.spark, path, SCHEMAS[REGIONS]))
-
-
-def by_name(regions: DataFrame) -> DataFrame:
-    """``(country, code, region)`` from the first line of each name; empty text is missing."""
-    return first_per_key(_lines(regions), "country", "line_no")
+    schema = StructType()
+    for heading in read_headings(spark, path):
+        schema.add(heading.replace("-", "_"), LongType() if heading == "line_no" else StringType())
+    return read_csv(spark, path, schema, row_number="line_no")
 
 
-def by_code(regions: DataFrame) -> DataFrame:
-    """``(line_no, code, region)`` of every line with a three-letter code; codes can repeat."""
-    return _lines(regions).drop("country").dropna(subset=["code"])
+def load_region_csv(warehouse: Warehouse, path: str) -> DataFrame:
+    """Store the region list from CSV files and return it."""
+    return warehouse.replace(REGIONS, read_region_csv(warehouse.spark, path))
 
 
-def _lines(regions: DataFrame) -> DataFrame:
+def region_lines(regions: DataFrame) -> DataFrame:
+    """``(line_no, country, code, region)`` of every line; empty text is missing."""
     return regions.select(
         "line_no",
         F.col("name").alias("country"),
         empty_as_null(F.col("alpha_3")).alias("code"),
         empty_as_null(F.col("region")).alias("region"),
     )
+
+
+def by_name(regions: DataFrame) -> DataFrame:
+    """``(country, code, region)`` from the first line of each name."""
+    return first_per_key(region_lines(regions), "country", "line_no")
+
+
+def by_code(regions: DataFrame) -> DataFrame:
+    """``(line_no, code, region)`` of every line with a three-letter code; codes can repeat."""
+    return region_lines(regions).drop("country").dropna(subset=["code"])

@@ -20,45 +20,32 @@ PAYLOAD_VERSION = ("fetched_at", "payload_id")
 GDP_INDICATOR = "NGDPD"
 
 
-def decode_payload(endpoint: Column, payload: Column) -> Column:
-    """A saved answer as ``(status, body, values, labels)``.
-
-    The status is ``missing``, ``not_string``, ``not_json``, ``wrong_shape`` or ``ok``. ``body`` is
-    the inner JSON text. Only an ``ok`` answer has ``values`` or ``labels``, as nested maps.
-    """
-
-    def judged(body: Column, content: Column) -> Column:
-        status = (
-            F.when(payload.isNull(), "missing")
-            .when(body.isNull(), "not_string")
-            .when(content.isNull(), "not_json")
-            .when(content["values"].isNull() & content["labels"].isNull(), "wrong_shape")
-            .otherwise(OK)
-        )
-        return F.struct(
-            status.alias("status"),
-            body.alias("body"),
-            content["values"].alias("values"),
-            content["labels"].alias("labels"),
-        )
-
-    def decoded(body: Column) -> Column:
-        content = let(strict_json.parse_json(body), lambda document: _content(endpoint, document))
-        return let(content, lambda checked: judged(body, checked))
-
-    return let(strict_json.unquote_json(payload), decoded)
-
-
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per saved answer, however often it was delivered."""
     return payloads.distinct()
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Replace each row's ``payload`` by the columns of :func:`decode_payload`."""
-    answer = decode_payload(F.col("endpoint"), F.col("payload"))
-    decoded = with_computed(payloads, "answer", answer)
-    return decoded.select("*", "answer.*").drop("payload", "answer")
+    """Replace each row's ``payload`` by ``status``, ``body``, ``values`` and ``labels``.
+
+    The status is ``missing``, ``not_string``, ``not_json``, ``wrong_shape`` or ``ok``. ``body`` is
+    the inner JSON text. Only an ``ok`` answer has ``values`` or ``labels``, as nested maps.
+    """
+    endpoint, payload, body = F.col("endpoint"), F.col("payload"), F.col("body")
+    content = F.struct(
+        F.when(endpoint == VALUES, _values(body)).alias("values"),
+        F.when(endpoint != VALUES, _labels(body, endpoint)).alias("labels"),
+    )
+    status = (
+        F.when(payload.isNull(), "missing")
+        .when(body.isNull(), "not_string")
+        .when(F.isnull("content"), "not_json")
+        .when(F.isnull("content.values") & F.isnull("content.labels"), "wrong_shape")
+        .otherwise(OK)
+    )
+    unquoted = with_computed(payloads, "body", strict_json.unquote_json(payload))
+    parsed = with_computed(unquoted, "content", F.when(strict_json.is_json(body), content))
+    return parsed.select("*", status.alias("status"), "content.*").drop("payload", "content")
 
 
 def indicator_values(payloads: DataFrame) -> DataFrame:
@@ -82,33 +69,30 @@ def code_labels(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _content(endpoint: Column, document: Column) -> Column:
-    # Leaves stay variants until they are checked: a cast would accept the text "12" as a number.
-    # Where an object is expected, anything else is cast to null.
-    values = F.try_variant_get(document, "$.values", "map<string,map<string,map<string,variant>>>")
-    members = F.try_variant_get(document, "$", "map<string,map<string,struct<label:variant>>>")
-    labels = F.try_element_at(members, endpoint)
-    content = F.struct(
-        F.when(endpoint == VALUES, let(values, _checked_values)).alias("values"),
-        F.when(endpoint != VALUES, let(labels, _checked_labels)).alias("labels"),
-    )
-    return F.when(document.isNotNull(), content)
-
-
-def _checked_values(indicators: Column) -> Column:
+def _values(body: Column) -> Column:
     def is_series(years: Column) -> Column:
-        four_digits = F.forall(F.map_keys(years), lambda year: year.rlike(r"\A[0-9]{4}\z"))
-        return four_digits & F.forall(F.map_values(years), strict_json.is_number_or_null)
+        return F.forall(F.map_keys(years), lambda year: year.rlike(r"\A[0-9]{4}\z"))
 
-    sound = F.forall(
-        F.map_values(indicators), lambda codes: F.forall(F.map_values(codes), is_series)
-    )
-    return F.when(sound, indicators.try_cast("map<string,map<string,map<string,double>>>"))
+    def checked(indicators: Column) -> Column:
+        # A null in place of an object makes the test unknown, which doesn't pass either.
+        sound = F.forall(
+            F.map_values(indicators), lambda codes: F.forall(F.map_values(codes), is_series)
+        )
+        return F.when(sound, indicators)
 
+    shape = "map<string,map<string,map<string,double>>>"
+    return let(strict_json.typed_member(body, VALUES, shape), checked)
 
-def _checked_labels(codes: Column) -> Column:
+
+def _labels(body: Column, endpoint: Column) -> Column:
     def is_entry(entry: Column) -> Column:
         return entry.isNotNull() & strict_json.is_text_or_null(entry["label"])
 
-    sound = F.forall(F.map_values(codes), is_entry)
-    return F.when(sound, codes.try_cast("map<string,struct<label:string>>"))
+    def checked(codes: Column) -> Column:
+        sound = F.forall(F.map_values(codes), is_entry)
+        return F.when(sound, codes.try_cast("map<string,struct<label:string>>"))
+
+    # A label stays a variant until it is checked, since a cast would turn any value into text.
+    # Where an object is expected, anything else is cast to null.
+    members = F.try_parse_json(body).try_cast("map<string,map<string,struct<label:variant>>>")
+    return let(F.try_element_at(members, endpoint), checked)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.sequences import scan_groups
+from statloom.operators.sequences import scan_blocks, sorted_blocks
 from statloom.plans.service_gdp.decode import PAYLOAD_VERSION
 from statloom.sources.scratch import checkpointed
 
@@ -30,20 +30,22 @@ def revisions(values: DataFrame) -> DataFrame:
     """
     # The struct tells "the previous value was null" from "there is no previous value".
     observation = F.struct("value")
-    compared = scan_groups(
-        checkpointed(values.drop("run_id")),
+    # Sampling the block boundaries reads the rows once more, and decoding them twice costs more.
+    blocks = sorted_blocks(checkpointed(values.drop("run_id")), [*SERIES_KEY, *PAYLOAD_VERSION])
+    compared = scan_blocks(
+        blocks.drop("payload_id"),
         SERIES_KEY,
-        PAYLOAD_VERSION,
         preceding={"previous": observation},
         remaining={"n_later": F.lit(1)},
+        sorted_by_keys=True,
     )
     starts = compared.where(~observation.eqNullSafe(F.col("previous"))).drop("previous")
-    versions = scan_groups(
+    versions = scan_blocks(
         checkpointed(starts),
         SERIES_KEY,
-        PAYLOAD_VERSION,
         totals={"version": F.lit(1)},
         following={"next": F.struct("fetched_at", "n_later")},
+        sorted_by_keys=True,
     )
     return versions.select(
         *SERIES_KEY,

@@ -7,6 +7,7 @@ from statloom.operators.ranking import top_n_per_group
 from statloom.plans.gdp_reports import TOP_ECONOMIES, large_economies, region_top_mean
 from statloom.plans.service_gdp import decode, history, runs
 from statloom.sources.incremental import merge_batch
+from statloom.sources.quarantine import quarantine
 from statloom.sources.scratch import checkpointed
 from statloom.sources.snapshots import save_snapshot
 from statloom.sources.stage_log import EXTRACT, LOAD, TRANSFORM, StageLog
@@ -22,11 +23,13 @@ HISTORY_TABLE = "indicator_history"
 EDITION = ("run_id", "year")
 
 
-def run_etl(warehouse: Warehouse, payloads: DataFrame, regions: DataFrame) -> DataFrame:
+def run_etl(
+    warehouse: Warehouse, payloads: DataFrame, regions: DataFrame, strict: bool = False
+) -> DataFrame:
     """Snapshot, validate and load the answers in place of the earlier table; return the table.
 
-    Runs that can't be loaded go to the quarantine table and don't stop the others. Any other
-    error is logged and raised, and leaves the earlier table as it was.
+    Runs that can't be loaded go to the quarantine table, and stop the others only if the load is
+    ``strict``. An error is logged and raised, and leaves the earlier table as it was.
     """
     log = StageLog(warehouse, LOG)
     with log.stage(EXTRACT):
@@ -34,7 +37,7 @@ def run_etl(warehouse: Warehouse, payloads: DataFrame, regions: DataFrame) -> Da
     with log.stage(TRANSFORM):
         judged = checkpointed(runs.judge_runs(saved))
         rejects = judged.where(F.col("outcome") != runs.ACCEPTED)
-        warehouse.replace(QUARANTINE, rejects.selectExpr("run_id", "outcome AS reason"))
+        quarantine(warehouse, QUARANTINE, rejects.selectExpr("run_id", "outcome AS reason"), strict)
     with log.stage(LOAD):
         return warehouse.replace(GDP_TABLE, runs.country_rows(judged, regions))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import scale_round
-from statloom.operators.layout import with_computed
+from statloom.operators.joins import join_lookup
 from statloom.operators.lookups import enrich
 from statloom.plans.regions import by_code
 from statloom.plans.service_gdp import decode
@@ -13,46 +13,36 @@ ACCEPTED = "accepted"
 
 
 def judge_runs(payloads: DataFrame) -> DataFrame:
-    """One row per run: its ``outcome`` and, if it is accepted, the ``codes`` that have a GDP.
+    """One row per run: its ``outcome`` and, if it is accepted, its ``gdp`` by code and year.
 
-    Only the last fetch of each endpoint counts. It is chosen before anything is decoded, by an
-    aggregation that also absorbs repeated deliveries. ``codes`` maps each code to its ``years``
-    and its ``kind``: a group or a region if the run lists it as one, else a country.
+    ``groups`` and ``regions`` are the codes that the run lists as such. They aren't countries.
     """
-    version = F.struct(*decode.PAYLOAD_VERSION)
-    last_fetches = (
-        F.max_by(F.struct("endpoint", "payload"), F.when(F.col("endpoint") == endpoint, version))
-        for endpoint in decode.ENDPOINTS
-    )
-    runs = payloads.groupBy("run_id").agg(F.array(*last_fetches).alias("fetches"))
-    answers = F.transform(
-        "fetches",
-        lambda fetch: F.when(
-            fetch.isNotNull(),
-            decode.decode_payload(fetch["endpoint"], fetch["payload"]),
-        ),
-    )
 
-    values, groups, regions = (F.col("answers")[place] for place in range(len(decode.ENDPOINTS)))
-    gdp = F.try_element_at(values["values"], F.lit(decode.GDP_INDICATOR))
+    def answered(endpoint: str, value: Column) -> Column:
+        return F.first(F.when(F.col("endpoint") == endpoint, value), ignorenulls=True)
+
+    gdp = answered(decode.VALUES, F.try_element_at("values", F.lit(decode.GDP_INDICATOR)))
     outcome = (
-        F.when(F.exists("answers", lambda answer: answer.isNull()), "missing_endpoint")
-        .when(F.exists("answers", lambda answer: answer["status"] != decode.OK), "bad_payload")
+        F.when(F.count("endpoint") < len(decode.ENDPOINTS), "missing_endpoint")
+        .when(F.bool_or(F.col("status") != decode.OK), "bad_payload")
         .when(gdp.isNull(), "no_indicator")
         .otherwise(ACCEPTED)
     )
-    codes = _classified(gdp, groups["labels"], regions["labels"])
-    return with_computed(runs, "answers", answers).select(
-        "run_id", outcome.alias("outcome"), codes.alias("codes")
+    answers = decode.decode_payloads(_last_fetches(payloads))
+    return answers.groupBy("run_id").agg(
+        outcome.alias("outcome"),
+        F.when(outcome == ACCEPTED, gdp).alias("gdp"),
+        answered(decode.GROUPS, F.map_keys("labels")).alias("groups"),
+        answered(decode.REGIONS, F.map_keys("labels")).alias("regions"),
     )
 
 
 def country_rows(runs: DataFrame, regions: DataFrame) -> DataFrame:
     """The rows of the GDP table: each accepted run's countries, ranked year by year."""
     figures = (
-        runs.select("run_id", F.explode("codes").alias("country", "entry"))
-        .where(F.col("entry.kind") == "country")
-        .select("run_id", "country", F.explode("entry.years").alias("year", "value"))
+        _codes(runs)
+        .where(F.col("kind") == "country")
+        .select("run_id", F.col("code").alias("country"), F.explode("years").alias("year", "value"))
         .withColumn("year", F.col("year").cast("bigint"))
     )
     # One run and year is part of a single answer, so no window can outgrow an input row.
@@ -71,8 +61,7 @@ def country_rows(runs: DataFrame, regions: DataFrame) -> DataFrame:
 def audit_runs(runs: DataFrame, regions: DataFrame) -> DataFrame:
     """Each run's outcome and, if it is accepted, what became of its codes."""
     listed = by_code(regions).select("code", F.lit(True).alias("listed")).distinct()
-    codes = runs.select("run_id", "outcome", F.explode_outer("codes").alias("code", "entry"))
-    kind = F.col("entry.kind")
+    kind = F.col("kind")
     classes = {
         "n_codes": kind.isNotNull(),
         "n_groups": kind == "group",
@@ -84,18 +73,31 @@ def audit_runs(runs: DataFrame, regions: DataFrame) -> DataFrame:
         F.when(F.col("outcome") == ACCEPTED, F.count_if(fits)).alias(name)
         for name, fits in classes.items()
     )
-    return codes.join(listed, "code", "left").groupBy("run_id", "outcome").agg(*counts)
+    return join_lookup(_codes(runs), listed, ["code"]).groupBy("run_id", "outcome").agg(*counts)
+
 
+def _last_fetches(payloads: DataFrame) -> DataFrame:
+    """Three rows per run: the newest answer of each endpoint, or nulls if there is none.
 
-def _classified(gdp: Column, groups: Column, regions: Column) -> Column:
-    kinds = F.map_zip_with(
-        groups, regions, lambda _, group, __: F.when(group.isNull(), "region").otherwise("group")
+    The aggregation absorbs retries and repeated deliveries before the shuffle, and leaves each
+    run in one partition, so that putting its answers together again needs no second one.
+    """
+    version = F.struct(*decode.PAYLOAD_VERSION)
+    fetches = (
+        F.max_by(F.struct("endpoint", "payload"), F.when(F.col("endpoint") == endpoint, version))
+        for endpoint in decode.ENDPOINTS
     )
-    entries = F.map_zip_with(
-        gdp,
-        kinds,
-        lambda _, years, kind: F.struct(
-            F.coalesce(kind, F.lit("country")).alias("kind"), years.alias("years")
-        ),
+    per_run = payloads.groupBy("run_id").agg(F.array(*fetches).alias("fetches"))
+    return per_run.select("run_id", F.inline("fetches"))
+
+
+def _codes(runs: DataFrame) -> DataFrame:
+    """One row per ``code`` with a GDP, with its ``kind`` and ``years``; nulls if a run has none."""
+    code = F.col("code")
+    kind = (
+        F.when(F.array_contains("groups", code), "group")
+        .when(F.array_contains("regions", code), "region")
+        .when(code.isNotNull(), "country")
     )
-    return F.map_filter(entries, lambda _, entry: entry["years"].isNotNull())
+    codes = runs.select("*", F.explode_outer("gdp").alias("code", "years"))
+    return codes.select("run_id", "outcome", "code", kind.alias("kind"), "years")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from statloom.operators.layout import with_computed
 from statloom.operators.quantiles import exact_quantiles
-from statloom.operators.sequences import scan_groups
+from statloom.operators.sequences import numbered_blocks, scan_blocks
+from statloom.sources.scratch import checkpointed
 from statloom.sources.stage_log import (
     ENDED,
     EXTRACT,
@@ -55,26 +56,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     An event has ``ts``, ``stage`` and ``status``, and a failure also its ``message``. Any other
     line keeps its text as ``line``, and is ``stray`` unless it is the message of a failure.
     """
-    parsed = with_computed(lines.distinct(), "event", parse_event(F.col("line"))).select(
+    parsed = with_computed(lines, "event", parse_event(F.col("line"))).select(
         "log_name", "line_no", "event.*", F.when(F.isnull("event"), F.col("line")).alias("line")
     )
     line_no, failed = F.col("line_no"), F.col("status") == FAILED
     indented = F.col("line").startswith("\t")
-    scanned = scan_groups(
-        parsed,
+    scanned = scan_blocks(
+        numbered_blocks(parsed.distinct(), "line_no"),
         ["log_name"],
-        ["line_no"],
         totals={"run_no": _is_event(EXTRACT, STARTED).cast("int")},
         preceding={"last_failure": F.when(failed, line_no)},
         following={"next_indented": F.when(indented, F.struct("line_no", "line"))},
     )
     has_message = failed & (F.col("next_indented.line_no") - 1 == line_no)
     is_message = indented & (F.col("last_failure") + 1).eqNullSafe(line_no)
-    roles = {
-        "message": F.when(has_message, F.substr("next_indented.line", F.lit(2))),
-        "stray": F.col("line").isNotNull() & ~is_message,
-    }
-    return scanned.withColumns(roles).drop("last_failure", "next_indented")
+    return scanned.select(
+        *parsed.columns,
+        "run_no",
+        F.when(has_message, F.substr("next_indented.line", F.lit(2))).alias("message"),
+        (F.col("line").isNotNull() & ~is_message).alias("stray"),
+    )
 
 
 def stage_events(classified: DataFrame) -> DataFrame:
@@ -85,15 +86,17 @@ def stage_events(classified: DataFrame) -> DataFrame:
 
 def load_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the events and return them; lines that can't be read go to the quarantine table."""
-    classified = classify_lines(lines)
+    classified = checkpointed(classify_lines(lines))
     warehouse.replace(QUARANTINE, classified.where("stray").select("log_name", "line_no", "line"))
     return warehouse.replace(EVENT_TABLE, stage_events(classified))
 
 
 def durations(events: DataFrame) -> DataFrame:
     """Per log and stage, the seconds from a start to an end that directly follows it."""
-    paired = scan_groups(
-        events, ["log_name"], ["line_no"], preceding={"previous": F.struct("ts", "stage", "status")}
+    paired = scan_blocks(
+        numbered_blocks(events, "line_no"),
+        ["log_name"],
+        preceding={"previous": F.struct("ts", "stage", "status")},
     )
     previous = F.col("previous")
     timings = paired.where(

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import with_children
 from statloom.operators.layout import stack_tagged
-from statloom.plans.trading.listings import with_children
 from statloom.session import run_concurrently
 from statloom.sources.keyed_table import KeyedTable
 from statloom.sources.tables import SCHEMAS, read_table, read_tables

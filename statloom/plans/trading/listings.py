@@ -4,29 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.text import combine_text
+from statloom.operators.joins import with_children
 from statloom.operators.layout import stack, stack_tagged
-from statloom.operators.lookups import exclude_keys
 from statloom.operators.ranking import head
 from statloom.operators.sequences import scan_groups, with_ordinal
 from statloom.plans.trading.revenue import with_price
 from statloom.sources.tables import read_table, read_tables
 
 
-def with_children(
-    parents: DataFrame, children: DataFrame, key: str, keep_orphans: bool = False
-) -> DataFrame:
-    """An outer join that keeps parents without children, and optionally the reverse.
-
-    Adaptive execution can't split a hot key on the optional side of an outer join. So the children
-    look up their parent, and the childless parents are added to that. The key is the parent's.
-    """
-    marked = parents.withColumn("_parent_key", F.col(key))
-    matched = children.join(marked, key, "left" if keep_orphans else "inner")
-    matched = matched.withColumn(key, F.col("_parent_key")).drop("_parent_key")
-    childless = exclude_keys(parents, [key], children.select(key).distinct())
-    return stack([matched, childless], fill_missing=True)
-
-
 def order_customer_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order that has a customer and a shipper, with the names of both."""
     orders, customers, shippers = read_tables(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.changes import delete_where
-from statloom.operators.lookups import exclude_keys
+from statloom.operators.joins import exclude_keys
 from statloom.operators.ranking import best_per_group
 from statloom.sources.keyed_table import KeyedTable
 from statloom.sources.tables import read_table

@@ -6,6 +6,8 @@ A line's amount is its quantity times its product's price. A line that lacks eit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import join_lookup
+
 
 def with_price(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``price`` of each row's product, null if the product is unknown."""
@@ -41,9 +43,9 @@ def per_customer(lines: DataFrame, products: DataFrame, orders: DataFrame) -> Da
 def per_day_and_category(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """``n_lines`` and ``revenue`` per order day and product category; either can be null."""
     days = orders.select("order_id", F.col("order_date").cast("date").alias("day"))
+    priced = lines.join(products.select("product_id", "category_id", "price"), "product_id", "left")
     return (
-        lines.join(products.select("product_id", "category_id", "price"), "product_id", "left")
-        .join(days, "order_id", "left")
+        join_lookup(priced, days, ["order_id"])
         .groupBy("day", "category_id")
         .agg(
             F.count("*").alias("n_lines"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.text import like_ascii
-from statloom.operators.lookups import with_membership
+from statloom.operators.joins import referenced_by, with_membership
 from statloom.operators.rules import rows_per_rule
 from statloom.sources.tables import read_table, read_tables
 
@@ -101,8 +101,8 @@ def customer_order_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppliers_with_cheap_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers that offer at least one product for less than 20."""
     suppliers, products = read_tables(spark, data_dir, "suppliers", "products")
-    offering = products.where("price < 20").select("supplier_id").distinct()
-    return suppliers.join(offering, "supplier_id", "semi").select("supplier_id", "supplier_name")
+    offering = referenced_by(suppliers, products.where("price < 20"), "supplier_id")
+    return offering.select("supplier_id", "supplier_name")
 
 
 def product_quantity_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from statloom.functions.expressions import let
 from statloom.functions.markup import plain_text
-from statloom.functions.numbers import nullable_int
 from statloom.operators.html_tables import row_cells, table_header, table_rows, with_table
+from statloom.operators.joins import exclude_keys
 from statloom.operators.layout import with_computed
-from statloom.operators.lookups import exclude_keys, with_nearest_text
+from statloom.operators.lookups import with_nearest_text
 from statloom.operators.sequences import scan_groups
 from statloom.plans.web_gdp import transform
 from statloom.sources.scratch import checkpointed
@@ -52,16 +52,16 @@ def all_sources(pages: DataFrame, regions: DataFrame) -> DataFrame:
         F.get("header", 2 * F.col("source_no") - 1)["source"].alias("source"),
         "rows",
     )
-    numbers = F.col("row.numbers")
+    values, source_no = F.col("row.values"), F.col("source_no")
     return per_source.select("*", F.posexplode("rows").alias("row_no", "row")).select(
         "page_id",
         F.col("row_no").cast("bigint"),
-        F.col("source_no").cast("bigint"),
+        source_no.cast("bigint"),
         "source",
-        "row.country",
+        values[0].alias("country"),
         "row.region",
-        _figure(numbers).alias("gdp"),
-        nullable_int(numbers[2 * F.col("source_no") - 1]).alias("year"),
+        transform.figure(values, source_no).alias("gdp"),
+        transform.year(values, source_no).alias("year"),
     )
 
 
@@ -69,16 +69,18 @@ def world_total_check(pages: DataFrame, regions: DataFrame) -> DataFrame:
     """Per page and source, the sum of the country figures beside the stated world total."""
     judged = transform.accepted(transform.judge_pages(pages, regions))
     total_row = table_rows(F.col("table"))[transform.ROWS_BEFORE_COUNTRIES - 1]
-    world = let(transform.row_values(row_cells(total_row)), transform.parse_row)
+    judged = with_computed(judged, "world", transform.row_values(row_cells(total_row)))
 
-    figures = F.array_compact(F.transform("rows.numbers", _figure))
-    listed = F.aggregate(figures, F.lit(0.0), lambda total, figure: total + figure)
-    totals = _per_source(with_computed(judged, "world", world)).select(
+    source_no, world = F.col("source_no"), F.col("world")
+    figures = F.transform("rows", lambda row: transform.figure(row["values"], source_no))
+    listed = F.aggregate("figures", F.lit(0.0), lambda total, figure: total + figure)
+    stated = F.when(transform.row_fault(world).isNull(), transform.figure(world, source_no))
+    totals = with_computed(_per_source(judged), "figures", F.array_compact(figures)).select(
         "page_id",
-        F.col("source_no").cast("bigint"),
-        F.size(figures).cast("bigint").alias("n_figures"),
-        F.when(F.size(figures) > 0, listed).alias("listed_total"),
-        F.when(F.isnull("world.fault"), _figure(F.col("world.numbers"))).alias("stated_total"),
+        source_no.cast("bigint"),
+        F.size("figures").cast("bigint").alias("n_figures"),
+        F.when(F.size("figures") > 0, listed).alias("listed_total"),
+        stated.alias("stated_total"),
     )
     return totals.withColumn("ratio", F.try_divide("listed_total", "stated_total"))
 
@@ -131,11 +133,8 @@ def page_changes(pages: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def _per_source(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("source_no", F.explode(F.sequence(F.lit(1), F.lit(transform.N_SOURCES))))
-
-
-def _figure(numbers: Column) -> Column:
-    return numbers[2 * F.col("source_no") - 2]
+    source_numbers = F.sequence(F.lit(1), F.lit(transform.N_SOURCES))
+    return pages.withColumn("source_no", F.explode(source_numbers))
 
 
 def _by_country(countries: Column) -> Column:

@@ -10,6 +10,7 @@ from statloom.operators.layout import stack_tagged
 from statloom.plans.gdp_reports import large_economies, region_top_mean
 from statloom.plans.web_gdp import transform
 from statloom.sources.incremental import append_new, merge_batch
+from statloom.sources.quarantine import quarantine
 from statloom.sources.scratch import checkpointed
 from statloom.sources.snapshots import save_snapshot
 from statloom.sources.stage_log import EXTRACT, LOAD, TRANSFORM, StageLog
@@ -22,13 +23,15 @@ GDP_TABLE = "countries_by_gdp"
 CURRENT_TABLE = "current_countries_by_gdp"
 
 
-def run_etl(warehouse: Warehouse, pages: DataFrame, regions: DataFrame) -> DataFrame:
+def run_etl(
+    warehouse: Warehouse, pages: DataFrame, regions: DataFrame, strict: bool = False
+) -> DataFrame:
     """Snapshot, validate and load the pages in place of the earlier table, and return the table.
 
-    Bad pages go to the quarantine table and don't stop the others. Any other error is logged and
-    raised, and leaves the earlier table as it was.
+    Bad pages go to the quarantine table, and stop the others only if the load is ``strict``. An
+    error is logged and raised, and leaves the earlier table as it was.
     """
-    transformed = _extract_and_transform(warehouse, pages, regions)
+    transformed = _extract_and_transform(warehouse, pages, regions, strict)
     with StageLog(warehouse, LOG).stage(LOAD):
         return warehouse.replace(GDP_TABLE, transform.country_rows(transformed))
 
@@ -70,7 +73,7 @@ def run_direct_reports(warehouse: Warehouse, pages: DataFrame, regions: DataFram
 def quarantine_pages(warehouse: Warehouse, pages: DataFrame, regions: DataFrame) -> DataFrame:
     """Validate the pages without loading any, and store the rejected ones with their HTML."""
     rejects = transform.rejected(transform.transform_pages(pages, regions))
-    return warehouse.replace(QUARANTINE, rejects)
+    return quarantine(warehouse, QUARANTINE, rejects)
 
 
 def newest_rows(warehouse: Warehouse, batch: DataFrame, regions: DataFrame) -> DataFrame:
@@ -94,11 +97,13 @@ def update_current_table(warehouse: Warehouse, batch: DataFrame, regions: DataFr
     return keep_newest(warehouse, CURRENT_TABLE, newest_rows(warehouse, batch, regions))
 
 
-def _extract_and_transform(warehouse: Warehouse, pages: DataFrame, regions: DataFrame) -> DataFrame:
+def _extract_and_transform(
+    warehouse: Warehouse, pages: DataFrame, regions: DataFrame, strict: bool = False
+) -> DataFrame:
     log = StageLog(warehouse, LOG)
     with log.stage(EXTRACT):
         saved = save_snapshot(warehouse, SNAPSHOT, pages)
     with log.stage(TRANSFORM):
         transformed = checkpointed(transform.transform_pages(saved, regions))
-        warehouse.replace(QUARANTINE, transform.rejected(transformed))
+        quarantine(warehouse, QUARANTINE, transform.rejected(transformed), strict)
     return transformed

@@ -8,8 +8,8 @@ are appended only for pages that the table lacks, so no stop can lose or double
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import exclude_keys
 from statloom.operators.layout import stack
-from statloom.operators.lookups import exclude_keys
 from statloom.plans.web_gdp import transform
 from statloom.plans.web_gdp.jobs import GDP_TABLE, LOG, QUARANTINE, SNAPSHOT
 from statloom.sources import files
@@ -48,8 +48,8 @@ def run_attempt(warehouse: Warehouse, regions: DataFrame, pages: DataFrame | Non
         append_new(warehouse, GDP_TABLE, transform.country_rows(transformed), ["page_id"])
         append_new(warehouse, QUARANTINE, transform.rejected(transformed), ["page_id"])
         status = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-        done = transformed.select("page_id", status.alias("status"), F.lit(attempt).alias("attempt"))
-        warehouse.insert(FINISHED, done)
+        done = transformed.select("page_id", status.alias("status"))
+        warehouse.insert(FINISHED, done.withColumn("attempt", F.lit(attempt)))
         warehouse.set_property(FINISHED, LAST_COMPLETE_ATTEMPT, str(attempt))
     return attempt
 

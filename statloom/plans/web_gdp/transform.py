@@ -7,8 +7,8 @@ transform therefore needs no shuffle, and a rejected page still has its HTML at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.expressions import let
-from statloom.functions.numbers import nullable_int, scale_round, try_parse_number
+from statloom.functions.expressions import skip
+from statloom.functions.numbers import PLAIN_DECIMAL, nullable_int, parse_number, scale_round
 from statloom.functions.text import empty_as_null, expand_missing
 from statloom.operators.html_tables import row_cells, table_rows, with_table
 from statloom.operators.layout import with_computed
@@ -24,7 +24,9 @@ ROWS_BEFORE_COUNTRIES = 3
 N_SOURCES = 3
 NO_FIGURE = "\N{EM DASH}"
 MILLIONS_PER_BILLION = 1000
-LAST_YEAR = 9999
+
+# A plain decimal number that is whole and from 0 to 9999.
+_YEAR = r"(?:0*[0-9]{1,4}|-0+)(?:\.0+)?"
 
 HTTP_OK = 200
 PAGE_VERSION = ("fetched_at", "page_id")
@@ -40,38 +42,40 @@ def row_values(cells: Column) -> Column:
     return expand_missing(cells, NO_FIGURE, 2)
 
 
-def parse_row(values: Column) -> Column:
-    """A row as ``(country, numbers, fault)``; ``numbers`` alternates figures and years."""
+def row_fault(values: Column) -> Column:
+    """``bad_width`` or ``bad_number`` if a row's values don't fit the layout; otherwise null."""
+    numbers = F.replace(F.array_join(skip(values, 1), " ", null_replacement="0"), F.lit(","))
+    layout = " ".join([PLAIN_DECIMAL, _YEAR] * N_SOURCES)
+    fault = F.when(F.size(values) != 1 + 2 * N_SOURCES, "bad_width")
+    return fault.when(~numbers.rlike(rf"\A{layout}\z"), "bad_number")
 
-    def is_bad(number: Column, place: Column) -> Column:
-        is_year = (F.rint(number) == number) & number.between(0, LAST_YEAR)
-        return F.isnan(number) | ((place % 2 == 1) & ~is_year)
 
-    def judged(numbers: Column) -> Column:
-        fault = F.when(F.size(values) != 1 + 2 * N_SOURCES, "bad_width").when(
-            F.size(F.filter(numbers, is_bad)) > 0, "bad_number"
-        )
-        name = F.get(values, 0)
-        return F.struct(name.alias("country"), numbers.alias("numbers"), fault.alias("fault"))
+def figure(values: Column, source_no: Column | int = 1) -> Column:
+    """The figure that a source, counted from 1, gives in a sound row."""
+    return parse_number(values[2 * source_no - 1])
+
 
-    return let(F.transform(F.slice(values, 2, 2 * N_SOURCES), try_parse_number), judged)
+def year(values: Column, source_no: Column | int = 1) -> Column:
+    """The year of that figure."""
+    return nullable_int(parse_number(values[2 * source_no]))
 
 
 def judge_pages(pages: DataFrame, regions: DataFrame) -> DataFrame:
-    """Add each page's ``table``, its parsed ``rows`` with their regions, and its verdict.
+    """Add each page's ``table``, its ``rows`` as ``(values, region, fault)``, and its verdict.
 
     ``reason`` is null for an accepted page. One faulty row rejects the whole page, since a table
     with a country missing would give wrong ranks; ``row_no`` then points at the first such row.
     """
     rows = table_rows(F.col("table"), ROWS_BEFORE_COUNTRIES)
-    parsed = F.transform(F.transform(rows, lambda row: row_values(row_cells(row))), parse_row)
-    pages = with_computed(with_fetched_table(pages), "rows", parsed)
+    values = F.transform(rows, lambda row: row_values(row_cells(row)))
+    pages = with_computed(with_fetched_table(pages), "rows", values)
 
     # A listed country without a region maps to empty text, so that only a miss gives null.
     entries = by_name(regions).select("country", F.coalesce("region", F.lit("")))
-    pages = with_lookup_map(pages, "page_id", F.col("rows.country"), entries, "region_of")
-    found = F.transform("rows", lambda row: F.try_element_at("region_of", row["country"]))
-    pages = with_computed(pages, "rows", F.zip_with("rows", found, _with_region))
+    names = F.transform("rows", lambda row: F.get(row, 0))
+    pages = with_lookup_map(pages, "page_id", names, entries, "region_of")
+    found = F.transform(names, lambda name: F.try_element_at("region_of", name))
+    pages = with_computed(pages, "rows", F.zip_with("rows", found, _judged_row))
 
     faults = F.col("rows.fault")
     reason = (
@@ -121,27 +125,28 @@ def country_rows(transformed: DataFrame, *page_columns: str) -> DataFrame:
     return transformed.select(*page_columns, "page_id", F.inline("countries"))
 
 
-def _with_region(row: Column, region: Column) -> Column:
-    fault = F.coalesce(row["fault"], F.when(region.isNull(), "unknown_country"))
-    return row.withField("region", empty_as_null(region)).withField("fault", fault)
+def _judged_row(values: Column, region: Column) -> Column:
+    fault = F.coalesce(row_fault(values), F.when(region.isNull(), "unknown_country"))
+    return F.struct(
+        values.alias("values"), empty_as_null(region).alias("region"), fault.alias("fault")
+    )
 
 
 def _ranked(rows: Column) -> Column:
-    def billions(row: Column) -> Column:
-        return scale_round(row["numbers"][0], MILLIONS_PER_BILLION)
-
-    def sortable(row: Column, row_no: Column) -> Column:
-        return F.struct(billions(row).isNull(), -billions(row), row_no.alias("row_no"))
+    def sortable(gdp: Column, row_no: Column) -> Column:
+        descending = -scale_round(gdp, MILLIONS_PER_BILLION)
+        return F.struct(gdp.isNull(), descending, row_no.alias("row_no"), gdp.alias("gdp"))
 
     def loaded(entry: Column, index: Column) -> Column:
         row = rows[entry["row_no"]]
         return F.struct(
             index.cast("bigint").alias("index"),
-            row["country"].alias("country"),
+            row["values"][0].alias("country"),
             row["region"].alias("region"),
-            row["numbers"][0].alias("gdp"),
-            nullable_int(row["numbers"][1]).alias("year"),
-            billions(row).alias("gdp_usd_billion"),
+            entry["gdp"].alias("gdp"),
+            year(row["values"]).alias("year"),
+            scale_round(entry["gdp"], MILLIONS_PER_BILLION).alias("gdp_usd_billion"),
         )
 
-    return F.transform(F.sort_array(F.transform(rows, sortable)), loaded)
+    figures = F.transform(rows, lambda row: figure(row["values"]))
+    return F.transform(F.sort_array(F.transform(figures, sortable)), loaded)

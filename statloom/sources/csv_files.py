@@ -1,7 +1,10 @@
 """CSV files with a header, in the common dialect where a quote is escaped by doubling it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from statloom.operators.sequences import with_ordinal
+from statloom.sources.landed_files import file_position
 
 # Spark's defaults escape quotes with a backslash and trim values when writing.
 _DIALECT = {
@@ -19,28 +22,43 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    row_number: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files by position, with the given schema or an inferred one.
 
     An empty field is null, quoted or not, and no other text is: ``NA`` is a value. A record that
-    doesn't fit the schema fails the job. Turn ``multi_line`` off if no value holds a line break;
-    Spark can then split one large file among many tasks.
+    doesn't fit the schema fails the job. If the files have no column called ``row_number``, one is
+    added that counts the records from 1 in file order. Turn ``multi_line`` off if no value holds
+    a line break; Spark can then split one large file among many tasks.
     """
-    schema = schema or infer_schema(spark, path, multi_line)
-    reader = spark.read.options(**_DIALECT).schema(schema)
-    return reader.csv(path, multiLine=multi_line, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT).schema(schema or infer_schema(spark, path, multi_line))
+    records = reader.csv(path, multiLine=multi_line, mode="FAILFAST")
+    if row_number is None or row_number in records.columns:
+        return records
+    placed = records.withColumn("_position", file_position())
+    return with_ordinal(placed, ["_position"], row_number, start=1).drop("_position")
+
+
+def read_headings(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header."""
+    return spark.read.options(**_DIALECT).csv(path, multiLine=True).columns
 
 
 def infer_schema(spark: SparkSession, path: str, multi_line: bool = True) -> StructType:
     """Column names from the header and types from all rows, with 64-bit whole numbers.
 
-    A column with an empty heading is called ``_c`` and its position.
+    A first column without a heading holds row labels, as R and pandas write them. It is called
+    ``name`` and stays text, even for a label such as ``007``.
     """
+
+    def adjusted(field: StructField) -> StructField:
+        if field.name == "_c0":
+            return StructField("name", StringType())
+        return StructField(field.name, LongType()) if field.dataType == IntegerType() else field
+
     inferred = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line, inferSchema=True)
-    return StructType(
-        [
-            StructField(field.name, LongType()) if field.dataType == IntegerType() else field
-            for field in inferred.schema
-        ]
-    )
+    return StructType([adjusted(field) for field in inferred.schema])

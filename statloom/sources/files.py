@@ -1,5 +1,6 @@
 """Small metadata files on any file system that the session can reach (local, HDFS, S3, ...)."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def newest_numbered_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of the last file that :func:`add_numbered_file` put into an existing folder."""
+    file_system, location = _locate(spark, folder)
+    # Such a folder keeps growing, so its listing comes from the JVM as one text, not file by file.
+    statuses = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return max(re.findall(r"/([0-9]{10}\.\w+)[,}]", listing), default=None)
+
+
 def add_numbered_file(spark: SparkSession, folder: str, suffix: str, text: str) -> int:
     """Write ``text`` as the next file of a folder of numbered files, and return its number.
 
@@ -42,8 +53,8 @@ def add_numbered_file(spark: SparkSession, folder: str, suffix: str, text: str)
         stream.write(text.encode(errors="replace"))
     finally:
         stream.close()
-    taken = list_names(spark, folder)
-    number = int(taken[-1].removesuffix(suffix)) + 1 if taken else 1
+    newest = newest_numbered_file(spark, folder)
+    number = int(newest.removesuffix(suffix)) + 1 if newest else 1
     _, target = _locate(spark, f"{folder}/{number:010d}{suffix}")
     if not file_system.rename(hidden, target):
         raise OSError(f"could not write {target}; is another job writing to the same folder?")

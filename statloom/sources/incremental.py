@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from statloom.operators.lookups import exclude_keys
+from statloom.operators.joins import exclude_keys
 from statloom.sources.warehouse import Warehouse
 
 
@@ -30,3 +30,8 @@ def merge_batch(
     if warehouse.exists(name):
         return warehouse.rewrite(name, merge(warehouse.read(name), batch))
     return warehouse.replace(name, batch)
+
+
+def overwrite(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store new contents with the same columns. A reader finds the old rows or the new ones."""
+    return merge_batch(warehouse, name, rows, lambda _, new: new)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators import changes
-from statloom.operators.keys import require_primary_key
-from statloom.operators.lookups import exclude_keys
+from statloom.operators.joins import exclude_keys
+from statloom.operators.keys import check_primary_key
 from statloom.sources.warehouse import Warehouse
 
 HIGHEST_ID = "statloom.highest_id"
@@ -17,7 +17,9 @@ class KeyedTable:
     """Updates, deletes, inserts and merges, each committed by itself or not at all.
 
     An id is never given out twice: the highest one that the table ever held is kept as a table
-    property, so deleting the row that has it doesn't free it.
+    property, so deleting the row that has it doesn't free it. New ids are recorded before their
+    rows are written. An insert thus never scans the table, and a failed one leaves a gap in the
+    ids. All inserts have to go through this class.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -31,28 +33,27 @@ class KeyedTable:
 
         The ids are checked first, so faulty input leaves an existing table alone.
         """
-        require_primary_key(rows, rows.columns[0], name)
+        highest_id = check_primary_key(rows, rows.columns[0], name)
         warehouse.drop(name)
         warehouse.create(name, columns)
+        warehouse.set_property(name, HIGHEST_ID, str(highest_id or 0))
         warehouse.insert(name, rows)
-        table = cls(warehouse, name)
-        table.highest_id()
-        return table
+        return cls(warehouse, name)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
 
     def highest_id(self) -> int:
-        """The highest id that the table ever held, 0 if none. Brings the record up to date."""
+        """The highest id ever given out, 0 if none. A table without that record is given one."""
         recorded = self.warehouse.get_property(self.name, HIGHEST_ID)
-        (held,) = self.read().agg(F.max(self.key)).first()
-        if held is None or (recorded is not None and int(recorded) >= held):
-            return int(recorded or 0)
+        if recorded is not None:
+            return int(recorded)
+        (held,) = self.read().agg(F.zeroifnull(F.max(self.key))).first()
         self.warehouse.set_property(self.name, HIGHEST_ID, str(held))
         return held
 
     def change(self, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Commit ``transform(rows)`` as the new contents."""
+        """Commit ``transform(rows)`` as the new contents. It must not bring new ids."""
         self.highest_id()
         self.warehouse.rewrite(self.name, transform(self.read()))
 
@@ -65,7 +66,6 @@ class KeyedTable:
     def insert(self, rows: DataFrame, order: str) -> None:
         """Append rows under new ids, given in the order of a unique column that isn't stored."""
         self.warehouse.insert(self.name, self._with_new_ids(rows, order))
-        self.highest_id()
 
     def merge(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
         """Update all stored rows that share a row's keys and insert the other rows, in one commit.
@@ -77,7 +77,9 @@ class KeyedTable:
         unknown = exclude_keys(rows, keys, stored.select(*keys).distinct())
         merged = updated.unionByName(self._with_new_ids(unknown, order))
         self.warehouse.rewrite(self.name, merged)
-        self.highest_id()
 
     def _with_new_ids(self, rows: DataFrame, order: str) -> DataFrame:
-        return changes.assign_keys(rows, self.key, [order], self.highest_id()).drop(order)
+        highest_id = self.highest_id()
+        numbered = changes.assign_keys(rows, self.key, [order], highest_id).drop(order)
+        self.warehouse.set_property(self.name, HIGHEST_ID, str(highest_id + numbered.count()))
+        return numbered

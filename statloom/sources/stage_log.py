@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.sequences import scan_groups
 from statloom.sources import files
+from statloom.sources.landed_files import file_folder, file_position
 from statloom.sources.warehouse import Warehouse
 
 STAGES = EXTRACT, TRANSFORM, LOAD = "EXTRACT", "TRANSFORM", "LOAD"
@@ -59,14 +60,10 @@ def read_log_lines(spark: SparkSession, path: str, by_folder: bool = False) -> D
     Each file is a log, and a long one is read by many tasks. With ``by_folder``, the files of
     one folder form a log in the order of their names, which is how :class:`StageLog` writes.
     """
-    file = F.col("_metadata.file_path")
     lines = spark.read.text(path, recursiveFileLookup=True).select(
-        (F.regexp_replace(file, "/[^/]*$", "") if by_folder else file).alias("log_name"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place_in_split"),
+        (file_folder() if by_folder else F.col("_metadata.file_path")).alias("log_name"),
+        file_position().alias("position"),
         F.col("value").alias("line"),
     )
-    order = ["file_name", "split_start", "place_in_split"]
-    numbered = scan_groups(lines, ["log_name"], order, totals={"line_no": F.lit(1)})
+    numbered = scan_groups(lines, ["log_name"], ["position"], totals={"line_no": F.lit(1)})
     return numbered.select("log_name", "line_no", "line")

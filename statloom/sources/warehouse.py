@@ -32,17 +32,17 @@ class Warehouse:
     complete. No file is ever deleted; :meth:`unused_folders` tells a retention job what can go.
 
     Spark's default catalog forgets its tables when the application ends, so every definition is
-    also saved under the root, and a catalog that doesn't know the database is refilled from
-    there. A table must have one writer at a time.
+    also saved under the root, and tables that the catalog lacks are restored from there. A table
+    must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = f"statloom_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        if not spark.catalog.databaseExists(self.database):
-            spark.sql(f"CREATE DATABASE {self.database} LOCATION :root", {"root": self.root})
-            self._restore_definitions()
+        create = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root"
+        spark.sql(create, {"root": self.root})
+        self._restore_definitions()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -55,6 +55,10 @@ class Warehouse:
             raise ValueError(f"a table name has lower-case letters, digits and _, not {name!r}")
         return f"{self.database}.{name}"
 
+    def table_names(self) -> list[str]:
+        tables = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
+        return sorted(table.tableName for table in tables if not table.isTemporary)
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(name))
 
@@ -101,9 +105,9 @@ class Warehouse:
 
         ``rows`` may be computed from the table itself. Returns the stored table.
         """
-        columns = [f"CAST({quoted(column)} AS {kind})" for column, kind in self.read(name).dtypes]
-        typed = rows.selectExpr(*columns).toDF(*self.read(name).columns)
-        location = self._write(name, typed, PARQUET)
+        types = dict(self.read(name).dtypes)
+        casts = (f"CAST({quoted(column)} AS {kind})" for column, kind in types.items())
+        location = self._write(name, rows.selectExpr(*casts).toDF(*types), PARQUET)
         self._alter(name, "SET LOCATION :location", location=location)
         return self.read(name)
 
@@ -152,7 +156,8 @@ class Warehouse:
     def _restore_definitions(self) -> None:
         for name in files.list_names(self.spark, f"{self.root}/definitions"):
             folder = f"{self.root}/definitions/{name}"
-            for newest in files.list_names(self.spark, folder)[-1:]:
+            newest = files.newest_numbered_file(self.spark, folder)
+            if newest and not self.exists(name):
                 self.spark.sql(files.read_text(self.spark, f"{folder}/{newest}"))
 
 

@@ -1,18 +1,19 @@
-"""The streaming jobs. Each call catches up with its inbox, so a scheduler can run it at any rate."""
+"""The streaming jobs. Each call catches up with its inbox, so it can be scheduled at any rate."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.changes import replace_keys
+from statloom.operators.joins import referenced_by
 from statloom.operators.layout import spread
 from statloom.operators.statistics import moments
-from statloom.plans.cars.profile import MEASURES
+from statloom.plans.cars.table import MEASURES
 from statloom.plans.gdp_reports import region_top_mean
 from statloom.plans.service_gdp.decode import ENDPOINTS
 from statloom.plans.stage_logs.events import only_events
 from statloom.plans.trading.revenue import per_day_and_category
 from statloom.plans.web_gdp.jobs import keep_newest, newest_rows
-from statloom.sources.incremental import append_new, merge_batch
+from statloom.sources.incremental import append_new, merge_batch, overwrite
 from statloom.sources.scratch import checkpointed
 from statloom.sources.stage_log import STATUSES
 from statloom.sources.warehouse import Warehouse
@@ -87,7 +88,7 @@ def update_stage_alerts(warehouse: Warehouse, inbox: Inbox) -> None:
     )
 
     def store(whole_table: DataFrame, _: int) -> None:
-        warehouse.replace(STAGE_ALERTS, whole_table)
+        overwrite(warehouse, STAGE_ALERTS, whole_table)
 
     drain(warehouse, inbox, STAGE_ALERTS, alerts, store, "complete", large_state=True)
 
@@ -115,7 +116,8 @@ def update_daily_revenue(
         )
 
     def store(lines: DataFrame, batch_no: int) -> None:
-        batch = per_day_and_category(lines, products, orders)
+        # Spark broadcasts the ids of a small batch, and then shuffles only the orders they name.
+        batch = per_day_and_category(lines, products, referenced_by(orders, lines, "order_id"))
         numbered = batch.selectExpr("*", f"{batch_no}L AS batch_no")
         merge_batch(warehouse, DAILY_REVENUE, numbered, add_once)
 
@@ -127,6 +129,6 @@ def update_car_statistics(warehouse: Warehouse, inbox: Inbox) -> None:
     statistics = moments(inbox.read(warehouse.spark, "car_specs"), MEASURES)
 
     def store(whole_table: DataFrame, _: int) -> None:
-        warehouse.replace(CAR_STATISTICS, whole_table)
+        overwrite(warehouse, CAR_STATISTICS, whole_table)
 
     drain(warehouse, inbox, CAR_STATISTICS, statistics, store, "complete")

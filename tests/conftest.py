@@ -6,6 +6,11 @@ import pytest
 from statloom.session import build_session
 from statloom.sources.warehouse import Warehouse
 
+pytest.register_assert_rewrite("tests.support")
+
+# The tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn500m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +20,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -24,6 +31,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(folder / "shared"))
     yield session
     session.stop()
 

@@ -16,5 +16,5 @@ SELECT e.log_name, e.line_no,
        CASE WHEN status = 'Failed' AND starts_with(after.line, chr(9))
             THEN substr(after.line, 2) END AS message
 FROM timed e
-LEFT JOIN lines after ON after.log_name = e.log_name AND after.line_no = e.line_no + 1
+LEFT JOIN lines after ON after.log_name = e.log_name AND after.line_no = e.line_no::HUGEINT + 1
 WHERE strftime(ts, '%Y-%b-%d-%H-%M-%S') = stamp

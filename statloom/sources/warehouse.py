@@ -40,8 +40,9 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = f"statloom_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        create = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root"
-        spark.sql(create, {"root": self.root})
+        # Dropping a database deletes its folder, so that folder must not hold the tables.
+        create = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder"
+        spark.sql(create, {"folder": f"{self.root}/database"})
         self._restore_definitions()
 
     @classmethod

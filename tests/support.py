@@ -5,6 +5,8 @@ import re
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pytest
 from pyarrow import Table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,17 @@ from statloom.sources.stage_log import read_log_lines
 from statloom.sources.tables import SCHEMAS
 from statloom.sources.warehouse import Warehouse
 
+# Makes a few thousand rows behave like a large table: no broadcasts, and small skew limits.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
+MADE_UP_FAILURE = "failure made up for the test"
+
 _SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -37,6 +50,13 @@ def write_tables(spark: SparkSession, folder: Path, **tables) -> str:
     return str(folder)
 
 
+def evaluate(spark: SparkSession, function, values, data_type: str = "string") -> list:
+    """What a column function gives for each of the values."""
+    inputs = frame(spark, f"place INT, value {data_type}", enumerate(values))
+    results = inputs.select("place", function(F.col("value"))).collect()
+    return [result for _, result in sorted(results, key=lambda row: row.place)]
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples, nulls first."""
     selected = result.select(*columns) if columns else result
@@ -46,7 +66,7 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Compare rows in any order, and doubles within rounding error."""
     actual, expected = (sorted(map(tuple, side), key=_sort_key) for side in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
 
@@ -63,9 +83,22 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> None:
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def assert_stable_segments(points: np.ndarray, found: list[tuple], k: int) -> None:
+    """Check rows of ``(id, segment, distance)``, in the order of the points, against the points."""
+    _, segments, distances = map(np.array, zip(*found))
+    members = [np.flatnonzero(segments == number) for number in range(segments.max() + 1)]
+    assert len(set(segments)) == len(members) == min(k, len(np.unique(points, axis=0)))
+    order = [(-len(places), places[0]) for places in members]
+    assert order == sorted(order)
+    centres = np.array([points[places].mean(axis=0) for places in members])
+    to_centres = np.linalg.norm(points[:, None] - centres, axis=2)
+    assert distances == pytest.approx(to_centres[np.arange(len(points)), segments], abs=1e-9)
+    assert np.mean(distances <= to_centres.min(axis=1) + 1e-9) >= 0.99
+
+
 def failing(source: DataFrame, column: str) -> DataFrame:
     """The same frame, except that reading the column fails."""
-    error = F.raise_error("failure made up for the test").cast(source.schema[column].dataType)
+    error = F.raise_error(MADE_UP_FAILURE).cast(source.schema[column].dataType)
     return source.withColumn(column, error)
 
 

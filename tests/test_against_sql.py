@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from statloom import duckdb_sql
@@ -9,11 +11,25 @@ from tests.support import assert_matches_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root):
+    """Starts the selected comparisons side by side, since a single one leaves most cores idle."""
+
+    def compare(tables: str, name: str) -> None:
+        data_dir = data_root / tables
+        if tables == "odd" and not data_dir.exists():
+            pytest.skip("the tables with extra nulls and repeats are optional")
+        result = QUERIES[name](spark.newSession(), str(data_dir))
+        assert_matches_sql(result, duckdb_sql.statement(name), data_dir)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(duckdb_sql.has_statement, QUERIES)))
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_query_matches_sql(spark, data_root, tables, name):
-    data_dir = data_root / tables
-    if tables == "odd" and not data_dir.exists():
-        pytest.skip("the tables with extra nulls and repeats are optional")
-    result = QUERIES[name](spark, str(data_dir))
-    assert_matches_sql(result, duckdb_sql.statement(name), data_dir)
+def test_query_matches_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statloom.plans.community.opinion import run_issue_alerts
 from statloom.plans.regions import read_region_csv
@@ -21,6 +22,7 @@ from statloom.plans.web_gdp import resume
 from statloom.ready_made import all_queries
 from statloom.session import build_session
 from statloom.sources.csv_files import read_csv
+from statloom.sources.keyed_table import KeyedTable
 from statloom.sources.landed_files import read_answer_files, read_page_files
 from statloom.sources.stage_log import EXTRACT, StageLog, read_log_lines
 from statloom.sources.tables import read_table, read_tables
@@ -109,11 +111,31 @@ def build_database(spark: SparkSession, options: Options) -> Results:
 def sql(spark: SparkSession, options: Options) -> Results:
     """Run a SQL query over the warehouse's tables and any others, and store its result."""
     warehouse = Warehouse(spark, options.warehouse)
-    tables = {name: warehouse.read(name) for name in warehouse.table_names()}
-    tables |= {name: _read(spark, path, read_csv) for name, path in options.table}
+    tables = _named_tables(warehouse, options)
     return {options.into: sql_text.run_sql_report(warehouse, options.text, tables, options.into)}
 
 
+def insert(spark: SparkSession, options: Options) -> Results:
+    """Append the rows of a SQL query to a stored table, under new ids."""
+    warehouse = Warehouse(spark, options.warehouse)
+    rows = sql_text.sql_query(spark, options.text, _named_tables(warehouse, options))
+    KeyedTable(warehouse, options.name).insert(rows, options.order)
+    return {}
+
+
+def update(spark: SparkSession, options: Options) -> Results:
+    """Set columns of a stored table where a condition is true."""
+    table = KeyedTable(Warehouse(spark, options.warehouse), options.name)
+    table.update(F.expr(options.where), {name: F.expr(value) for name, value in options.set})
+    return {}
+
+
+def delete(spark: SparkSession, options: Options) -> Results:
+    """Delete the rows of a stored table where a condition is true."""
+    KeyedTable(Warehouse(spark, options.warehouse), options.name).delete(F.expr(options.where))
+    return {}
+
+
 def stage_logs(spark: SparkSession, options: Options) -> Results:
     """Store the events of stage logs, and report on runs and durations."""
     lines = _read(spark, options.logs, read_log_lines, by_folder=options.by_folder)
@@ -161,6 +183,11 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--show", type=int, default=20, help="rows to print of each result")
         return added
 
+    def change_command(run: Callable) -> argparse.ArgumentParser:
+        added = command(run, "warehouse")
+        added.add_argument("name", help="a stored table whose first column is its id")
+        return added
+
     strict = {"action": "store_true", "help": "fail, and keep the earlier table, on any reject"}
 
     added = command(web_gdp, "warehouse", "pages", "regions")
@@ -185,6 +212,14 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("text", help="a query in Spark SQL")
     added.add_argument("--table", metavar="NAME=PATH", help="one more table", **pairs)
     added.add_argument("--into", default="sql_report", help="the table for the result")
+    added = change_command(insert)
+    added.add_argument("text", help="a query whose columns are named like the table's")
+    added.add_argument("--order", required=True, help="its extra column that orders the new ids")
+    added.add_argument("--table", metavar="NAME=PATH", help="one more table", **pairs)
+    added = change_command(update)
+    added.add_argument("--set", metavar="COLUMN=EXPRESSION", required=True, **pairs)
+    added.add_argument("--where", required=True, metavar="CONDITION")
+    change_command(delete).add_argument("--where", required=True, metavar="CONDITION")
     added = command(stage_logs, "warehouse", "logs")
     added.add_argument("--by-folder", action="store_true", help="a folder's files form one log")
     command(issue_alerts, "warehouse", "posts")
@@ -216,8 +251,13 @@ def _read(spark: SparkSession, path: str, read_raw: Callable, **raw_options) ->
     return read_raw(spark, path, **raw_options)
 
 
+def _named_tables(warehouse: Warehouse, options: Options) -> dict[str, DataFrame]:
+    stored = {name: warehouse.read(name) for name in warehouse.table_names()}
+    return stored | {name: _read(warehouse.spark, path, read_csv) for name, path in options.table}
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"{text!r} has no '='")
-    return name, value
+    return name.strip(), value

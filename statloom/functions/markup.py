@@ -17,7 +17,7 @@ from statloom.functions.expressions import constant, let
 from statloom.functions.text import strip_white_space
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_TAG = r"<[A-Za-z/!?][^<>]*+>"
+_TAG = r"<[A-Za-z/!?][^<>]*>"
 _INNERMOST_FOOTNOTE = r"<sup[\s>][^<]*+(?:<(?!/?sup[\s>])[^<]*+)*+</sup\s*>"
 _ENTITY_OR_TEXT = r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z0-9]+;?)?|[^&]+"
 
@@ -36,26 +36,29 @@ def without_comments(markup: Column) -> Column:
     return F.when(markup.contains("<!--"), cleaned).otherwise(markup)
 
 
-def elements(markup: Column, *tags: str, classes: Sequence[str] = ()) -> Column:
-    """The inner markup of every closed element that has one of the tags and all the classes."""
-    name = "(?:" + "|".join(tags) + ")"
+def elements(markup: Column, tag: str, classes: Sequence[str] = ()) -> Column:
+    """The inner markup of every closed element that has the tag and all the classes.
+
+    ``tag`` is a regular expression, so that ``t[dh]`` finds both kinds of cell.
+    """
     attributes = ""
     if classes:
         tokens = "".join(rf'(?=(?:[^"]*\s)?{re.escape(token)}[\s"])' for token in classes)
-        attributes = rf'(?:[^>"]|"[^"]*")*?\sclass\s*=\s*"{tokens}'
-    content = rf"[^<]*+(?:<(?!/{name}\s*>)[^<]*+)*+"
-    pattern = rf"<{name}(?=[\s>]){attributes}[^>]*+>({content})</{name}\s*>"
+        attributes = rf'(?>[^>"]|"[^"]*")*?\sclass\s*=\s*"{tokens}'
+    # An atomic group per tag needs no stack, however long the content is.
+    content = "(?>[^<]*)(?><[^<]*)*?"
+    pattern = rf"<{tag}(?=[\s>]){attributes}[^>]*>({content})</{tag}\s*>"
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
 def first_element(markup: Column, tag: str, classes: Sequence[str] = ()) -> Column:
     """The inner markup of the first such element, or null if there is none."""
-    return F.get(elements(markup, tag, classes=classes), 0)
+    return F.get(elements(markup, tag, classes), 0)
 
 
 def column_spans(row: Column, tag: str) -> Column:
     """The ``colspan`` of each of a row's cells; 1 where it isn't a positive whole number."""
-    span = r'\A(?:[^"]|"[^"]*")*?\scolspan\s*=\s*"\s*0*([1-9][0-9]*)\s*"'
+    span = r'\A(?>[^"]|"[^"]*")*?\scolspan\s*=\s*"\s*0*([1-9][0-9]*)\s*"'
     start_tags = F.regexp_extract_all(row, F.lit(rf"<{tag}(?=[\s>])[^>]*>"), 0)
     return F.transform(
         start_tags,

@@ -6,69 +6,72 @@ includes the maximum, and the range of a constant measure is widened by 0.5 each
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.expressions import quoted
+from statloom.functions.expressions import constant, quoted
 from statloom.functions.numbers import finite
-from statloom.operators.statistics import melt
 
 
 def histograms(frame: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFrame:
     """The edges and the count ``n`` of every bin, empty ones too, of each measure with values."""
-    values = melt(frame, measures).dropna()
     filled = (
-        _with_bins(values, ["measure"], ["value"], bins)
-        .groupBy("measure", "value_range", "value_bin")
-        .count()
-        .groupBy("measure", "value_range")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value_bin", "count"))).alias("counts"))
+        _filled_cells(frame, [[name] for name in measures], ["x"], bins)
+        .groupBy("x_measure", "x_start", "x_width", "x_end")
+        .agg(F.map_from_entries(F.collect_list(F.struct("x_bin", "n"))).alias("counts"))
     )
     return filled.selectExpr("*", f"explode(sequence(0L, {bins - 1})) AS bin").selectExpr(
-        "measure",
+        "x_measure AS measure",
         "bin",
-        f"{_edge('value', 'bin')} AS bin_low",
-        f"if(bin = {bins - 1}, value_range.high, {_edge('value', 'bin + 1')}) AS bin_high",
+        f"{_edge('x', 'bin')} AS bin_low",
+        f"if(bin = {bins - 1}, x_end, {_edge('x', 'bin + 1')}) AS bin_high",
         "coalesce(try_element_at(counts, bin), 0) AS n",
     )
 
 
 def pair_density(frame: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10) -> DataFrame:
     """For each pair of measures, the count ``n`` of every non-empty cell of a square grid."""
-    points = (
-        F.struct(F.lit(x), F.lit(y), finite(F.col(quoted(x))), finite(F.col(quoted(y))))
-        for x, y in pairs
-    )
-    keys = ["x_measure", "y_measure"]
-    values = frame.select(F.inline(F.array(*points))).toDF(*keys, "x", "y").dropna()
-    return (
-        _with_bins(values, keys, ["x", "y"], bins)
-        .withColumns({f"{axis}_low": F.expr(_edge(axis, f"{axis}_bin")) for axis in "xy"})
-        .groupBy(*keys, "x_bin", "y_bin", "x_low", "y_low")
-        .agg(F.count("*").alias("n"))
-    )
+    lower_edges = (f"{_edge(axis, f'{axis}_bin')} AS {axis}_low" for axis in "xy")
+    cells = _filled_cells(frame, pairs, ["x", "y"], bins)
+    return cells.selectExpr("x_measure", "y_measure", "x_bin", "y_bin", *lower_edges, "n")
 
 
-def _with_bins(values: DataFrame, keys: Sequence[str], axes: Sequence[str], bins: int) -> DataFrame:
-    """Add ``<axis>_range`` and ``<axis>_bin``, where the range is that of the row's group."""
+def _filled_cells(
+    frame: DataFrame, charts: Sequence[Sequence[str]], axes: Sequence[str], bins: int
+) -> DataFrame:
+    """The count ``n`` of each non-empty cell of each chart, which names one measure per axis.
 
-    def axis_range(axis: str) -> str:
+    For each axis there are the columns ``<axis>_measure`` and ``<axis>_bin``, and the chart's
+    ``<axis>_start``, ``<axis>_end`` and bin ``<axis>_width``.
+    """
+
+    def scale(axis: str) -> dict[str, str]:
         margin = f"if(min({axis}) = max({axis}), 0.5D, 0D)"
-        low, high = f"(min({axis}) - {margin})", f"(max({axis}) + {margin})"
-        return f"struct({low} AS low, {high} AS high, ({high} - {low}) / {bins} AS width)"
+        start, end = f"(min({axis}) - {margin})", f"(max({axis}) + {margin})"
+        width = f"({end} - {start}) / {bins}"
+        return {f"{axis}_start": start, f"{axis}_end": end, f"{axis}_width": width}
 
-    def axis_bin(axis: str) -> str:
+    def bin_on(axis: str) -> Column:
         # Dividing by the width would put some values on an edge into the wrong bin.
         below = (f"WHEN {axis} < {_edge(axis, str(i + 1))} THEN {i}L" for i in range(bins))
-        return f"CASE {' '.join(below)} ELSE {bins - 1}L END"
+        return F.expr(f"CASE {' '.join(below)} ELSE {bins - 1}L END AS {axis}_bin")
 
-    ranges = values.groupBy(*keys).agg(
-        *(F.expr(f"{axis_range(axis)} AS {axis}_range") for axis in axes)
+    per_chart = (
+        F.struct(F.lit(number), *(finite(F.col(quoted(name))) for name in chart))
+        for number, chart in enumerate(charts)
+    )
+    points = frame.select(F.inline(F.array(*per_chart))).toDF("chart", *axes).dropna()
+    figures = {name: figure for axis in axes for name, figure in scale(axis).items()}
+    scales = points.groupBy("chart").agg(*(F.expr(figures[name]).alias(name) for name in figures))
+    # There is one row of scales for each chart that the caller listed.
+    counts = (
+        points.join(F.broadcast(scales), "chart")
+        .groupBy("chart", *map(bin_on, axes))
+        .agg(F.count("*").alias("n"), *(F.first(name).alias(name) for name in figures))
     )
-    # The keys are names of measures, so there is one range for each that the caller listed.
-    ranged = values.join(F.broadcast(ranges), list(keys))
-    return ranged.withColumns({f"{axis}_bin": F.expr(axis_bin(axis)) for axis in axes})
+    names = constant(list(charts), "array<array<string>>")[F.col("chart")]
+    return counts.withColumns({f"{axis}_measure": names[place] for place, axis in enumerate(axes)})
 
 
 def _edge(axis: str, number: str) -> str:
-    return f"({number}) * {axis}_range.width + {axis}_range.low"
+    return f"({number}) * {axis}_width + {axis}_start"

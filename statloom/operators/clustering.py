@@ -4,16 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from statloom.functions.expressions import constant
-from statloom.sources.scratch import checkpointed
+from statloom.functions.expressions import constant, quoted
 
 Point = Sequence[float]
 
 # MLlib's many passes read about this many rows; the few passes that follow read them all.
 SEEDING_ROWS = 100_000
+MAX_REFINEMENTS = 100
 
 
 def stable_segments(
@@ -24,60 +24,64 @@ def stable_segments(
     unstable_share: float = 0.005,
     seed: int = 0,
 ) -> DataFrame:
-    """Each row's ``segment`` and its ``distance`` from the mean of that segment.
+    """Add each row's ``segment`` and its ``distance`` from the mean of that segment.
 
     MLlib proposes centres from a sample. They are refined on all rows until no more than
     ``unstable_share`` of the rows are nearer to another segment's mean, and there are ``k``
     segments if there are that many different points. Segments are numbered from 0 by size
-    descending, then by their lowest id.
+    descending, then by their lowest id. The frame is read several times.
     """
-    points = checkpointed(frame.select(row_id, F.array(*coordinates).alias("point")))
-    n_rows = points.count()
+    n_rows = frame.count()
     if n_rows == 0:
-        return points.selectExpr(row_id, "0L AS segment", "0D AS distance")
+        return frame.selectExpr("*", "0L AS segment", "0D AS distance")
 
-    sample = points.sample(min(1.0, SEEDING_ROWS / n_rows), seed)
-    vectors = sample.select(array_to_vector(F.col("point")).alias("features"))
+    axes = [quoted(name) for name in coordinates]
+    sample = frame.sample(min(1.0, SEEDING_ROWS / n_rows), seed)
+    vectors = sample.select(array_to_vector(F.array(*axes)).alias("features"))
     centres = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()
-    while True:
-        assigned = points.withColumn("cluster", _nearest(centres))
-        clusters = _summarise(assigned, row_id, len(coordinates))
-        numbers = {cluster.cluster: number for number, cluster in enumerate(clusters)}
-        segment = constant([*map(numbers.get, range(len(centres)))], "array<int>")[F.col("cluster")]
-        centres = [cluster.mean for cluster in clusters]
 
-        divisible = [cluster for cluster in clusters if cluster.lowest != cluster.highest]
-        if len(clusters) < k and divisible:
-            centres.remove(divisible[0].mean)
-            centres = [divisible[0].lowest, divisible[0].highest, *centres]
+    for _ in range(MAX_REFINEMENTS):
+        nearest = F.expr("int(array_position(_distances, array_min(_distances)) - 1)")
+        assigned = _with_distances(frame, axes, centres).withColumn("_cluster", nearest)
+        clusters = _summarise(assigned, row_id, axes)
+        centres = [cluster.mean for cluster in clusters]
+        if len(clusters) < k and (extra := _unserved_point(assigned, axes, centres)):
+            centres.append(extra)
             continue
 
-        measured = assigned.withColumns({"segment": segment, "distances": _distances(centres)})
-        n_unstable = measured.where("distances[segment] > array_min(distances)").count()
-        if n_unstable <= unstable_share * n_rows:
-            return measured.selectExpr(row_id, "bigint(segment)", "distances[segment] AS distance")
+        numbers = {cluster["_cluster"]: number for number, cluster in enumerate(clusters)}
+        segment = constant([*map(numbers.get, range(k))], "array<bigint>")[F.col("_cluster")]
+        measured = (
+            _with_distances(assigned, axes, centres)
+            .withColumn("segment", segment)
+            .withColumn("distance", F.expr("_distances[segment]"))
+        )
+        if measured.where("distance > array_min(_distances)").count() <= unstable_share * n_rows:
+            return measured.drop("_cluster", "_distances")
+    raise RuntimeError(f"the segments were not stable after {MAX_REFINEMENTS} refinements")
+
+
+def _with_distances(frame: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
+    def distance(centre: Point) -> str:
+        squares = (f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(axes, centre))
+        return f"sqrt({' + '.join(squares)})"
+
+    return frame.withColumn("_distances", F.expr(f"array({', '.join(map(distance, centres))})"))
 
 
-def _summarise(assigned: DataFrame, row_id: str, dimensions: int) -> list[Row]:
+def _summarise(assigned: DataFrame, row_id: str, axes: Sequence[str]) -> list[Row]:
     """One row per cluster that has members, in the order in which segments are numbered."""
-    clusters = assigned.groupBy("cluster").agg(
+    clusters = assigned.groupBy("_cluster").agg(
         F.count("*").alias("size"),
         F.min(row_id).alias("first_id"),
-        F.array(*(F.expr(f"avg(point[{axis}])") for axis in range(dimensions))).alias("mean"),
-        F.min("point").alias("lowest"),
-        F.max("point").alias("highest"),
+        F.array(*map(F.avg, axes)).alias("mean"),
     )
     return sorted(clusters.collect(), key=lambda cluster: (-cluster.size, cluster.first_id))
 
 
-def _distances(centres: Sequence[Point]) -> Column:
-    def distance(centre: Point) -> str:
-        steps = [f"(point[{axis}] - {float(value)!r}D)" for axis, value in enumerate(centre)]
-        return f"sqrt({' + '.join(f'{step} * {step}' for step in steps)})"
-
-    return F.expr(f"array({', '.join(map(distance, centres))})")
-
-
-def _nearest(centres: Sequence[Point]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _unserved_point(assigned: DataFrame, axes: Sequence[str], centres: list[Point]) -> Point | None:
+    """A point for one more centre, from a cluster whose members aren't all the same."""
+    point = F.array(*axes)
+    ends = assigned.groupBy("_cluster").agg(F.min(point).alias("low"), F.max(point).alias("high"))
+    divisible = ends.where("low <> high").select("low", "high").collect()
+    return min((end for pair in divisible for end in pair if end not in centres), default=None)

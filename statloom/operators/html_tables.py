@@ -23,7 +23,7 @@ def table_rows(table: Column, skip_rows: int = 0) -> Column:
 
 def row_cells(row: Column) -> Column:
     """The cleaned texts of a row's data and heading cells. ``colspan`` is ignored."""
-    return F.transform(markup.elements(row, "td", "th"), markup.cell_text)
+    return F.transform(markup.elements(row, "t[dh]"), markup.cell_text)
 
 
 def table_header(table: Column, row_class: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class KeyViolation(ValueError):
-    """A primary key is null or repeated."""
+    """A primary key is, or could become, null or repeated."""
 
 
 def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

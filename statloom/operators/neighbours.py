@@ -8,7 +8,7 @@ then sent down the levels into just those cells that its radius reaches.
 from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.operators.joins import join_lookup
@@ -22,7 +22,7 @@ _SLACK = 1 + 1e-9
 
 
 def nearest_neighbours(
-    frame: DataFrame, row_id: str, coordinates: Sequence[str], k: int, cell_size: int = 128
+    frame: DataFrame, row_id: str, coordinates: Sequence[str], k: int, cell_size: int = 80
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``rank`` from 1, ``neighbour`` and ``distance``.
 
@@ -40,7 +40,7 @@ def nearest_neighbours(
     targets = placed.select("cell", F.struct("id", *axes).alias("other"))
     within_radius = (
         probes.join(targets, "cell")
-        .withColumn("distance", _distance(axes, F.col("other")))
+        .withColumn("distance", _distance(axes))
         .where("distance <= radius")
         .select(*axes, "distance", F.col("other.id").alias("neighbour"))
     )
@@ -68,7 +68,9 @@ def _cut_into_cells(
     placed = points.selectExpr("*", "'' AS cell", "double('inf') AS reach")
     levels = []
     for axis in cycle(axes):
-        slices = checkpointed(_slices(placed, axes, axis, cell_size))
+        # Once every axis has had its turn, a further level only pays for very crowded cells.
+        crowded_above = cell_size if len(levels) < len(axes) else 4 * cell_size
+        slices = checkpointed(_slices(placed, axes, axis, crowded_above))
         if slices.isEmpty():
             break
         levels.append(slices)
@@ -116,14 +118,21 @@ def _slices(placed: DataFrame, axes: Sequence[str], axis: str, cell_size: int) -
 
 
 def _with_radius(placed: DataFrame, axes: Sequence[str], n_wanted: int) -> DataFrame:
-    """Each distinct position with a ``radius`` that holds ``n_wanted`` points, or all of them."""
-    cells = placed.groupBy("cell").agg(
-        F.collect_list(F.struct(*axes, "copy_no")).alias("members"), F.min("reach").alias("reach")
-    )
-    distances = F.sort_array(F.transform("members", lambda member: _distance(axes, member)))
-    radius = F.coalesce(F.get(distances, n_wanted - 1), "reach") * _SLACK
-    positions = cells.select("members", "reach", F.inline("members")).where("copy_no = 1")
-    return positions.select(*axes, radius.alias("radius"))
+    """Each distinct position with a ``radius`` that holds ``n_wanted`` points, or all of them.
+
+    A cell's points are dealt into hands. The nearest points of different hands are different
+    points, so a few running minima give a safe radius without sorting all the distances.
+    """
+    n_hands = 2 * n_wanted
+    hand = F.row_number().over(Window.partitionBy("cell").orderBy(*axes, "id")) % n_hands
+    dealt = placed.select("cell", hand.alias("hand"), F.struct(*axes).alias("other"))
+    compared = placed.where("copy_no = 1").join(dealt, "cell")
+
+    minima = (F.expr(f"min(if(hand = {number}, distance, NULL))") for number in range(n_hands))
+    ascending = F.array_sort(F.array(*minima))
+    radius = F.coalesce(ascending[n_wanted - 1], F.min("reach")) * _SLACK
+    measured = compared.withColumn("distance", _distance(axes))
+    return measured.groupBy(*axes).agg(radius.alias("radius"))
 
 
 def _reached_cells(positions: DataFrame, axes: Sequence[str], levels: list[DataFrame]) -> DataFrame:
@@ -141,6 +150,5 @@ def _reached_cells(positions: DataFrame, axes: Sequence[str], levels: list[DataF
     return probes.select(*positions.columns, "cell")
 
 
-def _distance(axes: Sequence[str], other: Column) -> Column:
-    steps = [F.col(axis) - other[axis] for axis in axes]
-    return F.sqrt(sum(step * step for step in steps))
+def _distance(axes: Sequence[str]) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'pow({axis} - other.{axis}, 2)' for axis in axes)})")

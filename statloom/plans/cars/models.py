@@ -2,9 +2,9 @@
 
 import uuid
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.clustering import stable_segments
@@ -29,7 +29,7 @@ def run_performance_models(warehouse: Warehouse, cars: DataFrame) -> DataFrame:
     the path of the saved model. Predictions come from the models as they were saved.
     """
     designs = as_measures(cars, DESIGN_FIGURES + TARGETS).dropna(subset=DESIGN_FIGURES)
-    designs = VectorAssembler(inputCols=DESIGN_FIGURES, outputCol="features").transform(designs)
+    designs = designs.withColumn("features", array_to_vector(F.array(*DESIGN_FIGURES)))
     folder = f"{warehouse.root}/models/{uuid.uuid4().hex}"
     scored = stack(
         run_concurrently(
@@ -46,17 +46,12 @@ def run_performance_models(warehouse: Warehouse, cars: DataFrame) -> DataFrame:
 
 def run_market_segments(warehouse: Warehouse, cars: DataFrame, k: int = 5) -> DataFrame:
     """Store and return each car's segment; ``segment_centres`` gets sizes and mean measures."""
-    scaled = standardise(cars, SEGMENT_MEASURES)
-    members = warehouse.replace(
-        "car_segments", stable_segments(scaled, "row_no", SEGMENT_MEASURES, k)
-    )
-    centres = (
-        members.join(cars, "row_no")
-        .groupBy("segment")
-        .agg(F.count("*").alias("n_cars"), *(F.avg(name).alias(name) for name in SEGMENT_MEASURES))
-    )
+    scaled = standardise(cars.withColumn("unscaled", F.struct(*SEGMENT_MEASURES)), SEGMENT_MEASURES)
+    members = stable_segments(scaled, "row_no", SEGMENT_MEASURES, k)
+    means = (F.avg(f"unscaled.{name}").alias(name) for name in SEGMENT_MEASURES)
+    centres = members.groupBy("segment").agg(F.count("*").alias("n_cars"), *means)
     warehouse.replace("segment_centres", centres)
-    return members
+    return warehouse.replace("car_segments", members.select("row_no", "segment", "distance"))
 
 
 def look_alikes(cars: DataFrame, k: int = 3) -> DataFrame:
@@ -75,10 +70,15 @@ def _fit_and_score(designs: DataFrame, target: str, folder: str) -> DataFrame:
     rows = designs.withColumns({"target": F.lit(target), "split": split, "actual": F.col(target)})
     training = rows.where(F.col("split") == "train")
     path = None if training.isEmpty() else f"{folder}/{target}"
+    predicted = F.lit(None).cast("double")
     if path:
-        LinearRegression(labelCol="actual", predictionCol="predicted").fit(training).save(path)
-        rows = LinearRegressionModel.load(path).transform(rows)
-    else:
-        rows = rows.withColumn("predicted", F.lit(None).cast("double"))
-    model_path = F.lit(path).cast("string").alias("model_path")
-    return rows.select("row_no", "target", "split", "actual", "predicted", model_path)
+        LinearRegression(labelCol="actual").fit(training).save(path)
+        predicted = _prediction(LinearRegressionModel.load(path))
+    scores = {"predicted": predicted, "model_path": F.lit(path).cast("string")}
+    return rows.withColumns(scores).select("row_no", "target", "split", "actual", *scores)
+
+
+def _prediction(model: LinearRegressionModel) -> Column:
+    """A model as plain arithmetic, which spares building a feature vector for every car."""
+    weights = zip(DESIGN_FIGURES, model.coefficients.toArray().tolist())
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))

@@ -32,22 +32,28 @@ _EVENT = (
 )
 
 
-def parse_event(line: Column) -> Column:
-    """``(ts, stage, status)`` of a line that is exactly one event on a real date; else null."""
-    year = line.substr(1, 4).cast("int")
-    month = ((F.instr(F.lit("".join(MONTHS)), line.substr(6, 3)) + 2) / 3).cast("int")
-    day_and_time = (line.substr(start, 2).cast("int") for start in (10, 13, 16, 19))
-    ts = F.try_make_timestamp_ntz(year, month, *day_and_time)
-    stage = F.substring_index(F.substring_index(line, "]", 1), "[", -1)
-    status = F.substring_index(line, " ", -1)
-    event = F.struct(ts.alias("ts"), stage.alias("stage"), status.alias("status"))
-    return F.when(line.rlike(_EVENT), F.when(ts.isNotNull(), event))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Give ``ts``, ``stage`` and ``status`` to each line that is exactly one event on a real date.
+
+    Only the other lines keep their text. Also works on a stream.
+    """
+    line, is_event = F.col("line"), F.col("ts").isNotNull()
+    month = F.find_in_set(line.substr(6, 3), F.lit(",".join(MONTHS))).cast("string")
+    clock = F.replace(line.substr(13, 8), F.lit("-"), F.lit(":"))
+    iso_time = F.concat(line.substr(1, 5), month, line.substr(9, 3), F.lit(" "), clock)
+    ts = F.when(line.rlike(_EVENT), iso_time.try_cast("timestamp_ntz"))
+    return with_computed(lines, "ts", ts).withColumns(
+        {
+            "stage": F.when(is_event, F.substring_index(F.substring_index(line, "]", 1), "[", -1)),
+            "status": F.when(is_event, F.substring_index(line, " ", -1)),
+            "line": F.when(~is_event, line),
+        }
+    )
 
 
 def only_events(lines: DataFrame) -> DataFrame:
-    """The lines that are events, parsed. Repeated deliveries stay; also works on a stream."""
-    parsed = with_computed(lines, "event", parse_event(F.col("line")))
-    return parsed.dropna(subset=["event"]).select("log_name", "line_no", "event.*")
+    """The lines that are events, parsed. Repeated deliveries stay."""
+    return parse_lines(lines).dropna(subset=["ts"]).drop("line")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -56,9 +62,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     An event has ``ts``, ``stage`` and ``status``, and a failure also its ``message``. Any other
     line keeps its text as ``line``, and is ``stray`` unless it is the message of a failure.
     """
-    parsed = with_computed(lines, "event", parse_event(F.col("line"))).select(
-        "log_name", "line_no", "event.*", F.when(F.isnull("event"), F.col("line")).alias("line")
-    )
+    parsed = parse_lines(lines)
     line_no, failed = F.col("line_no"), F.col("status") == FAILED
     indented = F.col("line").startswith("\t")
     scanned = scan_blocks(

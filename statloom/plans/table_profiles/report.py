@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from statloom.operators import binning, frequencies, ranking, statistics
@@ -14,10 +15,16 @@ PREVIEW_ROWS = 5
 
 
 def preview(table: DataFrame, order: str) -> DataFrame:
-    """The first and the last rows by a unique column, told apart by ``side``."""
+    """The first and the last rows by a filled, unique column, told apart by ``side``.
+
+    Only that column is read in full. The bounds found in it let the scan skip most of the rest.
+    """
+    places = table.select(order)
+    head_ends = places.sort(F.asc(order)).limit(PREVIEW_ROWS).agg(F.max(order)).scalar()
+    tail_starts = places.sort(F.desc(order)).limit(PREVIEW_ROWS).agg(F.min(order)).scalar()
     sides = {
-        "head": ranking.head(table, PREVIEW_ROWS, [order]),
-        "tail": ranking.tail(table, PREVIEW_ROWS, [order]),
+        "head": ranking.head(table.where(F.col(order) <= head_ends), PREVIEW_ROWS, [order]),
+        "tail": ranking.tail(table.where(F.col(order) >= tail_starts), PREVIEW_ROWS, [order]),
     }
     return stack_tagged(sides, "side")
 

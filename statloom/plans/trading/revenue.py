@@ -16,12 +16,16 @@ def with_price(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def overall(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row: ``n_lines``, those with an amount as ``n_priced_lines``, and the ``revenue``."""
-    alike = lines.groupBy("product_id", "quantity").agg(F.count("*").alias("n"))
-    amount = F.col("price") * F.col("quantity")
-    return with_price(alike, products).agg(
-        F.zeroifnull(F.sum("n")).alias("n_lines"),
-        F.zeroifnull(F.sum(F.when(amount.isNotNull(), F.col("n")))).alias("n_priced_lines"),
-        F.sum(amount * F.col("n")).alias("revenue"),
+    per_product = lines.groupBy("product_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count("quantity").alias("n_quantities"),
+        F.sum(F.col("quantity").cast("decimal(20,0)")).alias("quantity"),
+    )
+    n_priced = F.when(F.col("price").isNotNull(), F.col("n_quantities"))
+    return with_price(per_product, products).agg(
+        F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
+        F.zeroifnull(F.sum(n_priced)).alias("n_priced_lines"),
+        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
     )
 
 

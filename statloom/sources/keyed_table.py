@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators import changes
 from statloom.operators.joins import exclude_keys
-from statloom.operators.keys import check_primary_key
+from statloom.operators.keys import KeyViolation, check_primary_key
 from statloom.sources.warehouse import Warehouse
 
 HIGHEST_ID = "statloom.highest_id"
@@ -58,6 +58,8 @@ class KeyedTable:
         self.warehouse.rewrite(self.name, transform(self.read()))
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> None:
+        if self.key.lower() in map(str.lower, assignments):
+            raise KeyViolation(f"{self.name}.{self.key} is an automatic id and can't be set")
         self.change(lambda rows: changes.update_where(rows, condition, assignments))
 
     def delete(self, condition: Column) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statloom.functions.expressions import quoted
 from statloom.sources import files
@@ -90,9 +91,9 @@ class Warehouse:
         self.spark.catalog.refreshTable(table)
 
     def insert_values(self, name: str, columns: Sequence[str], values: Sequence[tuple]) -> None:
-        """Append literal rows for the listed columns, in one write."""
-        schema = self.read(name).select(*map(quoted, columns)).schema
-        self.insert(name, self.spark.createDataFrame(values, schema).coalesce(1))
+        """Append one or more literal rows for the listed columns, in one write."""
+        literal_rows = F.array(*(F.struct(*map(F.lit, row)) for row in values))
+        self.insert(name, self.spark.tvf.inline(literal_rows).toDF(*columns))
 
     def replace(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
         """Replace a table's definition and contents, or create it. Returns the stored table."""

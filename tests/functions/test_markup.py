@@ -17,7 +17,7 @@ def test_entities_decode_as_in_the_standard_library(spark):
 def test_cell_text(spark):
     cases = {
         "1,234": "1,234",
-        "  two  words \n": "two  words",
+        "\u00a0 two  words\u2003\n": "two  words",
         '<span class="flag"><img src="x" /></span>&nbsp;<a href="/a">Name</a>': "Name",
         '<sup class="note"><a href="#n">&#91;1&#93;</a></sup>2025<sup>b</sup >': "2025",
         "a<sup>1<sup>2<sup>3</sup></sup>4</sup>b": "ab",
@@ -25,14 +25,14 @@ def test_cell_text(spark):
         "&lt;b&gt;not a tag&lt;/b&gt;": "<b>not a tag</b>",
         "1 < 2 > 0": "1 < 2 > 0",
         "&#160;&#32;": "",
-        "​zero width": "​zero width",
+        "\u200bzero width": "\u200bzero width",
         None: None,
     }
     assert evaluate(spark, markup.cell_text, cases) == list(cases.values())
 
 
 def test_plain_text_keeps_footnotes_and_white_space(spark):
-    assert evaluate(spark, markup.plain_text, [" <b>a</b><sup>1</sup>&nbsp;\n"]) == [" a1 \n"]
+    assert evaluate(spark, markup.plain_text, [" <b>a</b><sup>1</sup>&nbsp;\n"]) == [" a1\u00a0\n"]
 
 
 def test_first_element_needs_every_class_as_a_whole_word(spark):

@@ -39,7 +39,7 @@ def test_nullable_int(spark):
 
 def test_leading_number_agrees_with_sqlite(spark):
     texts = ["68 Elm Road", "0142-002", "Elm Walk 7", " \t-3.5x", "1e3 Road", "2E", "4e+", ".5"]
-    texts += ["5.", "+7", "- 7", "", ".", "0x1F", "٣", " 5", None]
+    texts += ["5.", "+7", "- 7", "", ".", "0x1F", "٣", "\u00a05", None]
     with closing(sqlite3.connect(":memory:")) as database:
         expected = [database.execute("SELECT ? + 0.0", [text]).fetchone()[0] for text in texts]
     assert evaluate(spark, numbers.leading_number, texts) == expected

@@ -11,7 +11,7 @@ from tests.support import evaluate
 def test_like_ascii_agrees_with_sqlite(spark):
     patterns = ["a%", "%A", "_", "a__%", "%or%", "[bsp]%", "é%", "%\\%", "a.c", "k", "", "%"]
     values = ["Alfa", "a", "abc", "a\nc", "FOR", "[bsp]x", "b", "École", "école", "😀", "é"]
-    values += ["a\\b", "a.c", "K", "a\n", "", None]
+    values += ["a\\b", "a.c", "\u212a", "a\n", "", None]
     with closing(sqlite3.connect(":memory:")) as database:
         expected = [
             [database.execute("SELECT ? LIKE ?", [value, like]).fetchone()[0] for like in patterns]

@@ -82,7 +82,7 @@ def test_market_segments_are_stable_and_their_centres_stored(spark, warehouse, d
     assert centre == pytest.approx((0, len(largest), largest.hp.mean()))
 
 
-def test_predictions_are_as_good_as_least_squares_on_held_out_cars(spark, warehouse, data_dir, cars):
+def test_held_out_predictions_are_as_good_as_least_squares(spark, warehouse, data_dir, cars):
     stored = read_table(spark, data_dir, "car_specs")
     scored = models.run_performance_models(warehouse, stored).toPandas().set_index("row_no")
     errors = dict(rows(warehouse.read("model_errors"), "target", "rmse"))

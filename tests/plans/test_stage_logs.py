@@ -4,7 +4,7 @@ import pytest
 
 from statloom.operators import sequences
 from statloom.plans.stage_logs import events
-from tests.support import evaluate, rows, table
+from tests.support import rows, table
 
 
 def event(second: int, stage: str, status: str) -> str:
@@ -34,8 +34,9 @@ def test_only_exact_lines_on_real_dates_are_events(spark):
     sound = "2024-Feb-29-23-59-59, [LOAD] Ended"
     changes = [("2024", "2025"), ("Feb", "feb"), ("23-", "24-"), ("59,", "60,"), ("LOAD", "SAVE")]
     others = [sound.replace(*change) for change in changes] + [f"{sound}\n", f" {sound}", ""]
-    found = evaluate(spark, events.parse_event, [sound, *others])
-    assert found == [(datetime(2024, 2, 29, 23, 59, 59), "LOAD", "Ended"), *[None] * len(others)]
+    numbered = [("a", line_no, line) for line_no, line in enumerate([sound, *others])]
+    found = events.only_events(table(spark, "etl_log_lines", numbered))
+    assert rows(found) == [("a", 0, datetime(2024, 2, 29, 23, 59, 59), "LOAD", "Ended")]
 
 
 @pytest.mark.parametrize("lines_per_block", [2, 1000])

@@ -59,9 +59,8 @@ def test_pages_are_ranked_or_rejected(spark, regions, monkeypatch, inline_entrie
     fetched = pages(spark, GOOD_PAGE, *(bad for bad, *_ in BAD_PAGES))
     transformed = transform.transform_pages(fetched, regions)
     assert rows(transform.country_rows(transformed)) == GOOD_ROWS
-    assert rows(transform.rejected(transformed), "page_id", "html", "stage", "reason", "row_no") == [
-        (bad["page_id"], bad["html"], *verdict) for bad, *verdict in BAD_PAGES
-    ]
+    rejects = rows(transform.rejected(transformed), "page_id", "html", "stage", "reason", "row_no")
+    assert rejects == [(bad["page_id"], bad["html"], *verdict) for bad, *verdict in BAD_PAGES]
 
 
 def test_a_load_with_its_snapshot_quarantine_reports_and_log(spark, warehouse, regions):

@@ -71,7 +71,7 @@ def test_append_new_can_be_repeated(spark, warehouse):
 
 def test_a_snapshot_changes_no_character_and_no_time(spark, warehouse):
     in_a_skipped_hour = at(67).replace(hour=2, minute=30, microsecond=123456)
-    texts = [None, "", ' "quoted" \\ \r\n \x00😀 ', "null"]
+    texts = [None, "", ' "quoted" \\ \r\n\u2028\x00😀 ', "null"]
     fetched = frame(spark, "text STRING, at TIMESTAMP_NTZ", [(t, in_a_skipped_hour) for t in texts])
     save_snapshot(warehouse, "raw", fetched)
     assert rows(reopened(warehouse).read("raw")) == rows(fetched)

@@ -4,7 +4,7 @@ import pytest
 
 from statloom.cli import main
 from tests.samples import country, extract_run, page_html
-from tests.support import rows
+from tests.support import frame, rows
 
 REGION_CSV = """name,alpha-2,alpha-3,country-code,region
 "Aland, North",NA,ALA,004,North
@@ -58,10 +58,23 @@ def test_profile_of_a_csv_file(run, warehouse, tmp_path):
     assert len(warehouse.table_names()) == 8
     summary = warehouse.read("profile_summary")
     assert rows(summary, "measure", "n", "q50") == [("am", 3, 0), ("gear", 3, 3), ("mpg", 2, 25)]
-    assert rows(warehouse.read("profile_preview"), "side", "position", "name")[0] == ("head", 1, "b")
+    first_row, *_ = rows(warehouse.read("profile_preview"), "side", "position", "name")
+    assert first_row == ("head", 1, "b")
     assert rows(warehouse.read("profile_grid"), "position", "n") == [(0, 2), (1, 0), (2, 0), (3, 1)]
 
 
+def test_insert_update_and_delete(spark, run, warehouse, tmp_path):
+    warehouse.replace("firms", frame(spark, "id BIGINT, name STRING", [(1, "a"), (2, "b")]))
+    (tmp_path / "new.csv").write_text("line,firm\n2,d\n1,c\n")
+    new_firms = "SELECT firm AS name, line FROM new"
+    assert run("delete firms --where id=2") == 0
+    assert run("insert firms --table new=@new.csv --order line", new_firms) == 0
+    assert run("update firms --where id<>3 --set", "name = upper(name)") == 0
+    assert run("update firms --where id=1 --set nmae=name") == 1
+    assert run("update firms --where id=1 --set ID=5") == 1
+    assert rows(warehouse.read("firms")) == [(1, "A"), (3, "c"), (4, "D")]
+
+
 def test_a_ready_made_query_is_written_to_a_new_folder_only(spark, data_root, tmp_path):
     data, output = str(data_root / "sf0.001"), str(tmp_path / "result")
     arguments = ["query", "total_revenue", "--data", data, "--output", output]

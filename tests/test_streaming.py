@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from pyarrow import parquet
 
+from statloom.plans.service_gdp.decode import ENDPOINTS
 from statloom.plans.web_gdp.jobs import QUARANTINE
 from statloom.streaming import jobs
 from statloom.streaming.inbox import Inbox, drain
@@ -59,7 +60,7 @@ def test_region_report(spark, warehouse, run_with_a_stop):
 
 
 def test_run_progress(warehouse, run_with_a_stop):
-    first = [answer(n, 1, name, {}, day=n) for n, name in enumerate(["values", "groups", "regions"])]
+    first = [answer(n, 1, name, {}, day=n) for n, name in enumerate(ENDPOINTS)]
     first += [answer(4, 2, "values", {}), answer(5, 2, "groups", {}, payload=None)]
     second = [first[0], answer(6, 1, "regions", {}, day=-1), answer(7, 2, "regions", {})]
     run_with_a_stop(jobs.update_run_progress, "api_payloads", first, second)
@@ -85,7 +86,8 @@ def test_stage_alerts(warehouse, run_with_a_stop):
 def test_daily_revenue(spark, warehouse, run_with_a_stop):
     products = table(spark, "products", [(1, "a", None, 7, None, Decimal("2.50"))])
     orders = table(spark, "customer_orders", [(1, None, None, at(0.9))])
-    first, second = [(1, 1, 1, 2), (2, None, 9, 1)], [(3, 1, 1, 2), (4, 1, 1, None), (5, 9, None, 1)]
+    first = [(1, 1, 1, 2), (2, None, 9, 1)]
+    second = [(3, 1, 1, 2), (4, 1, 1, None), (5, 9, None, 1)]
     run_with_a_stop(jobs.update_daily_revenue, "order_details", first, second, products, orders)
     assert rows(warehouse.read(jobs.DAILY_REVENUE).drop("batch_no")) == [
         (None, None, 2, None),

@@ -25,7 +25,7 @@ from statloom.sources.csv_files import read_csv
 from statloom.sources.keyed_table import KeyedTable
 from statloom.sources.landed_files import read_answer_files, read_page_files
 from statloom.sources.stage_log import EXTRACT, StageLog, read_log_lines
-from statloom.sources.tables import read_table, read_tables
+from statloom.sources.tables import read_named_tables, read_tables
 from statloom.sources.warehouse import Warehouse
 from statloom.streaming import jobs as streams
 from statloom.streaming.inbox import Inbox
@@ -102,7 +102,7 @@ def profile(spark: SparkSession, options: Options) -> Results:
 
 def build_database(spark: SparkSession, options: Options) -> Results:
     """Build the trading database afresh from its input tables."""
-    inputs = {name: read_table(spark, options.data, name) for name in database.DEFINITIONS}
+    inputs = read_named_tables(spark, options.data, *database.DEFINITIONS)
     warehouse = Warehouse(spark, options.warehouse)
     database.create_categories(warehouse)
     return {"Tables": database.build_database(warehouse, inputs)}

@@ -1,12 +1,23 @@
 """Testing rows against many conditions in one scan."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.text import like_ascii
+
+
+class Search(NamedTuple):
+    """A wildcard pattern for a text column. A negated search selects what doesn't match."""
+
+    column: str
+    pattern: str
+    negated: bool = False
+
 
 def rows_per_rule(frame: DataFrame, rules: Mapping[str, Column], tag: str = "rule") -> DataFrame:
     """Each row once for every rule that is true of it, with the rule's name in front.
@@ -16,3 +27,19 @@ def rows_per_rule(frame: DataFrame, rules: Mapping[str, Column], tag: str = "rul
     candidates = frame.where(reduce(operator.or_, rules.values()))
     passed = F.array(*(F.when(condition, name) for name, condition in rules.items()))
     return candidates.select(F.explode(passed).alias(tag), "*").dropna(subset=[tag])
+
+
+def rows_per_search(frame: DataFrame, row_id: str, searches: Sequence[Search]) -> DataFrame:
+    """Each search with the id and the ``value`` of every row it selects; never a null value."""
+    trials = (
+        F.struct(
+            F.lit(search.column).alias("column_name"),
+            F.lit(search.pattern).alias("pattern"),
+            F.lit(search.negated).alias("negated"),
+            row_id,
+            F.col(search.column).alias("value"),
+            like_ascii(F.col(search.column), search.pattern).alias("matches"),
+        )
+        for search in searches
+    )
+    return frame.select(F.inline(F.array(*trials))).where("matches <> negated").drop("matches")

@@ -6,8 +6,10 @@ WITH points AS (
       AND a.value IS NOT NULL AND b.value IS NOT NULL
 ), ranges AS (
     SELECT x_measure, y_measure,
-           min(x) - if(min(x) = max(x), 0.5, 0) AS x_lo, max(x) + if(min(x) = max(x), 0.5, 0) AS x_hi,
-           min(y) - if(min(y) = max(y), 0.5, 0) AS y_lo, max(y) + if(min(y) = max(y), 0.5, 0) AS y_hi
+           min(x) - if(min(x) = max(x), 0.5, 0) AS x_lo,
+           max(x) + if(min(x) = max(x), 0.5, 0) AS x_hi,
+           min(y) - if(min(y) = max(y), 0.5, 0) AS y_lo,
+           max(y) + if(min(y) = max(y), 0.5, 0) AS y_hi
     FROM points GROUP BY ALL
 ), edges AS (
     SELECT x_measure, y_measure,

@@ -1,6 +1,7 @@
 -- uses: api_indicator_values
 WITH marked AS (
-    SELECT *, row_number() OVER series = 1 OR value IS DISTINCT FROM lag(value) OVER series AS starts
+    SELECT *,
+           row_number() OVER series = 1 OR value IS DISTINCT FROM lag(value) OVER series AS starts
     FROM api_indicator_values
     WINDOW series AS (PARTITION BY indicator, code, year ORDER BY fetched_at, payload_id)
 ), numbered AS (

@@ -1,13 +1,14 @@
 """Reports on repeated keys, broken references and firms that were entered more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.text import empty_as_null
 from statloom.operators.components import linked_groups
 from statloom.operators.keys import duplicate_keys, orphan_rows
 from statloom.operators.layout import stack
-from statloom.sources.tables import read_table, read_tables
 
 # Each table with columns that should identify its rows.
 KEYS = (
@@ -34,12 +35,12 @@ FOREIGN_KEYS = (
 SAME_FIRM = (["customer_name", "city"], ["contact_name", "address", "city"])
 
 
-def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of a declared or natural key that is repeated or has a null."""
+def key_faults(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every value of one of the ``KEYS`` that is repeated or has a null, written as text."""
 
     def check(table: str, key: list[str]) -> DataFrame:
         values = F.array(*(F.col(name).cast("string") for name in key))
-        return duplicate_keys(read_table(spark, data_dir, table), key).select(
+        return duplicate_keys(tables[table], key).select(
             F.lit(table).alias("table_name"),
             F.lit(",".join(key)).alias("key_columns"),
             F.get(values, 0).alias("key_1"),
@@ -51,11 +52,11 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(check(*declared) for declared in KEYS)
 
 
-def orphan_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row whose reference names a parent that doesn't exist."""
+def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each of the ``FOREIGN_KEYS`` and each child whose parent doesn't exist."""
 
     def check(child_table: str, column: str, parent_table: str) -> DataFrame:
-        child, parent = read_tables(spark, data_dir, child_table, parent_table)
+        child, parent = tables[child_table], tables[parent_table]
         return orphan_rows(child, parent, column).select(
             F.lit(child_table).alias("child_table"),
             F.lit(column).alias("child_column"),
@@ -67,8 +68,7 @@ def orphan_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(check(*declared) for declared in FOREIGN_KEYS)
 
 
-def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def firms(customers: DataFrame) -> DataFrame:
     """Each customer with the group of rows for its firm, through renames and new contacts."""
-    customers = read_table(spark, data_dir, "customers")
     filled = {name: empty_as_null(F.col(name)) for link in SAME_FIRM for name in link}
     return linked_groups(customers.withColumns(filled), "customer_id", SAME_FIRM)

@@ -1,49 +1,29 @@
 """Listings that join, stack, sort and label rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.text import combine_text
-from statloom.operators.joins import with_children
 from statloom.operators.layout import stack, stack_tagged
 from statloom.operators.ranking import head
 from statloom.operators.sequences import scan_groups, with_ordinal
 from statloom.plans.trading.revenue import with_price
-from statloom.sources.tables import read_table, read_tables
 
 
-def order_customer_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_orders(orders: DataFrame, customers: DataFrame, shippers: DataFrame) -> DataFrame:
     """Each order that has a customer and a shipper, with the names of both."""
-    orders, customers, shippers = read_tables(
-        spark, data_dir, "customer_orders", "customers", "shippers"
-    )
     named = orders.join(customers, "customer_id").join(shippers, "shipper_id")
     return named.select("order_id", "order_date", "customer_name", "shipper_name")
 
 
-def customer_order_outer_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with their orders, keeping customers without orders and orders without one."""
-    customers, orders = read_tables(spark, data_dir, "customers", "customer_orders")
-    listing = with_children(customers, orders, "customer_id", keep_orphans=True)
-    return listing.select("customer_id", "order_id", "customer_name")
-
-
-def employee_order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee with the orders they took, keeping those who took none."""
-    employees, orders = read_tables(spark, data_dir, "employees", "customer_orders")
-    listing = with_children(employees, orders, "employee_id")
-    return listing.select("employee_id", "order_id", "last_name", "first_name")
-
-
-def same_city_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharing_a_city(customers: DataFrame) -> DataFrame:
     """The customers that share their city, each with its place in that city and its partner count.
 
     A customer's partners are the other rows of its city. This says all that a list of pairs would
     say, in one row per customer instead of a number that grows with the square of a city's size.
     """
-    located = read_table(spark, data_dir, "customers").dropna(subset=["city"])
     placed = scan_groups(
-        located.select("city", "customer_id", "customer_name"),
+        customers.dropna(subset=["city"]).select("city", "customer_id", "customer_name"),
         ["city"],
         ["customer_id"],
         totals={"place_in_city": F.lit(1)},
@@ -53,11 +33,10 @@ def same_city_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where("n_partners > 0").drop("n_later")
 
 
-def partner_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities of customers and suppliers, with and without repeats, overall and in Belmarun."""
-    partners = read_tables(spark, data_dir, "customers", "suppliers")
-    places = stack(partner.select("city", "country") for partner in partners)
-    cities, in_country = places.select("city"), places.where(F.col("country") == "Belmarun")
+def city_lists(customers: DataFrame, suppliers: DataFrame, country: str) -> DataFrame:
+    """The partners' cities as four lists: with and without repeats, overall and in one country."""
+    places = stack(partners.select("city", "country") for partners in (customers, suppliers))
+    cities, in_country = places.select("city"), places.where(F.col("country") == country)
     lists = {
         "all": cities,
         "distinct": cities.distinct(),
@@ -67,17 +46,15 @@ def partner_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged(lists, "list", fill_missing=True)
 
 
-def contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contacts of customers and suppliers, tagged by origin and without repeats."""
-    customers, suppliers = read_tables(spark, data_dir, "customers", "suppliers")
+def contacts(customers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The distinct contacts of each table, with its name as their ``type``."""
     contact = ["contact_name", "city", "country"]
-    contacts = {"Customer": customers.select(contact), "Supplier": suppliers.select(contact)}
-    return stack_tagged(contacts, "type").distinct()
+    by_type = {"Customer": customers.select(contact), "Supplier": suppliers.select(contact)}
+    return stack_tagged(by_type, "type").distinct()
 
 
-def customer_directory_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_positions(customers: DataFrame) -> DataFrame:
     """Each customer's position by country and name, and by city or else country, both from 0."""
-    customers = read_table(spark, data_dir, "customers")
     directory = customers.select("customer_id", "customer_name", "city", "country")
     orders = {
         "country_position": [F.asc_nulls_first("country"), F.desc_nulls_last("customer_name")],
@@ -88,22 +65,22 @@ def customer_directory_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory
 
 
-def top_customers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three customers of Ostrevia, by id and by name descending."""
-    customers = read_table(spark, data_dir, "customers").where(F.col("country") == "Ostrevia")
-    listed = customers.select("customer_id", "customer_name", "country")
+def first_customers(customers: DataFrame, country: str, n: int) -> DataFrame:
+    """Two lists of a country's first ``n`` customers: by id, and by name descending."""
+    in_country = customers.where(F.col("country") == country)
+    listed = in_country.select("customer_id", "customer_name", "country")
     lists = {
-        "first": head(listed, 3, ["customer_id"]),
-        "name_desc": head(listed, 3, [F.desc_nulls_last("customer_name"), "customer_id"]),
+        "first": head(listed, n, ["customer_id"]),
+        "name_desc": head(listed, n, [F.desc_nulls_last("customer_name"), "customer_id"]),
     }
     return stack_tagged(lists, "list")
 
 
-def customer_address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_labels(customers: DataFrame) -> DataFrame:
     """Each address as one label, beside the number that adding the same texts would give."""
     address, postal_code, city, country = map(F.col, ("address", "postal_code", "city", "country"))
     comma, space = F.lit(", "), F.lit(" ")
-    return read_table(spark, data_dir, "customers").select(
+    return customers.select(
         "customer_id",
         "customer_name",
         combine_text([address, comma, postal_code, space, city, comma, country]).alias("label"),
@@ -111,14 +88,13 @@ def customer_address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line with a label for its quantity and its amount; no quantity counts as 0."""
-    lines, products = read_tables(spark, data_dir, "order_details", "products")
+def labelled_lines(lines: DataFrame, products: DataFrame, usual_quantity: int) -> DataFrame:
+    """Each order line with a label for its quantity, and its amount; no quantity counts as 0."""
     quantity = F.col("quantity")
     label = (
-        F.when(quantity > 30, "The quantity is greater than 30")
-        .when(quantity == 30, "The quantity is 30")
-        .otherwise("The quantity is under 30")
+        F.when(quantity > usual_quantity, f"The quantity is greater than {usual_quantity}")
+        .when(quantity == usual_quantity, f"The quantity is {usual_quantity}")
+        .otherwise(f"The quantity is under {usual_quantity}")
     )
     return with_price(lines, products).select(
         "order_detail_id",

@@ -1,25 +1,21 @@
-"""Scripts of changes to stored tables.
+"""Scripts of changes to stored tables."""
 
-The ready-made queries run a script on a copy in a scratch warehouse, so their input is untouched.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.changes import delete_where
 from statloom.operators.joins import exclude_keys
 from statloom.operators.ranking import best_per_group
 from statloom.sources.keyed_table import KeyedTable
-from statloom.sources.tables import read_table
-from statloom.sources.warehouse import Warehouse
 
 FIRM_KEY = ("customer_name", "city", "country")
-MAX_QUANTITY = 100
-OLDEST_ORDER_KEPT = "1996-07-01"
 
 
-def apply_customer_changes(customers: KeyedTable, suppliers: DataFrame) -> None:
-    """Rename the first customer, delete the last, then enter the suppliers in three ways."""
+def apply_customer_changes(customers: KeyedTable, suppliers: DataFrame, country: str) -> None:
+    """Rename the first customer, delete the last, then enter the suppliers three times.
+
+    They are entered with name and place only, in full, and once more if they are in ``country``.
+    """
     customer_id = F.col("customer_id")
     first, last = customers.read().agg(F.min(customer_id), F.max(customer_id)).first()
     renamed = {"customer_name": F.lit("Renamed Trading"), "contact_name": F.lit("New Contact")}
@@ -28,7 +24,7 @@ def apply_customer_changes(customers: KeyedTable, suppliers: DataFrame) -> None:
 
     in_full = _as_customers(suppliers)
     name_and_place = in_full.select("supplier_id", *FIRM_KEY)
-    for rows in (name_and_place, in_full, name_and_place.where(F.col("country") == "Belmarun")):
+    for rows in (name_and_place, in_full, name_and_place.where(F.col("country") == country)):
         customers.insert(rows, order="supplier_id")
 
 
@@ -42,40 +38,15 @@ def merge_suppliers(customers: KeyedTable, suppliers: DataFrame) -> None:
     customers.merge(newest, FIRM_KEY, order="supplier_id")
 
 
-def clean_order_lines(lines: KeyedTable, orders: DataFrame) -> None:
-    """Lower excessive quantities, then delete lines that order nothing or are too old."""
+def clean_order_lines(
+    lines: KeyedTable, orders: DataFrame, max_quantity: int, keep_from: str
+) -> None:
+    """Lower excessive quantities, then delete lines that order nothing or predate an ISO time."""
     quantity = F.col("quantity")
-    lines.update(quantity > MAX_QUANTITY, {"quantity": F.lit(MAX_QUANTITY)})
-    old = orders.where(F.col("order_date") < F.lit(OLDEST_ORDER_KEPT).cast("timestamp_ntz"))
+    lines.update(quantity > max_quantity, {"quantity": F.lit(max_quantity)})
+    old = orders.where(F.col("order_date") < F.lit(keep_from).cast("timestamp_ntz"))
     lines.change(lambda rows: exclude_keys(delete_where(rows, quantity <= 0), ["order_id"], old))
 
 
-def customer_change_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers after an update, a delete and three inserts with automatic ids."""
-    customers = _scratch_copy(spark, data_dir, "customers")
-    apply_customer_changes(customers, read_table(spark, data_dir, "suppliers"))
-    return customers.read()
-
-
-def supplier_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers after the suppliers have been merged into them."""
-    customers = _scratch_copy(spark, data_dir, "customers")
-    merge_suppliers(customers, read_table(spark, data_dir, "suppliers"))
-    return customers.read()
-
-
-def order_lines_bulk_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines after a bulk update and a bulk delete."""
-    lines = _scratch_copy(spark, data_dir, "order_details")
-    clean_order_lines(lines, read_table(spark, data_dir, "customer_orders"))
-    return lines.read()
-
-
 def _as_customers(suppliers: DataFrame) -> DataFrame:
     return suppliers.withColumnRenamed("supplier_name", "customer_name").drop("phone")
-
-
-def _scratch_copy(spark: SparkSession, data_dir: str, name: str) -> KeyedTable:
-    warehouse = Warehouse.scratch(spark, "trading")
-    warehouse.replace(name, read_table(spark, data_dir, name))
-    return KeyedTable(warehouse, name)

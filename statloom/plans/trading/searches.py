@@ -1,132 +1,59 @@
-"""Selecting rows by conditions, patterns, ranges and subqueries."""
+"""Selecting rows by ranges and subqueries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.text import like_ascii
 from statloom.operators.joins import referenced_by, with_membership
 from statloom.operators.rules import rows_per_rule
-from statloom.sources.tables import read_table, read_tables
 
-# Each search is a column, a wildcard pattern and whether it selects the values that don't match.
-PATTERN_SEARCHES = (
-    ("customer_name", "a%", False),
-    ("customer_name", "%a", False),
-    ("customer_name", "b%s", False),
-    ("customer_name", "%or%", False),
-    ("customer_name", "a__%", False),
-    ("customer_name", "_r%", False),
-    ("customer_name", "[bsp]%", False),
-    ("customer_name", "[a-f]%", False),
-    ("customer_name", "M%", True),
-    ("city", "L_nd__", False),
-    ("city", "%L%", False),
-    ("country", "Sarnoth", False),
-)
 
+def orders_between(orders: DataFrame, first: str, last: str) -> DataFrame:
+    """The orders between two ISO times, both included. A date alone means its midnight."""
+    bounds = (F.lit(time).cast("timestamp_ntz") for time in (first, last))
+    return orders.where(F.col("order_date").between(*bounds))
 
-def customer_condition_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers selected by comparisons, value lists, null tests and combinations of them."""
-    country, city = F.col("country"), F.col("city")
-    in_list = country.isin("Belmarun", "Kethland", "Druvania")
-    at_home = country == "Ostrevia"
 
-    def starts_with(letter: str) -> Column:
-        return like_ascii(F.col("customer_name"), f"{letter}%")
+def order_membership(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each customer once per ``test`` that it passes: ``in``, ``no_order`` and ``not_in``.
 
-    rules = {
-        "equal": country == "Kethland",
-        "not_equal": ~at_home,
-        "in_list": in_list,
-        "not_in_list": ~in_list,
-        "and_group": at_home & (starts_with("M") | starts_with("G")),
-        "and_or": (at_home & starts_with("M")) | starts_with("A"),
-        "city_null": city.isNull(),
-        "city_filled": city.isNotNull(),
-    }
-    selected = rows_per_rule(read_table(spark, data_dir, "customers"), rules)
-    return selected.select("rule", "customer_id", "customer_name", "city", "country")
-
-
-def customer_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers selected by wildcard patterns that ignore ASCII case; a null is never selected."""
-    searches = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(pattern).alias("pattern"),
-            F.lit(negated).alias("negated"),
-            "customer_id",
-            F.col(column).alias("value"),
-            like_ascii(F.col(column), pattern).alias("matches"),
-        )
-        for column, pattern, negated in PATTERN_SEARCHES
-    )
-    tried = read_table(spark, data_dir, "customers").select(F.inline(F.array(*searches)))
-    return tried.where("matches <> negated").drop("matches")
-
-
-def product_range_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products inside or outside ranges of price and name; a range includes both its ends."""
-    mid_priced, name = F.col("price").between(10, 20), F.col("product_name")
-    rules = {
-        "price_between": mid_priced,
-        "price_outside": ~mid_priced,
-        "price_and_category": mid_priced & F.col("category_id").isin(1, 2, 3),
-        "name_between": name.between("Car", "Moz"),
-        "name_outside": ~name.between("Car", "Che"),
-    }
-    selected = rows_per_rule(read_table(spark, data_dir, "products"), rules)
-    return selected.select("rule", "product_id", "product_name", "category_id", "price")
-
-
-def orders_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders from the start of 1 July 1996 to the start of 31 July, both included."""
-    first, last = (F.lit(day).cast("timestamp_ntz") for day in ("1996-07-01", "1996-07-31"))
-    orders = read_table(spark, data_dir, "customer_orders")
-    return orders.where(F.col("order_date").between(first, last))
-
-
-def customer_order_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers that are among those who ordered, that have no order, and that pass ``NOT IN``.
-
-    The last two differ as soon as one order has no customer: ``NOT IN`` then passes nobody.
+    The last two differ as soon as one order has no customer: SQL's ``NOT IN`` then passes nobody.
     """
-    customers, orders = read_tables(spark, data_dir, "customers", "customer_orders")
     ordered = F.col("ordered")
     tests = {"in": ordered, "no_order": ~ordered.eqNullSafe(True), "not_in": ~ordered}
     judged = with_membership(customers, orders, "customer_id", "ordered")
     return rows_per_rule(judged, tests, "test").select("test", "customer_id", "customer_name")
 
 
-def suppliers_with_cheap_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suppliers that offer at least one product for less than 20."""
-    suppliers, products = read_tables(spark, data_dir, "suppliers", "products")
-    offering = referenced_by(suppliers, products.where("price < 20"), "supplier_id")
-    return offering.select("supplier_id", "supplier_name")
+def suppliers_below(suppliers: DataFrame, products: DataFrame, price_limit: int) -> DataFrame:
+    """The suppliers that offer at least one product for less than the limit."""
+    cheap = products.where(F.col("price") < price_limit)
+    return referenced_by(suppliers, cheap, "supplier_id").select("supplier_id", "supplier_name")
 
 
-def product_quantity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products selected by "any" and "all" tests on ordered quantities.
+def quantity_tests(products: DataFrame, lines: DataFrame, exactly: int, over: int) -> DataFrame:
+    """Each product once per "any" or "all" ``test`` on ordered quantities that it passes.
 
     The ``own`` tests look at a product's lines. The ``global`` ones look at all lines, so they
     pass every product or none.
     """
-    products, lines = read_tables(spark, data_dir, "products", "order_details")
-    ten = F.col("quantity") == 10
-    own = lines.groupBy("product_id").agg(F.bool_or(ten).alias("any"), F.bool_and(ten).alias("all"))
+    is_exact, is_over = F.col("quantity") == exactly, F.col("quantity") > over
+    own = lines.groupBy("product_id").agg(
+        F.bool_or(is_exact).alias("own_any"), F.bool_and(is_exact).alias("own_all")
+    )
+    judged = products.join(own, "product_id", "left").withColumns(
+        {"global_any": lines.where(is_exact).exists(), "global_over": lines.where(is_over).exists()}
+    )
     tests = {
-        "own_any_10": F.col("any"),
-        "own_all_10": F.col("all"),
-        "global_any_10": F.lit(not lines.where(ten).isEmpty()),
-        "global_any_over_1000": F.lit(not lines.where("quantity > 1000").isEmpty()),
+        f"own_any_{exactly}": F.col("own_any"),
+        f"own_all_{exactly}": F.col("own_all"),
+        f"global_any_{exactly}": F.col("global_any"),
+        f"global_any_over_{over}": F.col("global_over"),
     }
-    passed = rows_per_rule(products.join(own, "product_id", "left"), tests, "test")
-    return passed.select("test", "product_id", "product_name")
+    return rows_per_rule(judged, tests, "test").select("test", "product_id", "product_name")
 
 
-def products_above_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_average_price(products: DataFrame) -> DataFrame:
     """The products priced strictly above the mean of all prices."""
-    products = read_table(spark, data_dir, "products")
     # Spark rounds the average of decimals. A price in whole cents is above the exact mean just if
     # it is above that mean rounded down to whole cents, which integer arithmetic gives exactly.
     total, n = F.sum((F.col("price") * 100).cast("decimal(20,0)")), F.nullifzero(F.count("price"))

@@ -6,23 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statloom.session import session_settings
 from statloom.sources.stage_log import LOAD, StageLog
-from statloom.sources.tables import read_table
 from statloom.sources.warehouse import Warehouse
 
 LOG = "sql_text"
 
-SELECTED_CUSTOMER_ORDERS = """
--- Orders of the home market's customers, for a few initials.
-SELECT o.Order_ID AS order_id,
-       c.CUSTOMER_ID id,
-       c.Customer_Name AS customer,
-       o.order_date ordered_at
-FROM Customers AS c
-JOIN CUSTOMER_ORDERS o ON o.Customer_Id = c.customer_id
-WHERE c.Country = 'Ostrevia'
-  AND left(c.Customer_Name, 1) IN ('L', 'l', 'R', 'r', /* 'S', 's', */ 'W', 'w')
-"""
-
 
 def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The result of a query in which ``tables`` go by their names, in any case.
@@ -50,9 +37,3 @@ def run_sql_report(
     """Store a query's result as a table and return it. A faulty statement is logged and raised."""
     with StageLog(warehouse, LOG).stage(LOAD):
         return warehouse.replace(result, sql_query(warehouse.spark, text, tables))
-
-
-def sql_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of Ostrevia's customers whose names start with L, R or W, asked for in SQL."""
-    tables = {name: read_table(spark, data_dir, name) for name in ("customers", "customer_orders")}
-    return run_sql_report(Warehouse.scratch(spark, "trading"), SELECTED_CUSTOMER_ORDERS, tables)

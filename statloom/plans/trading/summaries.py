@@ -1,17 +1,14 @@
 """Counts, sums and extremes, overall and per group."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.ranking import best_per_group
 from statloom.operators.sequences import with_ordinal
-from statloom.plans.trading import revenue
-from statloom.sources.tables import read_table, read_tables
 
 
-def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, bounds, total and mean of the prices, over all products and per category."""
-    products = read_table(spark, data_dir, "products")
+def price_summary(products: DataFrame) -> DataFrame:
+    """Counts, bounds, total and mean of the prices, with ``scope`` ``all`` and per ``category``."""
     figures = [
         F.count("*").alias("n_products"),
         F.count("price").alias("n_priced"),
@@ -27,42 +24,27 @@ def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall.unionByName(categories).withColumn("avg_price", mean)
 
 
-def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price times quantity, summed over all order lines."""
-    return revenue.overall(*read_tables(spark, data_dir, "order_details", "products"))
-
-
-def supplier_priciest_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def priciest_per_supplier(products: DataFrame) -> DataFrame:
     """Each supplier's highest price and the product that has it; ties go to the lowest id."""
-    products = read_table(spark, data_dir, "products")
     priciest = best_per_group(products, ["supplier_id"], [F.desc_nulls_last("price"), "product_id"])
     return priciest.selectExpr("supplier_id", "product_id", "product_name", "price AS max_price")
 
 
-def large_customer_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries with more than five customers, ranked, and the number of all countries."""
-    customers = read_table(spark, data_dir, "customers")
+def large_countries(customers: DataFrame, more_than: int) -> DataFrame:
+    """The countries with more than so many customers, ranked, and the number of all countries."""
     countries = customers.groupBy("country").agg(F.count("*").alias("n_customers"))
+    large = countries.where(F.col("n_customers") > more_than)
     order = [F.desc("n_customers"), F.asc_nulls_first("country")]
-    ranked = with_ordinal(countries.where("n_customers > 5"), order, "position", start=1)
+    ranked = with_ordinal(large, order, "position", start=1)
     return ranked.withColumn("n_countries", countries.agg(F.count("country")).scalar())
 
 
-def orders_per_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of orders under each shipper name; null collects those without a known name."""
-    orders, shippers = read_tables(spark, data_dir, "customer_orders", "shippers")
-    return _orders_per_label(orders, shippers, "shipper_id", "shipper_name", "left")
-
-
-def busy_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees' last names that account for more than ten orders."""
-    orders, employees = read_tables(spark, data_dir, "customer_orders", "employees")
-    counts = _orders_per_label(orders, employees, "employee_id", "last_name", "inner")
-    return counts.where("n_orders > 10")
-
-
-def _orders_per_label(
-    orders: DataFrame, labels: DataFrame, key: str, label: str, how: str
+def orders_per_label(
+    orders: DataFrame, labels: DataFrame, key: str, label: str, count_unknown: bool = False
 ) -> DataFrame:
-    per_key = orders.groupBy(key).count()
-    return per_key.join(labels, key, how).groupBy(label).agg(F.sum("count").alias("n_orders"))
+    """``n_orders`` for each ``label`` of the table that the orders' ``key`` refers to.
+
+    With ``count_unknown``, orders that refer to no row of it count under the null label.
+    """
+    labelled = orders.groupBy(key).count().join(labels, key, "left" if count_unknown else "inner")
+    return labelled.groupBy(label).agg(F.sum("count").alias("n_orders"))

@@ -24,5 +24,6 @@ WITH fragments AS (
 )
 SELECT markup,
        coalesce(whole, '') AS whole,
-       regexp_replace(coalesce(whole, ''), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS cleaned
+       regexp_replace(coalesce(whole, ''), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+           AS cleaned
 FROM decoded

@@ -8,32 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (
-    "plans.web_gdp.queries",
-    "plans.service_gdp.queries",
-    "plans.markets.queries",
-    "plans.cars.queries",
-    "plans.table_profiles.queries",
-    "plans.trading.searches",
-    "plans.trading.listings",
-    "plans.trading.summaries",
-    "plans.trading.sql_text",
-    "plans.trading.database",
-    "plans.trading.maintenance",
-    "plans.trading.integrity",
-    "plans.stage_logs.queries",
-    "plans.mobility.queries",
-    "streaming.queries",
+_PACKAGES = (
+    "plans.web_gdp",
+    "plans.service_gdp",
+    "plans.markets",
+    "plans.cars",
+    "plans.table_profiles",
+    "plans.trading",
+    "plans.stage_logs",
+    "plans.mobility",
+    "streaming",
 )
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules that takes just ``(spark, data_dir)``."""
+    """Every public function that a package's module ``queries`` defines."""
+    modules = [import_module(f"statloom.{package}.queries") for package in _PACKAGES]
     return {
         name: function
-        for module in _MODULES
-        for name, function in vars(import_module(f"statloom.{module}")).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

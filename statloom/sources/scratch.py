@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="statloom-")
-    if not context.getCheckpointDir():
+    if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 

@@ -51,11 +51,21 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order of ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Read several input tables, each under its name."""
+    return {name: read_table(spark, data_dir, name) for name in names}

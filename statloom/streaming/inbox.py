@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.session import session_settings
-from statloom.sources.tables import SCHEMAS
+from statloom.sources import files
+from statloom.sources.tables import SCHEMAS, read_table, table_path
 from statloom.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
@@ -37,14 +38,22 @@ class Inbox:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
-def replay(warehouse: Warehouse, table: DataFrame, n_batches: int = 3) -> Inbox:
-    """An inbox that delivers an existing table in several batches, to backfill a streaming job."""
-    spark = warehouse.spark
-    folder = f"{warehouse.root}/inbox"
-    files_per_batch = math.ceil(max(table.rdd.getNumPartitions(), 1) / n_batches)
-    table.repartition(n_batches * files_per_batch).write.parquet(folder)
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return Inbox(folder, files_per_batch, min(shuffle_partitions, 4 * files_per_batch))
+def replay(warehouse: Warehouse, data_dir: str, name: str, n_batches: int = 3) -> Inbox:
+    """An inbox that delivers an input table in several batches, to backfill a streaming job.
+
+    A stream takes whole files. A table with enough of them is read where it lies; any other is
+    first cut into more files, in the warehouse.
+    """
+    spark, folder = warehouse.spark, table_path(data_dir, name)
+    table = read_table(spark, data_dir, name)
+    n_files, n_splits = len(table.inputFiles()), max(table.rdd.getNumPartitions(), 1)
+    if n_files < n_batches:
+        folder = f"{warehouse.root}/inbox"
+        rows_per_file = math.ceil(table.count() / (n_batches * n_splits))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        n_files = len(files.list_names(spark, folder))
+    state_partitions = min(4 * n_splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return Inbox(folder, math.ceil(n_files / n_batches), state_partitions)
 
 
 def drain(

@@ -46,4 +46,4 @@ def stream_car_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[Warehouse, Inbox]:
     warehouse = Warehouse.scratch(spark, "backfill")
-    return warehouse, replay(warehouse, read_table(spark, data_dir, table))
+    return warehouse, replay(warehouse, data_dir, table)

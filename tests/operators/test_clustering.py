@@ -15,7 +15,8 @@ POINT_SETS = {
 def segments(spark, points: np.ndarray) -> list[tuple]:
     records = [(row_id, *point) for row_id, point in enumerate(points)]
     table = frame(spark, "id BIGINT, x DOUBLE, y DOUBLE", records)
-    return rows(clustering.stable_segments(table, "id", ["x", "y"], k=3))
+    segmented = clustering.stable_segments(table, "id", ["x", "y"], k=3)
+    return rows(segmented, "id", "segment", "distance")
 
 
 @pytest.mark.parametrize("kind", POINT_SETS)

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from statloom.plans.trading import database, maintenance, searches, sql_text
-from tests.support import MADE_UP_FAILURE, failing, frame, logged, rows, table, write_tables
+from tests.support import MADE_UP_FAILURE, failing, frame, logged, rows, table
 
 CUSTOMERS = [
     (3, "Acme", "Ann", "1 Elm", "Oster", "10", "Belmarun"),
@@ -57,12 +57,11 @@ def test_backups_have_their_own_columns_and_replace_earlier_ones(spark, warehous
     }
 
 
-def test_a_price_is_compared_with_the_unrounded_mean(spark, tmp_path):
+def test_a_price_is_compared_with_the_unrounded_mean(spark):
     # The mean is 0.9999998, which Spark's average of decimals would round to 1.
     prices = [Decimal("0.99"), None, *[Decimal(1)] * 49_999]
     products = [{"product_id": n, "price": price} for n, price in enumerate(prices)]
-    data_dir = write_tables(spark, tmp_path, products=products)
-    assert searches.products_above_average_price(spark, data_dir).count() == 49_999
+    assert searches.above_average_price(table(spark, "products", products)).count() == 49_999
 
 
 def test_sql_text_leaves_the_views_of_the_session_alone(spark):

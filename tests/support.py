@@ -43,13 +43,6 @@ def table(spark: SparkSession, name: str, rows) -> DataFrame:
     return frame(spark, SCHEMAS[name], rows)
 
 
-def write_tables(spark: SparkSession, folder: Path, **tables) -> str:
-    """Write input tables for a ready-made query, and return their folder."""
-    for name, content in tables.items():
-        table(spark, name, content).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def evaluate(spark: SparkSession, function, values, data_type: str = "string") -> list:
     """What a column function gives for each of the values."""
     inputs = frame(spark, f"place INT, value {data_type}", enumerate(values))

@@ -10,7 +10,7 @@ from pyarrow import parquet
 from statloom.plans.service_gdp.decode import ENDPOINTS
 from statloom.plans.web_gdp.jobs import QUARANTINE
 from statloom.streaming import jobs
-from statloom.streaming.inbox import Inbox, drain
+from statloom.streaming.inbox import Inbox, drain, replay
 from tests.samples import REGIONS, answer, at, country, page
 from tests.support import MADE_UP_FAILURE, reopened, rows, table
 
@@ -100,3 +100,18 @@ def test_car_statistics(warehouse, run_with_a_stop):
     run_with_a_stop(jobs.update_car_statistics, "car_specs", cars[:2], cars[2:])
     stored = warehouse.read(jobs.CAR_STATISTICS).where("measure IN ('hp', 'mpg')")
     assert rows(stored) == [("hp", 0, 4, *[None] * 4), ("mpg", 3, 1, 20.0, 10.0, 10.0, 30.0)]
+
+
+@pytest.mark.parametrize("n_files, is_copied", [(1, True), (6, False)])
+def test_a_backfill_copies_only_a_table_with_too_few_files(
+    spark, warehouse, tmp_path, n_files, is_copied
+):
+    lines = table(spark, "order_details", [(number,) for number in range(60)])
+    lines.repartition(n_files).write.parquet(str(tmp_path / "order_details.parquet"))
+    inbox = replay(warehouse, str(tmp_path), "order_details")
+    assert inbox.folder.startswith(warehouse.root) == is_copied
+
+    sizes = []
+    stream = inbox.read(spark, "order_details")
+    drain(warehouse, inbox, "sizes", stream, lambda batch, _: sizes.append(batch.count()))
+    assert (len(sizes), sum(sizes)) == (3, 60)

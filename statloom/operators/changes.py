@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.joins import join_lookup
+from statloom.operators.joins import exclude_keys, join_lookup
 from statloom.operators.sequences import with_ordinal
 
 
@@ -42,7 +42,7 @@ def assign_keys(
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows of all other keys."""
-    untouched = stored.join(incoming.select(*keys), list(keys), "left_anti")
+    untouched = exclude_keys(stored, keys, incoming.select(*keys).distinct())
     return untouched.unionByName(incoming).select(*stored.columns)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import constant, quoted
+from statloom.sources.scratch import checkpointed
 
 Point = Sequence[float]
 
 # MLlib's many passes read about this many rows; the few passes that follow read them all.
 SEEDING_ROWS = 100_000
+SEEDING_TASKS = 4
 MAX_REFINEMENTS = 100
 
 
@@ -36,10 +38,8 @@ def stable_segments(
         return frame.selectExpr("*", "0L AS segment", "0D AS distance")
 
     axes = [quoted(name) for name in coordinates]
-    sample = frame.sample(min(1.0, SEEDING_ROWS / n_rows), seed)
-    vectors = sample.select(array_to_vector(F.array(*axes)).alias("features"))
-    centres = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()
-
+    sample = frame.select(row_id, *axes).sample(min(1.0, SEEDING_ROWS / n_rows), seed)
+    centres = _proposed_centres(sample, row_id, axes, k, seed)
     for _ in range(MAX_REFINEMENTS):
         nearest = F.expr("int(array_position(_distances, array_min(_distances)) - 1)")
         assigned = _with_distances(frame, axes, centres).withColumn("_cluster", nearest)
@@ -61,6 +61,15 @@ def stable_segments(
     raise RuntimeError(f"the segments were not stable after {MAX_REFINEMENTS} refinements")
 
 
+def _proposed_centres(
+    sample: DataFrame, row_id: str, axes: Sequence[str], k: int, seed: int
+) -> list[Point]:
+    # A sample has as many partitions as its table, and each pass would start a task for each.
+    gathered = sample.repartition(SEEDING_TASKS, row_id).sortWithinPartitions(row_id)
+    vectors = checkpointed(gathered.select(array_to_vector(F.array(*axes)).alias("features")))
+    return KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()
+
+
 def _with_distances(frame: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
     def distance(centre: Point) -> str:
         squares = (f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(axes, centre))

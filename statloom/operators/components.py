@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import join_lookup
 from statloom.operators.layout import stack
-from statloom.sources.scratch import checkpointed
+from statloom.sources.scratch import checkpointed, written
 
 
 def linked_groups(frame: DataFrame, row_id: str, links: Sequence[Sequence[str]]) -> DataFrame:
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = checkpointed(edges.where("high <> low").distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+        edges = written(_small_star(checkpointed(_large_star(edges))))
     return edges.toDF("node", "root")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import join_lookup
 from statloom.operators.ranking import top_n_per_group
-from statloom.sources.scratch import checkpointed
+from statloom.sources.scratch import checkpointed, written
 
 MAX_SLICES = 32
 
@@ -70,7 +70,7 @@ def _cut_into_cells(
     for axis in cycle(axes):
         # Once every axis has had its turn, a further level only pays for very crowded cells.
         crowded_above = cell_size if len(levels) < len(axes) else 4 * cell_size
-        slices = checkpointed(_slices(placed, axes, axis, crowded_above))
+        slices = written(_slices(placed, axes, axis, cell_size, crowded_above))
         if slices.isEmpty():
             break
         levels.append(slices)
@@ -83,7 +83,9 @@ def _cut_into_cells(
     return placed, levels
 
 
-def _slices(placed: DataFrame, axes: Sequence[str], axis: str, cell_size: int) -> DataFrame:
+def _slices(
+    placed: DataFrame, axes: Sequence[str], axis: str, cell_size: int, crowded_above: int
+) -> DataFrame:
     """One row per ``part`` of each crowded cell, with its ``low`` and ``high`` end on the axis."""
     shares = ", ".join(f"{step / MAX_SLICES}D" for step in range(MAX_SLICES))
     squared_sides = " + ".join(f"pow(max({name}) - min({name}), 2)" for name in axes)
@@ -102,7 +104,7 @@ def _slices(placed: DataFrame, axes: Sequence[str], axis: str, cell_size: int) -
     cut = f"greatest(quantiles[int(step * {MAX_SLICES} / n_slices)], {above_first})"
     cuts = f"array_distinct(transform(sequence(1, n_slices - 1), step -> {cut}))"
     return (
-        cells.where(F.col("n") > cell_size)
+        cells.where(F.col("n") > crowded_above)
         .withColumn("n_slices", F.expr(n_slices))
         .withColumn("cuts", F.expr(cuts))
         .selectExpr("*", "posexplode(array_prepend(cuts, first)) AS (place, low)")

@@ -15,8 +15,14 @@ from statloom.operators.quantiles import exact_quantiles
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# 2**14 registers give a standard error of 0.8 percent.
-_SKETCH_BITS = 14
+# HyperLogLog with 2**14 registers has a standard error of 0.8 percent.
+DISTINCT_SKETCH_BITS = 14
+
+# A KLL sketch of this size is off by less than 0.04 percent of the rows in 99 of 100 cases.
+QUANTILE_SKETCH_SIZE = 8000
+
+# Every task of a scan makes sketches. They are merged in this many groups before one task ends it.
+SKETCH_MERGE_GROUPS = 512
 
 
 def as_measures(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -58,16 +64,14 @@ def column_info(frame: DataFrame) -> DataFrame:
 def approx_distinct_counts(frame: DataFrame) -> DataFrame:
     """Each column's exact number of values and an estimate of the distinct ones, in one scan."""
 
-    def figures(name: str) -> list[Column]:
+    def sketch(value: Column) -> Column:
         # The hash lets the sketch take any type, and empty text, which it would otherwise skip.
-        hashed = f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)"
-        sketch = f"hll_sketch_agg({hashed}, {_SKETCH_BITS})"
-        return [
-            F.expr(f"count({quoted(name)}) AS n_filled"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS approx_distinct"),
-        ]
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
 
-    return _row_per_column(frame, frame.columns, "column_name", figures)
+    sketches = _sketch_per_column(frame, frame.columns, sketch, F.hll_union_agg)
+    return sketches.selectExpr(
+        "name AS column_name", "n AS n_filled", "hll_sketch_estimate(sketch) AS approx_distinct"
+    )
 
 
 def moments(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -101,21 +105,20 @@ def describe(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def approx_percentiles(
-    frame: DataFrame, measures: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
+    frame: DataFrame, measures: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """One row per measure and percent, from one scan. A rank is off by ``n / accuracy`` at most."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-
-    def figures(name: str) -> list[Column]:
-        return [
-            F.expr(f"count({quoted(name)}) AS n"),
-            F.expr(f"percentile_approx({quoted(name)}, array({shares}), {accuracy}) AS estimates"),
-        ]
-
-    return (
-        _row_per_column(as_measures(frame, measures), measures, "measure", figures)
-        .select("*", F.posexplode(constant([*percents], "array<bigint>")).alias("place", "percent"))
-        .select("measure", "percent", "n", F.get("estimates", "place").alias("value"))
+    """Each measure's exact count ``n`` and its estimated ``value`` at each percent, in one scan."""
+    sketches = _sketch_per_column(
+        as_measures(frame, measures),
+        measures,
+        lambda value: F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE),
+        lambda sketch: F.kll_merge_agg_double(sketch, QUANTILE_SKETCH_SIZE),
+    )
+    shares = F.lit([percent / 100 for percent in percents])
+    estimates = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", shares))
+    listed = F.posexplode(constant([*percents], "array<bigint>")).alias("place", "percent")
+    return sketches.select("*", listed).select(
+        F.col("name").alias("measure"), "percent", "n", F.get(estimates, "place").alias("value")
     )
 
 
@@ -167,6 +170,27 @@ def standardise(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     return complete.withColumns({name: scaled.get(name, F.lit(0.0)) for name in measures})
 
 
+def _sketch_per_column(
+    frame: DataFrame,
+    names: Sequence[str],
+    sketch: Callable[[Column], Column],
+    merge: Callable[[Column], Column],
+) -> DataFrame:
+    """Each column's ``name``, its number ``n`` of values and a ``sketch`` of them."""
+
+    def started(name: str) -> Column:
+        value = F.col(quoted(name))
+        return F.struct(F.count(value).alias("n"), sketch(value).alias("sketch")).alias(name)
+
+    def merged(name: str) -> list[Column]:
+        part = F.col(quoted(name))
+        return [F.zeroifnull(F.sum(part["n"])).alias("n"), merge(part["sketch"]).alias("sketch")]
+
+    grouped = frame.withColumn("_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+    parts = grouped.groupBy("_group").agg(*map(started, names))
+    return _row_per_column(parts, names, "name", merged)
+
+
 def _row_per_column(
     frame: DataFrame, names: Sequence[str], label: str, figures: Callable[[str], list[Column]]
 ) -> DataFrame:

@@ -75,7 +75,8 @@ def daily_opinion(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame
 
     ``alert`` is true if the recent days hold an incident report and enough opinions, and their
     mean is negative and clearly below the baseline. A model without a baseline, such as one just
-    launched, is compared with a neutral opinion.
+    launched, is compared with a neutral opinion. ``incident_post_id`` is one of the day's incident
+    reports, for whoever follows up on an alert.
     """
     days = (
         scored.dropna(subset=["model", "posted_at"])
@@ -83,6 +84,7 @@ def daily_opinion(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame
         .agg(
             F.count("*").alias("n_posts"),
             F.count_if("reports_incident").alias("n_incident_reports"),
+            F.min(F.when(F.col("reports_incident"), F.col("post_id"))).alias("incident_post_id"),
             F.count("opinion").alias("n_opinions"),
             F.sum("opinion").alias("total"),
         )

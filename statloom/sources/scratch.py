@@ -33,3 +33,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, for results that are read again."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet files, so that Spark knows the true size.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, each self-join squares
+    that number, and after a dozen steps the planner spends minutes on multiplying it.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "step")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

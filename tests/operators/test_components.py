@@ -21,6 +21,11 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     assert rows(found) == roots_one_by_one(edges)
 
 
+def test_a_chain_that_needs_many_steps_does_not_overwhelm_the_planner(spark):
+    found = connected_components(spark.range(5000).selectExpr("id", "id + 1 AS next"))
+    assert rows(found.groupBy("root").count()) == [(0, 5000)]
+
+
 def test_rows_are_linked_through_either_set_of_columns_but_not_through_nulls(spark):
     records = [(4, "a", "x"), (2, "a", "y"), (3, "b", "y"), (5, None, None), (6, None, None)]
     firms = frame(spark, "id BIGINT, name STRING, contact STRING", [*records, (7, "x", "a")])

@@ -15,6 +15,7 @@ POINT_SETS = {
             [[1e6, 0, 0], [-40, -40, 3]],
         ]
     ),
+    "all on one line": np.outer(_draw.exponential(size=1500) ** 4, [0, 1, 0]),
     "fewer points than neighbours": np.array([[0.0, 0, 0], [0, 3, 4]]),
     "no points": np.empty((0, 3)),
 }

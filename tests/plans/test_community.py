@@ -41,4 +41,5 @@ def test_an_alert_needs_an_incident_and_a_turn_of_opinion(spark, warehouse):
     ]
     crawled_thrice = frame(spark, POSTS, [(n, *post) for n, post in enumerate(posts)] * 3)
     alerts = opinion.run_issue_alerts(warehouse, crawled_thrice).where("alert")
-    assert rows(alerts, "model", "day", "n_posts") == [("turned", at(7).date(), 3)]
+    found = rows(alerts, "model", "day", "n_posts", "incident_post_id")
+    assert found == [("turned", at(7).date(), 3, 3)]

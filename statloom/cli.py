@@ -11,7 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.plans.cars import models
+from statloom.plans.cars.table import read_car_csv
 from statloom.plans.community.opinion import run_issue_alerts
+from statloom.plans.mobility import trips
 from statloom.plans.regions import read_region_csv
 from statloom.plans.service_gdp import jobs as service_jobs
 from statloom.plans.stage_logs import events
@@ -100,6 +103,16 @@ def profile(spark: SparkSession, options: Options) -> Results:
     return run_profile(warehouse, table, options.order, options.categories)
 
 
+def car_models(spark: SparkSession, options: Options) -> Results:
+    """Store the cars' predicted performance, market segments and look-alikes."""
+    warehouse = Warehouse(spark, options.warehouse)
+    cars = _read(spark, options.cars, read_car_csv)
+    warehouse.replace("car_predictions", models.run_performance_models(warehouse, cars))
+    warehouse.replace("similar_cars", models.look_alikes(cars))
+    models.run_market_segments(warehouse, cars)
+    return {name: warehouse.read(name) for name in ("model_errors", "segment_centres")}
+
+
 def build_database(spark: SparkSession, options: Options) -> Results:
     """Build the trading database afresh from its input tables."""
     inputs = read_named_tables(spark, options.data, *database.DEFINITIONS)
@@ -143,6 +156,15 @@ def stage_logs(spark: SparkSession, options: Options) -> Results:
     return {"Runs": events.run_outcomes(stored), "Durations": events.durations(stored)}
 
 
+def trip_weather(spark: SparkSession, options: Options) -> Results:
+    """Store trips with the weather at their start, and the busiest pickup places by hour."""
+    warehouse = Warehouse(spark, options.warehouse)
+    starts, readings = map(spark.read.parquet, (options.trips, options.readings))
+    match = trips.with_nearest_weather if options.nearest else trips.with_hourly_weather
+    tables = {"trip_weather": match(starts, readings), "hotspots": trips.pickup_hotspots(starts)}
+    return {name: warehouse.replace(name, rows) for name, rows in tables.items()}
+
+
 def issue_alerts(spark: SparkSession, options: Options) -> Results:
     """Score posts about car models and list the days on which opinion turned."""
     days = run_issue_alerts(Warehouse(spark, options.warehouse), spark.read.parquet(options.posts))
@@ -207,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     added = command(profile, "warehouse", "table")
     added.add_argument("--order", default="row_no", help="a unique column; added to CSV if absent")
     added.add_argument("--categories", nargs=2, default=(), help="two columns to cross-tabulate")
+    command(car_models, "warehouse", "cars")
     command(build_database, "warehouse", "data")
     added = command(sql, "warehouse")
     added.add_argument("text", help="a query in Spark SQL")
@@ -222,6 +245,8 @@ def build_parser() -> argparse.ArgumentParser:
     change_command(delete).add_argument("--where", required=True, metavar="CONDITION")
     added = command(stage_logs, "warehouse", "logs")
     added.add_argument("--by-folder", action="store_true", help="a folder's files form one log")
+    added = command(trip_weather, "warehouse", "trips", "readings")
+    added.add_argument("--nearest", action="store_true", help="the nearest reading, not the hour's")
     command(issue_alerts, "warehouse", "posts")
     added = command(stream, "warehouse", "inbox")
     added.add_argument("table", choices=STREAMS)

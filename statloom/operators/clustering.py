@@ -56,7 +56,8 @@ def stable_segments(
             .withColumn("segment", segment)
             .withColumn("distance", F.expr("_distances[segment]"))
         )
-        if measured.where("distance > array_min(_distances)").count() <= unstable_share * n_rows:
+        (n_unstable,) = measured.selectExpr("count_if(distance > array_min(_distances))").first()
+        if n_unstable <= unstable_share * n_rows:
             return measured.drop("_cluster", "_distances")
     raise RuntimeError(f"the segments were not stable after {MAX_REFINEMENTS} refinements")
 
@@ -72,8 +73,8 @@ def _proposed_centres(
 
 def _with_distances(frame: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
     def distance(centre: Point) -> str:
-        squares = (f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(axes, centre))
-        return f"sqrt({' + '.join(squares)})"
+        steps = (f"({axis} - {float(value)!r}D)" for axis, value in zip(axes, centre))
+        return f"sqrt({' + '.join(f'{step} * {step}' for step in steps)})"
 
     return frame.withColumn("_distances", F.expr(f"array({', '.join(map(distance, centres))})"))
 

@@ -1,28 +1,38 @@
 """Exact nearest neighbours in a few dimensions, by equi-joins only.
 
-Space is cut into cells of bounded population: each level slices every crowded cell at quantiles
-of one axis. A point's own cell gives a radius that surely holds its neighbours, and the point is
-then sent down the levels into just those cells that its radius reaches.
+The points are cut into ever smaller cells with equally many points, as in a k-d tree: each level
+slices every cell along the axis on which it varies most. A point's own cell gives a radius that
+surely holds its neighbours. The point is then sent down the levels into just those cells whose
+bounding box its radius reaches.
 """
 
-from collections.abc import Sequence
-from itertools import cycle
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.operators.joins import join_lookup
+from statloom.operators.layout import with_computed
 from statloom.operators.ranking import top_n_per_group
-from statloom.sources.scratch import checkpointed, written
+from statloom.operators.sequences import with_ordinal
+from statloom.sources.scratch import checkpointed
 
-MAX_SLICES = 32
+# More slices per level would make cells so thin that a radius reaches very many of them.
+MAX_SLICES = 8
+
+# A cell with more points than this is sorted by many tasks.
+MAX_POINTS_PER_WINDOW = 32_768
+
+# A level with no more cells than this is broadcast; a cell's box has about a hundred bytes.
+MAX_BROADCAST_CELLS = 300_000
 
 # Room for rounding when a distance is compared with a radius.
 _SLACK = 1 + 1e-9
 
 
 def nearest_neighbours(
-    frame: DataFrame, row_id: str, coordinates: Sequence[str], k: int, cell_size: int = 80
+    frame: DataFrame, row_id: str, coordinates: Sequence[str], k: int, cell_size: int = 32
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``rank`` from 1, ``neighbour`` and ``distance``.
 
@@ -34,15 +44,17 @@ def nearest_neighbours(
     # However many rows share a position, only the k + 1 lowest ids can be anyone's neighbours,
     # and one search per position serves them all.
     candidates = checkpointed(top_n_per_group(points, axes, ["id"], k + 1, "copy_no"))
-    placed, levels = _cut_into_cells(candidates, axes, max(cell_size, 4 * (k + 1)))
-    probes = _reached_cells(_with_radius(placed, axes, k + 1), axes, levels)
+    n_points = candidates.count()
+    levels = _slices_per_level(n_points / max(cell_size, 4 * (k + 1)))
+    placed = checkpointed(_cut_into_cells(candidates, axes, n_points, levels))
+    probes = _reached_cells(_with_radius(placed, axes, k + 1), placed, axes, levels)
 
-    targets = placed.select("cell", F.struct("id", *axes).alias("other"))
+    targets = placed.select("cell", F.col("id").alias("neighbour"), *_as_other(axes))
     within_radius = (
         probes.join(targets, "cell")
-        .withColumn("distance", _distance(axes))
+        .withColumn("distance", _distance_to_other(axes))
         .where("distance <= radius")
-        .select(*axes, "distance", F.col("other.id").alias("neighbour"))
+        .select(*axes, "distance", "neighbour")
     )
     nearest = (
         top_n_per_group(within_radius, axes, ["distance", "neighbour"], k + 1)
@@ -58,65 +70,38 @@ def nearest_neighbours(
     )
 
 
-def _cut_into_cells(
-    points: DataFrame, axes: Sequence[str], cell_size: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their ``cell``, and the slices of each level.
-
-    A point's ``reach`` is the diameter of the last crowded cell that it was in.
-    """
-    placed = points.selectExpr("*", "'' AS cell", "double('inf') AS reach")
+def _slices_per_level(n_cells: float) -> list[int]:
+    """Into how many slices each level cuts a cell, so as to end with about ``n_cells``."""
+    n_levels = math.ceil(math.log(n_cells, MAX_SLICES)) if n_cells >= 2 else 0
     levels = []
-    for axis in cycle(axes):
-        # Once every axis has had its turn, a further level only pays for very crowded cells.
-        crowded_above = cell_size if len(levels) < len(axes) else 4 * cell_size
-        slices = written(_slices(placed, axes, axis, cell_size, crowded_above))
-        if slices.isEmpty():
-            break
-        levels.append(slices)
-        placed = checkpointed(
-            placed.join(slices, "cell", "left")
-            .where(f"part IS NULL OR low <= {axis} AND ({axis} < high OR is_last)")
-            .withColumns({"cell": F.coalesce("part", "cell"), "reach": F.least("span", "reach")})
-            .select(*placed.columns)
-        )
-    return placed, levels
-
-
-def _slices(
-    placed: DataFrame, axes: Sequence[str], axis: str, cell_size: int, crowded_above: int
+    for levels_left in range(n_levels, 0, -1):
+        levels.append(round((n_cells / math.prod(levels)) ** (1 / levels_left)))
+    return levels
+
+
+def _cut_into_cells(
+    points: DataFrame, axes: Sequence[str], n_points: int, levels: Sequence[int]
 ) -> DataFrame:
-    """One row per ``part`` of each crowded cell, with its ``low`` and ``high`` end on the axis."""
-    shares = ", ".join(f"{step / MAX_SLICES}D" for step in range(MAX_SLICES))
-    squared_sides = " + ".join(f"pow(max({name}) - min({name}), 2)" for name in axes)
-    cells = placed.groupBy("cell").agg(
-        F.count("*").alias("n"),
-        F.min(axis).alias("first"),
-        F.max(axis).alias("last"),
-        F.expr(f"percentile_approx({axis}, array({shares}), 500) AS quantiles"),
-        F.expr(f"sqrt({squared_sides}) AS span"),
-    )
-    # As many slices as leave half-full cells once the remaining axes have had their turn.
-    axes_left = len(axes) - axes.index(axis)
-    n_slices = f"int(least(ceil(pow(2 * n / {cell_size}, 1 / {axes_left})), {MAX_SLICES}))"
-    # A cut at the lowest value would separate nothing, so it is moved just above it.
-    above_first = "least(first + greatest(abs(first) * 1e-15, 1e-300), last)"
-    cut = f"greatest(quantiles[int(step * {MAX_SLICES} / n_slices)], {above_first})"
-    cuts = f"array_distinct(transform(sequence(1, n_slices - 1), step -> {cut}))"
-    return (
-        cells.where(F.col("n") > crowded_above)
-        .withColumn("n_slices", F.expr(n_slices))
-        .withColumn("cuts", F.expr(cuts))
-        .selectExpr("*", "posexplode(array_prepend(cuts, first)) AS (place, low)")
-        .selectExpr(
-            "cell",
-            "concat(cell, '.', place) AS part",
-            "low",
-            "coalesce(get(cuts, place), last) AS high",
-            "place = size(cuts) AS is_last",
-            "span",
-        )
-    )
+    """The points with their ``cell``. Slice ``i`` of ``n`` in cell ``c`` is cell ``c * n + i``."""
+    placed, depth = _in_one_cell(points), 0
+    while depth < len(levels) and n_points / math.prod(levels[:depth]) > MAX_POINTS_PER_WINDOW:
+        n_cells = math.prod(levels[:depth])
+        widest = placed.groupBy("cell").agg(F.array(*map(F.var_pop, axes)).alias("variances"))
+        measured = _join_cells(placed, widest, n_cells)
+        order = ["cell", _along_widest_axis(axes), "id"]
+        share = f"CAST(place AS DECIMAL(38, 0)) * {n_cells * levels[depth]} DIV {n_points}"
+        placed = with_ordinal(measured, order, "place").withColumn("cell", F.expr(share))
+        placed, depth = placed.drop("variances", "place"), depth + 1
+
+    # From here on a cell fits into a task, where all the remaining levels need no shuffle.
+    placed = placed.withColumn("home", F.col("cell")).repartition("home")
+    same_cell = Window.partitionBy("home", "cell")
+    variances = F.array(*(F.var_pop(axis).over(same_cell) for axis in axes))
+    for n_slices in levels[depth:]:
+        slice_no = F.ntile(n_slices).over(same_cell.orderBy(_along_widest_axis(axes), "id")) - 1
+        placed = placed.withColumn("variances", variances)
+        placed = placed.withColumn("cell", F.col("cell") * n_slices + slice_no)
+    return placed.drop("home", "variances")
 
 
 def _with_radius(placed: DataFrame, axes: Sequence[str], n_wanted: int) -> DataFrame:
@@ -127,30 +112,59 @@ def _with_radius(placed: DataFrame, axes: Sequence[str], n_wanted: int) -> DataF
     """
     n_hands = 2 * n_wanted
     hand = F.row_number().over(Window.partitionBy("cell").orderBy(*axes, "id")) % n_hands
-    dealt = placed.select("cell", hand.alias("hand"), F.struct(*axes).alias("other"))
+    dealt = placed.select("cell", hand.alias("hand"), *_as_other(axes))
     compared = placed.where("copy_no = 1").join(dealt, "cell")
 
-    minima = (F.expr(f"min(if(hand = {number}, distance, NULL))") for number in range(n_hands))
-    ascending = F.array_sort(F.array(*minima))
-    radius = F.coalesce(ascending[n_wanted - 1], F.min("reach")) * _SLACK
-    measured = compared.withColumn("distance", _distance(axes))
-    return measured.groupBy(*axes).agg(radius.alias("radius"))
-
-
-def _reached_cells(positions: DataFrame, axes: Sequence[str], levels: list[DataFrame]) -> DataFrame:
-    """One row per position and ``cell`` that lies within its radius."""
-    probes = positions.selectExpr("*", "'' AS cell", *(f"0D AS gap_{axis}" for axis in axes))
-    squared_gaps = " + ".join(f"gap_{axis} * gap_{axis}" for axis in axes)
-    for axis, slices in zip(cycle(axes), levels):
-        gap = F.expr(f"greatest(gap_{axis}, low - {axis}, {axis} - high)")
-        probes = (
-            probes.join(slices, "cell", "left")
-            .withColumns({"cell": F.coalesce("part", "cell"), f"gap_{axis}": gap})
-            .where(f"sqrt({squared_gaps}) <= radius")
-            .select(*probes.columns)
-        )
-    return probes.select(*positions.columns, "cell")
-
-
-def _distance(axes: Sequence[str]) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'pow({axis} - other.{axis}, 2)' for axis in axes)})")
+    minima = (f"min(if(hand = {number}, distance, double('inf')))" for number in range(n_hands))
+    radius = F.expr(f"sort_array(array({', '.join(minima)}))[{n_wanted - 1}]") * _SLACK
+    measured = compared.withColumn("distance", _distance_to_other(axes))
+    position = (F.first(axis).alias(axis) for axis in axes)
+    return measured.groupBy("cell", "id").agg(*position, radius.alias("radius")).drop("cell", "id")
+
+
+def _reached_cells(
+    positions: DataFrame, placed: DataFrame, axes: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    """One row per position and ``cell`` whose bounding box lies within its radius."""
+    corners = [(f"{end}_{axis}", end, axis) for axis in axes for end in ("min", "max")]
+    own_boxes = (F.expr(f"{end}({axis}) AS {corner}") for corner, end, axis in corners)
+    smallest = checkpointed(placed.groupBy("cell").agg(*own_boxes))
+    joint_box = [F.expr(f"{end}({corner}) AS {corner}") for corner, end, _ in corners]
+    gap = _length(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in axes)
+
+    probes = _in_one_cell(positions)
+    for depth, n_slices in enumerate(levels, start=1):
+        part = F.expr(f"cell DIV {math.prod(levels[depth:])} AS part")
+        boxes = smallest.groupBy(part).agg(*joint_box)
+        boxes = boxes.selectExpr("*", f"part DIV {n_slices} AS cell")
+        tried = _join_cells(probes, boxes, math.prod(levels[:depth]))
+        probes = tried.where(gap <= F.col("radius")).selectExpr(*positions.columns, "part AS cell")
+    return probes
+
+
+def _in_one_cell(rows: DataFrame) -> DataFrame:
+    # Catalyst would turn a join on a plain literal into a nested loop.
+    return with_computed(rows, "cell", F.lit(0).cast("bigint"))
+
+
+def _join_cells(rows: DataFrame, cells: DataFrame, n_cells: int) -> DataFrame:
+    if n_cells <= MAX_BROADCAST_CELLS:
+        cells = F.broadcast(cells)
+    return join_lookup(rows, cells, ["cell"], "inner")
+
+
+def _along_widest_axis(axes: Sequence[str]) -> Column:
+    widest = "int(array_position(variances, array_max(variances)))"
+    return F.expr(f"element_at(array({', '.join(axes)}), {widest})")
+
+
+def _as_other(axes: Sequence[str]) -> list[Column]:
+    return [F.col(axis).alias(f"other_{axis}") for axis in axes]
+
+
+def _distance_to_other(axes: Sequence[str]) -> Column:
+    return _length(f"({axis} - other_{axis})" for axis in axes)
+
+
+def _length(steps: Iterable[str]) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'{step} * {step}' for step in steps)})")

@@ -1,19 +1,23 @@
 """Analyses of ``trips (trip_id, started_at, place_id)`` and weather readings.
 
-A reading is ``(reading_id, measured_at, weather)``. Times must not be null; ids may repeat.
+A reading is ``(reading_id, measured_at, weather)``. It counts only if it has a time and a finite
+value. Ids may repeat.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.numbers import finite
 from statloom.operators.ranking import best_per_group, top_n_per_group
 from statloom.operators.time_joins import join_nearest
 
 
 def with_hourly_weather(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Each trip with the mean of the readings from the same month, day and hour of any year."""
-    hourly = readings.groupBy(_hour_of_year("measured_at").alias("hour")).agg(
-        F.count("*").alias("n_readings"), F.avg("weather").alias("weather")
+    hourly = (
+        _usable(readings)
+        .groupBy(_hour_of_year("measured_at").alias("hour"))
+        .agg(F.count("*").alias("n_readings"), F.avg("weather").alias("weather"))
     )
     # A year has no more than 8,784 hours, however many readings there are.
     return (
@@ -26,7 +30,7 @@ def with_hourly_weather(trips: DataFrame, readings: DataFrame) -> DataFrame:
 
 def with_nearest_weather(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Each trip with the reading nearest to its start; ties go to the earlier, then lower id."""
-    one_per_instant = best_per_group(readings, ["measured_at"], ["reading_id", "weather"])
+    one_per_instant = best_per_group(_usable(readings), ["measured_at"], ["reading_id", "weather"])
     matched = join_nearest(trips, one_per_instant, [], "started_at", "measured_at")
     return matched.select(*trips.columns, *readings.columns)
 
@@ -34,7 +38,7 @@ def with_nearest_weather(trips: DataFrame, readings: DataFrame) -> DataFrame:
 def pickup_hotspots(trips: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` places with the most pickups in each hour of the day."""
     demand = (
-        trips.dropna(subset=["place_id"])
+        trips.dropna(subset=["started_at", "place_id"])
         .groupBy(F.hour("started_at").cast("bigint").alias("hour"), "place_id")
         .agg(F.count("*").alias("n_pickups"))
     )
@@ -42,5 +46,9 @@ def pickup_hotspots(trips: DataFrame, n: int = 3) -> DataFrame:
     return busiest.select("hour", "rank", "place_id", "n_pickups")
 
 
+def _usable(readings: DataFrame) -> DataFrame:
+    return readings.dropna(subset=["measured_at"]).where(finite(F.col("weather")).isNotNull())
+
+
 def _hour_of_year(time: str) -> Column:
     return (F.month(time) * 100 + F.dayofmonth(time)) * 100 + F.hour(time)

@@ -16,7 +16,6 @@ _PACKAGES = (
     "plans.table_profiles",
     "plans.trading",
     "plans.stage_logs",
-    "plans.mobility",
     "streaming",
 )
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from statloom.operators.neighbours import nearest_neighbours
+from statloom.operators import neighbours
 from tests.support import assert_same_rows, frame, rows
 
 _draw = np.random.default_rng(7)
@@ -30,10 +30,19 @@ def nearest_one_by_one(points: np.ndarray, k: int) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("kind", POINT_SETS)
-def test_neighbours_equal_those_of_a_full_search(spark, kind):
-    points = POINT_SETS[kind]
+def assert_equals_full_search(spark, points: np.ndarray) -> None:
     records = [(row_id, *point) for row_id, point in enumerate(points)]
     table = frame(spark, "row_no BIGINT, a DOUBLE, b DOUBLE, c DOUBLE", records)
-    found = nearest_neighbours(table, "row_no", ["a", "b", "c"], k=3, cell_size=32)
+    found = neighbours.nearest_neighbours(table, "row_no", ["a", "b", "c"], k=3, cell_size=16)
     assert_same_rows(rows(found), nearest_one_by_one(points, 3))
+
+
+@pytest.mark.parametrize("kind", POINT_SETS)
+def test_neighbours_equal_those_of_a_full_search(spark, kind):
+    assert_equals_full_search(spark, POINT_SETS[kind])
+
+
+def test_cells_that_are_too_large_for_a_task_and_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_POINTS_PER_WINDOW", 100)
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_CELLS", 2)
+    assert_equals_full_search(spark, np.vstack(list(POINT_SETS.values())))

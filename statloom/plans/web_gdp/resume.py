@@ -3,6 +3,8 @@
 Each attempt saves the pages that it hasn't seen in a snapshot of its own, then finishes all saved
 pages that are still open. A page is recorded as finished only after its rows are stored, and rows
 are appended only for pages that the table lacks, so no stop can lose or double a page.
+
+Give this load a warehouse of its own: the plain load replaces the table that this one adds to.
 """
 
 from pyspark.sql import DataFrame

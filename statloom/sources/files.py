@@ -12,6 +12,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -3,7 +3,7 @@
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,8 @@ class Warehouse:
     complete. No file is ever deleted; :meth:`unused_folders` tells a retention job what can go.
 
     Spark's default catalog forgets its tables when the application ends, so every definition is
-    also saved under the root, and tables that the catalog lacks are restored from there. A table
-    must have one writer at a time.
+    also saved under the root, and opening a warehouse brings the catalog up to date from there. A
+    table must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,7 +69,9 @@ class Warehouse:
 
     def create(self, name: str, columns: str, file_format: FileFormat = PARQUET) -> None:
         """Create an empty table from SQL column definitions, which may have ``DEFAULT`` values."""
-        self._create(name, columns, file_format, self._new_location(name))
+        location = self._new_location(name)
+        files.make_folder(self.spark, location)
+        self._create(name, columns, file_format, location)
 
     def create_like(self, name: str, template: DataFrame) -> None:
         """Create an empty table with the columns and types of a frame, without reading it."""
@@ -156,11 +158,18 @@ class Warehouse:
         files.add_numbered_file(self.spark, f"{self.root}/definitions/{name}", ".sql", statement)
 
     def _restore_definitions(self) -> None:
+        # Only a metastore sees what other applications have done to the tables since.
+        can_be_stale = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        for name, saved in self._saved_definitions():
+            if not self.exists(name) or (can_be_stale and self._definition(name) != saved):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+                self.spark.sql(saved)
+
+    def _saved_definitions(self) -> Iterator[tuple[str, str]]:
         for name in files.list_names(self.spark, f"{self.root}/definitions"):
             folder = f"{self.root}/definitions/{name}"
-            newest = files.newest_numbered_file(self.spark, folder)
-            if newest and not self.exists(name):
-                self.spark.sql(files.read_text(self.spark, f"{folder}/{newest}"))
+            if newest := files.newest_numbered_file(self.spark, folder):
+                yield name, files.read_text(self.spark, f"{folder}/{newest}")
 
 
 def _column_definitions(frame: DataFrame) -> str:

@@ -51,6 +51,14 @@ def test_a_table_that_only_the_catalog_lost_is_restored(spark, warehouse):
     assert rows(Warehouse(spark, warehouse.root).read("items")) == [(1, "a")]
 
 
+def test_opening_a_warehouse_corrects_an_outdated_catalog(spark, warehouse):
+    for name in ("old", "new"):
+        warehouse.replace("items", frame(spark, ITEMS, [(1, name)]))
+    (old_folder,) = warehouse.unused_folders("items")
+    spark.sql(f"ALTER TABLE {warehouse.sql_name('items')} SET LOCATION '{old_folder}'")
+    assert rows(Warehouse(spark, warehouse.root).read("items")) == [(1, "new")]
+
+
 def test_a_root_with_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "Jo's tables"))
     warehouse.replace("items", frame(spark, ITEMS, [(1, "a")]))

@@ -40,12 +40,6 @@ def assign_keys(
     return with_ordinal(rows, order, key, start=highest_id + 1)
 
 
-def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows of all other keys."""
-    untouched = exclude_keys(stored, keys, incoming.select(*keys).distinct())
-    return untouched.unionByName(incoming).select(*stored.columns)
-
-
 def replace_older(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
@@ -57,4 +51,5 @@ def replace_older(
     held = stored.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_held"))
     is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
     newer = incoming.join(held, list(keys), "left").where(is_newer).drop("_held")
-    return replace_keys(stored, newer, keys)
+    untouched = exclude_keys(stored, keys, newer.select(*keys).distinct())
+    return untouched.unionByName(newer).select(*stored.columns)

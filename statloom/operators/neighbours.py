@@ -1,9 +1,9 @@
 """Exact nearest neighbours in a few dimensions, by equi-joins only.
 
 The points are cut into ever smaller cells with equally many points, as in a k-d tree: each level
-slices every cell along the axis on which it varies most. A point's own cell gives a radius that
-surely holds its neighbours. The point is then sent down the levels into just those cells whose
-bounding box its radius reaches.
+slices every cell along its widest axis. A point's own cell gives a radius that surely holds its
+neighbours. The point is then sent down the levels into just those cells whose bounding box its
+radius reaches.
 """
 
 import math
@@ -86,22 +86,22 @@ def _cut_into_cells(
     placed, depth = _in_one_cell(points), 0
     while depth < len(levels) and n_points / math.prod(levels[:depth]) > MAX_POINTS_PER_WINDOW:
         n_cells = math.prod(levels[:depth])
-        widest = placed.groupBy("cell").agg(F.array(*map(F.var_pop, axes)).alias("variances"))
-        measured = _join_cells(placed, widest, n_cells)
+        sides = F.array(*(F.max(axis) - F.min(axis) for axis in axes)).alias("sides")
+        measured = _join_cells(placed, placed.groupBy("cell").agg(sides), n_cells)
         order = ["cell", _along_widest_axis(axes), "id"]
         share = f"CAST(place AS DECIMAL(38, 0)) * {n_cells * levels[depth]} DIV {n_points}"
         placed = with_ordinal(measured, order, "place").withColumn("cell", F.expr(share))
-        placed, depth = placed.drop("variances", "place"), depth + 1
+        placed, depth = placed.drop("sides", "place"), depth + 1
 
     # From here on a cell fits into a task, where all the remaining levels need no shuffle.
     placed = placed.withColumn("home", F.col("cell")).repartition("home")
     same_cell = Window.partitionBy("home", "cell")
-    variances = F.array(*(F.var_pop(axis).over(same_cell) for axis in axes))
+    sides = F.array(*(F.max(axis).over(same_cell) - F.min(axis).over(same_cell) for axis in axes))
     for n_slices in levels[depth:]:
         slice_no = F.ntile(n_slices).over(same_cell.orderBy(_along_widest_axis(axes), "id")) - 1
-        placed = placed.withColumn("variances", variances)
+        placed = placed.withColumn("sides", sides)
         placed = placed.withColumn("cell", F.col("cell") * n_slices + slice_no)
-    return placed.drop("home", "variances")
+    return placed.drop("home", "sides")
 
 
 def _with_radius(placed: DataFrame, axes: Sequence[str], n_wanted: int) -> DataFrame:
@@ -154,7 +154,7 @@ def _join_cells(rows: DataFrame, cells: DataFrame, n_cells: int) -> DataFrame:
 
 
 def _along_widest_axis(axes: Sequence[str]) -> Column:
-    widest = "int(array_position(variances, array_max(variances)))"
+    widest = "int(array_position(sides, array_max(sides)))"
     return F.expr(f"element_at(array({', '.join(axes)}), {widest})")
 
 

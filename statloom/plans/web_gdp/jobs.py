@@ -76,25 +76,20 @@ def quarantine_pages(warehouse: Warehouse, pages: DataFrame, regions: DataFrame)
     return quarantine(warehouse, QUARANTINE, rejects)
 
 
-def newest_rows(warehouse: Warehouse, batch: DataFrame, regions: DataFrame) -> DataFrame:
+def screen_batch(warehouse: Warehouse, batch: DataFrame, regions: DataFrame) -> DataFrame:
     """Quarantine a batch's bad pages and give the rows of each address's newest good one."""
     transformed = checkpointed(transform.transform_pages(batch, regions))
     append_new(warehouse, QUARANTINE, transform.rejected(transformed), ["page_id"])
     return transform.country_rows(transform.newest_accepted(transformed), "url", "fetched_at")
 
 
-def keep_newest(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace each address's stored rows by ``rows`` if those come from a newer page."""
-    merge = partial(replace_older, keys=["url"], version=transform.PAGE_VERSION)
-    return merge_batch(warehouse, name, rows, merge)
-
-
 def update_current_table(warehouse: Warehouse, batch: DataFrame, regions: DataFrame) -> DataFrame:
     """Apply a batch of pages to the table that holds each address's newest good page.
 
     Rejected, late and repeated pages change nothing, so the order of batches doesn't matter.
     """
-    return keep_newest(warehouse, CURRENT_TABLE, newest_rows(warehouse, batch, regions))
+    merge = partial(replace_older, keys=["url"], version=transform.PAGE_VERSION)
+    return merge_batch(warehouse, CURRENT_TABLE, screen_batch(warehouse, batch, regions), merge)
 
 
 def _extract_and_transform(

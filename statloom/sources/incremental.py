@@ -1,4 +1,4 @@
-"""Writes that can be repeated after a failure without doubling anything."""
+"""Building a stored table batch by batch. The first batch creates it."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,15 +8,22 @@ from statloom.operators.joins import exclude_keys
 from statloom.sources.warehouse import Warehouse
 
 
-def append_new(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table doesn't hold yet, creating the table if needed."""
+def append(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Append all the rows."""
     if warehouse.exists(name):
-        held = warehouse.read(name).select(*keys).distinct()
-        warehouse.insert(name, exclude_keys(rows, keys, held))
+        warehouse.insert(name, rows)
     else:
         warehouse.replace(name, rows)
 
 
+def append_new(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose key the table doesn't hold yet, so that a repeat doubles nothing."""
+    if warehouse.exists(name):
+        held = warehouse.read(name).select(*keys).distinct()
+        rows = exclude_keys(rows, keys, held)
+    append(warehouse, name, rows)
+
+
 def merge_batch(
     warehouse: Warehouse,
     name: str,

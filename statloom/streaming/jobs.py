@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.changes import replace_keys
 from statloom.operators.joins import referenced_by
 from statloom.operators.layout import spread
 from statloom.operators.statistics import moments
@@ -12,12 +11,14 @@ from statloom.plans.gdp_reports import region_top_mean
 from statloom.plans.service_gdp.decode import ENDPOINTS
 from statloom.plans.stage_logs.events import only_events
 from statloom.plans.trading.revenue import per_day_and_category
-from statloom.plans.web_gdp.jobs import keep_newest, newest_rows
+from statloom.plans.web_gdp.jobs import screen_batch
+from statloom.plans.web_gdp.transform import PAGE_VERSION
 from statloom.sources.incremental import append_new, merge_batch, overwrite
 from statloom.sources.scratch import checkpointed
 from statloom.sources.stage_log import STATUSES
 from statloom.sources.warehouse import Warehouse
 from statloom.streaming.inbox import Inbox, drain
+from statloom.streaming.newest_rows import NewestRows
 
 REGION_REPORT = "current_region_report"
 RUN_PROGRESS = "run_progress"
@@ -33,15 +34,17 @@ ALERT_STARTS_PER_FAILURE = 5
 
 def update_region_report(warehouse: Warehouse, inbox: Inbox, regions: DataFrame) -> None:
     """Keep the regional top-five report of each address's newest good page; quarantine bad ones."""
+    report = NewestRows(warehouse, REGION_REPORT, ["url"], PAGE_VERSION)
 
     def store(pages: DataFrame, _: int) -> None:
-        rows = newest_rows(warehouse, spread(pages, "page_id"), regions)
-        report = region_top_mean(rows, ["url", "page_id", "fetched_at"], rank_by="gdp").select(
+        rows = screen_batch(warehouse, spread(pages, "page_id"), regions)
+        means = region_top_mean(rows, ["url", "page_id", "fetched_at"], rank_by="gdp").select(
             "url", "region", "page_id", "fetched_at", "n_countries", "avg_gdp_usd_billion"
         )
-        keep_newest(warehouse, REGION_REPORT, report)
+        report.add(means)
 
     drain(warehouse, inbox, REGION_REPORT, inbox.read(warehouse.spark, "gdp_pages"), store)
+    report.finish()
 
 
 def update_run_progress(warehouse: Warehouse, inbox: Inbox) -> None:
@@ -62,16 +65,17 @@ def update_run_progress(warehouse: Warehouse, inbox: Inbox) -> None:
         complete.alias("complete"),
         F.when(complete, F.array_max(landings)).alias("completed_at"),
     )
+    # A run's row only changes when it gains a payload.
+    stored = NewestRows(warehouse, RUN_PROGRESS, ["run_id"], version=["n_payloads"])
 
     def store(changed: DataFrame, batch_no: int) -> None:
         changed = checkpointed(changed)
-        merge_batch(
-            warehouse, RUN_PROGRESS, changed, lambda old, new: replace_keys(old, new, ["run_id"])
-        )
+        stored.add(changed)
         ready = changed.where("complete").selectExpr("run_id", f"{batch_no}L AS batch_no")
         append_new(warehouse, READY_RUNS, ready, ["run_id"])
 
     drain(warehouse, inbox, RUN_PROGRESS, progress, store, "update", large_state=True)
+    stored.finish()
 
 
 def update_stage_alerts(warehouse: Warehouse, inbox: Inbox) -> None:

@@ -9,10 +9,10 @@ from pyarrow import parquet
 
 from statloom.plans.service_gdp.decode import ENDPOINTS
 from statloom.plans.web_gdp.jobs import QUARANTINE
-from statloom.streaming import jobs
+from statloom.streaming import jobs, newest_rows
 from statloom.streaming.inbox import Inbox, drain, replay
 from tests.samples import REGIONS, answer, at, country, page
-from tests.support import MADE_UP_FAILURE, reopened, rows, table
+from tests.support import MADE_UP_FAILURE, frame, reopened, rows, table
 
 
 @pytest.fixture
@@ -102,6 +102,19 @@ def test_car_statistics(warehouse, run_with_a_stop):
     assert rows(stored) == [("hp", 0, 4, *[None] * 4), ("mpg", 3, 1, 20.0, 10.0, 10.0, 30.0)]
 
 
+def test_batches_for_a_large_table_wait_for_one_merge(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(newest_rows, "MAX_ROWS_REWRITTEN_PER_BATCH", 1)
+    first, newer = [("a", 1, 0), ("b", 5, 0)], [("a", 3, 1), ("a", 3, 2), ("c", 1, 0)]
+    sink = newest_rows.NewestRows(warehouse, "items", ["key"], ["version"])
+    for batch in (first, newer, newer, [("a", 2, 9), ("b", 4, 9)]):
+        sink.add(frame(spark, "key STRING, version INT, item INT", batch))
+    assert rows(warehouse.read("items")) == first
+
+    newest_rows.NewestRows(reopened(warehouse), "items", ["key"], ["version"]).finish()
+    assert rows(warehouse.read("items")) == sorted([*newer, ("b", 5, 0)])
+    assert warehouse.table_names() == ["items"]
+
+
 @pytest.mark.parametrize("n_files, is_copied", [(1, True), (6, False)])
 def test_a_backfill_copies_only_a_table_with_too_few_files(
     spark, warehouse, tmp_path, n_files, is_copied

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from statloom.functions.expressions import let, quoted
 
+# By default Spark takes a text of 20 million characters, or 1,000 digits, for malformed JSON.
+ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+
 _MISFIT = "_misfit"
 _STANDARD_JSON = {
+    **ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MISFIT,

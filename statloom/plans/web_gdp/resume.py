@@ -36,7 +36,8 @@ def run_attempt(warehouse: Warehouse, regions: DataFrame, pages: DataFrame | Non
         if not warehouse.exists(FINISHED):
             warehouse.create(FINISHED, "page_id BIGINT, status STRING, attempt BIGINT")
         finished = warehouse.read(FINISHED)
-        snapshots = _open_snapshots(warehouse, attempt)
+        last_complete = int(warehouse.get_property(FINISHED, LAST_COMPLETE_ATTEMPT) or 0)
+        snapshots = _snapshots_of(warehouse, range(last_complete + 1, attempt))
         if pages is not None:
             unseen = exclude_keys(pages, ["page_id"], finished, *snapshots)
             snapshots.append(save_snapshot(warehouse, f"{SNAPSHOT}_{attempt}", unseen))
@@ -44,7 +45,11 @@ def run_attempt(warehouse: Warehouse, regions: DataFrame, pages: DataFrame | Non
         return attempt
 
     with log.stage(TRANSFORM):
-        open_pages = exclude_keys(stack(snapshots), ["page_id"], finished)
+        open_pages = stack(snapshots)
+        # Only a stop just before an attempt's last step leaves finished pages in these snapshots.
+        finished_since = finished.where(F.col("attempt") > last_complete)
+        if not finished_since.isEmpty():
+            open_pages = exclude_keys(open_pages, ["page_id"], finished_since)
         transformed = checkpointed(transform.transform_pages(open_pages, regions))
     with log.stage(LOAD):
         append_new(warehouse, GDP_TABLE, transform.country_rows(transformed), ["page_id"])
@@ -66,7 +71,6 @@ def load_status(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FINISHED).join(stored, "page_id", "left").fillna({"n_rows": 0})
 
 
-def _open_snapshots(warehouse: Warehouse, attempt: int) -> list[DataFrame]:
-    complete = int(warehouse.get_property(FINISHED, LAST_COMPLETE_ATTEMPT) or 0)
-    names = (f"{SNAPSHOT}_{earlier}" for earlier in range(complete + 1, attempt))
+def _snapshots_of(warehouse: Warehouse, attempts: range) -> list[DataFrame]:
+    names = (f"{SNAPSHOT}_{attempt}" for attempt in attempts)
     return [warehouse.read(name) for name in names if warehouse.exists(name)]

@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from statloom.functions.strict_json import ANY_LENGTH
 from statloom.sources.warehouse import FileFormat, Warehouse
 
-# Spark's default JSON time format would drop the microseconds.
 JSON_LINES = FileFormat(
-    "json", {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "compression": "gzip"}
+    "json",
+    {
+        **ANY_LENGTH,
+        "compression": "gzip",
+        # By default, times lose their microseconds and an unreadable line becomes a row of nulls.
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+        "mode": "FAILFAST",
+    },
 )
 
 

@@ -1,6 +1,8 @@
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from statloom.functions import strict_json
 from tests.support import evaluate
 
@@ -43,6 +45,14 @@ def test_unquote_json_agrees_with_the_standard_library(spark):
     assert found == {text: it if isinstance(it, str) else None for text, it in contents.items()}
 
 
+def test_very_long_texts_and_numbers_are_json_too(spark):
+    def length_unquoted(text):
+        return F.length(strict_json.unquote_json(text))
+
+    assert evaluate(spark, length_unquoted, [json.dumps("x" * 21_000_000)]) == [21_000_000]
+    assert evaluate(spark, strict_json.is_json, ["0." + "3" * 2000]) == [True]
+
+
 def test_typed_member_converts_nothing(spark):
     fitting = {'{"m": {"a": 1, "b": null}, "x": "y"}': {"a": 1.0, "b": None}, '{"m": {}}': {}}
     leaves = ['"1"', '"NaN"', '""', "true", "[1]", "{}"]

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 
 from statloom.operators import lookups
@@ -131,6 +133,17 @@ def test_a_stopped_load_resumes_from_its_snapshots(spark, warehouse, regions, mo
     assert failures == ["[TRANSFORM] Failed", "[LOAD] Failed"]
 
 
+def test_a_stop_just_before_the_last_step_doubles_nothing(spark, warehouse, regions, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(OSError, match=MADE_UP_FAILURE):
+        patched.setattr(Warehouse, "set_property", Mock(side_effect=OSError(MADE_UP_FAILURE)))
+        resume.run_attempt(warehouse, regions, pages(spark, page(1, SOUND)))
+    resume.run_attempt(warehouse, regions, pages(spark, page(1, SOUND), page(2, SOUND)))
+    assert rows(resume.load_status(warehouse), "page_id", "attempt", "n_rows") == [
+        (1, 1, 1),
+        (2, 2, 1),
+    ]
+
+
 def test_headers(spark):
     uneven = (
         '<table class="wikitable sortable"><tr class="static-row-header"><th></th>'

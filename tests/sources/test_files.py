@@ -19,7 +19,7 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.ope
 
 def test_csv_round_trip(spark, tmp_path):
     names = ["NA", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "#1", "é😀", '""']
-    names += ["a\r\nb", "\ttab", "null", " ", '"']
+    names += ["a\r\nb", "\ttab", "null", " ", '"', "x" * 2_000_000]
     records = [(name, 0.1 * place, 2**60 + place) for place, name in enumerate(names)]
     schema = "name STRING, share DOUBLE, id BIGINT"
     write_csv(frame(spark, schema, [*records, ("", None, 1)]), str(tmp_path / "csv"))

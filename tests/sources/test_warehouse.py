@@ -85,6 +85,12 @@ def test_a_snapshot_changes_no_character_and_no_time(spark, warehouse):
     assert rows(reopened(warehouse).read("raw")) == rows(fetched)
 
 
+def test_a_snapshot_keeps_a_very_long_text(spark, warehouse):
+    fetched = spark.range(1).selectExpr("repeat('x', 21000000 + int(id)) AS text")
+    saved = save_snapshot(warehouse, "raw", fetched)
+    assert rows(saved.select(F.length("text"))) == [(21_000_000,)]
+
+
 class TestKeyedTable:
     @pytest.fixture
     def items(self, spark, warehouse):

@@ -36,6 +36,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that doesn't exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def newest_numbered_file(spark: SparkSession, folder: str) -> str | None:
     """The name of the last file that :func:`add_numbered_file` put into an existing folder."""
     file_system, location = _locate(spark, folder)
@@ -53,11 +63,7 @@ def add_numbered_file(spark: SparkSession, folder: str, suffix: str, text: str)
     file is written under a hidden name first: readers see all of it or nothing.
     """
     file_system, hidden = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
-    stream = file_system.create(hidden, False)
-    try:
-        stream.write(text.encode(errors="replace"))
-    finally:
-        stream.close()
+    write_bytes(spark, hidden.toString(), text.encode(errors="replace"))
     newest = newest_numbered_file(spark, folder)
     number = int(newest.removesuffix(suffix)) + 1 if newest else 1
     _, target = _locate(spark, f"{folder}/{number:010d}{suffix}")

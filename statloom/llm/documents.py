@@ -55,6 +55,5 @@ def balanced_sample(examples: DataFrame, label: str, max_rows: int, seed: int) -
         rates += [F.lit(value), F.lit(quota / n)]
     if not rates:
         return labelled
-    draw = seeded_fraction(seed, *examples.columns)
-    drawn = labelled.where(draw < F.create_map(*rates)[F.col(label)])
-    return drawn.distinct().orderBy(draw).limit(max_rows)
+    draw, rate = seeded_fraction(seed, *examples.columns), F.create_map(*rates)[F.col(label)]
+    return labelled.where(draw < rate).distinct().orderBy(rate < 1, draw / rate).limit(max_rows)

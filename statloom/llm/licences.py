@@ -20,7 +20,7 @@ from statloom.sources.scratch import written
 LICENCE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying)([-._].*)?$"
 
 # A notice has one of these in its first line.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "commons", "cc by")
+CUES = "licen", "rights reserved", "permission", "redistribut", "public domain", "commons", "cc by"
 
 # A notice in a header has at most so many lines. A licence file is also compared as a whole.
 MAX_NOTICE_LINES = 16
@@ -104,8 +104,8 @@ class LicenceMatcher:
 def scan_licences(files: DataFrame, matcher: LicenceMatcher | None = None) -> DataFrame:
     """For each row of ``doc_id``, ``path`` and ``text``: the ``licence`` and how it was found.
 
-    ``basis`` is ``licence_file`` or ``header`` for a file's own text, ``inherited`` from the nearest
-    folder above it that has a licence file, or ``none``. ``cosine`` is the match's, and
+    ``basis`` is ``licence_file`` or ``header`` for a file's own text, ``inherited`` from the
+    nearest folder above it that has a licence file, or ``none``. ``cosine`` is the match's, and
     ``declared_in`` the path of the file that matched. A licence file that matches nothing still
     ends the search upwards: what lies under unknown terms has a null licence.
 

@@ -128,7 +128,7 @@ def _revealing_pairs(
 
 
 def _term_frequencies(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """In how many of all documents each term occurs, itself or through a term that it stands for."""
+    """In how many of all documents each term occurs, itself or through one that it stands for."""
 
     def count_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = Counter()

@@ -12,9 +12,7 @@ from statloom.sources.scratch import checkpointed
 
 Point = Sequence[float]
 
-# MLlib's many passes read about this many rows; the few passes that follow read them all.
-SEEDING_ROWS = 100_000
-SEEDING_TASKS = 4
+ROWS_PER_TASK = 1_000_000
 MAX_REFINEMENTS = 100
 
 
@@ -28,18 +26,21 @@ def stable_segments(
 ) -> DataFrame:
     """Add each row's ``segment`` and its ``distance`` from the mean of that segment.
 
-    MLlib proposes centres from a sample. They are refined on all rows until no more than
+    MLlib fits centres to all rows. They are refined further until no more than
     ``unstable_share`` of the rows are nearer to another segment's mean, and there are ``k``
     segments if there are that many different points. Segments are numbered from 0 by size
-    descending, then by their lowest id. The frame is read several times.
+    descending, then by their lowest id. How the rows are stored doesn't change the result.
     """
     n_rows = frame.count()
     if n_rows == 0:
         return frame.selectExpr("*", "0L AS segment", "0D AS distance")
 
     axes = [quoted(name) for name in coordinates]
-    sample = frame.select(row_id, *axes).sample(min(1.0, SEEDING_ROWS / n_rows), seed)
-    centres = _proposed_centres(sample, row_id, axes, k, seed)
+    # MLlib draws its first centres partition by partition, so the rows are dealt out by their ids.
+    n_tasks = max(frame.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+    frame = checkpointed(frame.repartition(n_tasks, row_id).sortWithinPartitions(row_id))
+    vectors = frame.select(array_to_vector(F.array(*axes)).alias("features"))
+    centres = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()
     for _ in range(MAX_REFINEMENTS):
         nearest = F.expr("int(array_position(_distances, array_min(_distances)) - 1)")
         assigned = _with_distances(frame, axes, centres).withColumn("_cluster", nearest)
@@ -62,15 +63,6 @@ def stable_segments(
     raise RuntimeError(f"the segments were not stable after {MAX_REFINEMENTS} refinements")
 
 
-def _proposed_centres(
-    sample: DataFrame, row_id: str, axes: Sequence[str], k: int, seed: int
-) -> list[Point]:
-    # A sample has as many partitions as its table, and each pass would start a task for each.
-    gathered = sample.repartition(SEEDING_TASKS, row_id).sortWithinPartitions(row_id)
-    vectors = checkpointed(gathered.select(array_to_vector(F.array(*axes)).alias("features")))
-    return KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()
-
-
 def _with_distances(frame: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
     def distance(centre: Point) -> str:
         steps = (f"({axis} - {float(value)!r}D)" for axis, value in zip(axes, centre))

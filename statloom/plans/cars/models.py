@@ -46,7 +46,8 @@ def run_performance_models(warehouse: Warehouse, cars: DataFrame) -> DataFrame:
 
 def run_market_segments(warehouse: Warehouse, cars: DataFrame, k: int = 5) -> DataFrame:
     """Store and return each car's segment; ``segment_centres`` gets sizes and mean measures."""
-    scaled = standardise(cars.withColumn("unscaled", F.struct(*SEGMENT_MEASURES)), SEGMENT_MEASURES)
+    cars = cars.select("row_no", *SEGMENT_MEASURES, F.struct(*SEGMENT_MEASURES).alias("unscaled"))
+    scaled = standardise(cars, SEGMENT_MEASURES)
     members = stable_segments(scaled, "row_no", SEGMENT_MEASURES, k)
     means = (F.avg(f"unscaled.{name}").alias(name) for name in SEGMENT_MEASURES)
     centres = members.groupBy("segment").agg(F.count("*").alias("n_cars"), *means)

@@ -1,13 +1,16 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from statloom.operators import clustering
+from statloom.plans.cars.models import SEGMENT_MEASURES, run_market_segments
 from tests.support import assert_stable_segments, frame, rows
 
 _draw = np.random.default_rng(11)
 POINT_SETS = {
     "no clear clusters": _draw.uniform(size=(400, 2)),
-    "rare points that a sample misses": np.vstack([np.zeros((600, 2)), np.eye(2), -np.eye(2)]),
+    "rare points": np.vstack([np.zeros((600, 2)), np.eye(2), -np.eye(2)]),
     "fewer different points than segments": np.array([[1.0, 1], [0, 0], [0, 0], [1, 1]]),
 }
 
@@ -20,10 +23,28 @@ def segments(spark, points: np.ndarray) -> list[tuple]:
 
 
 @pytest.mark.parametrize("kind", POINT_SETS)
-def test_segments_are_stable_and_complete(spark, monkeypatch, kind):
-    monkeypatch.setattr(clustering, "SEEDING_ROWS", 200)
+def test_segments_are_stable_and_complete(spark, kind):
     assert_stable_segments(POINT_SETS[kind], segments(spark, POINT_SETS[kind]), k=3)
 
 
 def test_no_points_give_no_segments(spark):
     assert segments(spark, np.empty((0, 2))) == []
+
+
+def test_a_small_distant_group_among_many_cars_in_any_layout(spark, warehouse, tmp_path):
+    measures = np.random.default_rng(5).normal(size=(120_000, len(SEGMENT_MEASURES)))
+    measures += np.arange(len(measures))[:, None] % 4 * 6
+    measures[-12:] += 5000
+    cars = pa.table({"row_no": np.arange(len(measures)), **dict(zip(SEGMENT_MEASURES, measures.T))})
+
+    def segmented(n_files: int) -> list[tuple]:
+        paths = [str(tmp_path / f"{part}-of-{n_files}.parquet") for part in range(n_files)]
+        for part, path in enumerate(paths):
+            parquet.write_table(cars[part::n_files], path)
+        found = run_market_segments(warehouse, spark.read.parquet(*paths))
+        return list(zip(*found.toArrow().sort_by("row_no").to_pydict().values()))
+
+    found = segmented(2)
+    assert_stable_segments((measures - measures.mean(0)) / measures.std(0, ddof=1), found, k=5)
+    assert [row_no for row_no, segment, _ in found if segment == 4] == list(range(119_988, 120_000))
+    assert [car[:2] for car in segmented(3)] == [car[:2] for car in found]

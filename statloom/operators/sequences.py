@@ -2,7 +2,8 @@
 
 A window function puts each group into one task, and a whole table too if there are no groups.
 Here the ordered rows are cut into blocks, so a hot group spans many tasks. Each block is processed
-by itself, and what it has to know about the others comes from one summary row per block.
+by itself, and what it has to know about the others comes from one summary row per block. The rows
+are shuffled once, to sort them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,60 +13,58 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.expressions import constant, quoted
-from statloom.sources.scratch import checkpointed
+from statloom.functions.expressions import constant
+from statloom.sources.scratch import bucketed, checkpointed
 
 # The columns that say in which block a row is, and where in it.
 BLOCK, PLACE = "_block", "_place"
 
-NUMBERS_PER_BLOCK = 2**16
-
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_PLACE_IN_PARTITION = (1 << 33) - 1
+# monotonically_increasing_id() counts the rows of a partition in so many low bits.
+_PLACE_BITS = 33
 
 _NONE: Mapping[str, Column] = MappingProxyType({})
 
 
-def sorted_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_blocks(
+    frame: DataFrame, order: Sequence[Column | str], distinct: bool = False
+) -> DataFrame:
     """Cut rows into blocks of about equal size along any order, one block per shuffle partition.
 
-    The range boundaries are sampled, so the blocks are stored to look the same in every pass.
+    The range boundaries are sampled, so the blocks are stored to look the same in every pass. With
+    ``distinct``, copies of a row are dropped where the sort brings them together.
     """
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    return checkpointed(ranges.withColumns({BLOCK: F.spark_partition_id(), PLACE: place}))
-
-
-def numbered_blocks(frame: DataFrame, number: str) -> DataFrame:
-    """Cut rows into blocks by a serial number that is unique within each group, such as a line's.
-
-    The numbers themselves bound the size of a block, so this needs no pass over the data.
-    """
-    block = F.expr(f"{quoted(number)} DIV {NUMBERS_PER_BLOCK}")
-    return frame.withColumns({BLOCK: block, PLACE: F.col(quoted(number))})
+    return bucketed(_cut_into_ranges(frame, order, distinct), BLOCK)
 
 
 def with_ordinal(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
     """Number all rows without gaps from ``start``. ``order`` has to be unique."""
-    blocks = sorted_blocks(frame, order)
-    last_block = blocks.rdd.getNumPartitions() - 1
-    sizes = dict(blocks.groupBy(BLOCK).count().collect()) if last_block > 0 else {}
-    firsts = accumulate((sizes.get(block, 0) for block in range(last_block)), initial=start)
-    ordinal = constant(list(firsts), "array<bigint>")[F.col(BLOCK)] + F.col(PLACE)
-    return blocks.withColumn(name, ordinal).drop(BLOCK, PLACE)
+    return number_and_count(frame, order, name, start)[0]
+
+
+def number_and_count(
+    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+) -> tuple[DataFrame, int]:
+    """:func:`with_ordinal`, and the number of rows, which it learns on the way."""
+    return _numbered(checkpointed(_cut_into_ranges(frame, order)), name, start)
+
+
+def without_gaps(stored: DataFrame, serial: str, name: str) -> DataFrame:
+    """Replace a stored ``monotonically_increasing_id()`` by positions from 0 in the same order."""
+    return _numbered(_with_block_and_place(stored, serial), name, 0)[0]
 
 
 def scan_groups(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    distinct: bool = False,
     **wanted: Mapping[str, Column],
 ) -> DataFrame:
     """:func:`scan_blocks` along any ``order`` that is unique within a group."""
-    blocks = sorted_blocks(frame, [*keys, *order])
-    return scan_blocks(blocks, keys, sorted_by_keys=True, **wanted).drop(BLOCK, PLACE)
+    blocks = sorted_blocks(frame, [*keys, *order], distinct)
+    return scan_blocks(blocks, keys, **wanted).drop(BLOCK, PLACE)
 
 
 def scan_blocks(
@@ -76,7 +75,6 @@ def scan_blocks(
     remaining: Mapping[str, Column] = _NONE,
     preceding: Mapping[str, Column] = _NONE,
     following: Mapping[str, Column] = _NONE,
-    sorted_by_keys: bool = False,
 ) -> DataFrame:
     """Add columns that depend on the rows before or after each row of its group.
 
@@ -88,15 +86,16 @@ def scan_blocks(
     * ``preceding``: the last non-null value before the row;
     * ``following``: the first non-null value after the row.
 
-    ``sorted_by_keys`` says that the blocks are :func:`sorted_blocks` of an order that starts with
-    the keys. Only a block's first and last group can then continue elsewhere, so there are at most
-    two summaries to hand to each block, and they are broadcast.
+    The blocks are :func:`sorted_blocks` of an order that starts with the keys. Only a block's first
+    and last group can then continue elsewhere, so there are at most two summaries to hand to each
+    block, and they are broadcast.
     """
     summed = {name: F.zeroifnull(value) for name, value in {**totals, **remaining}.items()}
     neighbouring = {**preceding, **following}
-    parts = blocks.withColumns({**summed, **neighbouring, "_part": F.struct(*keys, BLOCK)})
+    parts = blocks.withColumns({**summed, **neighbouring})
+    part = F.struct(*keys, BLOCK)
 
-    def scanned(partition: Sequence[Column | str], position: str, end: int) -> dict[str, Column]:
+    def scanned(partition: Sequence[str], position: str, end: int) -> dict[str, Column]:
         ordered = Window.partitionBy(*partition).orderBy(position)
         before, so_far, up_to_end, whole = (
             ordered.rowsBetween(Window.unboundedPreceding, last)
@@ -110,23 +109,23 @@ def scan_blocks(
             | {name: F.expr(f"lead({name}) IGNORE NULLS").over(ordered) for name in following}
         )
 
-    summaries = parts.groupBy("_part").agg(
+    summaries = parts.groupBy(*keys, BLOCK).agg(
         *(F.sum(name).alias(name) for name in summed),
         *(F.max_by(name, _place_if_filled(name)).alias(name) for name in preceding),
         *(F.min_by(name, _place_if_filled(name)).alias(name) for name in following),
     )
-    group = [F.col("_part")[key] for key in keys]
-    across_blocks = scanned(group, f"_part.{BLOCK}", end=-1)
+    across_blocks = scanned(keys, BLOCK, end=-1)
     carried = summaries.select(
-        "_part",
-        F.count("*").over(Window.partitionBy(*group)).alias("_n_parts"),
+        part.alias("_part"),
+        F.count("*").over(Window.partitionBy(*keys)).alias("_n_parts"),
         F.struct(*(value.alias(name) for name, value in across_blocks.items())).alias("_outside"),
     ).where("_n_parts > 1")
 
     outside = F.col("_outside")
     return (
-        parts.withColumns(scanned(["_part"], PLACE, end=Window.currentRow))
-        .join(F.broadcast(carried) if sorted_by_keys else carried, "_part", "left")
+        parts.withColumns(scanned([*keys, BLOCK], PLACE, end=Window.currentRow))
+        .withColumn("_part", part)
+        .join(F.broadcast(carried), "_part", "left")
         .withColumns(
             {name: F.col(name) + F.zeroifnull(outside[name]) for name in summed}
             | {name: F.coalesce(name, outside[name]) for name in neighbouring}
@@ -135,5 +134,28 @@ def scan_blocks(
     )
 
 
+def _cut_into_ranges(
+    frame: DataFrame, order: Sequence[Column | str], distinct: bool = False
+) -> DataFrame:
+    ranges = frame.repartitionByRange(*order)
+    ranges = (ranges.distinct() if distinct else ranges).sortWithinPartitions(*order)
+    serials = ranges.withColumn("_serial", F.monotonically_increasing_id())
+    return _with_block_and_place(serials, "_serial")
+
+
+def _with_block_and_place(frame: DataFrame, serial: str) -> DataFrame:
+    block = F.shiftright(serial, _PLACE_BITS).cast("int")
+    place = F.col(serial).bitwiseAND(2**_PLACE_BITS - 1)
+    return frame.withColumns({BLOCK: block, PLACE: place}).drop(serial)
+
+
+def _numbered(blocks: DataFrame, name: str, start: int) -> tuple[DataFrame, int]:
+    sizes = dict(blocks.groupBy(BLOCK).count().collect())
+    earlier = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
+    firsts = constant(list(accumulate(earlier, initial=start)), "array<bigint>")
+    ordinal = firsts[F.col(BLOCK)] + F.col(PLACE)
+    return blocks.withColumn(name, ordinal).drop(BLOCK, PLACE), sum(sizes.values())
+
+
 def _place_if_filled(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), F.col(PLACE))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.sequences import scan_blocks, sorted_blocks
+from statloom.operators.sequences import BLOCK, scan_blocks, sorted_blocks
 from statloom.plans.service_gdp.decode import PAYLOAD_VERSION
-from statloom.sources.scratch import checkpointed
+from statloom.sources.scratch import bucketed, checkpointed
 
 SERIES_KEY = ("indicator", "code", "year")
 
@@ -37,15 +37,13 @@ def revisions(values: DataFrame) -> DataFrame:
         SERIES_KEY,
         preceding={"previous": observation},
         remaining={"n_later": F.lit(1)},
-        sorted_by_keys=True,
     )
     starts = compared.where(~observation.eqNullSafe(F.col("previous"))).drop("previous")
     versions = scan_blocks(
-        checkpointed(starts),
+        bucketed(starts, BLOCK),
         SERIES_KEY,
         totals={"version": F.lit(1)},
         following={"next": F.struct("fetched_at", "n_later")},
-        sorted_by_keys=True,
     )
     return versions.select(
         *SERIES_KEY,

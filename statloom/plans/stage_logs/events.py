@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.layout import with_computed
 from statloom.operators.quantiles import exact_quantiles
-from statloom.operators.sequences import numbered_blocks, scan_blocks
+from statloom.operators.sequences import scan_groups
 from statloom.sources.scratch import checkpointed
 from statloom.sources.stage_log import (
     ENDED,
@@ -65,9 +65,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(lines)
     line_no, failed = F.col("line_no"), F.col("status") == FAILED
     indented = F.col("line").startswith("\t")
-    scanned = scan_blocks(
-        numbered_blocks(parsed.distinct(), "line_no"),
+    scanned = scan_groups(
+        parsed,
         ["log_name"],
+        ["line_no"],
+        distinct=True,
         totals={"run_no": _is_event(EXTRACT, STARTED).cast("int")},
         preceding={"last_failure": F.when(failed, line_no)},
         following={"next_indented": F.when(indented, F.struct("line_no", "line"))},
@@ -97,9 +99,11 @@ def load_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def durations(events: DataFrame) -> DataFrame:
     """Per log and stage, the seconds from a start to an end that directly follows it."""
-    paired = scan_blocks(
-        numbered_blocks(events, "line_no"),
+    paired = scan_groups(
+        events.select("log_name", "line_no", "ts", "stage", "status"),
         ["log_name"],
+        ["line_no"],
+        distinct=True,
         preceding={"previous": F.struct("ts", "stage", "status")},
     )
     previous = F.col("previous")

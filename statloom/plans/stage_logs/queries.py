@@ -14,7 +14,7 @@ def stage_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest, median and longest time that each stage takes in each log."""
-    return events.durations(events.only_events(_lines(spark, data_dir)).distinct())
+    return events.durations(events.only_events(_lines(spark, data_dir)))
 
 
 def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

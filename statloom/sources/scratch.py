@@ -4,26 +4,48 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.sources import files
+
+_proven_shared: set[tuple[str, str]] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder.
 
     A local session that names none gets a temporary one. A cluster must name it, because a
-    folder on one machine can't be read by the others and is lost with that machine.
+    folder on one machine can't be read by the others and is lost with that machine. For the same
+    reason, a cluster's ``file:`` folder is refused unless the executors prove to have it mounted.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="statloom-")
+    if context.master.partition("[")[0] != "local":
+        require_shared(spark, folder)
+    folder = folder or tempfile.mkdtemp(prefix="statloom-")
     if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 
 
+def require_shared(spark: SparkSession, folder: str | None) -> None:
+    """Fail unless executors can read what is written to the folder from this machine."""
+    advice = "set spark.checkpoint.dir to a folder that all executors can reach"
+    if not folder:
+        raise RuntimeError(advice)
+    proof = spark.sparkContext.applicationId, folder
+    if proof not in _proven_shared and files.qualified(spark, folder).startswith("file:"):
+        marker = f"{folder.rstrip('/')}/marker-{uuid.uuid4().hex}"
+        files.write_bytes(spark, marker, b"shared")
+        try:
+            spark.read.text([marker] * spark.sparkContext.defaultParallelism).count()
+        except (Py4JJavaError, PySparkException) as error:
+            raise RuntimeError(f"{folder} is on one machine only; {advice}") from error
+    _proven_shared.add(proof)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared working folder."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -45,3 +67,19 @@ def written(frame: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Like :func:`written`, but windows and groups that include ``key`` then need no shuffle.
+
+    Meant for a key of which each partition holds one value; any other would make many small files.
+    """
+    spark = frame.sparkSession
+    # Only the catalog can record buckets. The frame keeps them once the table has been looked up.
+    name = f"statloom_step_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    try:
+        writer.saveAsTable(name, "parquet", path=new_folder(spark, "step"))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

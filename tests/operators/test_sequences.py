@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from statloom.operators import sequences
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, executed_plan, frame, rows
 
 SCHEMA = "key STRING, number BIGINT, value BIGINT"
 RESULT = ["key", "number", "total", "rest", "before", "after"]
@@ -39,13 +39,20 @@ def test_scan_in_sorted_blocks(spark):
     assert_same_rows(rows(found, *RESULT), scanned_one_by_one(records))
 
 
-def test_scan_in_numbered_blocks(spark):
+def test_scan_of_rows_that_were_delivered_twice(spark):
     records = skewed_records()
-    blocks = sequences.numbered_blocks(frame(spark, SCHEMA, records), "number")
-    found = sequences.scan_blocks(blocks, ["key"], **all_scans())
+    twice = frame(spark, SCHEMA, records * 2)
+    found = sequences.scan_groups(twice, ["key"], ["number"], distinct=True, **all_scans())
     assert_same_rows(rows(found, *RESULT), scanned_one_by_one(records))
 
 
+def test_only_block_summaries_are_shuffled_after_the_sort(spark):
+    numbers = frame(spark, SCHEMA, skewed_records())
+    plan = executed_plan(sequences.scan_groups(numbers, ["key"], ["number"], **all_scans()))
+    rows_plan, summaries_plan = plan.split("== Initial Plan ==")[1].split("BroadcastExchange")
+    assert (rows_plan.count("Exchange"), summaries_plan.count("Exchange")) == (0, 1)
+
+
 def test_scan_of_nothing(spark):
     assert sequences.scan_groups(frame(spark, SCHEMA, []), [], ["number"], **all_scans()).isEmpty()
 

@@ -2,8 +2,8 @@ from datetime import datetime
 
 import pytest
 
-from statloom.operators import sequences
 from statloom.plans.stage_logs import events
+from statloom.session import session_settings
 from tests.support import rows, table
 
 
@@ -39,9 +39,21 @@ def test_only_exact_lines_on_real_dates_are_events(spark):
     assert rows(found) == [("a", 0, datetime(2024, 2, 29, 23, 59, 59), "LOAD", "Ended")]
 
 
-@pytest.mark.parametrize("lines_per_block", [2, 1000])
-def test_events_runs_and_durations(spark, warehouse, monkeypatch, lines_per_block):
-    monkeypatch.setattr(sequences, "NUMBERS_PER_BLOCK", lines_per_block)
+@pytest.fixture(params=["1", "8"])
+def n_blocks(spark, request):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": request.param}):
+        yield
+
+
+def test_a_hot_log_with_sparse_line_numbers_spans_many_tasks(spark):
+    start = event(0, "EXTRACT", "Started")
+    lines = spark.range(8000).selectExpr("'a' log_name", "id << 40 line_no", f"'{start}' line")
+    runs = events.classify_lines(lines).selectExpr("spark_partition_id()", "run_no").collect()
+    assert sorted(run_no for _, run_no in runs) == list(range(1, 8001))
+    assert len({task for task, _ in runs}) >= 4
+
+
+def test_events_runs_and_durations(spark, warehouse, n_blocks):
     delivered_twice = [("a", line_no, line) for line_no, line in LOG.items()] * 2
     stored = events.load_events(warehouse, table(spark, "etl_log_lines", delivered_twice))
 

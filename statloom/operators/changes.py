@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.joins import exclude_keys, join_lookup
-from statloom.operators.sequences import with_ordinal
+from statloom.operators.sequences import number_and_count
 
 
 def update_where(
@@ -35,9 +35,10 @@ def update_matching(frame: DataFrame, updates: DataFrame, keys: Sequence[str]) -
 
 def assign_keys(
     rows: DataFrame, key: str, order: Sequence[Column | str], highest_id: int
-) -> DataFrame:
-    """Give rows consecutive ids by a unique order, starting one above ``highest_id``."""
-    return with_ordinal(rows, order, key, start=highest_id + 1)
+) -> tuple[DataFrame, int]:
+    """Give rows the ids after ``highest_id`` by a unique order. Also returns the new highest."""
+    numbered, n_rows = number_and_count(rows, order, key, start=highest_id + 1)
+    return numbered, highest_id + n_rows
 
 
 def replace_older(

@@ -29,15 +29,12 @@ class KeyedTable:
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str, columns: str, rows: DataFrame) -> "KeyedTable":
-        """Drop, create and fill a table from rows that bring their own ids.
+        """Create and fill a table from rows that bring their own ids, which are checked first.
 
-        The ids are checked first, so faulty input leaves an existing table alone.
+        An earlier table of that name is dropped only once the new one is complete.
         """
         highest_id = check_primary_key(rows, rows.columns[0], name)
-        warehouse.drop(name)
-        warehouse.create(name, columns)
-        warehouse.set_property(name, HIGHEST_ID, str(highest_id or 0))
-        warehouse.insert(name, rows)
+        warehouse.reload(name, columns, rows, {HIGHEST_ID: str(highest_id or 0)})
         return cls(warehouse, name)
 
     def read(self) -> DataFrame:
@@ -81,7 +78,6 @@ class KeyedTable:
         self.warehouse.rewrite(self.name, merged)
 
     def _with_new_ids(self, rows: DataFrame, order: str) -> DataFrame:
-        highest_id = self.highest_id()
-        numbered = changes.assign_keys(rows, self.key, [order], highest_id).drop(order)
-        self.warehouse.set_property(self.name, HIGHEST_ID, str(highest_id + numbered.count()))
-        return numbered
+        numbered, highest_id = changes.assign_keys(rows, self.key, [order], self.highest_id())
+        self.warehouse.set_property(self.name, HIGHEST_ID, str(highest_id))
+        return numbered.drop(order)

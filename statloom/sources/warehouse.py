@@ -4,10 +4,12 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from statloom.functions.expressions import quoted
 from statloom.sources import files
@@ -24,6 +26,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+_STAGED = "_staged_"
+_CREATE_VIEW = "CREATE OR REPLACE VIEW"
+
 
 class Warehouse:
     """Creates, fills and replaces external tables so that a failed write harms nothing.
@@ -59,7 +64,8 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         tables = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
-        return sorted(table.tableName for table in tables if not table.isTemporary)
+        names = (table.tableName for table in tables if not table.isTemporary)
+        return sorted(name for name in names if not name.startswith(_STAGED))
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(name))
@@ -69,14 +75,19 @@ class Warehouse:
 
     def create(self, name: str, columns: str, file_format: FileFormat = PARQUET) -> None:
         """Create an empty table from SQL column definitions, which may have ``DEFAULT`` values."""
-        location = self._new_location(name)
-        files.make_folder(self.spark, location)
-        self._create(name, columns, file_format, location)
+        self._create(self.sql_name(name), columns, file_format, self._new_location(name), {})
+        self._save_definition(name, self._definition(name))
 
     def create_like(self, name: str, template: DataFrame) -> None:
         """Create an empty table with the columns and types of a frame, without reading it."""
         self.create(name, _column_definitions(template))
 
+    def create_view(self, name: str, query: str) -> None:
+        """Let a query over the warehouse's tables be read like one of them."""
+        statement = f"{_CREATE_VIEW} {self.sql_name(name)} AS {query}"
+        self.spark.sql(statement)
+        self._save_definition(name, statement)
+
     def drop(self, name: str) -> None:
         """Drop a table if it exists. Its files stay."""
         if self.exists(name):
@@ -86,11 +97,7 @@ class Warehouse:
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows by column name. Columns left out get their default, or else null."""
-        table = self.sql_name(name)
-        # A micro-batch belongs to its stream's session, and each session caches file listings.
-        rows.sparkSession.catalog.refreshTable(table)
-        rows.sparkSession.sql(f"INSERT INTO {table} BY NAME TABLE {{rows}}", rows=rows)
-        self.spark.catalog.refreshTable(table)
+        self._insert(self.sql_name(name), rows)
 
     def insert_values(self, name: str, columns: Sequence[str], values: Sequence[tuple]) -> None:
         """Append one or more literal rows for the listed columns, in one write."""
@@ -99,19 +106,24 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
         """Replace a table's definition and contents, or create it. Returns the stored table."""
-        location = self._write(name, rows, file_format)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
-        self._create(name, _column_definitions(rows), file_format, location)
+        location = self._new_location(name)
+        with self._staged(name, _column_definitions(rows), file_format, location, {}):
+            _write(rows, file_format, location)
         return self.read(name)
 
+    def reload(self, name: str, columns: str, rows: DataFrame, properties: Mapping) -> None:
+        """Like :meth:`replace`, with SQL column definitions and rows as for :meth:`insert`."""
+        with self._staged(name, columns, PARQUET, self._new_location(name), properties) as table:
+            self._insert(table, rows)
+
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table's contents but keep its types, defaults and properties.
 
         ``rows`` may be computed from the table itself. Returns the stored table.
         """
-        types = dict(self.read(name).dtypes)
-        casts = (f"CAST({quoted(column)} AS {kind})" for column, kind in types.items())
-        location = self._write(name, rows.selectExpr(*casts).toDF(*types), PARQUET)
+        schema, location = self.read(name).schema, self._new_location(name)
+        casts = (F.col(quoted(column.name)).cast(column.dataType) for column in schema)
+        _write(rows.select(*casts).toDF(*schema.names), PARQUET, location)
         self._alter(name, "SET LOCATION :location", location=location)
         return self.read(name)
 
@@ -133,19 +145,53 @@ class Warehouse:
         self.sql_name(name)
         return f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame, file_format: FileFormat) -> str:
-        location = self._new_location(name)
-        rows.write.format(file_format.name).options(**file_format.options).save(location)
-        return location
+    def _create(
+        self, table: str, columns: str, file_format: FileFormat, location: str, properties: Mapping
+    ) -> None:
+        def clause(keyword: str, entries: Mapping[str, str]) -> str:
+            listed = ", ".join(f"{key!r} = {value!r}" for key, value in entries.items())
+            return f"{keyword} ({listed})" if entries else ""
 
-    def _create(self, name: str, columns: str, file_format: FileFormat, location: str) -> None:
-        options = ", ".join(f"{key} {value!r}" for key, value in file_format.options.items())
+        files.make_folder(self.spark, location)
         self.spark.sql(
-            f"CREATE TABLE {self.sql_name(name)} ({columns}) USING {file_format.name} "
-            f"{f'OPTIONS ({options})' if options else ''} LOCATION :location",
+            f"CREATE TABLE {table} ({columns}) USING {file_format.name} LOCATION :location "
+            f"{clause('OPTIONS', file_format.options)} {clause('TBLPROPERTIES', properties)}",
             {"location": location},
         )
-        self._save_definition(name, self._definition(name))
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        # A micro-batch belongs to its stream's session, and each session caches file listings.
+        rows.sparkSession.catalog.refreshTable(table)
+        rows.sparkSession.sql(f"INSERT INTO {table} BY NAME TABLE {{rows}}", rows=rows)
+        self.spark.catalog.refreshTable(table)
+
+    @contextmanager
+    def _staged(
+        self, name: str, columns: str, file_format: FileFormat, location: str, properties: Mapping
+    ) -> Iterator[str]:
+        """A new table to fill, which takes the place of ``name`` if the block ends well."""
+        staged = f"{self.database}.{_STAGED}{uuid.uuid4().hex}"
+        self._create(staged, columns, file_format, location, properties)
+        try:
+            yield staged
+            self._publish(staged, name, location)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+
+    def _publish(self, staged: str, name: str, location: str) -> None:
+        """Swap in one step if only the contents are new. On any error the earlier table is back."""
+        earlier = self._definition(name) if self.exists(name) else None
+        new = earlier and self.spark.sql(f"SHOW CREATE TABLE {staged}").first()[0]
+        try:
+            if earlier and _without_name_and_location(earlier) == _without_name_and_location(new):
+                self._alter(name, "SET LOCATION :location", location=location)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+                self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.sql_name(name)}")
+                self._save_definition(name, self._definition(name))
+        except Exception:
+            self._reset(name, earlier)
+            raise
 
     def _alter(self, name: str, change: str, **parameters: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name(name)} {change}", parameters)
@@ -160,10 +206,19 @@ class Warehouse:
     def _restore_definitions(self) -> None:
         # Only a metastore sees what other applications have done to the tables since.
         can_be_stale = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        views = []
         for name, saved in self._saved_definitions():
-            if not self.exists(name) or (can_be_stale and self._definition(name) != saved):
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
-                self.spark.sql(saved)
+            if saved.startswith(_CREATE_VIEW):
+                views.append(saved)
+            elif not self.exists(name) or (can_be_stale and self._definition(name) != saved):
+                self._reset(name, saved)
+        for saved in views:
+            self.spark.sql(saved)
+
+    def _reset(self, name: str, definition: str | None) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+        if definition:
+            self.spark.sql(definition)
 
     def _saved_definitions(self) -> Iterator[tuple[str, str]]:
         for name in files.list_names(self.spark, f"{self.root}/definitions"):
@@ -173,4 +228,14 @@ class Warehouse:
 
 
 def _column_definitions(frame: DataFrame) -> str:
-    return ", ".join(f"{quoted(column)} {kind}" for column, kind in frame.dtypes)
+    """Names and types only, without the defaults and constraints that a frame may carry."""
+    bare = StructType([StructField(column.name, column.dataType) for column in frame.schema])
+    return bare.toNullable().toDDL()
+
+
+def _write(rows: DataFrame, file_format: FileFormat, location: str) -> None:
+    rows.write.format(file_format.name).options(**file_format.options).save(location, mode="append")
+
+
+def _without_name_and_location(definition: str) -> str:
+    return re.sub(r"\ACREATE TABLE \S+|\nLOCATION .*", "", definition)

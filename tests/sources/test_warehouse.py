@@ -38,6 +38,31 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, warehouse, write):
     assert rows(warehouse.read("items")) == rows(reopened(warehouse).read("items")) == [(1, "a")]
 
 
+@pytest.mark.parametrize(
+    "statement, column", [("CREATE TABLE", "other"), ("RENAME", "other"), ("SET LOCATION", "name")]
+)
+def test_a_catalog_error_leaves_the_earlier_rows(spark, warehouse, monkeypatch, statement, column):
+    items = warehouse.replace("items", frame(spark, ITEMS, [(1, "a")]))
+    run_sql = spark.sql
+
+    def fail_on_statement(text: str, *arguments):
+        if statement in text and not text.startswith("SHOW"):
+            raise OSError(MADE_UP_FAILURE)
+        return run_sql(text, *arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match=MADE_UP_FAILURE):
+        patched.setattr(spark, "sql", fail_on_statement)
+        warehouse.replace("items", items.selectExpr("id", f"'new' AS {column}"))
+    assert rows(warehouse.read("items")) == rows(reopened(warehouse).read("items")) == [(1, "a")]
+
+
+def test_a_nested_field_may_have_any_name(spark, warehouse):
+    nested = spark.sql("SELECT named_struct('a b', 1, 'c`d', array(named_struct('e:f', 2))) AS s")
+    for write in (warehouse.replace, warehouse.replace, warehouse.rewrite):
+        write("nested", nested)
+    assert reopened(warehouse).read("nested").toJSON().collect() == nested.toJSON().collect()
+
+
 def test_replace_can_read_the_table_and_change_its_columns(spark, warehouse):
     earlier = warehouse.replace("items", frame(spark, ITEMS, [(1, "a")]))
     assert rows(warehouse.replace("items", earlier.selectExpr("name AS `a name`"))) == [("a",)]
@@ -110,3 +135,11 @@ class TestKeyedTable:
         with pytest.raises(KeyViolation, match="items.id"):
             KeyedTable.load(items.warehouse, "items", ITEMS, faulty)
         assert rows(items.read()) == [(1, "a"), (7, "b")]
+
+    def test_a_failed_reload_leaves_the_rows_and_the_highest_id(self, spark, items):
+        faulty = failing(frame(spark, ITEMS, [(20, "x")]), "name")
+        with pytest.raises(Exception, match=MADE_UP_FAILURE):
+            KeyedTable.load(items.warehouse, "items", ITEMS, faulty)
+        assert rows(items.read()) == [(1, "a"), (7, "b")]
+        items = KeyedTable(reopened(items.warehouse), "items")
+        assert (rows(items.read()), items.highest_id()) == ([(1, "a"), (7, "b")], 7)

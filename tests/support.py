@@ -7,12 +7,13 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pytest
-from pyarrow import Table
+from pyarrow import Table, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from statloom.sources.scratch import written
 from statloom.sources.stage_log import read_log_lines
 from statloom.sources.tables import SCHEMAS
 from statloom.sources.warehouse import Warehouse
@@ -43,6 +44,13 @@ def table(spark: SparkSession, name: str, rows) -> DataFrame:
     return frame(spark, SCHEMAS[name], rows)
 
 
+def write_tables(spark: SparkSession, folder: Path, **tables: list) -> str:
+    """A folder of input tables with the given rows."""
+    for name, records in tables.items():
+        parquet.write_table(table(spark, name, records).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def evaluate(spark: SparkSession, function, values, data_type: str = "string") -> list:
     """What a column function gives for each of the values."""
     inputs = frame(spark, f"place INT, value {data_type}", enumerate(values))
@@ -90,9 +98,12 @@ def assert_stable_segments(points: np.ndarray, found: list[tuple], k: int) -> No
 
 
 def failing(source: DataFrame, column: str) -> DataFrame:
-    """The same frame, except that reading the column fails."""
+    """The same frame, except that reading the column fails.
+
+    The rows come from files, since the optimiser would evaluate literal ones before a job starts.
+    """
     error = F.raise_error(MADE_UP_FAILURE).cast(source.schema[column].dataType)
-    return source.withColumn(column, error)
+    return written(source).withColumn(column, error)
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:

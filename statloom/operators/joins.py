@@ -6,12 +6,17 @@ key over many tasks.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.layout import stack
 
+# A batch's ids are looked for in at most half as many separate ranges.
+ID_CELLS = 64
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -39,6 +44,25 @@ def referenced_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(rows.select(key).distinct(), key, "left_semi")
 
 
+def rows_for_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """:func:`referenced_by` for a numeric id, with the batch's id ranges pushed into the scan.
+
+    Where the table is stored roughly by id, the work then follows the batch's size. A straggler
+    gets a range of its own instead of widening that of the rest.
+    """
+    ids = batch.select(key).dropna()
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return table.limit(0)
+    cell = F.floor((F.col(key) - float(low)) / float(high - low + 1) * ID_CELLS)
+    ranges, last_cell = [], None
+    for number, first, last in sorted(ids.groupBy(cell).agg(F.min(key), F.max(key)).collect()):
+        ranges.append((ranges.pop()[0] if number - 1 == last_cell else first, last))
+        last_cell = number
+    in_range = reduce(or_, (F.col(key).between(*ends) for ends in ranges))
+    return referenced_by(table.where(in_range), ids, key)
+
+
 def with_membership(frame: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
     """Add the three-valued result of SQL's ``key IN (SELECT key FROM listed)``.
 

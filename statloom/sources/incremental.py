@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from statloom.operators.joins import exclude_keys
+from statloom.operators.joins import exclude_keys, join_lookup
 from statloom.sources.warehouse import Warehouse
 
 
@@ -19,11 +19,17 @@ def append(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
 def append_new(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key the table doesn't hold yet, so that a repeat doubles nothing."""
     if warehouse.exists(name):
-        held = warehouse.read(name).select(*keys).distinct()
-        rows = exclude_keys(rows, keys, held)
+        rows = not_held(rows, warehouse.read(name), keys)
     append(warehouse, name, rows)
 
 
+def not_held(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in the table. Of that, only the keys that they ask for go on."""
+    asked = rows.select(*keys).distinct()
+    held = join_lookup(table.select(*keys), asked, keys, "left_semi")
+    return exclude_keys(rows, keys, held.distinct())
+
+
 def merge_batch(
     warehouse: Warehouse,
     name: str,

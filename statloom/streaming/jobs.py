@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.joins import referenced_by
+from statloom.operators.joins import rows_for_batch
 from statloom.operators.layout import spread
 from statloom.operators.statistics import moments
 from statloom.plans.cars.table import MEASURES
@@ -44,7 +44,7 @@ def update_region_report(warehouse: Warehouse, inbox: Inbox, regions: DataFrame)
         report.add(means)
 
     drain(warehouse, inbox, REGION_REPORT, inbox.read(warehouse.spark, "gdp_pages"), store)
-    report.finish()
+    report.compact()
 
 
 def update_run_progress(warehouse: Warehouse, inbox: Inbox) -> None:
@@ -75,7 +75,7 @@ def update_run_progress(warehouse: Warehouse, inbox: Inbox) -> None:
         append_new(warehouse, READY_RUNS, ready, ["run_id"])
 
     drain(warehouse, inbox, RUN_PROGRESS, progress, store, "update", large_state=True)
-    stored.finish()
+    stored.compact()
 
 
 def update_stage_alerts(warehouse: Warehouse, inbox: Inbox) -> None:
@@ -120,14 +120,19 @@ def update_daily_revenue(
         )
 
     def store(lines: DataFrame, batch_no: int) -> None:
-        # Spark broadcasts the ids of a small batch, and then shuffles only the orders they name.
-        batch = per_day_and_category(lines, products, referenced_by(orders, lines, "order_id"))
+        batch = batch_revenue(lines, products, orders)
         numbered = batch.selectExpr("*", f"{batch_no}L AS batch_no")
         merge_batch(warehouse, DAILY_REVENUE, numbered, add_once)
 
     drain(warehouse, inbox, DAILY_REVENUE, inbox.read(warehouse.spark, "order_details"), store)
 
 
+def batch_revenue(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """A batch's revenue per day and category, from only the products and orders that it names."""
+    products = rows_for_batch(products, lines, "product_id")
+    return per_day_and_category(lines, products, rows_for_batch(orders, lines, "order_id"))
+
+
 def update_car_statistics(warehouse: Warehouse, inbox: Inbox) -> None:
     """Keep each measure's summary statistics. The state is a few numbers per measure."""
     statistics = moments(inbox.read(warehouse.spark, "car_specs"), MEASURES)

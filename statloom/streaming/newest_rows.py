@@ -1,54 +1,57 @@
-"""A sink that keeps, for each key, the rows of the greatest version seen so far."""
+"""A sink that shows, for each key, the rows of the greatest version seen so far."""
 
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.changes import replace_older
-from statloom.sources.incremental import append, merge_batch
+from statloom.functions.expressions import quoted
+from statloom.sources.incremental import append
 from statloom.sources.warehouse import Warehouse
 
-MAX_ROWS_REWRITTEN_PER_BATCH = 10_000_000
+_DELIVERY = "delivered_ns"
 
 
-@dataclass(frozen=True)
+@dataclass
 class NewestRows:
-    """Merges micro-batches into a stored table. Late and repeated batches change nothing.
+    """Appends micro-batches to the table ``<name>_versions``; the view ``name`` shows the newest.
 
-    A merge writes the whole table again. While the table is small that happens for every batch.
-    For a large one, batches are only appended to a side table, and :meth:`finish` merges them all
-    at once, so the work of catching up doesn't grow with the square of the backlog.
+    A batch costs only its own rows and is visible as soon as it is stored. Late and repeated
+    batches change nothing that the view shows.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     version: Sequence[str]
-
-    def add(self, rows: DataFrame) -> None:
-        """Take a batch in which all rows of a key have the same version."""
-        n_stored = self.warehouse.read(self.name).count() if self.warehouse.exists(self.name) else 0
-        if n_stored > MAX_ROWS_REWRITTEN_PER_BATCH:
-            append(self.warehouse, self._pending, rows)
-        else:
-            self._merge(rows)
-
-    def finish(self) -> None:
-        """Merge the batches that were set aside, in this run or in one that stopped early."""
-        if not self.warehouse.exists(self._pending):
-            return
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version))
-        ranked = self.warehouse.read(self._pending).withColumn("_rank", F.rank().over(newest_first))
-        self._merge(ranked.where("_rank = 1").drop("_rank").distinct())
-        self.warehouse.drop(self._pending)
+    _has_grown: bool = field(default=False, init=False)
 
     @property
-    def _pending(self) -> str:
-        return f"{self.name}_pending"
+    def versions(self) -> str:
+        return f"{self.name}_versions"
 
-    def _merge(self, rows: DataFrame) -> None:
-        merge = partial(replace_older, keys=self.keys, version=self.version)
-        merge_batch(self.warehouse, self.name, rows, merge)
+    def add(self, rows: DataFrame) -> None:
+        """Take a batch in which all rows of a key have the same version."""
+        append(self.warehouse, self.versions, rows.withColumn(_DELIVERY, F.lit(time.time_ns())))
+        self._has_grown = True
+        if not self.warehouse.exists(self.name):
+            self.warehouse.create_view(self.name, self._newest_query())
+
+    def compact(self) -> None:
+        """Drop superseded rows, if any batch was added. This only makes reading cheaper."""
+        if self._has_grown:
+            newest = self.warehouse.read(self.name).withColumn(_DELIVERY, F.lit(0))
+            self.warehouse.rewrite(self.versions, newest)
+            self._has_grown = False
+
+    def _newest_query(self) -> str:
+        keys = ", ".join(map(quoted, self.keys))
+        newest_first = ", ".join(f"{quoted(name)} DESC" for name in (*self.version, _DELIVERY))
+        return f"""
+            SELECT * EXCEPT ({_DELIVERY}, _rank)
+            FROM (SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY {newest_first}) AS _rank
+                  FROM {self.warehouse.sql_name(self.versions)})
+            WHERE _rank = 1
+        """

@@ -9,10 +9,13 @@ from pyarrow import parquet
 
 from statloom.plans.service_gdp.decode import ENDPOINTS
 from statloom.plans.web_gdp.jobs import QUARANTINE
+from statloom.session import session_settings
+from statloom.sources.incremental import not_held
+from statloom.sources.tables import read_tables
 from statloom.streaming import jobs, newest_rows
 from statloom.streaming.inbox import Inbox, drain, replay
 from tests.samples import REGIONS, answer, at, country, page
-from tests.support import MADE_UP_FAILURE, frame, reopened, rows, table
+from tests.support import MADE_UP_FAILURE, executed_plan, frame, reopened, rows, table, write_tables
 
 
 @pytest.fixture
@@ -34,13 +37,16 @@ def run_with_a_stop(spark, warehouse, tmp_path, monkeypatch):
 
         drain(warehouse, inbox, name, stream, store_and_stop, *others, **options)
 
-    def run(job, name: str, first: list, second: list, *static_inputs) -> None:
+    def run(job, name: str, first: list, second: list, *static_inputs) -> dict[str, list]:
+        """Returns what each table held at the stop."""
         deliver(name, first)
         with monkeypatch.context() as patched, pytest.raises(Exception, match=MADE_UP_FAILURE):
             patched.setattr(jobs, "drain", drain_and_stop)
             job(warehouse, inbox, *static_inputs)
+        at_stop = {held: rows(warehouse.read(held)) for held in reopened(warehouse).table_names()}
         deliver(name, second)
         job(reopened(warehouse), inbox, *static_inputs)
+        return at_stop
 
     return run
 
@@ -50,7 +56,8 @@ def test_region_report(spark, warehouse, run_with_a_stop):
     first += [page(3, country("Esk", 1000), url="other")]
     second = [page(4, country("Aland", 1), day=1), page(5, country("Borvia", 3000), url="other")]
     regions = table(spark, "country_regions", REGIONS)
-    run_with_a_stop(jobs.update_region_report, "gdp_pages", first, second, regions)
+    at_stop = run_with_a_stop(jobs.update_region_report, "gdp_pages", first, second, regions)
+    assert [report[2] for report in at_stop[jobs.REGION_REPORT]] == [1, 1, 3]
     assert rows(warehouse.read(jobs.REGION_REPORT)) == [
         ("gdp", None, 1, at(5), 1, 0.5),
         ("gdp", "North", 1, at(5), 1, 2.0),
@@ -63,7 +70,8 @@ def test_run_progress(warehouse, run_with_a_stop):
     first = [answer(n, 1, name, {}, day=n) for n, name in enumerate(ENDPOINTS)]
     first += [answer(4, 2, "values", {}), answer(5, 2, "groups", {}, payload=None)]
     second = [first[0], answer(6, 1, "regions", {}, day=-1), answer(7, 2, "regions", {})]
-    run_with_a_stop(jobs.update_run_progress, "api_payloads", first, second)
+    at_stop = run_with_a_stop(jobs.update_run_progress, "api_payloads", first, second)
+    assert [progress[:2] for progress in at_stop[jobs.RUN_PROGRESS]] == [(1, 3), (2, 2)]
     assert rows(warehouse.read(jobs.RUN_PROGRESS)) == [
         (1, 4, at(-1), True, at(1)),
         (2, 3, at(0), False, None),
@@ -102,17 +110,39 @@ def test_car_statistics(warehouse, run_with_a_stop):
     assert rows(stored) == [("hp", 0, 4, *[None] * 4), ("mpg", 3, 1, 20.0, 10.0, 10.0, 30.0)]
 
 
-def test_batches_for_a_large_table_wait_for_one_merge(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(newest_rows, "MAX_ROWS_REWRITTEN_PER_BATCH", 1)
+def test_each_batch_shows_at_once_and_rewrites_nothing(spark, warehouse):
     first, newer = [("a", 1, 0), ("b", 5, 0)], [("a", 3, 1), ("a", 3, 2), ("c", 1, 0)]
+    late, current = [("a", 2, 9), ("b", 4, 9)], sorted([*newer, ("b", 5, 0)])
     sink = newest_rows.NewestRows(warehouse, "items", ["key"], ["version"])
-    for batch in (first, newer, newer, [("a", 2, 9), ("b", 4, 9)]):
+    for batch in (first, newer, newer, late):
         sink.add(frame(spark, "key STRING, version INT, item INT", batch))
-    assert rows(warehouse.read("items")) == first
-
-    newest_rows.NewestRows(reopened(warehouse), "items", ["key"], ["version"]).finish()
-    assert rows(warehouse.read("items")) == sorted([*newer, ("b", 5, 0)])
-    assert warehouse.table_names() == ["items"]
+        assert rows(warehouse.read("items")) == (first if batch is first else current)
+    assert warehouse.unused_folders(sink.versions) == []
+
+    sink.compact()
+    assert rows(warehouse.read("items")) == rows(reopened(warehouse).read("items")) == current
+    assert warehouse.read(sink.versions).count() == len(current)
+
+
+def test_a_batch_reads_only_its_ranges_of_orders_and_a_late_line_finds_its_own(spark, tmp_path):
+    orders = [(n, None, None, at(n // 1000)) for n in range(3000)]
+    data = write_tables(spark, tmp_path, customer_orders=orders, products=[(4,), (5,)])
+    lines = table(spark, "order_details", [(1, 2990, 5), (2, 2999, 5), (3, 7, 5), (4, None, 5)])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        batch = jobs.batch_revenue(lines, *read_tables(spark, data, "products", "customer_orders"))
+        plan = executed_plan(batch)
+    for key, low, high in [("order_id", 7, 7), ("order_id", 2990, 2999), ("product_id", 5, 5)]:
+        assert f"GreaterThanOrEqual({key},{low})" in plan
+        assert f"LessThanOrEqual({key},{high})" in plan
+    assert rows(batch, "day", "n_lines") == [(None, 1), (at(0).date(), 1), (at(2).date(), 2)]
+
+
+def test_held_keys_are_cut_to_those_of_the_batch_before_they_are_made_distinct(spark):
+    held = spark.range(3_000_000).selectExpr("id DIV 2 AS id")
+    new = not_held(spark.range(-1, 2), held, ["id"])
+    steps = executed_plan(new).split("== Initial Plan ==")[1].split("Range (0, 3000000")[0]
+    assert steps.rindex("LeftSemi") > steps.rindex("HashAggregate")
+    assert rows(new) == [(-1,)]
 
 
 @pytest.mark.parametrize("n_files, is_copied", [(1, True), (6, False)])

@@ -54,6 +54,23 @@ WHERE c.Country = 'Ostrevia'
   AND left(c.Customer_Name, 1) IN ('L', 'l', 'R', 'r', /* 'S', 's', */ 'W', 'w')
 """
 
+SORTING_STATEMENTS = {
+    "lines": """
+        SELECT order_detail_id AS id, quantity AS value FROM order_details ORDER BY value DESC, id
+    """,
+    "counts": """
+        SELECT customer_id AS id, count(*) AS value
+        FROM customer_orders
+        GROUP BY customer_id
+        ORDER BY value DESC, id
+    """,
+    "places": """
+        SELECT order_id AS id, customer_id AS value
+        FROM customer_orders JOIN customers USING (customer_id)
+        ORDER BY coalesce(city, country), customer_name DESC, id
+    """,
+}
+
 
 def customer_condition_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers selected by comparisons, value lists, null tests and combinations of them."""
@@ -218,7 +235,19 @@ def busy_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of Ostrevia's customers whose names start with L, R or W, asked for in SQL."""
     tables = read_named_tables(spark, data_dir, "customers", "customer_orders")
-    return sql_text.run_sql_report(_scratch(spark), SELECTED_CUSTOMER_ORDERS, tables)
+    stored = sql_text.store_answer(_scratch(spark), SELECTED_CUSTOMER_ORDERS, tables)
+    return stored.drop(sql_text.ROW_ORDER)
+
+
+def sql_sorted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole answers to three sorting SQL texts, with each row's place in its answer."""
+    tables = read_named_tables(spark, data_dir, "order_details", "customer_orders", "customers")
+    warehouse = _scratch(spark)
+    answers = {
+        name: sql_text.with_positions(sql_text.store_answer(warehouse, text, tables, name))
+        for name, text in SORTING_STATEMENTS.items()
+    }
+    return stack_tagged(answers, "statement").select("statement", "position", "id", "value")
 
 
 def sales_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,28 @@
 """Running a caller's SQL text, in Spark's dialect, over tables known by name."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from statloom.operators.sequences import without_gaps
 from statloom.session import session_settings
 from statloom.sources.stage_log import LOAD, StageLog
 from statloom.sources.warehouse import Warehouse
 
 LOG = "sql_text"
 
+# Files have no order, so a stored answer has this column, which rises along the query's result.
+ROW_ORDER = "row_order"
+
 
 def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The result of a query in which ``tables`` go by their names, in any case.
 
     The names hold for this query only. Views of the session that have the same names are back
-    in place afterwards.
+    in place afterwards. Any statement but a query is refused before it can take effect.
     """
     views = {view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary}
     hidden = {name: spark.table(name) for name in tables if name.lower() in views}
@@ -23,6 +30,7 @@ def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -
         try:
             for name, table in tables.items():
                 table.createOrReplaceTempView(name)
+            _require_query(spark, text)
             return spark.sql(text)
         finally:
             for name in tables:
@@ -31,9 +39,47 @@ def sql_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -
                 view.createTempView(name)
 
 
-def run_sql_report(
+def store_answer(
     warehouse: Warehouse, text: str, tables: Mapping[str, DataFrame], result: str = "sql_report"
 ) -> DataFrame:
-    """Store a query's result as a table and return it. A faulty statement is logged and raised."""
+    """Store and return a query's result with its ``row_order``. A fault is logged and raised.
+
+    A column name that is already taken gets a number, as in ``city_2``.
+    """
     with StageLog(warehouse, LOG).stage(LOAD):
-        return warehouse.replace(result, sql_query(warehouse.spark, text, tables))
+        answer = sql_query(warehouse.spark, text, tables)
+        answer = answer.toDF(*_unique_names(answer.columns))
+        numbered = answer.withColumn(ROW_ORDER, F.monotonically_increasing_id())
+        return warehouse.replace(result, numbered)
+
+
+def run_sql_report(
+    warehouse: Warehouse, text: str, tables: Mapping[str, DataFrame], result: str = "sql_report"
+) -> DataFrame:
+    """Store a query's result, and return it in the order that the text asks for.
+
+    ``show`` and ``take`` give its true first rows without sorting the rest.
+    """
+    return store_answer(warehouse, text, tables, result).sort(ROW_ORDER).drop(ROW_ORDER)
+
+
+def with_positions(stored: DataFrame, name: str = "position") -> DataFrame:
+    """A stored answer with each row's place in it, from 0 without gaps. Nothing is sorted again."""
+    return without_gaps(stored, ROW_ORDER, name)
+
+
+def _require_query(spark: SparkSession, text: str) -> None:
+    # Spark's grammar allows nothing but a query here, and describing one doesn't run it.
+    try:
+        spark.sql(f"DESCRIBE QUERY {text}")
+    except ParseException as error:
+        raise ValueError(f"the text is not a query: {error.getMessage()}") from None
+
+
+def _unique_names(names: Sequence[str]) -> list[str]:
+    given, taken, unique = {name.lower() for name in names}, {ROW_ORDER}, []
+    for name in names:
+        numbered = (f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in given)
+        unique.append(next(free for free in chain([name], numbered) if free.lower() not in taken))
+        taken.add(unique[-1].lower())
+    return unique

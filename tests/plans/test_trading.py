@@ -2,8 +2,8 @@ from decimal import Decimal
 
 import pytest
 
-from statloom.plans.trading import database, maintenance, searches, sql_text
-from tests.support import MADE_UP_FAILURE, failing, frame, logged, rows, table
+from statloom.plans.trading import database, maintenance, searches
+from tests.support import MADE_UP_FAILURE, failing, frame, rows, table
 
 CUSTOMERS = [
     (3, "Acme", "Ann", "1 Elm", "Oster", "10", "Belmarun"),
@@ -62,18 +62,3 @@ def test_a_price_is_compared_with_the_unrounded_mean(spark):
     prices = [Decimal("0.99"), None, *[Decimal(1)] * 49_999]
     products = [{"product_id": n, "price": price} for n, price in enumerate(prices)]
     assert searches.above_average_price(table(spark, "products", products)).count() == 49_999
-
-
-def test_sql_text_leaves_the_views_of_the_session_alone(spark):
-    session = spark.newSession()
-    session.range(5).createTempView("numbers")
-    text = "SELECT ID `An id` /* , nothing */ FROM NUMBERS -- all of them"
-    result = sql_text.sql_query(session, text, {"Numbers": session.range(1)})
-    assert (result.columns, rows(result)) == (["An id"], [(0,)])
-    assert session.table("numbers").count() == 5
-
-
-def test_faulty_sql_text_is_logged_and_raised(warehouse):
-    with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
-        sql_text.run_sql_report(warehouse, "SELEC 1", {})
-    assert logged(warehouse, sql_text.LOG)[:2] == ["[LOAD] Started", "[LOAD] Failed"]

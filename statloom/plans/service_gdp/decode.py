@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from statloom.functions import strict_json
 from statloom.functions.expressions import let
+from statloom.operators.joins import exclude_keys, join_lookup
 from statloom.operators.layout import with_computed
+from statloom.sources.scratch import written
 
 ENDPOINTS = VALUES, GROUPS, REGIONS = "values", "groups", "regions"
 OK = "ok"
@@ -21,8 +23,15 @@ GDP_INDICATOR = "NGDPD"
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per saved answer, however often it was delivered."""
-    return payloads.distinct()
+    """One row per saved answer, however often it was delivered.
+
+    Repeated ids are found from the ids alone and stored. While Spark finds them few enough to
+    broadcast, only their payloads are shuffled.
+    """
+    repeated = written(payloads.groupBy("payload_id").count().where("count > 1").drop("count"))
+    copies = join_lookup(payloads, repeated, ["payload_id"], "left_semi")
+    singles = exclude_keys(payloads, ["payload_id"], repeated)
+    return singles.unionByName(copies.dropDuplicates(["payload_id"]))
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from statloom.plans.gdp_reports import large_economies, region_top_mean
 from statloom.plans.web_gdp import transform
 from statloom.sources.incremental import append_new, merge_batch
 from statloom.sources.quarantine import quarantine
-from statloom.sources.scratch import checkpointed
+from statloom.sources.scratch import checkpointed, written
 from statloom.sources.snapshots import save_snapshot
 from statloom.sources.stage_log import EXTRACT, LOAD, TRANSFORM, StageLog
 from statloom.sources.warehouse import Warehouse
@@ -59,7 +59,9 @@ def run_direct_reports(warehouse: Warehouse, pages: DataFrame, regions: DataFram
         "page_id", "index AS position", "country AS name", "gdp_usd_billion AS value"
     )
     by_region = Window.partitionBy("page_id").orderBy("region")
-    means = region_top_mean(rows, ["page_id"], keep_null_region=False).select(
+    # One shuffle by page serves the ranking, the means and their numbering.
+    by_page = rows.repartition("page_id")
+    means = region_top_mean(by_page, ["page_id"], keep_null_region=False).select(
         "page_id",
         (F.row_number().over(by_region) - 1).alias("position"),
         F.col("region").alias("name"),
@@ -99,6 +101,6 @@ def _extract_and_transform(
     with log.stage(EXTRACT):
         saved = save_snapshot(warehouse, SNAPSHOT, pages)
     with log.stage(TRANSFORM):
-        transformed = checkpointed(transform.transform_pages(saved, regions))
+        transformed = written(transform.transform_pages(saved, regions))
         quarantine(warehouse, QUARANTINE, transform.rejected(transformed), strict)
     return transformed

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from statloom.plans.service_gdp.queries import api_indicator_values
 from statloom.plans.service_gdp.runs import judge_runs
+from statloom.plans.web_gdp import jobs as web_jobs
 from statloom.plans.web_gdp.transform import country_rows, transform_pages
 from statloom.ready_made import all_queries
 from statloom.session import session_settings
@@ -64,3 +66,15 @@ def test_revenue_reads_only_the_columns_that_it_needs(spark, data_dir):
         "product_id:bigint,quantity:bigint",
         "product_id:bigint,price:decimal(18,2)",
     }
+
+
+def test_no_payload_text_is_a_shuffle_key(spark, data_dir):
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan(api_indicator_values(spark, data_dir)))
+    assert keys and not any("payload#" in key for key in keys)
+
+
+def test_the_direct_reports_take_one_shuffle(spark, warehouse, data_dir, monkeypatch):
+    monkeypatch.setattr(web_jobs, "checkpointed", lambda result: result)
+    inputs = read_tables(spark, data_dir, "gdp_pages", "country_regions")
+    found = plan(web_jobs.run_direct_reports(warehouse, *inputs))
+    assert found.count("Exchange") == 1 and "html" not in found

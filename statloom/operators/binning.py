@@ -13,10 +13,18 @@ from statloom.functions.expressions import constant, quoted
 from statloom.functions.numbers import finite
 
 
-def histograms(frame: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFrame:
-    """The edges and the count ``n`` of every bin, empty ones too, of each measure with values."""
+def histograms(
+    frame: DataFrame, measures: Sequence[str], bins: int = 10, ranges: DataFrame | None = None
+) -> DataFrame:
+    """The edges and the count ``n`` of every bin, empty ones too, of each measure with values.
+
+    ``ranges`` saves a scan if each ``measure``'s ``min`` and ``max`` are known already.
+    """
+    if ranges is not None:
+        chart = F.array_position(constant(list(measures), "array<string>"), F.col("measure")) - 1
+        ranges = ranges.select(chart, "min", "max").toDF("chart", "x_min", "x_max")
     filled = (
-        _filled_cells(frame, [[name] for name in measures], ["x"], bins)
+        _filled_cells(frame, [[name] for name in measures], ["x"], bins, ranges)
         .groupBy("x_measure", "x_start", "x_width", "x_end")
         .agg(F.map_from_entries(F.collect_list(F.struct("x_bin", "n"))).alias("counts"))
     )
@@ -37,7 +45,11 @@ def pair_density(frame: DataFrame, pairs: Sequence[tuple[str, str]], bins: int =
 
 
 def _filled_cells(
-    frame: DataFrame, charts: Sequence[Sequence[str]], axes: Sequence[str], bins: int
+    frame: DataFrame,
+    charts: Sequence[Sequence[str]],
+    axes: Sequence[str],
+    bins: int,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """The count ``n`` of each non-empty cell of each chart, which names one measure per axis.
 
@@ -46,8 +58,8 @@ def _filled_cells(
     """
 
     def scale(axis: str) -> dict[str, str]:
-        margin = f"if(min({axis}) = max({axis}), 0.5D, 0D)"
-        start, end = f"(min({axis}) - {margin})", f"(max({axis}) + {margin})"
+        margin = f"if({axis}_min = {axis}_max, 0.5D, 0D)"
+        start, end = f"({axis}_min - {margin})", f"({axis}_max + {margin})"
         width = f"({end} - {start}) / {bins}"
         return {f"{axis}_start": start, f"{axis}_end": end, f"{axis}_width": width}
 
@@ -62,7 +74,9 @@ def _filled_cells(
     )
     points = frame.select(F.inline(F.array(*per_chart))).toDF("chart", *axes).dropna()
     figures = {name: figure for axis in axes for name, figure in scale(axis).items()}
-    scales = points.groupBy("chart").agg(*(F.expr(figures[name]).alias(name) for name in figures))
+    ends = (F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in axes for end in ("min", "max"))
+    ranges = ranges or points.groupBy("chart").agg(*ends)
+    scales = ranges.select("chart", *(F.expr(figures[name]).alias(name) for name in figures))
     # There is one row of scales for each chart that the caller listed.
     counts = (
         points.join(F.broadcast(scales), "chart")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from statloom.functions.expressions import constant, quoted
 from statloom.functions.numbers import finite
 from statloom.operators.quantiles import exact_quantiles
+from statloom.sources.scratch import checkpointed
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -45,20 +46,14 @@ def table_shape(frame: DataFrame) -> DataFrame:
 
 def column_info(frame: DataFrame) -> DataFrame:
     """Each column's position, type and count of values other than null and NaN, in one scan."""
-    types = dict(frame.dtypes)
+    return _listed(frame, _column_figures(frame))
 
-    def figures(name: str) -> list[Column]:
-        is_float = types[name] in ("float", "double")
-        value = f"nanvl({quoted(name)}, NULL)" if is_float else quoted(name)
-        return [
-            F.expr(f"{frame.columns.index(name)}L AS position"),
-            F.lit(types[name]).alias("data_type"),
-            F.expr(f"count({value}) AS n_filled"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"{len(types)}L AS n_columns"),
-        ]
 
-    return _row_per_column(frame, frame.columns, "column_name", figures)
+def column_info_and_moments(frame: DataFrame, measures: Sequence[str]) -> list[DataFrame]:
+    """:func:`column_info` and :func:`moments`, both computed now by a single scan."""
+    both = _with_measures(frame, measures).agg(_column_figures(frame), _moments(measures))
+    both = checkpointed(both.toDF("info", "moments"))
+    return [both.select(F.inline(part)) for part in both.columns]
 
 
 def approx_distinct_counts(frame: DataFrame) -> DataFrame:
@@ -76,28 +71,16 @@ def approx_distinct_counts(frame: DataFrame) -> DataFrame:
 
 def moments(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each measure's counts, mean, sample deviation and range, in one scan or over a stream."""
+    return _listed(_with_measures(frame, measures), _moments(measures))
 
-    def figures(name: str) -> list[Column]:
-        value = quoted(name)
-        # Merging partial results can leave a constant column with a deviation of 1e-17.
-        is_constant = f"count({value}) > 1 AND min({value}) = max({value})"
-        return [
-            F.expr(f"count({value}) AS n"),
-            F.expr(f"count(*) - count({value}) AS n_missing"),
-            F.expr(f"avg({value}) AS mean"),
-            F.expr(f"if({is_constant}, 0D, stddev_samp({value})) AS std"),
-            F.expr(f"min({value}) AS min"),
-            F.expr(f"max({value}) AS max"),
-        ]
-
-    return _row_per_column(as_measures(frame, measures), measures, "measure", figures)
 
-
-def describe(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
+def describe(
+    frame: DataFrame, measures: Sequence[str], known_moments: DataFrame | None = None
+) -> DataFrame:
     """Each measure's count, mean, sample deviation, range and exact quartiles."""
     quartiles = exact_quantiles(melt(frame, measures), ["measure"], "value", QUARTILES).drop("n")
     return (
-        moments(frame, measures)
+        (known_moments or moments(frame, measures))
         .join(quartiles, "measure", "left")
         .withColumn("n_rows", F.col("n") + F.col("n_missing"))
         .select("measure", "n_rows", "n", "mean", "std", "min", *QUARTILES, "max")
@@ -188,12 +171,53 @@ def _sketch_per_column(
 
     grouped = frame.withColumn("_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
     parts = grouped.groupBy("_group").agg(*map(started, names))
-    return _row_per_column(parts, names, "name", merged)
+    return _listed(parts, _per_column(names, "name", merged))
 
 
-def _row_per_column(
-    frame: DataFrame, names: Sequence[str], label: str, figures: Callable[[str], list[Column]]
-) -> DataFrame:
+def _column_figures(frame: DataFrame) -> Column:
+    types = dict(frame.dtypes)
+
+    def figures(name: str) -> list[Column]:
+        is_float = types[name] in ("float", "double")
+        value = f"nanvl({quoted(name)}, NULL)" if is_float else quoted(name)
+        return [
+            F.expr(f"{frame.columns.index(name)}L AS position"),
+            F.lit(types[name]).alias("data_type"),
+            F.expr(f"count({value}) AS n_filled"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"{len(types)}L AS n_columns"),
+        ]
+
+    return _per_column(frame.columns, "column_name", figures)
+
+
+def _moments(measures: Sequence[str]) -> Column:
+    def figures(name: str) -> list[Column]:
+        value = f"_measures.{quoted(name)}"
+        # Merging partial results can leave a constant column with a deviation of 1e-17.
+        is_constant = f"count({value}) > 1 AND min({value}) = max({value})"
+        return [
+            F.expr(f"count({value}) AS n"),
+            F.expr(f"count(*) - count({value}) AS n_missing"),
+            F.expr(f"avg({value}) AS mean"),
+            F.expr(f"if({is_constant}, 0D, stddev_samp({value})) AS std"),
+            F.expr(f"min({value}) AS min"),
+            F.expr(f"max({value}) AS max"),
+        ]
+
+    return _per_column(measures, "measure", figures)
+
+
+def _with_measures(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add what :func:`_moments` reads, and leave the columns themselves as they are."""
+    values = (finite(F.col(quoted(name))).alias(name) for name in measures)
+    return frame.withColumn("_measures", F.struct(*values))
+
+
+def _per_column(names: Sequence[str], label: str, figures: Callable[[str], list[Column]]) -> Column:
+    return F.array(*(F.struct(F.lit(name).alias(label), *figures(name)) for name in names))
+
+
+def _listed(frame: DataFrame, per_column: Column) -> DataFrame:
     """Aggregate all columns side by side, then turn the single result row into one per column."""
-    structs = (F.struct(F.lit(name).alias(label), *figures(name)) for name in names)
-    return frame.agg(F.array(*structs).alias("columns")).select(F.inline("columns"))
+    return frame.agg(per_column.alias("columns")).select(F.inline("columns"))

@@ -1,10 +1,18 @@
-"""Ready-made profiles that cover several tables, with one scan of each."""
+"""Ready-made profiles that cover several tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators.layout import stack_tagged
 from statloom.operators.statistics import approx_distinct_counts, column_info
-from statloom.sources.tables import read_table
+from statloom.plans.table_profiles.report import run_profile
+from statloom.session import run_concurrently
+from statloom.sources.tables import read_table, table_path
+from statloom.sources.warehouse import Warehouse
+
+PROFILE_OPTIONS = {
+    "car_specs": {"order": "row_no"},
+    "lineitem": {"pairs": [("l_quantity", "l_extendedprice"), ("l_discount", "l_tax")]},
+}
 
 
 def table_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +27,15 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("customers", "customer_orders", "order_details")
     profiles = {name: approx_distinct_counts(read_table(spark, data_dir, name)) for name in names}
     return stack_tagged(profiles, "table_name")
+
+
+def profile_scatter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the profiles of the cars and the line items, and return their scatter numbers."""
+
+    def scatter(name: str) -> DataFrame:
+        warehouse = Warehouse.scratch(spark, "profile")
+        table = spark.read.parquet(table_path(data_dir, name))
+        return run_profile(warehouse, table, **PROFILE_OPTIONS[name])["scatter"]
+
+    parts = run_concurrently(spark, scatter, PROFILE_OPTIONS)
+    return stack_tagged(dict(zip(PROFILE_OPTIONS, parts)), "table_name")

@@ -1,10 +1,10 @@
-"""A saved profile of any table: its shape, a preview, counts, distributions and correlations."""
+"""A saved profile of any table: shape, preview, counts, distributions, correlations, scatter."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from statloom.operators import binning, frequencies, ranking, statistics
 from statloom.operators.layout import stack_tagged
@@ -12,6 +12,13 @@ from statloom.session import run_concurrently
 from statloom.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 5
+SCATTER_CHARTS = 2
+SCATTER_COLUMNS = (
+    "x_column STRING, y_column STRING, r DOUBLE, x_bin BIGINT, y_bin BIGINT, x_low DOUBLE, "
+    "y_low DOUBLE, n BIGINT"
+)
+
+Pair = tuple[str, str]
 
 
 def preview(table: DataFrame, order: str) -> DataFrame:
@@ -29,30 +36,75 @@ def preview(table: DataFrame, order: str) -> DataFrame:
     return stack_tagged(sides, "side")
 
 
+def strongest_pairs(correlations: DataFrame, measures: Sequence[str], n: int) -> list[Pair]:
+    """The ``n`` pairs of different measures that correlate most; ties go to the earlier columns."""
+    places = [F.array_position(F.lit(list(measures)), F.col(f"{axis}_measure")) for axis in "xy"]
+    pairs = correlations.where((places[0] < places[1]) & F.col("r").isNotNull())
+    return [pair[:2] for pair in pairs.orderBy(F.abs("r").desc(), *places).take(n)]
+
+
+def scatter_numbers(table: DataFrame, pairs: Sequence[Pair], correlations: DataFrame) -> DataFrame:
+    """Each pair's correlation ``r``, and its rows counted on a ten-by-ten grid."""
+    if not pairs:
+        return table.sparkSession.createDataFrame([], SCATTER_COLUMNS)
+    cells = binning.pair_density(table, pairs)
+    cells = cells.join(correlations.drop("n"), ["x_measure", "y_measure"])
+    cells = cells.withColumnsRenamed({"x_measure": "x_column", "y_measure": "y_column"})
+    return cells.select(*StructType.fromDDL(SCATTER_COLUMNS).names)
+
+
 def run_profile(
-    warehouse: Warehouse, table: DataFrame, order: str, categories: Sequence[str] = ()
+    warehouse: Warehouse,
+    table: DataFrame,
+    order: str | None = None,
+    categories: Sequence[str] = (),
+    pairs: Sequence[Pair] = (),
 ) -> dict[str, DataFrame]:
     """Save each part of a profile as the table ``profile_<part>``, and return the parts by name.
 
-    ``order`` is a unique column that puts the rows in order. All other numeric columns are the
-    measures. ``categories`` names two columns whose values and combinations are to be counted.
+    ``order`` is a unique column that puts the rows in order; without one there is no preview and no
+    list of values. All other numeric columns are the measures. ``categories`` names two columns
+    whose values and combinations are to be counted. ``pairs`` names the measures of the scatter
+    charts, which otherwise show the two most correlated pairs.
     """
     numeric = (field.name for field in table.schema if isinstance(field.dataType, NumericType))
     measures = [name for name in numeric if name != order]
-    parts = {
-        "shape": lambda: statistics.table_shape(table),
-        "columns": lambda: statistics.column_info(table),
-        "preview": lambda: preview(table, order),
-    }
-    if measures:
-        parts["summary"] = lambda: statistics.describe(table, measures)
-        parts["histograms"] = lambda: binning.histograms(table, measures)
-        parts["correlations"] = lambda: statistics.correlation_matrix(table, measures)
-    if categories:
-        parts["values"] = lambda: frequencies.unique_values(table, categories, order)
-        parts["grid"] = lambda: frequencies.complete_grid(table, *categories)
+    pairs = list(dict.fromkeys(map(tuple, pairs)))
+    if unknown := {name for pair in pairs for name in pair} - set(measures):
+        raise ValueError(f"scatter charts need numeric columns, not {sorted(unknown)}")
+    saved = {}
+
+    def save(part: str, rows: DataFrame) -> DataFrame:
+        saved[part] = warehouse.replace(f"profile_{part}", rows)
+        return saved[part]
+
+    def side_by_side(*jobs: Callable[[], object]) -> None:
+        run_concurrently(warehouse.spark, lambda job: job(), jobs)
 
-    def save(part: str) -> DataFrame:
-        return warehouse.replace(f"profile_{part}", parts[part]())
+    def save_columns(info: DataFrame) -> None:
+        save("shape", save("columns", info).select("n_rows", "n_columns").limit(1))
 
-    return dict(zip(parts, run_concurrently(warehouse.spark, save, parts)))
+    def save_distributions() -> None:
+        info, moments = statistics.column_info_and_moments(table, measures)
+        side_by_side(
+            lambda: save_columns(info),
+            lambda: save("summary", statistics.describe(table, measures, moments)),
+            lambda: save("histograms", binning.histograms(table, measures, ranges=moments)),
+        )
+
+    def save_relations() -> None:
+        correlations = save("correlations", statistics.correlation_matrix(table, measures))
+        shown = pairs or strongest_pairs(correlations, measures, SCATTER_CHARTS)
+        save("scatter", scatter_numbers(table, shown, correlations))
+
+    jobs = [save_distributions, save_relations]
+    if not measures:
+        jobs = [lambda: save_columns(statistics.column_info(table))]
+    if order:
+        jobs.append(lambda: save("preview", preview(table, order)))
+    if order and categories:
+        jobs.append(lambda: save("values", frequencies.unique_values(table, categories, order)))
+    if categories:
+        jobs.append(lambda: save("grid", frequencies.complete_grid(table, *categories)))
+    side_by_side(*jobs)
+    return dict(sorted(saved.items()))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from statloom.plans.cars import models
 from statloom.plans.cars.table import read_car_csv
 from statloom.plans.community.opinion import run_issue_alerts
+from statloom.plans.community.scores import SCORE_TABLE, word_clouds
+from statloom.plans.community.terms import english_terms
 from statloom.plans.mobility import trips
 from statloom.plans.regions import read_region_csv
 from statloom.plans.service_gdp import jobs as service_jobs
@@ -98,15 +100,17 @@ def indicators(spark: SparkSession, options: Options) -> Results:
 
 def profile(spark: SparkSession, options: Options) -> Results:
     """Save the profile of a table or of CSV files with a header."""
-    table = _read(spark, options.table, read_csv, row_number=options.order)
+    csv_options = {"row_number": options.order, "multi_line": options.multi_line}
+    table = _read(spark, options.table, read_csv, **csv_options)
+    order = options.order if options.order in table.columns else None
     warehouse = Warehouse(spark, options.warehouse)
-    return run_profile(warehouse, table, options.order, options.categories)
+    return run_profile(warehouse, table, order, options.categories, options.scatter)
 
 
 def car_models(spark: SparkSession, options: Options) -> Results:
     """Store the cars' predicted performance, market segments and look-alikes."""
     warehouse = Warehouse(spark, options.warehouse)
-    cars = _read(spark, options.cars, read_car_csv)
+    cars = _read(spark, options.cars, read_car_csv, multi_line=options.multi_line)
     warehouse.replace("car_predictions", models.run_performance_models(warehouse, cars))
     warehouse.replace("similar_cars", models.look_alikes(cars))
     models.run_market_segments(warehouse, cars)
@@ -166,8 +170,11 @@ def trip_weather(spark: SparkSession, options: Options) -> Results:
 
 
 def issue_alerts(spark: SparkSession, options: Options) -> Results:
-    """Score posts about car models and list the days on which opinion turned."""
-    days = run_issue_alerts(Warehouse(spark, options.warehouse), spark.read.parquet(options.posts))
+    """Score posts about car models, store their word clouds and list when opinion turned."""
+    warehouse, posts = Warehouse(spark, options.warehouse), spark.read.parquet(options.posts)
+    terms = _read(spark, options.terms, read_csv) if options.terms else english_terms(spark)
+    days = run_issue_alerts(warehouse, posts, terms)
+    warehouse.replace("word_clouds", word_clouds(posts, warehouse.read(SCORE_TABLE), terms))
     return {"Alerts": days.where("alert").sort("day", ascending=False)}
 
 
@@ -210,6 +217,11 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("name", help="a stored table whose first column is its id")
         return added
 
+    def reading_csv(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        promise = "no CSV value holds a line break, so large files can be split among tasks"
+        added.add_argument("--single-line", dest="multi_line", action="store_false", help=promise)
+        return added
+
     strict = {"action": "store_true", "help": "fail, and keep the earlier table, on any reject"}
 
     added = command(web_gdp, "warehouse", "pages", "regions")
@@ -226,16 +238,17 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--strict", **strict)
     added = command(indicators, "warehouse", "answers")
     added.add_argument("--history", action="store_true", help="rebuild the table of revisions")
-    added = command(profile, "warehouse", "table")
+    added = reading_csv(command(profile, "warehouse", "table"))
     added.add_argument("--order", default="row_no", help="a unique column; added to CSV if absent")
     added.add_argument("--categories", nargs=2, default=(), help="two columns to cross-tabulate")
-    command(car_models, "warehouse", "cars")
+    added.add_argument("--scatter", nargs=2, action="append", default=[], help="a chart's columns")
+    reading_csv(command(car_models, "warehouse", "cars"))
     command(build_database, "warehouse", "data")
-    added = command(sql, "warehouse")
+    added = reading_csv(command(sql, "warehouse"))
     added.add_argument("text", help="a query in Spark SQL")
     added.add_argument("--table", metavar="NAME=PATH", help="one more table", **pairs)
     added.add_argument("--into", default="sql_report", help="the table for the result")
-    added = change_command(insert)
+    added = reading_csv(change_command(insert))
     added.add_argument("text", help="a query whose columns are named like the table's")
     added.add_argument("--order", required=True, help="its extra column that orders the new ids")
     added.add_argument("--table", metavar="NAME=PATH", help="one more table", **pairs)
@@ -247,7 +260,8 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--by-folder", action="store_true", help="a folder's files form one log")
     added = command(trip_weather, "warehouse", "trips", "readings")
     added.add_argument("--nearest", action="store_true", help="the nearest reading, not the hour's")
-    command(issue_alerts, "warehouse", "posts")
+    added = command(issue_alerts, "warehouse", "posts")
+    added.add_argument("--terms", metavar="PATH", help="word lists with the columns term and kind")
     added = command(stream, "warehouse", "inbox")
     added.add_argument("table", choices=STREAMS)
     added.add_argument("--data", metavar="PATH", help="the folder with the job's static tables")
@@ -278,7 +292,10 @@ def _read(spark: SparkSession, path: str, read_raw: Callable, **raw_options) ->
 
 def _named_tables(warehouse: Warehouse, options: Options) -> dict[str, DataFrame]:
     stored = {name: warehouse.read(name) for name in warehouse.table_names()}
-    return stored | {name: _read(warehouse.spark, path, read_csv) for name, path in options.table}
+    return stored | {
+        name: _read(warehouse.spark, path, read_csv, multi_line=options.multi_line)
+        for name, path in options.table
+    }
 
 
 def _name_and_value(text: str) -> tuple[str, str]:

@@ -11,17 +11,18 @@ CARS = "car_specs"
 MEASURES = ("mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb", "wheels")
 
 
-def read_car_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_car_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files whose first column, the car's name, has no heading.
 
     Types are inferred and then brought to those of the car table, since nothing can be inferred
-    for an empty column. Files without a ``row_no`` are numbered in file order.
+    for an empty column. Files without a ``row_no`` are numbered in file order. Turn
+    ``multi_line`` off if no name holds a line break, so that many tasks can share one large file.
     """
-    cars = read_csv(spark, path, row_number="row_no")
+    cars = read_csv(spark, path, row_number="row_no", multi_line=multi_line)
     known = (field for field in StructType.fromDDL(SCHEMAS[CARS]) if field.name in cars.columns)
     return cars.select(*(cars[field.name].cast(field.dataType) for field in known))
 
 
-def load_car_csv(warehouse: Warehouse, path: str) -> DataFrame:
+def load_car_csv(warehouse: Warehouse, path: str, multi_line: bool = True) -> DataFrame:
     """Store the cars from CSV files as a table and return it."""
-    return warehouse.replace(CARS, read_car_csv(warehouse.spark, path))
+    return warehouse.replace(CARS, read_car_csv(warehouse.spark, path, multi_line))

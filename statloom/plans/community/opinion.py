@@ -1,90 +1,44 @@
-"""Scoring posts, and alerting when opinion of a car model turns negative after an incident.
+"""Alerting when the opinion of a car model turns negative after an incident."""
 
-A post is ``(post_id, model, posted_at, text)``, where ``model`` is what the crawler searched for.
-"""
-
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.operators.layout import with_computed
+from statloom.plans.community.scores import store_scores
 from statloom.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Whole words and phrases, matched in any case. The defaults are English."""
-
-    praise: Sequence[str] = (
-        "comfortable", "excellent", "good", "great", "happy", "impressed", "love", "quiet",
-        "recommend", "reliable", "safe", "satisfied", "smooth",
-    )
-    complaints: Sequence[str] = (
-        "angry", "avoid", "awful", "bad", "dangerous", "disappointed", "disappointing", "hate",
-        "noisy", "refund", "regret", "terrible", "unreliable", "unsafe", "worried", "worst",
-    )
-    incidents: Sequence[str] = (
-        "brake failure", "breakdown", "caught fire", "crash", "defect", "defective", "lawsuit",
-        "malfunction", "recall", "recalled", "stalled", "sudden acceleration",
-    )
-    negations: Sequence[str] = (
-        "cannot", "can't", "doesn't", "don't", "hardly", "isn't", "never", "no", "no longer",
-        "not", "wasn't", "without", "wouldn't",
-    )
-
-
 @dataclass(frozen=True)
 class AlertRule:
-    """Compare the last ``recent_days`` with the ``baseline_days`` before them."""
+    """Compare the last ``recent_days`` with the ``baseline_days`` before them.
 
+    Anger can come some days after its cause, so an incident counts for ``incident_days``.
+    """
+
+    incident_days: int = 7
     recent_days: int = 3
     baseline_days: int = 14
     min_opinions: int = 3
     min_drop: float = 0.5
 
 
-def score_posts(posts: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
-    """Add ``opinion`` from -1 to 1, null if a post voices none, and ``reports_incident``.
-
-    A negation directly before a word, or one word earlier, turns it around: "not very good" is a
-    complaint, and "no recall" reports no incident.
-    """
-    negation = rf"{_any_of(lexicon.negations)}\s+(?:\w+\s+)?"
-
-    def count(words: Sequence[str], prefix: str = "") -> Column:
-        return F.regexp_count("_mentions", F.lit(f"(?iU){prefix}{_any_of(words)}"))
-
-    # One pass over the text finds the few phrases that matter; the counting reads only those.
-    terms = _any_of([*lexicon.praise, *lexicon.complaints, *lexicon.incidents])
-    mentions = F.regexp_extract_all("text", F.lit(f"(?iU)(?:{negation})?{terms}"), 0)
-    n_praise, n_complaints = count(lexicon.praise), count(lexicon.complaints)
-    turned = count(lexicon.complaints, negation) - count(lexicon.praise, negation)
-    scores = {
-        "opinion": F.try_divide(n_praise - n_complaints + 2 * turned, n_praise + n_complaints),
-        "reports_incident": count(lexicon.incidents) > count(lexicon.incidents, negation),
-    }
-    mentioned = with_computed(posts, "_mentions", F.array_join(mentions, ". "))
-    return mentioned.withColumns(scores).drop("_mentions")
-
-
 def daily_opinion(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """One row per model and day with posts, with the recent and the baseline opinion.
 
-    ``alert`` is true if the recent days hold an incident report and enough opinions, and their
-    mean is negative and clearly below the baseline. A model without a baseline, such as one just
-    launched, is compared with a neutral opinion. ``incident_post_id`` is one of the day's incident
-    reports, for whoever follows up on an alert.
+    A post's opinion goes from -1 to 1. ``alert`` is true if an incident was reported lately, and
+    the recent days hold enough opinions whose mean is negative and clearly below the baseline. A
+    model without a baseline, such as one just launched, is compared with a neutral opinion.
+    ``incident_post_id`` is one of the day's incident reports, for whoever follows up on an alert.
     """
     days = (
         scored.dropna(subset=["model", "posted_at"])
+        .withColumn("opinion", F.expr("try_divide(score, n_positive + n_negative)"))
         .groupBy("model", F.col("posted_at").cast("date").alias("day"))
         .agg(
             F.count("*").alias("n_posts"),
-            F.count_if("reports_incident").alias("n_incident_reports"),
-            F.min(F.when(F.col("reports_incident"), F.col("post_id"))).alias("incident_post_id"),
+            F.count_if("incident").alias("n_incident_reports"),
+            F.min(F.when(F.col("incident"), F.col("post_id"))).alias("incident_post_id"),
             F.count("opinion").alias("n_opinions"),
             F.sum("opinion").alias("total"),
         )
@@ -98,7 +52,7 @@ def daily_opinion(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame
         for window in (recent, baseline)
     )
     alert = (
-        (F.sum("n_incident_reports").over(recent) > 0)
+        (F.sum("n_incident_reports").over(by_day.rangeBetween(1 - rule.incident_days, 0)) > 0)
         & (F.sum("n_opinions").over(recent) >= rule.min_opinions)
         & (recent_opinion < 0)
         & (F.zeroifnull(baseline_opinion) - recent_opinion >= rule.min_drop)
@@ -113,17 +67,8 @@ def daily_opinion(scored: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame
 
 
 def run_issue_alerts(
-    warehouse: Warehouse,
-    posts: DataFrame,
-    lexicon: Lexicon = Lexicon(),
-    rule: AlertRule = AlertRule(),
+    warehouse: Warehouse, posts: DataFrame, terms: DataFrame, rule: AlertRule = AlertRule()
 ) -> DataFrame:
-    """Store and return the daily opinion of each model. A post crawled twice counts once."""
-    scores = score_posts(posts, lexicon).drop("text").distinct()
+    """Store the posts' scores, and store and return the daily opinion of each model."""
+    scores = store_scores(warehouse, posts, terms)
     return warehouse.replace("daily_model_opinion", daily_opinion(scores, rule))
-
-
-def _any_of(phrases: Sequence[str]) -> str:
-    longest_first = sorted(phrases, key=len, reverse=True)
-    choices = "|".join(r"\s+".join(map(re.escape, phrase.split())) for phrase in longest_first)
-    return rf"\b(?:{choices})\b" if choices else "(?!)"

@@ -16,6 +16,7 @@ _PACKAGES = (
     "plans.table_profiles",
     "plans.trading",
     "plans.stage_logs",
+    "plans.community",
     "streaming",
 )
 

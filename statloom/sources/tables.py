@@ -47,7 +47,8 @@ SCHEMAS = {
         "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, "
         "props STRING"
     ),
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
+    "car_posts": "post_id BIGINT, model STRING, posted_at TIMESTAMP_NTZ, text STRING",
+    "opinion_terms": "term_id BIGINT, term STRING, kind STRING",
 }
 
 

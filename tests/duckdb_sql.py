@@ -7,7 +7,9 @@ tables as views. A line ``-- uses: a, b`` makes other statements available as ta
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
+import statloom
+
+_FILES = {path.stem: path for path in Path(statloom.__file__).parent.rglob("sql/*.sql")}
 
 
 def has_statement(name: str) -> bool:

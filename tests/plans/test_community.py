@@ -1,33 +1,59 @@
-from statloom.plans.community import opinion
-from tests.samples import at
-from tests.support import frame, rows
+"""All posts and car models here are made up for the tests."""
 
-POSTS = "post_id BIGINT, model STRING, posted_at TIMESTAMP_NTZ, text STRING"
+from statloom.plans.community import queries, scores
+from statloom.plans.community.terms import english_terms
+from tests.samples import at
+from tests.support import rows, table, write_tables
 
 
 def test_scores(spark):
-    # The posts are made up for the test.
     cases = {
-        "GREAT car, so quiet.": (1.0, False),
-        "Good seats, bad brakes": (0.0, False),
-        "Not very good, and it caught\nfire": (-1.0, True),
-        "No recall so far and never disappointed": (1.0, False),
-        "It is no longer safe": (-1.0, False),
-        "Goodyear badge on the dash": (None, False),
-        "filler " * 50_000 + "unsafe after the recall": (-1.0, True),
-        "": (None, False),
-        None: (None, None),
+        "GREAT car, so quiet.": (2, 0, False),
+        "Good seats, bad brakes": (1, 1, False),
+        "I don’t recommend it": (0, 1, False),
+        "not at all good": (0, 1, False),
+        "Two recalls and it crashed, many defects": (0, 0, True),
+        "Not very good, and it caught\nfire": (0, 1, True),
+        "No recall so far and never disappointed": (1, 0, False),
+        "It isn't fast but 'reliable'": (1, 0, False),
+        "Goodyear badge on the dash": (0, 0, False),
+        "filler " * 50_000 + "unsafe after the recall": (0, 1, True),
+        "a'" * 50_000: (0, 0, False),
+        "": (0, 0, False),
+        None: (0, 0, False),
     }
-    posts = frame(spark, POSTS, [(n, "a", at(0), text) for n, text in enumerate(cases)])
-    scored = rows(opinion.score_posts(posts), "post_id", "opinion", "reports_incident")
-    assert [scores[1:] for scores in scored] == list(cases.values())
+    posts = table(spark, "car_posts", [(n, None, None, text) for n, text in enumerate(cases)] * 2)
+    scored = scores.score_posts(posts, english_terms(spark))
+    found = rows(scored, "post_id", "n_positive", "n_negative", "incident")
+    assert [post[1:] for post in found] == list(cases.values())
+
+
+def test_word_clouds_with_untidy_terms(spark, tmp_path):
+    listed = [("WICKED", "positive"), ("wicked", "negative"), ("good", "positive")]
+    listed += [("good", "positive"), ("won’t", "negation"), ("a", "stop"), ("car ", "stop")]
+    texts = ["A good good car", "wicked", "Won't be good", "good Van"]
+    posts = [(n, "", None, text) for n, text in enumerate(texts)]
+    data = write_tables(
+        spark,
+        tmp_path,
+        car_posts=[*posts, *posts, (9, None, None, "good")],
+        opinion_terms=[(n, *entry) for n, entry in enumerate([*listed, (None, None)])],
+    )
+    assert rows(queries.opinion_word_cloud(spark, data).drop("model")) == [
+        ("negative", 1, "be", 1, 1.0),
+        ("negative", 2, "good", 1, 1.0),
+        ("positive", 1, "good", 3, 1.0),
+        ("positive", 2, "car", 1, 1 / 3),
+        ("positive", 3, "van", 1, 1 / 3),
+    ]
 
 
-def test_an_alert_needs_an_incident_and_a_turn_of_opinion(spark, warehouse):
-    # Each made-up model has the texts of a calm day and of a day one week later.
+def test_an_alert_needs_an_incident_and_a_turn_of_opinion(spark, tmp_path):
+    # Each model has the texts of a calm day and of a day five days later.
     weeks = {
-        "turned": (["great"] * 3, ["awful defect", "bad", "bad"]),
-        "no incident": (["great"] * 3, ["bad"] * 3),
+        "turned": (["great"] * 3, ["awful defect", "bad", "I wouldn’t call it good"]),
+        "turned later": (["great", "great", "it stalled"], ["bad"] * 3),
+        "no incident": (["great"] * 3, ["bad", "bad", "bad, but no defects"]),
         "always disliked": (["bad"] * 3, ["awful defect", "bad", "bad"]),
         "still liked": (["great"] * 3, ["a recall", "good", "good", "good"]),
         "one voice": (["great"] * 3, ["awful defect"]),
@@ -36,10 +62,17 @@ def test_an_alert_needs_an_incident_and_a_turn_of_opinion(spark, warehouse):
     posts = [
         (model, at(day), text)
         for model, days in weeks.items()
-        for day, texts in zip((0, 7), days)
+        for day, texts in zip((0, 5), days)
         for text in texts
     ]
-    crawled_thrice = frame(spark, POSTS, [(n, *post) for n, post in enumerate(posts)] * 3)
-    alerts = opinion.run_issue_alerts(warehouse, crawled_thrice).where("alert")
-    found = rows(alerts, "model", "day", "n_posts", "incident_post_id")
-    assert found == [("turned", at(7).date(), 3, 3)]
+    data = write_tables(
+        spark,
+        tmp_path,
+        car_posts=[(n, *post) for n, post in enumerate(posts)] * 3,
+        opinion_terms=[(n, *entry) for n, entry in enumerate(rows(english_terms(spark)))],
+    )
+    alerts = queries.community_issue_alerts(spark, data).where("alert")
+    assert rows(alerts, "model", "day", "n_posts", "incident_post_id") == [
+        ("turned", at(5).date(), 3, 3),
+        ("turned later", at(5).date(), 3, None),
+    ]

@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from statloom import duckdb_sql
 from statloom.ready_made import all_queries
+from tests import duckdb_sql
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()

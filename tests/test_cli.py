@@ -1,10 +1,13 @@
 """The commands, run on raw files as a user would have them."""
 
+import re
+
 import pytest
 
 from statloom.cli import main
-from tests.samples import country, extract_run, page_html
-from tests.support import frame, rows
+from statloom.plans.trading.database import DEFINITIONS
+from tests.samples import at, country, extract_run, page_html
+from tests.support import frame, rows, write_tables
 
 REGION_CSV = """name,alpha-2,alpha-3,country-code,region
 "Aland, North",NA,ALA,004,North
@@ -34,7 +37,8 @@ def test_from_a_page_to_reports_and_then_to_a_report_on_the_log(run, warehouse,
     (tmp_path / "empty.html").write_text("<html></html>")
     assert run("web-gdp --pages @empty.html --regions @regions.csv --strict") == 1
     assert run("sql", "SELECT Country, Region FROM Countries_by_GDP") == 0
-    assert rows(warehouse.read("sql_report")) == [("Aland, North", "North"), ("Borvia", None)]
+    report = warehouse.read("sql_report").drop("row_order")
+    assert rows(report) == [("Aland, North", "North"), ("Borvia", None)]
 
     assert run("stage-logs --logs @warehouse/logs/web_gdp --by-folder") == 0
     failures = warehouse.read("stage_events").where("status = 'Failed'")
@@ -54,8 +58,9 @@ def test_from_saved_answers_to_reports(run, warehouse, tmp_path, capsys):
 
 def test_profile_of_a_csv_file(run, warehouse, tmp_path):
     (tmp_path / "cars.csv").write_text('"","mpg","gear","am"\nb,20,4,1\na,30,3,0\nc,,3,0\n')
-    assert run("profile --table @cars.csv --categories gear am") == 0
-    assert len(warehouse.table_names()) == 8
+    assert run("profile --table @cars.csv --categories gear am --scatter am mpg --single-line") == 0
+    assert len(warehouse.table_names()) == 9
+    assert rows(warehouse.read("profile_scatter"), "x_bin", "y_bin") == [(0, 9), (9, 0)]
     summary = warehouse.read("profile_summary")
     assert rows(summary, "measure", "n", "q50") == [("am", 3, 0), ("gear", 3, 3), ("mpg", 2, 25)]
     first_row, *_ = rows(warehouse.read("profile_preview"), "side", "position", "name")
@@ -75,6 +80,64 @@ def test_insert_update_and_delete(spark, run, warehouse, tmp_path):
     assert rows(warehouse.read("firms")) == [(1, "A"), (3, "c"), (4, "D")]
 
 
+def test_sql_prints_the_true_first_rows(run, capsys):
+    assert run("sql --show 2", "SELECT id FROM range(5000) ORDER BY id % 1000 DESC, id") == 0
+    assert re.findall(r"\|(\d+)", capsys.readouterr().out) == ["999", "1999"]
+
+
+def test_resuming_a_finished_load_doubles_nothing(run, warehouse, tmp_path):
+    (tmp_path / "gdp.html").write_text(page_html(country("Borvia", "50")), encoding="utf-8")
+    assert run("resume-web-gdp --pages @gdp.html --regions @regions.csv") == 0
+    assert run("resume-web-gdp --regions @regions.csv") == 0
+    assert rows(warehouse.read("countries_by_gdp"), "country", "gdp") == [("Borvia", 50)]
+
+
+def test_car_models(run, warehouse, tmp_path):
+    header = ",mpg,cyl,disp,hp,drat,wt,qsec,vs,am,gear,carb\n"
+    cars = (f"car,{','.join(str((n + 1) ** k % 41) for k in range(1, 12))}\n" for n in range(30))
+    (tmp_path / "cars.csv").write_text(header + "".join(cars))
+    assert run("car-models --cars @cars.csv --single-line") == 0
+    names = ("car_predictions", "similar_cars", "car_segments", "segment_centres")
+    assert [warehouse.read(name).count() for name in names] == [60, 90, 30, 5]
+
+
+def test_build_database(spark, run, warehouse, tmp_path):
+    write_tables(spark, tmp_path, **dict.fromkeys(DEFINITIONS, [(4,), (9,)]))
+    assert run("build-database --data @") == 0
+    assert warehouse.table_names() == sorted([*DEFINITIONS, "categories"])
+    assert rows(warehouse.read("shippers")) == [(4, None, None), (9, None, None)]
+
+
+@pytest.mark.parametrize("option, weather", [("", 5.0), ("--nearest", 7.0)])
+def test_trip_weather(spark, run, warehouse, tmp_path, option, weather):
+    trips = frame(spark, "trip_id INT, started_at TIMESTAMP_NTZ, place_id INT", [(1, at(1), 3)])
+    measured = [(1, at(1.03), 5.0), (2, at(0.99), 7.0)]
+    readings = frame(spark, "reading_id INT, measured_at TIMESTAMP_NTZ, weather DOUBLE", measured)
+    trips.write.parquet(str(tmp_path / "trips"))
+    readings.write.parquet(str(tmp_path / "readings"))
+    assert run(f"trip-weather --trips @trips --readings @readings {option}") == 0
+    assert rows(warehouse.read("trip_weather"), "trip_id", "weather") == [(1, weather)]
+    assert rows(warehouse.read("hotspots")) == [(0, 1, 3, 1)]
+
+
+def test_issue_alerts(spark, run, warehouse, tmp_path, capsys):
+    # The posts are made up for the test.
+    posts = [(n, "Arvento", at(0), "Awful, awful defects") for n in range(3)]
+    write_tables(spark, tmp_path, car_posts=posts)
+    assert run("issue-alerts --posts @car_posts.parquet") == 0
+    assert "Arvento" in capsys.readouterr().out
+    assert rows(warehouse.read("word_clouds"), "word", "n") == [("awful", 6), ("defects", 3)]
+
+
+def test_stream(spark, run, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_tables(spark, tmp_path / "inbox", car_specs=[(1, "a", 10.0), (2, "b", 20.0)])
+    for _ in range(2):
+        assert run("stream car_statistics --inbox @inbox") == 0
+    assert rows(warehouse.read("car_statistics").where("n > 0"), "n", "mean") == [(2, 15)]
+    assert run("stream daily_revenue --inbox @inbox") == 1
+
+
 def test_a_ready_made_query_is_written_to_a_new_folder_only(spark, data_root, tmp_path):
     data, output = str(data_root / "sf0.001"), str(tmp_path / "result")
     arguments = ["query", "total_revenue", "--data", data, "--output", output]

@@ -88,7 +88,7 @@ def scan_blocks(
 
     The blocks are :func:`sorted_blocks` of an order that starts with the keys. Only a block's first
     and last group can then continue elsewhere, so there are at most two summaries to hand to each
-    block, and they are broadcast.
+    block. They travel to the block, and its rows stay where they are.
     """
     summed = {name: F.zeroifnull(value) for name, value in {**totals, **remaining}.items()}
     neighbouring = {**preceding, **following}
@@ -120,17 +120,18 @@ def scan_blocks(
         F.count("*").over(Window.partitionBy(*keys)).alias("_n_parts"),
         F.struct(*(value.alias(name) for name, value in across_blocks.items())).alias("_outside"),
     ).where("_n_parts > 1")
+    by_part = F.map_from_entries(F.collect_list(F.struct("_part", "_outside"))).alias("_carried")
+    carried = carried.groupBy(F.col("_part")[BLOCK].alias(BLOCK)).agg(by_part)
 
-    outside = F.col("_outside")
+    outside = F.try_element_at("_carried", part)
     return (
-        parts.withColumns(scanned([*keys, BLOCK], PLACE, end=Window.currentRow))
-        .withColumn("_part", part)
-        .join(F.broadcast(carried), "_part", "left")
+        parts.withColumns(scanned([BLOCK, *keys], PLACE, end=Window.currentRow))
+        .join(carried, BLOCK, "left")
         .withColumns(
             {name: F.col(name) + F.zeroifnull(outside[name]) for name in summed}
             | {name: F.coalesce(name, outside[name]) for name in neighbouring}
         )
-        .drop(*carried.columns)
+        .drop("_carried")
     )
 
 

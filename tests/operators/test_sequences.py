@@ -49,8 +49,8 @@ def test_scan_of_rows_that_were_delivered_twice(spark):
 def test_only_block_summaries_are_shuffled_after_the_sort(spark):
     numbers = frame(spark, SCHEMA, skewed_records())
     plan = executed_plan(sequences.scan_groups(numbers, ["key"], ["number"], **all_scans()))
-    rows_plan, summaries_plan = plan.split("== Initial Plan ==")[1].split("BroadcastExchange")
-    assert (rows_plan.count("Exchange"), summaries_plan.count("Exchange")) == (0, 1)
+    rows_plan, summaries_plan, _ = plan.split("== Initial Plan ==")[1].split("FileScan")
+    assert "Exchange" not in rows_plan + summaries_plan.rpartition("Aggregate")[2]
 
 
 def test_scan_of_nothing(spark):

@@ -48,14 +48,15 @@ class DisclosurePolicy:
 
     Every email address, IP address, card and phone number is an entity, and so is each lower-case
     word in ``protected_terms``. A term is near a mention within ``context_terms`` terms of it. A
-    link has to be seen in ``min_support`` different texts, since any rare word would otherwise
-    seem to reveal its neighbour. ``broader`` maps lower-case terms to more general ones; any other
-    term is generalised to its first letters and ``*``.
+    link has to be seen in ``min_support`` different texts. One is enough by default, because a
+    surname that occurs only beside a phone number does give it away; more spare rare words that
+    stand there by chance. ``broader`` maps lower-case terms to more general ones. Any other term is
+    generalised to its first letters and ``*``.
     """
 
     max_disclosure: float = 0.8
-    context_terms: int = 20
-    min_support: int = 3
+    context_terms: int = 10
+    min_support: int = 1
     protected_terms: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
 

@@ -59,7 +59,8 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     telling = [f"{opening} {prose(n, 30, 'east')} zyxwood" for n in range(3)]
     others = [f"the kalos {prose(n, 200, 'east')}" for n in range(10, 100)]
     once = [f"unique words beside {CARD}"] * 5
-    found = rows(sanitise(documents(spark, [*telling, *once, "zyxwood alone", *others])))
+    docs = documents(spark, [*telling, *once, "zyxwood alone", *others])
+    found = rows(sanitise(docs, DisclosurePolicy(context_terms=20, min_support=3)))
 
     _, spans, text = found[0]
     assert text == f"the [REMOVED] kal*: [EMAIL] {prose(0, 30, 'east')} [REMOVED]"
@@ -76,13 +77,18 @@ def test_revealing_terms_are_generalised_or_removed(spark):
 def test_the_threshold_is_a_share_of_the_information_content(spark, max_disclosure, shown):
     # IC = log(32 / 4) and PMI = log(32 * 4 / (4 * 8)), so the term discloses two thirds.
     texts = [f"{n} has Glimpox, takes zorvex" for n in "abcd"] + ["has takes zorvex"] * 4
-    policy = DisclosurePolicy(
-        max_disclosure, protected_terms=frozenset({"glimpox"}), broader={"zorvex": "medicine"}
-    )
+    protected, broader = frozenset({"glimpox"}), {"zorvex": "medicine"}
+    policy = DisclosurePolicy(max_disclosure, 20, 3, protected, broader)
     found = sanitise(documents(spark, texts + ["has takes medicine"] * 24), policy)
     assert rows(found, "doc_id", "clean_text")[0] == (0, f"a has [PROTECTED], takes {shown}")
 
 
+def test_a_name_that_occurs_only_beside_a_number_is_hidden(spark):
+    texts = ["call Quenby on +1 555 010 9999", *["call quentin on Monday"] * 20]
+    found = rows(sanitise(documents(spark, texts)), "doc_id", "clean_text")
+    assert [text for _, text in found] == ["call que* on [PHONE]", *texts[1:]]
+
+
 def test_overlapping_identifiers_in_repeated_rows_without_an_id(spark):
     found = sanitise(documents(spark, [(None, "😀 at +1.22.33.244 or 10.0.0.1@example.org.")] * 2))
     assert rows(found, "clean_text") == [("😀 at [PHONE] or [EMAIL].",)] * 2

@@ -27,17 +27,25 @@ this file except in compliance with the License. You may obtain a copy of the Li
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v.
 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
+_OLD_MOZILLA_HEADER = """The contents of this file are subject to the Mozilla Public License Version
+1.1 (the "License"); you may not use this file except in compliance with the License. You may obtain
+a copy of the License at"""
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
 
 # The name and version of each GNU licence.
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3"),
 }
 
 # The short and the long form of each Creative Commons licence's terms.
@@ -57,6 +65,7 @@ _TITLES = [
     ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
     ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-1.1", "Mozilla Public License, Version 1.1"),
     ("MPL-2.0", "Mozilla Public License, Version 2.0"),
     *((spdx, f"{name}, Version {version}") for spdx, (name, version) in _GNU.items()),
     ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
@@ -76,6 +85,7 @@ TEMPLATES = (
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}"),
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-1.1", _OLD_MOZILLA_HEADER),
     ("MPL-2.0", _MOZILLA_HEADER),
     *((spdx, _GNU_HEADER.format(name=name, version=no)) for spdx, (name, no) in _GNU.items()),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),

@@ -58,7 +58,7 @@ def map_partitions(
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Cut rows into runs of about ``block_bytes`` of text. No row is ever split."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    sizes = pc.binary_length(texts.cast(pa.large_binary())).fill_null(0).to_numpy() + 1
     blocks = (np.cumsum(sizes) - sizes) // block_bytes
     cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:]) if end > start]

@@ -11,7 +11,7 @@ Texts are read once and never shuffled. Only totals per source and pattern leave
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import small_frame
@@ -24,7 +24,7 @@ from statloom.sources.scratch import written
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
-# So many documents after the last that fitted are tried for what is left of a source's quota.
+# So many documents on each side of the point where a quota is reached are tried to meet it closely.
 CLOSING_CANDIDATES = 100
 
 
@@ -162,28 +162,38 @@ def _whole_copies(rated: DataFrame, remainders: Sequence[int], seed: int) -> Dat
     queue = queue.join(F.broadcast(quotas), "no")
     queue = written(queue.selectExpr("key", "no", "words", "rate", "total - remainder AS excess"))
 
-    turn = F.row_number().over(Window.partitionBy("no").orderBy("excess"))
-    waiting = queue.where("excess > 0").withColumn("turn", turn)
-    lines = defaultdict(list)
-    for unit in waiting.where(F.col("turn") <= CLOSING_CANDIDATES).collect():
-        lines[unit.no].append(unit)
-    closing = [(unit.key, True) for line in lines.values() for unit in _closing_units(line)]
-    closing = F.broadcast(small_frame(spark, closing, f"key {KEY_TYPE}, closes BOOLEAN"))
+    drawn = F.col("excess") <= 0
+    turn = F.row_number().over(Window.partitionBy("no", drawn).orderBy(F.abs("excess")))
+    borders = defaultdict(list)
+    for unit in queue.withColumn("turn", turn).where(F.col("turn") <= CLOSING_CANDIDATES).collect():
+        borders[unit.no].append(unit)
+    swaps = [(unit.key, True) for border in borders.values() for unit in _closing_swaps(border)]
+    swaps = F.broadcast(small_frame(spark, swaps, f"key {KEY_TYPE}, swapped BOOLEAN"))
 
-    rounded_up = "excess <= 0 OR closes IS NOT NULL"
-    drawn = queue.join(closing, "key", "left").selectExpr("key", f"int(rate) + int({rounded_up})")
-    return rated.where(fraction == 0).selectExpr("key", "int(rate) AS copies").union(drawn)
+    whole, rounded_up = F.col("rate").cast("int"), drawn != F.col("swapped").isNotNull()
+    decided = queue.join(swaps, "key", "left").select("key", whole + rounded_up.cast("int"))
+    return rated.where(fraction == 0).select("key", whole.alias("copies")).union(decided)
 
 
-def _closing_units(waiting: list) -> list:
-    """Take in turn whatever still fits, and then the smallest unit if that comes nearer."""
-    waiting = sorted(waiting, key=lambda unit: unit.turn)
-    gap, taken, passed = waiting[0].words - waiting[0].excess, [], []
-    for unit in waiting:
+def _closing_swaps(border: list[Row]) -> list[Row]:
+    """The units around a quota's end that should change sides to come nearest to it.
+
+    Either the gap is filled from the waiting units, or the first of them is taken although it is
+    too large, and drawn units are given back for its excess.
+    """
+    border = sorted(border, key=lambda unit: unit.turn)
+    waiting = [unit for unit in border if unit.excess > 0]
+    first = waiting[0]
+    shortfall, added = _fill(first.words - first.excess, waiting)
+    surplus, given_back = _fill(first.excess, [unit for unit in border if unit.excess <= 0])
+    return added if shortfall <= surplus else [first, *given_back]
+
+
+def _fill(gap: int, units: list[Row]) -> tuple[int, list[Row]]:
+    """Take in turn whatever still fits. Returns what is left of the gap, and the units taken."""
+    taken = []
+    for unit in units:
         if unit.words <= gap:
             taken.append(unit)
             gap -= unit.words
-        else:
-            passed.append(unit)
-    smallest = min(passed, key=lambda unit: unit.words)
-    return [*taken, smallest] if smallest.words < 2 * gap else taken
+    return gap, taken

@@ -56,6 +56,13 @@ def map_partitions(
     return frame.mapInArrow(per_partition, schema)
 
 
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of batches with a column ``text``, cut as by :func:`block_slices`."""
+    return (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes))
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Cut rows into runs of about ``block_bytes`` of text. No row is ever split."""
     sizes = pc.binary_length(texts.cast(pa.large_binary())).fill_null(0).to_numpy() + 1

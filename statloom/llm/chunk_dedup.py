@@ -65,7 +65,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 80, min_run: int = 8
     * ``removed_spans``, as UTF-8 offsets ``start`` and ``end``, and their sum ``removed_bytes``;
     * ``repeated_bytes`` and ``has_repeats``, which count first occurrences too.
 
-    Rows that share an id are one document here, so they never remove text from each other.
+    Rows that share an id are one document here, so they never remove text from each other. Long
+    texts are chunked whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 4:
         raise ValueError("the window must hold a whole character, so at least 4 bytes")
@@ -90,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 80, min_run: int = 8
     removed = F.coalesce("removed", F.array())
     return join_lookup(keyed, runs.where("repeated_bytes > 0"), ["key"]).select(
         "key.doc_id",
-        _without_spans(F.col("data"), removed).alias("clean_text"),
+        let(F.col("data"), lambda data: _without_spans(data, removed)).alias("clean_text"),
         removed.alias("removed_spans"),
         _total_length(removed).alias("removed_bytes"),
         F.zeroifnull("repeated_bytes").alias("repeated_bytes"),

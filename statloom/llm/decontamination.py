@@ -10,16 +10,17 @@ case no longer shows its names.
 A Bloom filter of the benchmark's windows drops nearly all others before the shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.batches import as_strings, block_slices, map_partitions
+from statloom.llm.batches import as_strings, map_partitions, text_blocks
 from statloom.llm.bloom import BloomFilter
 from statloom.llm.documents import KEY_TYPE, row_key, without_keys
 from statloom.llm.words import Words, scrambled, split_words
@@ -67,6 +68,18 @@ class MatchRules:
     shortest_item: int = 5
 
 
+class Tokens(NamedTuple):
+    """The tokens of some texts: the ``row`` each is in, its hash, and its slot's value or 0."""
+
+    row: np.ndarray
+    hashes: np.ndarray
+    slots: np.ndarray
+
+
+# Given the hashes of all windows of a size and each token's text length, the windows to keep.
+Selector = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
@@ -75,15 +88,7 @@ def benchmark_matches(
     ``matched_tokens`` and ``coverage`` say how much of the item was found, and ``changed_slots``
     how many of its values were replaced. Items with equal texts are listed under the smallest id.
     """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
-    wanted = written(_windows(items, rules))
-    sizes = [size for (size,) in wanted.select(F.size("slots")).distinct().collect()]
-    bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(wanted, F.col("window")))
-    wanted = wanted.withColumnsRenamed({"key": "item", "place": "start", "slots": "original"})
-    hits = _windows(docs, rules, (sizes, bloom)).drop("n_tokens")
-    hits = join_lookup(hits, wanted, ["window", "templated"], "inner")
-
-    tokens = hits.select(
+    tokens = _shared_windows(docs, benchmark, rules).select(
         "key",
         "item",
         "templated",
@@ -119,7 +124,8 @@ def contamination_report(
 
     ``coverage`` is that of the best-covered item, and ``reparameterised`` says that values were
     changed in one. Null and empty texts are clean, as is everything if the benchmark is empty.
-    Repeated rows get the same verdict, and a null ``item_id`` is found but not listed.
+    Repeated rows get the same verdict, and a null ``item_id`` is found but not listed. Long texts
+    are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     verdicts = benchmark_matches(docs, benchmark, rules).groupBy("key")
     verdicts = verdicts.agg(
@@ -143,10 +149,15 @@ def drop_contaminated(
     return without_keys(docs, benchmark_matches(docs, benchmark, rules))
 
 
-def template_tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``row``, ``token`` and ``slot`` of each template token; a plain word has the slot 0.
+def plain_tokens(words: Words) -> Tokens:
+    return Tokens(words.row, words.hashes[0], np.zeros_like(words.hashes[0]))
+
 
-    Adjoining words of one kind, as in "1,250" or "Mary Ann", fill a single slot.
+def template_tokens(words: Words) -> Tokens:
+    """The words with a placeholder for each number, unit and name.
+
+    Any capitalised word counts as a name. Adjoining words of one kind, as in "1,250" or "Mary Ann",
+    fill a single slot.
     """
     hashes = words.hashes[0]
     kinds = np.select([words.numeric, words.capitalised], [NUMBER, NAME], PLAIN).astype(np.uint64)
@@ -159,44 +170,62 @@ def template_tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     firsts = np.flatnonzero(~(continued & (words.row == np.roll(words.row, 1))))
     values, kinds = np.add.reduceat(hashes, firsts), kinds[firsts]
     slots = np.where(kinds == PLAIN, kinds, (values << np.uint64(2)) | kinds)
-    return words.row[firsts], np.where(kinds == PLAIN, values, scrambled(kinds)), slots
+    return Tokens(words.row[firsts], np.where(kinds == PLAIN, values, scrambled(kinds)), slots)
+
 
+def _shared_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each window of a document beside each equal window of an ``item``."""
 
-def _windows(frame: DataFrame, rules: MatchRules, probe: tuple | None = None) -> DataFrame:
-    """All windows of items or, given sizes and a Bloom filter, the likely ones of documents."""
+    def of_own_size(hashes: np.ndarray, size: int, n_tokens: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.minimum(n_tokens[: len(hashes)], rules.window) == size)
+
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
+    possible_sizes = range(min(rules.shortest_item, rules.window), rules.window + 1)
+    wanted = written(_windows(items, possible_sizes, of_own_size))
+    sizes = [size for (size,) in wanted.select(F.size("slots")).distinct().collect()]
+    bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(wanted, F.col("window")))
+    likely = _windows(docs, sizes, lambda hashes, *_: bloom.value.candidates(hashes))
+    wanted = wanted.withColumnsRenamed({"key": "item", "place": "start", "slots": "original"})
+    return join_lookup(likely.drop("n_tokens"), wanted, ["window", "templated"], "inner")
+
+
+def _windows(frame: DataFrame, sizes: Sequence[int], select: Selector) -> DataFrame:
+    """The selected windows of every text, both of its plain words and of its template."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        sizes = probe[0] if probe else range(rules.shortest_item, rules.window + 1)
-        for batch in batches:
-            for block in (batch[rows] for rows in block_slices(batch["text"])):
-                words = split_words(as_strings(block["text"]))
-                plain = words.row, words.hashes[0], np.zeros_like(words.hashes[0])
-                for templated, (row, tokens, slots) in enumerate([plain, template_tokens(words)]):
-                    bounds = np.searchsorted(row, np.arange(len(block) + 1))
-                    lengths = np.diff(bounds)
-                    for size, hashes in _window_hashes(tokens, sizes):
-                        if probe:
-                            at = probe[1].value.candidates(hashes)
-                        else:
-                            own_size = np.minimum(lengths, rules.window)
-                            at = np.flatnonzero(own_size[row[: len(hashes)]] == size)
-                        held = slots[at[:, None] + np.arange(size)].view(np.int64)
-                        usable = (row[at] == row[at + size - 1]) & (2 * (held != 0).sum(1) <= size)
-                        at, held = at[usable], held[usable]
-                        if len(at):
-                            yield {
-                                "key": block["key"].take(row[at]),
-                                "window": hashes[at].view(np.int64),
-                                "templated": np.full(len(at), bool(templated)),
-                                "place": at - bounds[row[at]],
-                                "slots": held.tolist(),
-                                "n_tokens": lengths[row[at]],
-                            }
+        for block in text_blocks(batches):
+            words = split_words(as_strings(block["text"]))
+            for templated, tokens in ((False, plain_tokens(words)), (True, template_tokens(words))):
+                for rows, found in _selected_windows(tokens, sizes, select):
+                    keys = block["key"].take(rows)
+                    yield {"key": keys, "templated": [templated] * len(keys), **found}
 
     keyed = frame.select(row_key(frame).alias("key"), "text")
     return map_partitions(keyed, per_task, f"key {KEY_TYPE}, {_WINDOW}")
 
 
+def _selected_windows(
+    tokens: Tokens, sizes: Sequence[int], select: Selector
+) -> Iterator[tuple[np.ndarray, dict]]:
+    lengths = np.bincount(tokens.row)
+    text_starts, n_tokens = np.cumsum(lengths) - lengths, lengths.take(tokens.row)
+    for size, hashes in _window_hashes(tokens.hashes, sizes):
+        starts = select(hashes, size, n_tokens)
+        slots = tokens.slots[starts[:, None] + np.arange(size)].view(np.int64)
+        in_one_text = tokens.row[starts] == tokens.row[starts + size - 1]
+        usable = in_one_text & (2 * np.count_nonzero(slots, axis=1) <= size)
+        if usable.any():
+            starts = starts[usable]
+            rows = tokens.row[starts]
+            columns = {
+                "window": hashes[starts].view(np.int64),
+                "place": starts - text_starts[rows],
+                "slots": slots[usable].tolist(),
+                "n_tokens": lengths[rows],
+            }
+            yield rows, columns
+
+
 def _window_hashes(tokens: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
     hashes = np.zeros(len(tokens) + 1, np.uint64)
     for size in range(1, max(sizes, default=0) + 1):

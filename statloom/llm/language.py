@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.batches import as_strings, block_slices, map_partitions, text_udf
+from statloom.llm.batches import as_strings, map_partitions, text_blocks, text_udf
 from statloom.llm.documents import balanced_sample
 from statloom.llm.words import code_points, lower_case_letters, pieces
 
@@ -96,7 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row, repeated ones too: ``doc_id``, ``lang_pred`` and its probability ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    had nothing to learn from. Nothing is shuffled.
+    had nothing to learn from. A tie goes to the first language by code point. Long texts are read
+    whole, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predict = text_udf(
@@ -175,11 +176,10 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 
     def count_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(every_text + 1, np.int64)
-        for batch in batches:
-            counts[every_text] += len(batch)
-            for rows in block_slices(batch["text"]):
-                for text in as_strings(batch["text"][rows]):
-                    counts[gram_counts(text)[0]] += 1
+        for block in text_blocks(batches):
+            counts[every_text] += len(block)
+            for text in as_strings(block["text"]):
+                counts[gram_counts(text)[0]] += 1
         yield {"feature": np.flatnonzero(counts), "n": counts[counts > 0]}
 
     partial = map_partitions(docs.select("text"), count_per_task, "feature BIGINT, n BIGINT")

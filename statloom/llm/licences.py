@@ -110,7 +110,9 @@ def scan_licences(files: DataFrame, matcher: LicenceMatcher | None = None) -> Da
     ends the search upwards: what lies under unknown terms has a null licence.
 
     Of several licence files in a folder the best match wins, and then the first path. A row with a
-    null path is judged by its own text alone. Repeated rows get the same verdict.
+    null path is judged by its own text alone, and a null or empty text declares nothing. Repeated
+    rows get the same verdict. Long texts are searched whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     matcher = matcher or LicenceMatcher()
     match = text_udf(

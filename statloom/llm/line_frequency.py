@@ -50,7 +50,8 @@ def remove_frequent_lines(
     reads ``clean_text``.
 
     A line counts once per document, and a repeated row as one document. Lines without a letter or
-    digit always stay. Rows with a null host form one host. A null or empty text is depleted.
+    digit always stay. Rows with a null host form one host. A null or empty text is depleted. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select(row_key(docs, host), F.xxhash64(docs[host]), whole_text())
     keyed = keyed.toDF("key", "host", "text")

@@ -66,7 +66,8 @@ def plan_mix(
 
     The ``max_patterns`` largest overlaps are nodes of the flow. Texts with any other pattern are
     pooled with each of their sources, which meets the same quotas and limits. Texts without words
-    get no copies. Repeated rows all count, and get the same number of copies.
+    get no copies. Repeated rows all count, and get the same number of copies. A long text is taken
+    whole or not at all, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")

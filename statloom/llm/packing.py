@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from statloom.llm.batches import as_strings, block_slices, map_partitions
+from statloom.llm.batches import as_strings, map_partitions, text_blocks
 from statloom.llm.tokenising import ByteBpe
 
 SEQUENCE_LENGTH = 2048
@@ -86,7 +86,8 @@ def pack_documents(
     * ``n_tokens`` and ``n_padding``.
 
     Null and empty texts give no tokens. A repeated row is packed each time, and a null id stays
-    null. The same files give the same sequences; other splits give the same segments, regrouped.
+    null. Pieces of one length are placed in reading order, so the same files give the same
+    sequences. Other columns are ignored, and an empty table gives no rows.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
@@ -127,15 +128,14 @@ def _shards(
     """Lists of ``(doc_id, ids)`` that are closed as soon as they hold ``shard_tokens``."""
     shard, n_tokens = [], 0
     end = np.array([tokenizer.end_of_text], tokenizer.dtype)
-    for batch in batches:
-        for block in (batch[rows] for rows in block_slices(batch["text"], _TEXT_BYTES_PER_CALL)):
-            encoded = tokenizer.encode(as_strings(block["text"]))
-            for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded):
-                shard.append((doc_id, np.concatenate([ids, end])))
-                n_tokens += len(ids) + 1
-                if n_tokens >= shard_tokens:
-                    yield shard
-                    shard, n_tokens = [], 0
+    for block in text_blocks(batches, _TEXT_BYTES_PER_CALL):
+        encoded = tokenizer.encode(as_strings(block["text"]))
+        for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded):
+            shard.append((doc_id, np.concatenate([ids, end])))
+            n_tokens += len(ids) + 1
+            if n_tokens >= shard_tokens:
+                yield shard
+                shard, n_tokens = [], 0
     if shard:
         yield shard
 

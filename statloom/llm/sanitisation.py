@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm import identifiers
-from statloom.llm.batches import as_strings, block_slices, map_partitions, text_udf
+from statloom.llm.batches import as_strings, map_partitions, text_blocks, text_udf
 from statloom.llm.documents import row_key, whole_text
 from statloom.llm.identifiers import Mention, find_identifiers
 from statloom.llm.words import pieces
@@ -72,6 +72,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     document that has it near the entity, and documents without an entity stay as they are. A null
     text is empty. A repeated row counts each time in the probabilities, but once as support.
 
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     Texts are shuffled only if the caller reads ``clean_text``.
     """
     keyed = docs.select(row_key(docs).alias("key"), whole_text().alias("text"))
@@ -133,14 +134,12 @@ def _term_frequencies(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
     def count_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = Counter()
-        for batch in batches:
-            for rows in block_slices(batch["text"]):
-                for text in as_strings(batch["text"][rows]):
-                    terms = _distinct_terms(text)
-                    counts.update(terms.union(map(policy.generalised, terms)))
-                if len(counts) >= _TERMS_PER_FLUSH:
-                    yield {"term": list(counts), "n": list(counts.values())}
-                    counts.clear()
+        for block in text_blocks(batches):
+            for terms in map(_distinct_terms, as_strings(block["text"])):
+                counts.update(terms.union(map(policy.generalised, terms)))
+            if len(counts) >= _TERMS_PER_FLUSH:
+                yield {"term": list(counts), "n": list(counts.values())}
+                counts.clear()
         yield {"term": list(counts), "n": list(counts.values())}
 
     partial = map_partitions(docs.select("text"), count_per_task, "term STRING, n BIGINT")

@@ -68,7 +68,8 @@ def near_duplicate_groups(
 
     A group is everything that links reach, and ``component_id`` its smallest ``doc_id`` (null only
     if all are). ``kept`` marks the document with that id, and every repeat of its row. Texts
-    without words all have the fingerprint zero, and are linked like any others.
+    without words all have the fingerprint zero, and are linked like any others. Long texts are
+    hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = docs.select(row_key(docs), fingerprint("text", shingle_words))
     prints = written(prints.toDF("key", "fingerprint"))

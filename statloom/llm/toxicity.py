@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.expressions import constant
 from statloom.llm import text_cnn
-from statloom.llm.batches import as_strings, block_slices, map_partitions, text_udf
+from statloom.llm.batches import as_strings, map_partitions, text_blocks, text_udf
 from statloom.llm.bloom import BloomFilter
 from statloom.llm.documents import balanced_sample, whole_text
 from statloom.sources.scratch import written
@@ -74,7 +74,11 @@ def train_toxicity_model(
 
 
 def toxicity_verdicts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: ``doc_id``, ``score``, its language's ``threshold`` and ``rejected``."""
+    """For each row: ``doc_id``, ``score``, its language's ``threshold`` and ``rejected``.
+
+    A score equal to the threshold rejects. Null, empty and long texts are scored whole like any
+    other, repeated rows each time. Other columns are ignored, and an empty table gives no rows.
+    """
     scored = docs.select(
         "doc_id", model.score("text").alias("score"), model.threshold("lang").alias("threshold")
     )
@@ -105,22 +109,21 @@ def _fitted_network(docs: DataFrame, labels: DataFrame, seed: int) -> text_cnn.T
     examples = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     examples = examples.select("text", "toxic").distinct().toArrow()
     examples = examples.sort_by([("text", "ascending"), ("toxic", "ascending")])
-    texts = examples["text"].combine_chunks()
-    blocks = (text_cnn.word_buckets(as_strings(texts[rows])) for rows in block_slices(texts))
-    return text_cnn.train(list(chain.from_iterable(blocks)), examples["toxic"].to_numpy(), seed)
+    blocks = (as_strings(block["text"]) for block in text_blocks(examples.to_batches()))
+    texts = list(chain.from_iterable(map(text_cnn.word_buckets, blocks)))
+    return text_cnn.train(texts, examples["toxic"].to_numpy(), seed)
 
 
 def _language_thresholds(docs: DataFrame, labels: DataFrame, network: Broadcast) -> dict:
     # Texts are picked by a Bloom filter and scored where they lie; only scores meet the labels.
     id_hash = F.xxhash64("doc_id").alias("id_hash")
-    wanted = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(labels, id_hash))
+    bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(labels, id_hash))
 
     def score_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            picked = batch.take(wanted.value.candidates(batch["id_hash"].to_numpy()))
-            for block in (picked[rows] for rows in block_slices(picked["text"])):
-                scores = _scores(network.value, block["text"])
-                yield {"doc_id": block["doc_id"], "lang": block["lang"], "score": scores}
+        picked = (rows.take(bloom.value.candidates(rows["id_hash"].to_numpy())) for rows in batches)
+        for block in text_blocks(picked):
+            scores = _scores(network.value, block["text"])
+            yield {"doc_id": block["doc_id"], "lang": block["lang"], "score": scores}
 
     candidates = docs.dropna(subset=["doc_id", "lang"]).select("*", id_hash)
     scored = map_partitions(candidates, score_labelled, "doc_id BIGINT, lang STRING, score DOUBLE")

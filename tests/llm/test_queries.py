@@ -10,6 +10,7 @@ from pyarrow import parquet
 
 import corpus_pipeline
 from statloom.llm import queries
+from statloom.llm.__main__ import main
 from statloom.llm.inputs import read_documents
 from statloom.sources.scratch import written
 from tests.llm.corpus import documents, odd_documents
@@ -136,3 +137,8 @@ def test_the_pipeline_on_odd_rows(spark, tmp_path, is_empty):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     packed = segments(corpus_pipeline.run(spark, str(tmp_path)).toArrow())
     assert {row[0] for row in packed} == (set() if is_empty else {None, -(2**62), 4, 5, 6, 7})
+
+
+def test_the_command_line_writes_a_result(spark, data_dir, corpus, tmp_path):
+    main(["packed_sequences", "--data", data_dir, "--output", str(tmp_path / "result")])
+    assert {row[0] for row in segments(parquet.read_table(tmp_path / "result"))} == set(corpus)

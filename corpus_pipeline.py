@@ -6,15 +6,18 @@ column unchanged, whatever its name. An empty table passes through as an empty t
 allowed in any column.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.llm.decontamination import drop_contaminated
 from statloom.llm.inputs import read_benchmark, read_documents, read_training_labels
 from statloom.llm.mixing import cycling_weights, mix_documents
-from statloom.llm.packing import pack_documents
+from statloom.llm.packing import pack_documents, write_packed
 from statloom.llm.simhash import drop_near_duplicates
 from statloom.llm.tokenising import ByteBpe
 from statloom.llm.toxicity import drop_toxic, train_toxicity_model
+from statloom.session import build_session
 from statloom.sources.scratch import written
 
 
@@ -69,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    write_packed(run(build_session("corpus-pipeline"), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()

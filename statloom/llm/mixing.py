@@ -5,7 +5,8 @@ texts most. Here texts are summed up by their *pattern*, the set of sources that
 minimum-cost flow decides how many words each pattern gives to each source. Seeded priorities then
 pick whole documents that add up to those amounts.
 
-Texts are read once and never shuffled. Only totals per source and pattern leave the cluster.
+A plan reads the texts once and never shuffles them. What leaves the cluster follows the number of
+sources, not of documents: totals per pattern, and a few documents at the end of each quota.
 """
 
 from collections import defaultdict

@@ -36,7 +36,9 @@ def require_shared(spark: SparkSession, folder: str | None) -> None:
     if not folder:
         raise RuntimeError(advice)
     proof = spark.sparkContext.applicationId, folder
-    if proof not in _proven_shared and files.qualified(spark, folder).startswith("file:"):
+    if proof in _proven_shared:
+        return
+    if (urlparse(folder).scheme or urlparse(files.qualified(spark, folder)).scheme) == "file":
         marker = f"{folder.rstrip('/')}/marker-{uuid.uuid4().hex}"
         files.write_bytes(spark, marker, b"shared")
         try:

@@ -107,3 +107,11 @@ def test_a_cluster_works_in_the_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster_session(None))
+
+
+def test_a_file_folder_is_refused_unless_executors_can_read_it(spark, tmp_path, monkeypatch):
+    scratch.require_shared(spark, f"file:{tmp_path}/mounted")
+    # To an executor on another machine, a file in a local folder was never written.
+    monkeypatch.setattr(scratch.files, "write_bytes", Mock())
+    with pytest.raises(RuntimeError, match="one machine only"):
+        scratch.require_shared(spark, str(tmp_path / "local"))

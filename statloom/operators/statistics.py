@@ -74,14 +74,20 @@ def moments(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     return _listed(_with_measures(frame, measures), _moments(measures))
 
 
-def describe(
-    frame: DataFrame, measures: Sequence[str], known_moments: DataFrame | None = None
-) -> DataFrame:
+def quartiles(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The exact quartiles of each measure that has a value."""
+    return exact_quantiles(melt(frame, measures), ["measure"], "value", QUARTILES).drop("n")
+
+
+def describe(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each measure's count, mean, sample deviation, range and exact quartiles."""
-    quartiles = exact_quantiles(melt(frame, measures), ["measure"], "value", QUARTILES).drop("n")
+    return summary_of(moments(frame, measures), quartiles(frame, measures))
+
+
+def summary_of(known_moments: DataFrame, known_quartiles: DataFrame) -> DataFrame:
+    """:func:`describe` from its two parts."""
     return (
-        (known_moments or moments(frame, measures))
-        .join(quartiles, "measure", "left")
+        known_moments.join(known_quartiles, "measure", "left")
         .withColumn("n_rows", F.col("n") + F.col("n_missing"))
         .select("measure", "n_rows", "n", "mean", "std", "min", *QUARTILES, "max")
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from statloom.functions.expressions import quoted
 from statloom.operators import binning, frequencies, ranking, statistics
-from statloom.operators.layout import stack_tagged
+from statloom.operators.layout import spread, stack_tagged
 from statloom.session import run_concurrently
 from statloom.sources.warehouse import Warehouse
 
@@ -20,6 +21,9 @@ SCATTER_COLUMNS = (
 
 Pair = tuple[str, str]
 
+# Stores one part of a profile under its name, and returns it as stored.
+Save = Callable[[str, DataFrame], DataFrame]
+
 
 def preview(table: DataFrame, order: str) -> DataFrame:
     """The first and the last rows by a filled, unique column, told apart by ``side``.
@@ -78,33 +82,49 @@ def run_profile(
         saved[part] = warehouse.replace(f"profile_{part}", rows)
         return saved[part]
 
-    def side_by_side(*jobs: Callable[[], object]) -> None:
-        run_concurrently(warehouse.spark, lambda job: job(), jobs)
-
-    def save_columns(info: DataFrame) -> None:
-        save("shape", save("columns", info).select("n_rows", "n_columns").limit(1))
-
-    def save_distributions() -> None:
-        info, moments = statistics.column_info_and_moments(table, measures)
-        side_by_side(
-            lambda: save_columns(info),
-            lambda: save("summary", statistics.describe(table, measures, moments)),
-            lambda: save("histograms", binning.histograms(table, measures, ranges=moments)),
-        )
-
-    def save_relations() -> None:
-        correlations = save("correlations", statistics.correlation_matrix(table, measures))
-        shown = pairs or strongest_pairs(correlations, measures, SCATTER_CHARTS)
-        save("scatter", scatter_numbers(table, shown, correlations))
-
-    jobs = [save_distributions, save_relations]
-    if not measures:
-        jobs = [lambda: save_columns(statistics.column_info(table))]
+    jobs = [lambda: _save_columns(save, statistics.column_info(table))]
+    if measures:
+        jobs = [
+            lambda: _save_distributions(save, table, measures),
+            lambda: _save_relations(save, table, measures, pairs),
+        ]
     if order:
         jobs.append(lambda: save("preview", preview(table, order)))
     if order and categories:
         jobs.append(lambda: save("values", frequencies.unique_values(table, categories, order)))
     if categories:
         jobs.append(lambda: save("grid", frequencies.complete_grid(table, *categories)))
-    side_by_side(*jobs)
+    _side_by_side(table, *jobs)
     return dict(sorted(saved.items()))
+
+
+def _save_columns(save: Save, info: DataFrame) -> None:
+    save("shape", save("columns", info).select("n_rows", "n_columns").limit(1))
+
+
+def _save_distributions(save: Save, table: DataFrame, measures: Sequence[str]) -> None:
+    """One scan gives the shape, the filled counts, the moments and the histograms' ranges."""
+    (info, moments), quartiles = _side_by_side(
+        table,
+        lambda: statistics.column_info_and_moments(table, measures),
+        lambda: statistics.quartiles(table, measures),
+    )
+    _side_by_side(
+        table,
+        lambda: _save_columns(save, info),
+        lambda: save("summary", statistics.summary_of(moments, quartiles)),
+        lambda: save("histograms", binning.histograms(table, measures, ranges=moments)),
+    )
+
+
+def _save_relations(
+    save: Save, table: DataFrame, measures: Sequence[str], pairs: Sequence[Pair]
+) -> None:
+    matrix = statistics.correlation_matrix(spread(table, quoted(measures[0])), measures)
+    correlations = save("correlations", matrix)
+    shown = pairs or strongest_pairs(correlations, measures, SCATTER_CHARTS)
+    save("scatter", scatter_numbers(table, shown, correlations))
+
+
+def _side_by_side(table: DataFrame, *jobs: Callable[[], object]) -> list:
+    return run_concurrently(table.sparkSession, lambda job: job(), jobs)

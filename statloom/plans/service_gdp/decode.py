@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statloom.functions import strict_json
 from statloom.functions.expressions import let
 from statloom.operators.joins import exclude_keys, join_lookup
-from statloom.operators.layout import with_computed
+from statloom.operators.layout import spread, with_computed
 from statloom.sources.scratch import written
 
 ENDPOINTS = VALUES, GROUPS, REGIONS = "values", "groups", "regions"
@@ -30,7 +30,7 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """
     repeated = written(payloads.groupBy("payload_id").count().where("count > 1").drop("count"))
     copies = join_lookup(payloads, repeated, ["payload_id"], "left_semi")
-    singles = exclude_keys(payloads, ["payload_id"], repeated)
+    singles = exclude_keys(spread(payloads, "payload_id"), ["payload_id"], repeated)
     return singles.unionByName(copies.dropDuplicates(["payload_id"]))
 
 

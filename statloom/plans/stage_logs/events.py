@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.operators.layout import with_computed
 from statloom.operators.quantiles import exact_quantiles
 from statloom.operators.sequences import scan_groups
-from statloom.sources.scratch import checkpointed
+from statloom.sources.scratch import written
 from statloom.sources.stage_log import (
     ENDED,
     EXTRACT,
@@ -92,7 +92,7 @@ def stage_events(classified: DataFrame) -> DataFrame:
 
 def load_events(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the events and return them; lines that can't be read go to the quarantine table."""
-    classified = checkpointed(classify_lines(lines))
+    classified = written(classify_lines(lines))
     warehouse.replace(QUARANTINE, classified.where("stray").select("log_name", "line_no", "line"))
     return warehouse.replace(EVENT_TABLE, stage_events(classified))
 

@@ -79,7 +79,8 @@ def bucketed(frame: DataFrame, key: str) -> DataFrame:
     spark = frame.sparkSession
     # Only the catalog can record buckets. The frame keeps them once the table has been looked up.
     name = f"statloom_step_{uuid.uuid4().hex}"
-    writer = frame.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    writer = frame.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
     try:
         writer.saveAsTable(name, "parquet", path=new_folder(spark, "step"))
         return spark.table(name)

@@ -52,6 +52,8 @@ def map_partitions(
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in function(batches):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
+        # Spark reuses the worker, which would otherwise hold on to this task's peak.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(per_partition, schema)
 

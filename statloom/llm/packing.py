@@ -20,7 +20,7 @@ from statloom.llm.tokenising import ByteBpe
 SEQUENCE_LENGTH = 2048
 SHARD_TOKENS = 2**22
 
-_TEXT_BYTES_PER_CALL = 2**23
+_TEXT_BYTES_PER_CALL = 2**22
 
 _COLUMNS = """
 input_ids BINARY, position_ids BINARY, cu_seqlens ARRAY<INT>, doc_ids ARRAY<BIGINT>,

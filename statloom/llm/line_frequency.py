@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import let
-from statloom.llm.documents import row_key, whole_text
+from statloom.llm.documents import whole_text
 from statloom.llm.text_statistics import text_statistics
 from statloom.operators.joins import join_lookup
 from statloom.operators.layout import with_computed
@@ -25,6 +25,9 @@ class LineLimits:
     A line goes if it is in more than ``max_documents`` of a host's documents, or in more than
     ``max_share`` of them and at least ``min_documents``. A document is depleted if fewer than
     ``min_chars_left`` characters remain in its lines, or less than ``min_share_left`` of them.
+
+    Exact copies on a host are one document, since a much-copied article would otherwise lose all
+    its lines in every copy. With ``count_copies``, each id counts by itself.
     """
 
     max_documents: int = 10
@@ -32,6 +35,7 @@ class LineLimits:
     min_documents: int = 3
     min_chars_left: int = 20
     min_share_left: float = 0.3
+    count_copies: bool = False
 
 
 def normalised(text: Column) -> Column:
@@ -53,8 +57,10 @@ def remove_frequent_lines(
     digit always stay. Rows with a null host form one host. A null or empty text is depleted. Long
     texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    keyed = docs.select(row_key(docs, host), F.xxhash64(docs[host]), whole_text())
-    keyed = keyed.toDF("key", "host", "text")
+    keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(docs[host]), whole_text())
+    identity = [F.xxhash64("host", "text").alias("content"), F.crc32("text").alias("checksum")]
+    key = F.struct(*identity, "doc_id") if limits.count_copies else F.struct(*identity)
+    keyed = keyed.toDF("doc_id", "host", "text").withColumn("key", key)
     measured = with_computed(keyed, "statistics", text_statistics(F.col("text")))
     measured = measured.withColumn("chars", F.length(F.replace("text", F.lit("\n"))))
     judged = join_lookup(measured, _removals(keyed, limits), ["key"])
@@ -69,7 +75,7 @@ def remove_frequent_lines(
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     return judged.select(
-        "key.doc_id",
+        "doc_id",
         let(F.split("text", "\n"), remaining).alias("clean_text"),
         F.size(gone).cast("bigint").alias("n_removed_lines"),
         removed_chars.alias("removed_chars"),

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from statloom.llm.line_frequency import LineLimits, remove_frequent_lines
 from statloom.llm.text_statistics import text_statistics
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, odd_ids, prose
@@ -51,6 +53,17 @@ def test_a_small_host_is_judged_by_share(spark):
     assert rows(cleaned.where("removed_chars = 4"), "doc_id") == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("count_copies", [False, True])
+def test_a_much_copied_article_loses_only_its_boilerplate(spark, count_copies):
+    texts = [f"{prose(max(n, 20))}\nmenu" for n in range(40)]
+    limits = LineLimits(count_copies=count_copies)
+    cleaned = remove_frequent_lines(documents(spark, texts), limits=limits)
+    assert rows(cleaned, "doc_id", "clean_text", "depleted") == [
+        *((n, "" if count_copies else prose(20), count_copies) for n in range(21)),
+        *((n, prose(n), False) for n in range(21, 40)),
+    ]
+
+
 def test_odd_rows(spark):
     found = rows(remove_frequent_lines(odd_documents(spark)), "doc_id", "clean_text", "depleted")
     assert [row[:1] for row in found] == odd_ids()

@@ -5,14 +5,14 @@ texts most. Here texts are summed up by their *pattern*, the set of sources that
 minimum-cost flow decides how many words each pattern gives to each source. Seeded priorities then
 pick whole documents that add up to those amounts.
 
-A plan reads the texts once and never shuffles them. What leaves the cluster follows the number of
-sources, not of documents: totals per pattern, and a few documents at the end of each quota.
+A plan reads the texts once and never shuffles them. Only totals per source and per pattern leave
+the cluster, and the number of both is bounded.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import small_frame
@@ -28,6 +28,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 # So many documents on each side of the point where a quota is reached are tried to meet it closely.
 CLOSING_CANDIDATES = 100
 
+# The flow is solved in one process, so its network may have at most so many sources and arcs.
+MAX_SOURCES, MAX_ARCS = 100_000, 1_000_000
+
 
 def cycling_weights(sources: Sequence[Source]) -> list[int]:
     """The weights 1, 2, 3, 1, 2, 3 and so on, for sources in their order."""
@@ -68,7 +71,8 @@ def plan_mix(
     The ``max_patterns`` largest overlaps are nodes of the flow. Texts with any other pattern are
     pooled with each of their sources, which meets the same quotas and limits. Texts without words
     get no copies. Repeated rows all count, and get the same number of copies. A long text is taken
-    whole or not at all, other columns are ignored, and an empty table gives no rows.
+    whole or not at all, other columns are ignored, and an empty table gives no rows. More than
+    ``MAX_SOURCES`` sources, or ``MAX_ARCS`` pairs of a pattern and a source, raise ``ValueError``.
     """
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
@@ -76,7 +80,8 @@ def plan_mix(
     rows = docs.select(row_key(docs, "source"), F.xxhash64("text"), source, size)
     rows = written(rows.toDF("key", "text_hash", "source", "size"))
 
-    totals = dict(rows.groupBy("source").sum("size").collect())
+    totals = rows.groupBy("source").sum("size")
+    totals = dict(_all_rows(totals, MAX_SOURCES, "sources; group them first"))
     names = sorted(totals, key=lambda name: (name is None, name))
     sizes = [totals[name] for name in names]
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
@@ -110,6 +115,13 @@ def mix_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return join_lookup(keyed, plan, ["key"]).select("row", repeats).select("row.*")
 
 
+def _all_rows(totals: DataFrame, bound: int, excess_of: str) -> list[tuple]:
+    found = totals.limit(bound + 1).collect()
+    if len(found) > bound:
+        raise ValueError(f"the mix has more than {bound} {excess_of}")
+    return found
+
+
 def _with_rates(
     units: DataFrame, quotas: Sequence[int], max_repeats: int, max_patterns: int
 ) -> tuple[DataFrame, list[int]]:
@@ -130,7 +142,7 @@ def _with_rates(
     arcs = arcs.groupBy(F.coalesce("node", "no").alias("pool"), "no").sum("size", "words")
 
     distinct, holdings = {}, defaultdict(dict)
-    for pool, source, size, words in sorted(arcs.collect()):
+    for pool, source, size, words in sorted(_all_rows(arcs, MAX_ARCS, "arcs; lower max_patterns")):
         distinct[pool], holdings[pool][source] = size, words
     pools = [
         Pool(distinct[pool], {source: max_repeats * words for source, words in held.items()})
@@ -164,38 +176,44 @@ def _whole_copies(rated: DataFrame, remainders: Sequence[int], seed: int) -> Dat
     queue = queue.join(F.broadcast(quotas), "no")
     queue = written(queue.selectExpr("key", "no", "words", "rate", "total - remainder AS excess"))
 
-    drawn = F.col("excess") <= 0
-    turn = F.row_number().over(Window.partitionBy("no", drawn).orderBy(F.abs("excess")))
-    borders = defaultdict(list)
-    for unit in queue.withColumn("turn", turn).where(F.col("turn") <= CLOSING_CANDIDATES).collect():
-        borders[unit.no].append(unit)
-    swaps = [(unit.key, True) for border in borders.values() for unit in _closing_swaps(border)]
-    swaps = F.broadcast(small_frame(spark, swaps, f"key {KEY_TYPE}, swapped BOOLEAN"))
-
-    whole, rounded_up = F.col("rate").cast("int"), drawn != F.col("swapped").isNotNull()
+    swaps = _closing_swaps(queue).withColumn("swapped", F.lit(True))
+    whole = F.col("rate").cast("int")
+    rounded_up = (F.col("excess") <= 0) != F.col("swapped").isNotNull()
     decided = queue.join(swaps, "key", "left").select("key", whole + rounded_up.cast("int"))
     return rated.where(fraction == 0).select("key", whole.alias("copies")).union(decided)
 
 
-def _closing_swaps(border: list[Row]) -> list[Row]:
-    """The units around a quota's end that should change sides to come nearest to it.
+def _closing_swaps(queue: DataFrame) -> DataFrame:
+    """The ``key`` of each unit around a quota's end that should change sides to come nearest to it.
 
     Either the gap is filled from the waiting units, or the first of them is taken although it is
     too large, and drawn units are given back for its excess.
     """
-    border = sorted(border, key=lambda unit: unit.turn)
-    waiting = [unit for unit in border if unit.excess > 0]
-    first = waiting[0]
-    shortfall, added = _fill(first.words - first.excess, waiting)
-    surplus, given_back = _fill(first.excess, [unit for unit in border if unit.excess <= 0])
-    return added if shortfall <= surplus else [first, *given_back]
-
-
-def _fill(gap: int, units: list[Row]) -> tuple[int, list[Row]]:
-    """Take in turn whatever still fits. Returns what is left of the gap, and the units taken."""
-    taken = []
-    for unit in units:
-        if unit.words <= gap:
-            taken.append(unit)
-            gap -= unit.words
-    return gap, taken
+    drawn = F.col("excess") <= 0
+    turn = F.row_number().over(Window.partitionBy("no", drawn).orderBy(F.abs("excess")))
+    near = queue.withColumn("turn", turn).where(F.col("turn") <= CLOSING_CANDIDATES)
+    unit = F.struct("turn", "words", "excess", "key")
+    borders = near.groupBy("no").agg(
+        F.sort_array(F.collect_list(F.when(drawn, unit))).alias("drawn"),
+        F.sort_array(F.collect_list(F.when(~drawn, unit))).alias("waiting"),
+    )
+    first = F.get("waiting", 0)
+    added = _fill(first["words"] - first["excess"], F.col("waiting")).alias("added")
+    given_back = _fill(first["excess"], F.col("drawn")).alias("given_back")
+    ways = borders.select(first["key"].alias("first"), added, given_back)
+    traded = F.array_append("given_back.keys", F.col("first"))
+    nearer = F.when(F.col("added.gap") <= F.col("given_back.gap"), F.col("added.keys"))
+    return ways.select(F.explode(nearer.otherwise(traded)).alias("key"))
+
+
+def _fill(gap: Column, units: Column) -> Column:
+    """Take in turn whatever still fits. Gives the ``gap`` that is left, and the ``keys`` taken."""
+
+    def state(gap: Column, keys: Column) -> Column:
+        return F.struct(gap.alias("gap"), keys.alias("keys"))
+
+    def take(so_far: Column, unit: Column) -> Column:
+        taken = state(so_far["gap"] - unit["words"], F.array_append(so_far["keys"], unit["key"]))
+        return F.when(unit["words"] <= so_far["gap"], taken).otherwise(so_far)
+
+    return F.aggregate(units, state(gap, F.array().cast(f"ARRAY<{KEY_TYPE}>")), take)

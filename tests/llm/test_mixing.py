@@ -71,6 +71,22 @@ def test_shared_texts_are_left_to_the_source_that_needs_them(spark, max_patterns
     assert sum(taken[80:]) == pytest.approx(own_words, abs=60)
 
 
+def test_each_of_many_small_sources_comes_within_half_a_document(spark):
+    records = [(n, prose(n, 5 + n % 23), None, f"site {n % 300}") for n in range(3000)]
+    plan = mixing.plan_mix(documents(spark, records), mixing.cycling_weights)
+    totals = rows(plan.groupBy("source", "target").sum("taken"))
+    assert len(totals) == 300
+    assert max(abs(taken - round(target)) for _, target, taken in totals) <= 27 / 2
+
+
+@pytest.mark.parametrize("bound, message", [("MAX_SOURCES", "2 sources"), ("MAX_ARCS", "2 arcs")])
+def test_too_large_a_network_is_refused(spark, monkeypatch, bound, message):
+    monkeypatch.setattr(mixing, bound, 2)
+    docs = documents(spark, [(n, prose(n), None, source) for n, source in enumerate("abc")])
+    with pytest.raises(ValueError, match=message):
+        mixing.plan_mix(docs, mixing.cycling_weights)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     plan = rows(mixing.plan_mix(docs, mixing.cycling_weights), "doc_id", "copies")

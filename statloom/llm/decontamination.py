@@ -30,22 +30,26 @@ from statloom.sources.scratch import written
 # The kinds of token. A slot's value has its kind in the two lowest bits.
 PLAIN, NUMBER, UNIT, NAME = range(4)
 
-# English number words.
+# English number words and their digits. Commas part the values, and spaces the spellings of one.
 NUMBER_WORDS = """
-zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-thousand million billion dozen
+0 zero, 1 one, 2 two, 3 three, 4 four, 5 five, 6 six, 7 seven, 8 eight, 9 nine, 10 ten, 11 eleven,
+12 twelve dozen, 13 thirteen, 14 fourteen, 15 fifteen, 16 sixteen, 17 seventeen, 18 eighteen,
+19 nineteen, 20 twenty, 30 thirty, 40 forty, 50 fifty, 60 sixty, 70 seventy, 80 eighty, 90 ninety,
+hundred, thousand, million, billion
 """
 
-# Units of length, mass, volume, time, money and other measures.
+# Units of length, mass, volume, time, money and other measures, listed in the same way.
 UNIT_WORDS = """
-mm cm m km metre metres meter meters centimetre centimetres centimeter centimeters kilometre
-kilometres kilometer kilometers inch inches foot feet ft yard yards mile miles mph acre acres
-mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons tonne tonnes
-ml l litre litres liter liters cup cups pint pints gallon gallons
-second seconds minute minutes hour hours day days week weeks month months year years
-cent cents dollar dollars euro euros pence yen rupee rupees
-percent degree degrees watt watts volt volts joule joules calorie calories
+mm millimetre millimetres millimeter millimeters, cm centimetre centimetres centimeter centimeters,
+m metre metres meter meters, km kilometre kilometres kilometer kilometers,
+inch inches, ft foot feet, yard yards, mile miles, mph, acre acres,
+mg milligram milligrams, g gram grams, kg kilogram kilograms,
+oz ounce ounces, lb lbs pound pounds, ton tons tonne tonnes,
+ml millilitre millilitres milliliter milliliters, l litre litres liter liters,
+cup cups, pint pints, gallon gallons,
+second seconds, minute minutes, hour hours, day days, week weeks, month months, year years,
+cent cents, dollar dollars, euro euros, pence, yen, rupee rupees,
+percent, degree degrees, watt watts, volt volts, joule joules, calorie calories
 """
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -157,14 +161,14 @@ def template_tokens(words: Words) -> Tokens:
     """The words with a placeholder for each number, unit and name.
 
     Any capitalised word counts as a name. Adjoining words of one kind, as in "1,250" or "Mary Ann",
-    fill a single slot.
+    fill a single slot. "Seven" and "7" are one value, and so are "km" and "kilometres".
     """
-    hashes = words.hashes[0]
+    hashes = words.hashes[0].copy()
     kinds = np.select([words.numeric, words.capitalised], [NUMBER, NAME], PLAIN).astype(np.uint64)
-    known, known_kinds = _lexicon()
+    known, known_kinds, known_values = _lexicon()
     nearest = np.searchsorted(known, hashes) % len(known)
     listed = np.flatnonzero(known.take(nearest) == hashes)
-    kinds[listed] = known_kinds[nearest[listed]]
+    kinds[listed], hashes[listed] = known_kinds[nearest[listed]], known_values[nearest[listed]]
 
     continued = (kinds != PLAIN) & (kinds == np.roll(kinds, 1)) & (words.gap == 1)
     firsts = np.flatnonzero(~(continued & (words.row == np.roll(words.row, 1))))
@@ -235,11 +239,15 @@ def _window_hashes(tokens: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[i
 
 
 @cache
-def _lexicon() -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the listed words, and the kind of each."""
-    words = split_words([NUMBER_WORDS, UNIT_WORDS])
-    order = np.argsort(words.hashes[0])
-    return words.hashes[0][order], np.uint64([NUMBER, UNIT])[words.row[order]]
+def _lexicon() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of the listed words, the kind of each, and its first spelling's hash."""
+    numbers, units = NUMBER_WORDS.split(","), UNIT_WORDS.split(",")
+    words = split_words(numbers + units)
+    hashes = words.hashes[0]
+    kinds = np.where(words.row < len(numbers), NUMBER, UNIT).astype(np.uint64)
+    values = hashes[np.searchsorted(words.row, words.row)]
+    order = np.argsort(hashes)
+    return hashes[order], kinds[order], values[order]
 
 
 def _consistent(bindings: Column) -> Column:

@@ -46,6 +46,21 @@ def test_changed_values_are_caught_if_they_are_consistent(spark):
     assert dict(zip(cases, verdicts)) == cases
 
 
+def test_other_spellings_of_a_value_are_that_value(spark):
+    question = (
+        "a rope of {} is cut from a coil, and then another rope of {} is cut from the same coil"
+    ).format
+    cases = {
+        question("1 foot", "one ft"): True,
+        question("seven kilometres", "7 km"): True,
+        question("7 km", "8 km"): False,
+        question("7 km", "7 miles"): False,
+    }
+    items = benchmark(spark, [question("12 yards", "12 yards")])
+    found = rows(contamination_report(documents(spark, cases), items), "doc_id", "contaminated")
+    assert found == list(enumerate(cases.values()))
+
+
 def test_no_window_spans_two_documents(spark):
     halves = [prose(1, 20)[:50], prose(1, 20)[50:]]
     docs = documents(spark, ["why is the", "straße so green", *halves]).coalesce(1)

@@ -20,6 +20,9 @@ from statloom.sources.scratch import new_folder
 # Work arrays are many times larger than their text. At this size they stay in the CPU's cache.
 BLOCK_BYTES = 2**17
 
+# The JVM and every Python worker each hold a few batches, and keep that memory between tasks.
+BATCH_BYTES, BATCH_BYTES_SETTING = 2**22, "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: WeakSet = WeakSet()
 
 
@@ -28,7 +31,7 @@ def text_udf(function: Callable[..., Sequence], result_type: str) -> Callable[..
 
     Columns after the text reach ``function`` as arrays of the same rows.
     """
-    _supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -45,7 +48,7 @@ def map_partitions(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields dicts of the ``columns``, given as DDL."""
-    _supply_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -90,6 +93,13 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. It gets small Arrow batches unless it names a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
     if spark.sparkContext in _supplied_contexts:

@@ -9,6 +9,7 @@ thousands of pieces, which leaves well under one percent of padding, and nothing
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from statloom.llm.tokenising import ByteBpe
 SEQUENCE_LENGTH = 2048
 SHARD_TOKENS = 2**22
 
-_TEXT_BYTES_PER_CALL = 2**22
+# These bound a worker's memory, and have no effect on the sequences.
+_TEXT_BYTES_PER_CALL, _TOKENS_PER_BATCH = 2**21, 2**18
 
 _COLUMNS = """
 input_ids BINARY, position_ids BINARY, cu_seqlens ARRAY<INT>, doc_ids ARRAY<BIGINT>,
@@ -28,6 +30,14 @@ doc_offsets ARRAY<BIGINT>, n_tokens INT, n_padding INT
 """
 
 
+class Piece(NamedTuple):
+    """A document's token ``ids`` from ``offset`` on, no more than fit in one sequence."""
+
+    doc_id: int | None
+    offset: int
+    ids: np.ndarray
+
+
 class CapacityTree:
     """Open sequences by their free room. Each node holds the greatest room on offer below it."""
 
@@ -95,7 +105,7 @@ def pack_documents(
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for shard in _shards(batches, shared.value, shard_tokens):
-            yield _packed(shard, shared.value, sequence_length)
+            yield from _packed(shard, shared.value, sequence_length)
 
     texts = docs.where("text <> ''").selectExpr("bigint(doc_id) AS doc_id", "text")
     return map_partitions(texts, pack_task, _COLUMNS)
@@ -140,30 +150,38 @@ def _shards(
         yield shard
 
 
-def _packed(shard: list[tuple[int | None, np.ndarray]], tokenizer: ByteBpe, length: int) -> dict:
-    doc_ids, offsets, pieces = zip(
-        *(
-            (doc_id, offset, ids[offset : offset + length])
-            for doc_id, ids in shard
-            for offset in range(0, len(ids), length)
-        )
-    )
-    bins = best_fit_decreasing([len(piece) for piece in pieces], length)
+def _packed(
+    shard: list[tuple[int | None, np.ndarray]], tokenizer: ByteBpe, length: int
+) -> Iterator[dict]:
+    """A shard's sequences. All are planned together, but only a few are laid out at a time."""
+    pieces = [
+        Piece(doc_id, offset, ids[offset : offset + length])
+        for doc_id, ids in shard
+        for offset in range(0, len(ids), length)
+    ]
+    bins = best_fit_decreasing([len(piece.ids) for piece in pieces], length)
+    sequences = [[pieces[item] for item in items] for items in bins]
+    n_rows = max(1, _TOKENS_PER_BATCH // length)
+    for first in range(0, len(sequences), n_rows):
+        yield _laid_out(sequences[first : first + n_rows], tokenizer, length)
+
+
+def _laid_out(sequences: list[list[Piece]], tokenizer: ByteBpe, length: int) -> dict:
     ramp = np.arange(length, dtype="<u2" if length <= 2**16 else "<u4")
-    ids = np.full((len(bins), length), tokenizer.end_of_text, tokenizer.dtype)
+    ids = np.full((len(sequences), length), tokenizer.end_of_text, tokenizer.dtype)
     positions = np.zeros(ids.shape, ramp.dtype)
-    bounds = [[0] for _ in bins]
-    for row, items in enumerate(bins):
-        for piece in (pieces[item] for item in items):
-            segment = slice(bounds[row][-1], bounds[row][-1] + len(piece))
-            ids[row, segment], positions[row, segment] = piece, ramp[: len(piece)]
+    bounds = [[0] for _ in sequences]
+    for row, pieces in enumerate(sequences):
+        for piece in pieces:
+            segment = slice(bounds[row][-1], bounds[row][-1] + len(piece.ids))
+            ids[row, segment], positions[row, segment] = piece.ids, ramp[: len(piece.ids)]
             bounds[row].append(segment.stop)
     return {
         "input_ids": [row.tobytes() for row in ids],
         "position_ids": [row.tobytes() for row in positions],
         "cu_seqlens": bounds,
-        "doc_ids": [[doc_ids[item] for item in items] for items in bins],
-        "doc_offsets": [[offsets[item] for item in items] for items in bins],
+        "doc_ids": [[piece.doc_id for piece in pieces] for pieces in sequences],
+        "doc_offsets": [[piece.offset for piece in pieces] for pieces in sequences],
         "n_tokens": [ends[-1] for ends in bounds],
         "n_padding": [length - ends[-1] for ends in bounds],
     }

@@ -77,6 +77,16 @@ def test_texts_come_back_from_the_written_matrices(spark, tokenizer, tmp_path):
     assert sum(table["n_padding"].to_pylist()) < 0.05 * 128 * len(table)
 
 
+def test_a_shard_of_many_batches_is_packed_as_a_whole(spark):
+    bytewise = ByteBpe({bytes([byte]): byte for byte in range(256)})
+    # Each long text leaves just the room for a short one, and those come megabytes later.
+    texts = ["a" * 1499] * 2000 + ["b" * 547] * 2000
+    table = packing.pack_documents(documents(spark, texts).coalesce(1), bytewise).toArrow()
+    assert table["n_padding"].to_pylist() == [0] * 2000
+    expected = [(n, 0, [*text.encode(), bytewise.end_of_text]) for n, text in enumerate(texts)]
+    assert sorted(segments(table)) == expected
+
+
 def test_a_large_vocabulary_takes_four_bytes(spark):
     wide = ByteBpe({bytes([byte]): 70_000 + byte for byte in range(256)})
     table = packing.pack_documents(documents(spark, ["AB"]), wide, 4).toArrow()

@@ -161,7 +161,8 @@ def template_tokens(words: Words) -> Tokens:
     """The words with a placeholder for each number, unit and name.
 
     Any capitalised word counts as a name. Adjoining words of one kind, as in "1,250" or "Mary Ann",
-    fill a single slot. "Seven" and "7" are one value, and so are "km" and "kilometres".
+    fill a single slot, and their order counts. "Seven" and "7" are one value, and so are "km" and
+    "kilometres".
     """
     hashes = words.hashes[0].copy()
     kinds = np.select([words.numeric, words.capitalised], [NUMBER, NAME], PLAIN).astype(np.uint64)
@@ -171,7 +172,10 @@ def template_tokens(words: Words) -> Tokens:
     kinds[listed], hashes[listed] = known_kinds[nearest[listed]], known_values[nearest[listed]]
 
     continued = (kinds != PLAIN) & (kinds == np.roll(kinds, 1)) & (words.gap == 1)
-    firsts = np.flatnonzero(~(continued & (words.row == np.roll(words.row, 1))))
+    continued &= words.row == np.roll(words.row, 1)
+    firsts, later = np.flatnonzero(~continued), np.flatnonzero(continued)
+    place_in_slot = later - firsts[np.searchsorted(firsts, later) - 1]
+    hashes[later] = scrambled(hashes[later] + place_in_slot.astype(np.uint64))
     values, kinds = np.add.reduceat(hashes, firsts), kinds[firsts]
     slots = np.where(kinds == PLAIN, kinds, (values << np.uint64(2)) | kinds)
     return Tokens(words.row[firsts], np.where(kinds == PLAIN, values, scrambled(kinds)), slots)

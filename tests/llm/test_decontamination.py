@@ -32,6 +32,7 @@ def test_changed_values_are_caught_if_they_are_consistent(spark):
         ORIGINAL[:80]: ([0], False),
         ORIGINAL.replace("river", "wide river"): ([0], False),
         asked("Mary Ann", "Émile", "Mary Ann", "Émile"): ([0], True),
+        asked("Lee Chan", "Chan Lee", "Lee Chan", "Chan Lee"): ([0], True),
         asked("Mia", "Leo", "Leo", "Ben"): ([], False),
         asked("Mia", "Mia", "Mia", "Mia"): ([], False),
         ORIGINAL[:45]: ([], False),
@@ -53,6 +54,8 @@ def test_other_spellings_of_a_value_are_that_value(spark):
     cases = {
         question("1 foot", "one ft"): True,
         question("seven kilometres", "7 km"): True,
+        question("3/4 inch", "3/4 inches"): True,
+        question("3/4 inch", "4/3 inches"): False,
         question("7 km", "8 km"): False,
         question("7 km", "7 miles"): False,
     }

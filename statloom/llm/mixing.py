@@ -59,7 +59,6 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    max_patterns: int = 10_000,
 ) -> DataFrame:
     """How often each row of ``docs`` (with ``source``) goes into a mix.
 
@@ -68,10 +67,9 @@ def plan_mix(
     The mix has ``budget`` times the words of the corpus. ``weights`` maps sources to weights, with
     0 for any other, or gives the weights for all sources in code point order with null last.
 
-    The ``max_patterns`` largest overlaps are nodes of the flow. Texts with any other pattern are
-    pooled with each of their sources, which meets the same quotas and limits. Texts without words
-    get no copies. Repeated rows all count, and get the same number of copies. A long text is taken
-    whole or not at all, other columns are ignored, and an empty table gives no rows. More than
+    Every pattern is a node of the flow, however few words it has. Texts without words get no
+    copies. Repeated rows all count, and get the same number of copies. A long text is taken whole
+    or not at all, other columns are ignored, and an empty table gives no rows. More than
     ``MAX_SOURCES`` sources, or ``MAX_ARCS`` pairs of a pattern and a source, raise ``ValueError``.
     """
     spark = docs.sparkSession
@@ -92,7 +90,7 @@ def plan_mix(
 
     units = rows.where("size > 0").groupBy("key", "text_hash", "no", "size")
     units = units.agg(F.sum("size").alias("words"))
-    rated, remainders = _with_rates(units, [round(t) for t in targets], max_repeats, max_patterns)
+    rated, remainders = _with_rates(units, [round(t) for t in targets], max_repeats)
     copies = F.zeroifnull("copies")
     return join_lookup(rows, _whole_copies(rated, remainders, seed), ["key"]).select(
         "key.doc_id",
@@ -123,7 +121,7 @@ def _all_rows(totals: DataFrame, bound: int, excess_of: str) -> list[tuple]:
 
 
 def _with_rates(
-    units: DataFrame, quotas: Sequence[int], max_repeats: int, max_patterns: int
+    units: DataFrame, quotas: Sequence[int], max_repeats: int
 ) -> tuple[DataFrame, list[int]]:
     """Give each unit the ``rate`` at which the flow reads its pattern for its source.
 
@@ -134,15 +132,11 @@ def _with_rates(
     holders = F.sort_array(F.collect_list(F.struct("no", "words"))).alias("holders")
     pattern = F.when(F.size("holders") > 1, F.xxhash64("holders.no"))
     texts = written(held.groupBy("text_hash", "size").agg(holders).withColumn("pattern", pattern))
-    shared = texts.dropna(subset=["pattern"])
-    largest = shared.groupBy("pattern").agg(F.sum("size").alias("size"))
-    largest = largest.orderBy(F.desc("size"), "pattern").limit(max_patterns)
-    nodes = F.broadcast(written(largest.select("pattern", F.col("pattern").alias("node"))))
-    arcs = texts.join(nodes, "pattern", "left").select("node", "size", F.inline("holders"))
-    arcs = arcs.groupBy(F.coalesce("node", "no").alias("pool"), "no").sum("size", "words")
+    arcs = texts.select("pattern", "size", F.inline("holders"))
+    arcs = arcs.groupBy(F.coalesce("pattern", "no").alias("pool"), "no").sum("size", "words")
 
     distinct, holdings = {}, defaultdict(dict)
-    for pool, source, size, words in sorted(_all_rows(arcs, MAX_ARCS, "arcs; lower max_patterns")):
+    for pool, source, size, words in sorted(_all_rows(arcs, MAX_ARCS, "arcs; group the sources")):
         distinct[pool], holdings[pool][source] = size, words
     pools = [
         Pool(distinct[pool], {source: max_repeats * words for source, words in held.items()})
@@ -154,10 +148,10 @@ def _with_rates(
             rates.append((pool, source, words / held[source]))
             remainders[source] += words % held[source]
 
-    overlapping = shared.join(nodes, "pattern").select("text_hash", "node")
+    overlapping = texts.dropna(subset=["pattern"]).select("text_hash", "pattern")
     pooled = join_lookup(units, overlapping, ["text_hash"])
     rates = F.broadcast(small_frame(spark, rates, "pool BIGINT, no INT, rate DOUBLE"))
-    rated = pooled.withColumn("pool", F.coalesce("node", "no")).join(rates, ["pool", "no"])
+    rated = pooled.withColumn("pool", F.coalesce("pattern", "no")).join(rates, ["pool", "no"])
     return written(rated.select("key", "no", "words", "rate")), remainders
 
 

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -60,15 +60,27 @@ def test_sources_reach_their_targets_in_any_layout(spark):
     assert rows(mixing.plan_mix(docs.repartition(3), mixing.cycling_weights), *columns) == plan
 
 
-@pytest.mark.parametrize("max_patterns, own_words", [(10, 400), (0, 267)])
-def test_shared_texts_are_left_to_the_source_that_needs_them(spark, max_patterns, own_words):
+def test_shared_texts_are_left_to_the_source_that_needs_them(spark):
     shared = [(n, prose(n % 40, 10), None, "small" if n < 40 else "large") for n in range(80)]
     own = [(n, prose(n, 10), None, "large") for n in range(80, 160)]
     weights = {"small": 1, "large": 1}
-    plan = mixing.plan_mix(documents(spark, shared + own), weights, 0.5, max_patterns=max_patterns)
+    plan = mixing.plan_mix(documents(spark, shared + own), weights, 0.5)
     taken = [words for _, words in rows(plan, "doc_id", "taken")]
     assert sum(taken[:40]) == sum(taken[40:]) == 400
-    assert sum(taken[80:]) == pytest.approx(own_words, abs=60)
+    assert sum(taken[80:]) == pytest.approx(400, abs=60)
+
+
+def test_the_smallest_of_over_ten_thousand_overlaps_is_not_repeated(spark):
+    shared = [(f"shared{n}", source) for source in ("small", "large") for n in range(40)]
+    own = [(f"own{n}", "large") for n in range(80)]
+    pairs = enumerate(combinations(range(143), 2))
+    larger = [(prose(n, 41), f"site {site}") for n, pair in pairs for site in pair]
+    records = [(n, text, None, source) for n, (text, source) in enumerate(shared + own + larger)]
+    budget = 80 / (160 + 41 * len(larger))
+    plan = mixing.plan_mix(documents(spark, records), {"small": 1, "large": 1}, budget)
+    taken = [words for _, words in rows(plan, "doc_id", "taken")]
+    assert (sum(taken[80:160]), sum(taken[160:])) == (40, 0)
+    assert taken[:80] == [1] * 40 + [0] * 40
 
 
 def test_each_of_many_small_sources_comes_within_half_a_document(spark):

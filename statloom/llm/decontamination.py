@@ -62,8 +62,11 @@ class MatchRules:
     """A document holds an item if consistent passages cover enough of the item's tokens.
 
     That is ``min_tokens`` of them, or ``min_coverage`` of a short item. Windows have ``window``
-    tokens, of which at least half are plain words. An item shorter than that is one window, and
-    one of fewer than ``shortest_item`` tokens would match by chance and is not searched for.
+    tokens. An item shorter than that is one window, and one of fewer than ``shortest_item`` tokens
+    would match by chance and is not searched for.
+
+    Any two lists of numbers have the same template, so a passage must also keep half a window of
+    the item's wording. Its plain words count, and once each its unchanged names and units.
     """
 
     window: int = 8
@@ -101,13 +104,17 @@ def benchmark_matches(
         (F.col("place") - F.col("start")).alias("shift"),
         F.posexplode(F.arrays_zip("original", "slots")).alias("offset", "binding"),
     )
+    position, is_slot = F.col("start") + F.col("offset"), F.col("binding.original") != 0
     passages = tokens.groupBy("key", "item", "templated", "n_tokens", "shift").agg(
-        F.collect_set(F.col("start") + F.col("offset")).alias("covered"),
-        F.collect_set(F.when(F.col("binding.original") != 0, F.col("binding"))).alias("bindings"),
+        F.collect_set(position).alias("covered"),
+        F.size(F.collect_set(F.when(~is_slot, position))).alias("n_plain"),
+        F.collect_set(F.when(is_slot, F.col("binding"))).alias("bindings"),
     )
+    wording = F.col("n_plain") + F.size(F.filter("bindings", _is_unchanged_word))
+    worded = 2 * wording >= F.least("n_tokens", F.lit(rules.window))
     changed = F.filter("bindings", lambda pair: pair["original"] != pair["slots"])["original"]
     found = (
-        passages.where(_consistent(F.col("bindings")))
+        passages.where(worded & _consistent(F.col("bindings")))
         .groupBy("key", "item", "templated", "n_tokens")
         .agg(_n_united(F.col("covered")).alias("matched"), _n_united(changed).alias("changed"))
         .withColumn("coverage", F.col("matched") / F.col("n_tokens"))
@@ -219,16 +226,14 @@ def _selected_windows(
     text_starts, n_tokens = np.cumsum(lengths) - lengths, lengths.take(tokens.row)
     for size, hashes in _window_hashes(tokens.hashes, sizes):
         starts = select(hashes, size, n_tokens)
-        slots = tokens.slots[starts[:, None] + np.arange(size)].view(np.int64)
-        in_one_text = tokens.row[starts] == tokens.row[starts + size - 1]
-        usable = in_one_text & (2 * np.count_nonzero(slots, axis=1) <= size)
-        if usable.any():
-            starts = starts[usable]
+        starts = starts[tokens.row[starts] == tokens.row[starts + size - 1]]
+        if len(starts):
+            slots = tokens.slots[starts[:, None] + np.arange(size)].view(np.int64)
             rows = tokens.row[starts]
             columns = {
                 "window": hashes[starts].view(np.int64),
                 "place": starts - text_starts[rows],
-                "slots": slots[usable].tolist(),
+                "slots": slots.tolist(),
                 "n_tokens": lengths[rows],
             }
             yield rows, columns
@@ -260,6 +265,10 @@ def _consistent(bindings: Column) -> Column:
     return _all_different(bindings["original"]) & _all_different(names["slots"])
 
 
+def _is_unchanged_word(pair: Column) -> Column:
+    return (pair["original"] == pair["slots"]) & (pair["original"].bitwiseAND(3) != NUMBER)
+
+
 def _all_different(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)
 

@@ -64,6 +64,29 @@ def test_other_spellings_of_a_value_are_that_value(spark):
     assert found == list(enumerate(cases.values()))
 
 
+def test_questions_that_are_mostly_values_are_caught(spark):
+    items = [
+        "Tom runs 5 km in 30 minutes. How far does Tom run in 2 hours?",
+        "What is 15 percent of 80?",
+        "Sort these from the least: " + ", ".join(map(str, range(20))),
+    ]
+    numbers = ", ".join(map(str, range(50, 70)))
+    cases = {
+        "Mia runs 8 km in 45 minutes. How far does Mia run in 3 hours?": ([0], 1, True),
+        "Mia runs 8 km in 45 minutes. How far does Leo run in 3 hours?": ([], 0, False),
+        "What is 20 percent of 90?": ([1], 1, True),
+        "Oslo is 20 km of 90.": ([], 0, False),
+        f"Sort these from the least: {numbers}": ([2], 1, True),
+        numbers: ([], 0, False),
+    }
+    texts = [f"{prose(n)}. {text} {prose(-n)}" for n, text in enumerate(cases)]
+    docs, items = documents(spark, texts), benchmark(spark, items)
+    found = contamination_report(docs, items)
+    found = rows(found, "doc_id", "item_ids", "coverage", "reparameterised")
+    assert dict(zip(cases, (row[1:] for row in found))) == cases
+    assert rows(drop_contaminated(docs, items), "doc_id") == [(1,), (3,), (5,)]
+
+
 def test_no_window_spans_two_documents(spark):
     halves = [prose(1, 20)[:50], prose(1, 20)[50:]]
     docs = documents(spark, ["why is the", "straße so green", *halves]).coalesce(1)

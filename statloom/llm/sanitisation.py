@@ -3,7 +3,7 @@
 The measure is that of Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization" (2016). A protected entity ``c`` holds ``IC = -log p(c)`` of information, and a term
 ``t`` gives away ``PMI = log(p(c, t) / (p(c) p(t)))`` of it. The probabilities are shares of all
-documents, and ``p(c, t)`` counts those that have the term near a mention of the entity. A term
+documents, and ``p(c, t)`` counts those that hold both the entity and the term, anywhere. A term
 whose *disclosure* ``PMI / IC`` reaches the threshold is replaced by a more general one, and removed
 if that still discloses too much.
 """
@@ -33,29 +33,36 @@ STEM_CHARS = 3
 # A task hands on its term counts whenever it holds this many.
 _TERMS_PER_FLUSH = 400_000
 
+# Tasks know the counts of so many of the commonest short terms. That only spares shuffling: the
+# count of any other term is found by a join.
+_COMMON_TERMS, _COMMON_TERM_CHARS = 100_000, 32
+
 _TERM = re.compile(r"\w+")
 
 _FINDINGS = """struct<
     mentions: array<struct<kind: string, start: int, end: int>>,
-    pairs: array<struct<entity: string, term: string>>,
-    places: array<struct<term: string, general: string, start: int, end: int>>
+    entities: array<struct<entity: string, near: array<string>>>,
+    masked: string
 >"""
 
+_PLACES = "array<struct<kind: string, start: int, end: int, general: string>>"
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """What is protected, and how much of it a term may give away.
 
     Every email address, IP address, card and phone number is an entity, and so is each lower-case
-    word in ``protected_terms``. A term is near a mention within ``context_terms`` terms of it. A
-    link has to be seen in ``min_support`` different texts. One is enough by default, because a
-    surname that occurs only beside a phone number does give it away; more spare rare words that
-    stand there by chance. ``broader`` maps lower-case terms to more general ones. Any other term is
-    generalised to its first letters and ``*``.
+    word in ``protected_terms``. A text links its entities to all its terms, or, if
+    ``context_terms`` is given, to those within so many terms of a mention. A link has to be seen in
+    ``min_support`` different texts. One is enough by default, because a surname that occurs only
+    with a phone number does give it away; more spare rare words that stand there by chance.
+    ``broader`` maps lower-case terms to more general ones. Any other term is generalised to its
+    first letters and ``*``.
     """
 
     max_disclosure: float = 0.8
-    context_terms: int = 10
+    context_terms: int | None = None
     min_support: int = 1
     protected_terms: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -69,11 +76,11 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
     A span has a ``kind``, a ``start`` and ``end`` in code points, and its ``replacement``. They are
     ordered by kind as in ``KINDS``, then by start. A revealing term is hidden throughout each
-    document that has it near the entity, and documents without an entity stay as they are. A null
+    document that holds its entity, and documents without an entity stay as they are. A null
     text is empty. A repeated row counts each time in the probabilities, but once as support.
 
     Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
-    Texts are shuffled only if the caller reads ``clean_text``.
+    Texts without an entity are shuffled only if the caller reads ``clean_text``.
     """
     keyed = docs.select(row_key(docs).alias("key"), whole_text().alias("text"))
     examine = text_udf(lambda texts: [_examine(t, policy) for t in as_strings(texts)], _FINDINGS)
@@ -81,17 +88,12 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     n_documents = findings.count()
     findings = findings.where(F.size("mentions") > 0)
 
-    revealing = _revealing_pairs(findings, _term_frequencies(keyed, policy), n_documents, policy)
-    pairs = findings.select("key", F.inline("pairs"))
-    revealed = join_lookup(pairs, written(revealing), ["entity", "term"], "left_semi")
-    risky = revealed.select("key", "term").distinct()
-    too_telling = risky.selectExpr("key", "term AS general", "'removed' AS kind")
-    places = (
-        findings.select("key", F.inline("places"))
-        .transform(join_lookup, risky, ["key", "term"], "left_semi")
-        .transform(join_lookup, too_telling, ["key", "general"])
-        .selectExpr("key", "coalesce(kind, 'generalised') AS kind", "start", "end", "general")
-    )
+    frequencies = written(_term_frequencies(keyed, policy))
+    risky = _revealing_terms(findings, frequencies, n_documents, policy)
+    locate = text_udf(lambda texts, terms: _locate_all(texts, terms, policy), _PLACES)
+    texts = findings.select("key", "key.content", "masked")
+    places = join_lookup(texts, written(risky), ["content"], "inner")
+    places = places.select("key", F.inline(locate("masked", "terms")))
 
     mentions = findings.select("key", F.inline("mentions"))
     hidden = places.unionByName(mentions, allowMissingColumns=True)
@@ -106,27 +108,61 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     return spanned.select("key.doc_id", "spans", clean_text.alias("clean_text"))
 
 
-def _revealing_pairs(
+def _revealing_terms(
     findings: DataFrame, frequencies: DataFrame, n_documents: int, policy: DisclosurePolicy
 ) -> DataFrame:
-    """Each ``entity`` with each ``term`` that discloses too much of it."""
+    """For each text's ``content``, its ``terms`` that disclose too much of one of its entities.
+
+    A term can share at most ``n_entity`` documents with an entity. One that is too common to
+    disclose it even then is not paired with it, which changes no result.
+    """
+    held = findings.select("key.content", F.inline("entities"))
+    held = held.groupBy("content", "entity", "near").agg(F.count("*").alias("n_rows"))
+    entities = held.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
+    rarity = n_documents / F.col("n_entity")
+    # The added 1 keeps rounding errors from ruling out a term on the threshold.
+    ceiling = F.col("n_entity") * F.pow(rarity, 1 - policy.max_disclosure) + 1
+    held = written(join_lookup(held, entities, ["entity"], "inner").withColumn("ceiling", ceiling))
+
+    ceilings = held.groupBy("content").agg(F.max("ceiling").alias("ceiling"))
+    terms = written(_rare_terms(findings, ceilings, frequencies, policy))
+    pairs = join_lookup(terms, held, ["content"], "inner").where("n_term <= ceiling")
+    linked = pairs.where(F.col("near").isNull() | F.array_contains("near", F.col("term")))
     together = (
-        findings.select("key.content", F.inline("pairs"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("content").alias("support"))
+        linked.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.sum("n_rows").alias("n_both"), F.count("*").alias("support"))
         .where(F.col("support") >= policy.min_support)
-        .withColumn("term_hash", F.xxhash64("term"))
     )
-    entities = findings.select(F.explode(F.array_distinct("pairs.entity")).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    frequencies = frequencies.where(F.col("n_term") >= policy.min_support)
-    counted = join_lookup(together, entities, ["entity"], "inner")
-    counted = join_lookup(counted, frequencies, ["term_hash"], "inner")
 
-    information = F.log(n_documents / F.col("n_entity"))
+    information = F.log(rarity)
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
     discloses = (mutual > 0) & (mutual >= policy.max_disclosure * information)
-    return counted.where(discloses).select("entity", "term")
+    revealing = written(together.where(discloses).select("entity", "term"))
+    revealed = join_lookup(pairs, revealing, ["entity", "term"], "left_semi")
+    return revealed.groupBy("content").agg(F.collect_set("term").alias("terms"))
+
+
+def _rare_terms(
+    findings: DataFrame, ceilings: DataFrame, frequencies: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each ``content`` with each ``term`` whose count ``n_term`` is within the text's ceiling."""
+    short = frequencies.where(F.length("term") <= _COMMON_TERM_CHARS)
+    common = dict(short.orderBy(F.desc("n_term")).limit(_COMMON_TERMS).collect())
+    common = findings.sparkSession.sparkContext.broadcast(common)
+
+    def possibly_rare(texts: pa.Array, ceilings: pa.Array) -> list[list[str]]:
+        counts = common.value
+        return [
+            [term for term in _counted_terms(text, policy) if counts.get(term, 0) <= ceiling]
+            for text, ceiling in zip(as_strings(texts), ceilings.to_pylist())
+        ]
+
+    texts = findings.select("key.content", "masked")
+    texts = join_lookup(texts, ceilings, ["content"], "inner")
+    term = F.explode(text_udf(possibly_rare, "array<string>")("masked", "ceiling"))
+    terms = texts.select("content", "ceiling", term.alias("term")).distinct()
+    counted = join_lookup(terms, frequencies, ["term"], "inner")
+    return counted.where("n_term <= ceiling").drop("ceiling")
 
 
 def _term_frequencies(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -135,44 +171,70 @@ def _term_frequencies(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     def count_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = Counter()
         for block in text_blocks(batches):
-            for terms in map(_distinct_terms, as_strings(block["text"])):
-                counts.update(terms.union(map(policy.generalised, terms)))
+            for text in as_strings(block["text"]):
+                counts.update(_counted_terms(text, policy))
             if len(counts) >= _TERMS_PER_FLUSH:
                 yield {"term": list(counts), "n": list(counts.values())}
                 counts.clear()
         yield {"term": list(counts), "n": list(counts.values())}
 
     partial = map_partitions(docs.select("text"), count_per_task, "term STRING, n BIGINT")
-    return partial.groupBy(F.xxhash64("term").alias("term_hash")).agg(F.sum("n").alias("n_term"))
+    return partial.groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def _counted_terms(text: str, policy: DisclosurePolicy) -> set[str]:
+    terms = _distinct_terms(text)
+    return terms.union(map(policy.generalised, terms))
 
 
 def _distinct_terms(text: str) -> set[str]:
     return {term.lower() for _, piece in pieces(text) for term in _TERM.findall(piece)}
 
 
-def _examine(text: str, policy: DisclosurePolicy) -> tuple[list, list, list]:
-    """A text's mentions, its pairs of an entity and a nearby term, and where those terms are."""
+def _examine(text: str, policy: DisclosurePolicy) -> tuple[list, list, str | None]:
+    """A text's mentions, its entities, and, if it has any, the text with the mentions blanked.
+
+    Each entity comes with the terms near it, or with ``None`` if the whole text is its context.
+    """
     mentions = find_identifiers(text)
-    listed = policy.protected_terms and policy.protected_terms & _distinct_terms(text)
-    if not mentions and not listed:
-        return [], [], []
-    masked = _rewrite(text, [(start, end, None) for _, start, end, _ in mentions])
-    terms = []
-    for match in _TERM.finditer(masked):
-        term = match[0].lower()
-        if term in policy.protected_terms:
-            mentions.append(Mention("protected", *match.span(), term))
-        else:
-            terms.append((*match.span(), term))
-
-    pairs, near = set(), {}
-    for mention in mentions:
-        entity, place = f"{mention.kind}:{mention.value}", bisect_left(terms, (mention.start,))
-        for *_, term in terms[max(0, place - policy.context_terms) : place + policy.context_terms]:
-            near[term] = policy.generalised(term)
-            pairs.update([(entity, term), (entity, near[term])])
-    places = [(term, near[term], start, end) for start, end, term in terms if term in near]
-    return [mention[:3] for mention in mentions], sorted(pairs), places
+    if policy.protected_terms and (mentions or policy.protected_terms & _distinct_terms(text)):
+        for match in _TERM.finditer(_blanked(text, mentions)):
+            if match[0].lower() in policy.protected_terms:
+                mentions.append(Mention("protected", *match.span(), match[0].lower()))
+    if not mentions:
+        return [], [], None
+
+    masked, reach = _blanked(text, mentions), policy.context_terms
+    entities = [f"{mention.kind}:{mention.value}" for mention in mentions]
+    near = dict.fromkeys(entities)
+    if reach is not None:
+        terms = [(match.start(), match[0].lower()) for match in _TERM.finditer(masked)]
+        found = {entity: set() for entity in entities}
+        for entity, mention in zip(entities, mentions):
+            place = bisect_left(terms, (mention.start,))
+            for _, term in terms[max(0, place - reach) : place + reach]:
+                found[entity].update([term, policy.generalised(term)])
+        near = {entity: sorted(nearby) for entity, nearby in found.items()}
+    return [mention[:3] for mention in mentions], list(near.items()), masked
+
+
+def _blanked(text: str, mentions: list[Mention]) -> str:
+    return _rewrite(text, [(start, end, None) for _, start, end, _ in mentions])
+
+
+def _locate_all(texts: pa.Array, terms: pa.Array, policy: DisclosurePolicy) -> list[list[tuple]]:
+    return [
+        list(_locate(text, set(revealing), policy))
+        for text, revealing in zip(as_strings(texts), terms.to_pylist())
+    ]
+
+
+def _locate(text: str, revealing: set[str], policy: DisclosurePolicy) -> Iterator[tuple]:
+    """Each place of a revealing term, which is removed if its general form is revealing too."""
+    for match in _TERM.finditer(text):
+        if (term := match[0].lower()) in revealing:
+            general = policy.generalised(term)
+            yield "removed" if general in revealing else "generalised", *match.span(), general
 
 
 def _rewrite_all(texts: pa.Array, spans: pa.Array) -> list[str]:

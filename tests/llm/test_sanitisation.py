@@ -1,11 +1,14 @@
 """All addresses, card numbers, phone numbers and diagnoses here are made up for the tests."""
 
+import math
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from statloom.llm import sanitisation
 from statloom.llm.identifiers import find_identifiers, passes_luhn
 from statloom.llm.sanitisation import DisclosurePolicy, sanitise
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, odd_ids, prose
@@ -89,6 +92,48 @@ def test_a_name_that_occurs_only_beside_a_number_is_hidden(spark):
     assert [text for _, text in found] == ["call que* on [PHONE]", *texts[1:]]
 
 
+def test_a_name_far_from_its_number_is_hidden(spark):
+    filler = "and so on " * 50
+    texts = [f"Quenby {filler}+1 555 010 9999", *[f"quentin {filler}"] * 20]
+    found = rows(sanitise(documents(spark, texts)), "doc_id", "clean_text")
+    assert [text for _, text in found] == [f"que* {filler}[PHONE]", *texts[1:]]
+
+
+def test_a_term_linked_within_a_window_is_hidden_at_any_distance(spark):
+    filler, number = "and so on " * 50, "+1 555 010 9999"
+    texts = [f"Quenby {number}", f"Quenby Zorvex {filler}{number}", *[f"quentin {filler}"] * 100]
+    found = sanitise(documents(spark, texts), DisclosurePolicy(context_terms=10))
+    cleaned = [text for _, text in rows(found, "doc_id", "clean_text")]
+    assert cleaned == ["que* [PHONE]", f"que* Zorvex {filler}[PHONE]", *texts[2:]]
+
+
+@pytest.mark.parametrize("n_common", [1, 100_000])
+def test_hidden_terms_are_those_of_scoring_every_pair(spark, monkeypatch, n_common):
+    monkeypatch.setattr(sanitisation, "_COMMON_TERMS", n_common)
+    policy = DisclosurePolicy()
+    seeds = [*range(120), 0, 0, 7]
+    bodies = [prose(n, 40).split() for n in seeds]
+    held = [[f"a{n}@example.org", f"b{n % 4}@example.org"] if n < 30 else [] for n in seeds]
+    terms = [{*words, *map(policy.generalised, words)} for words in bodies]
+    alone = Counter(one for group in terms + held for one in group)
+    both = Counter((e, t) for entities, own in zip(held, terms) for e in entities for t in own)
+
+    def discloses(entity: str, term: str) -> bool:
+        information = math.log(len(seeds) / alone[entity])
+        mutual = information + math.log(both[entity, term] / alone[term])
+        return mutual >= policy.max_disclosure * information
+
+    def shown(word: str, entities: list[str]) -> str:
+        forms = word, policy.generalised(word)
+        return next((f for f in forms if not any(discloses(e, f) for e in entities)), "[REMOVED]")
+
+    docs = documents(spark, [" ".join(words + entities) for words, entities in zip(bodies, held)])
+    assert [text.split() for _, text in rows(sanitise(docs), "doc_id", "clean_text")] == [
+        [shown(word, entities) for word in words] + ["[EMAIL]"] * len(entities)
+        for words, entities in zip(bodies, held)
+    ]
+
+
 def test_overlapping_identifiers_in_repeated_rows_without_an_id(spark):
     found = sanitise(documents(spark, [(None, "😀 at +1.22.33.244 or 10.0.0.1@example.org.")] * 2))
     assert rows(found, "clean_text") == [("😀 at [PHONE] or [EMAIL].",)] * 2

@@ -30,7 +30,7 @@ def unique_values(frame: DataFrame, columns: Sequence[str], order: str) -> DataF
     )
     filled = F.col("value").isNotNull().cast("int")
     numbered = scan_groups(
-        values,
+        checkpointed(values),
         ["column_name"],
         ["first"],
         totals={"number": F.lit(1), "filled_so_far": filled},

@@ -5,6 +5,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# What a value takes apart from any text or elements in it, and what a sort adds to each row.
+_VALUE_BYTES, _ROW_BYTES = 8, 24
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -17,6 +21,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def bytes_in_memory(frame: DataFrame) -> int:
+    """About how much memory it takes to sort all the rows, found by reading them once.
+
+    The size of files or of a shuffle doesn't tell, since similar rows compress many times over.
+    """
+    numbered = frame.toDF(*(f"_{place}" for place in range(len(frame.columns))))
+    values = (_value_bytes(F.col(column.name), column.dataType) for column in numbered.schema)
+    return numbered.agg(F.sum(sum(values, F.lit(_ROW_BYTES)))).first()[0] or 0
+
+
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, whatever later steps do with it.
 
@@ -49,3 +63,20 @@ def split_by_time(frame: DataFrame, time: str, n_batches: int) -> list[DataFrame
         batches.append(frame.where(earlier))
         frame = frame.where(~earlier | F.col(time).isNull())
     return [*batches, frame]
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value).cast("bigint")
+    elif isinstance(data_type, StructType):
+        content = sum((_value_bytes(value[it.name], it.dataType) for it in data_type), nothing)
+    elif isinstance(data_type, ArrayType):
+        element = data_type.elementType
+        content = F.aggregate(value, nothing, lambda total, it: total + _value_bytes(it, element))
+    elif isinstance(data_type, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        content = keys + _value_bytes(F.map_values(value), ArrayType(data_type.valueType))
+    else:
+        return F.lit(_VALUE_BYTES)
+    return F.zeroifnull(content) + _VALUE_BYTES

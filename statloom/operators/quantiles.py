@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.sequences import scan_groups
+from statloom.sources.scratch import checkpointed
 
 
 def exact_quantiles(
@@ -20,7 +21,7 @@ def exact_quantiles(
     counts = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     weight = F.col("count")
     ranked = scan_groups(
-        counts, keys, [value], totals={"up_to": weight}, remaining={"above": weight}
+        checkpointed(counts), keys, [value], totals={"up_to": weight}, remaining={"above": weight}
     )
     n = F.col("up_to") + F.col("above")
 

@@ -4,8 +4,12 @@ A window function puts each group into one task, and a whole table too if there
 Here the ordered rows are cut into blocks, so a hot group spans many tasks. Each block is processed
 by itself, and what it has to know about the others comes from one summary row per block. The rows
 are shuffled once, to sort them.
+
+More rows make more blocks, not larger ones. The input is read for its size and for the block
+boundaries before it is sorted, so store one that is costly to compute.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from types import MappingProxyType
@@ -14,11 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import constant
-from statloom.sources.scratch import bucketed, checkpointed
+from statloom.operators.layout import bytes_in_memory
+from statloom.sources.scratch import bucketed, checkpointed, separate_keys
 
 # The columns that say in which block a row is, and where in it.
 BLOCK, PLACE = "_block", "_place"
 
+# About how much memory the rows of one block take.
+BLOCK_BYTES = 32 * 2**20
+
 # monotonically_increasing_id() counts the rows of a partition in so many low bits.
 _PLACE_BITS = 33
 
@@ -28,12 +36,24 @@ _NONE: Mapping[str, Column] = MappingProxyType({})
 def sorted_blocks(
     frame: DataFrame, order: Sequence[Column | str], distinct: bool = False
 ) -> DataFrame:
-    """Cut rows into blocks of about equal size along any order, one block per shuffle partition.
+    """Cut rows into blocks of about equal size along any order, each small enough for a task.
 
     The range boundaries are sampled, so the blocks are stored to look the same in every pass. With
     ``distinct``, copies of a row are dropped where the sort brings them together.
     """
-    return bucketed(_cut_into_ranges(frame, order, distinct), BLOCK)
+    n_blocks = _blocks_needed(frame)
+    blocks = _cut_into_ranges(frame, order, n_blocks, distinct)
+    if not n_blocks:
+        return bucketed(blocks, BLOCK)
+    # These numbers keep the order of the blocks, and have each one read by a task of its own.
+    numbers = separate_keys(frame.sparkSession, n_blocks)
+    number = F.coalesce(F.get(constant(numbers, "array<int>"), BLOCK), numbers[-1] + F.col(BLOCK))
+    return bucketed(blocks.withColumn(BLOCK, number), BLOCK, n_blocks)
+
+
+def count_blocks(blocks: DataFrame) -> int:
+    """The number of :func:`sorted_blocks`, each of which is stored as a file."""
+    return len(blocks.inputFiles())
 
 
 def with_ordinal(
@@ -47,7 +67,8 @@ def number_and_count(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> tuple[DataFrame, int]:
     """:func:`with_ordinal`, and the number of rows, which it learns on the way."""
-    return _numbered(checkpointed(_cut_into_ranges(frame, order)), name, start)
+    blocks = _cut_into_ranges(frame, order, _blocks_needed(frame))
+    return _numbered(checkpointed(blocks), name, start)
 
 
 def without_gaps(stored: DataFrame, serial: str, name: str) -> DataFrame:
@@ -135,10 +156,21 @@ def scan_blocks(
     )
 
 
+def _blocks_needed(frame: DataFrame) -> int | None:
+    """At least one block per core; None if all rows fit into one, so that any cut will do."""
+    n_blocks = math.ceil(bytes_in_memory(frame) / BLOCK_BYTES)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(n_blocks, cores) if n_blocks > 1 else None
+
+
 def _cut_into_ranges(
-    frame: DataFrame, order: Sequence[Column | str], distinct: bool = False
+    frame: DataFrame, order: Sequence[Column | str], n_blocks: int | None, distinct: bool = False
 ) -> DataFrame:
-    ranges = frame.repartitionByRange(*order)
+    # Unless their number is given, adaptive execution merges the ranges by their compressed size.
+    if n_blocks:
+        ranges = frame.repartitionByRange(n_blocks, *order)
+    else:
+        ranges = frame.repartitionByRange(*order)
     ranges = (ranges.distinct() if distinct else ranges).sortWithinPartitions(*order)
     serials = ranges.withColumn("_serial", F.monotonically_increasing_id())
     return _with_block_and_place(serials, "_serial")

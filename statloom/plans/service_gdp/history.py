@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.sequences import BLOCK, scan_blocks, sorted_blocks
+from statloom.operators.sequences import BLOCK, count_blocks, scan_blocks, sorted_blocks
 from statloom.plans.service_gdp.decode import PAYLOAD_VERSION
 from statloom.sources.scratch import bucketed, checkpointed
 
@@ -30,7 +30,7 @@ def revisions(values: DataFrame) -> DataFrame:
     """
     # The struct tells "the previous value was null" from "there is no previous value".
     observation = F.struct("value")
-    # Sampling the block boundaries reads the rows once more, and decoding them twice costs more.
+    # Cutting the blocks reads the rows several times, and decoding them again costs more.
     blocks = sorted_blocks(checkpointed(values.drop("run_id")), [*SERIES_KEY, *PAYLOAD_VERSION])
     compared = scan_blocks(
         blocks.drop("payload_id"),
@@ -40,7 +40,7 @@ def revisions(values: DataFrame) -> DataFrame:
     )
     starts = compared.where(~observation.eqNullSafe(F.col("previous"))).drop("previous")
     versions = scan_blocks(
-        bucketed(starts, BLOCK),
+        bucketed(starts, BLOCK, count_blocks(blocks)),
         SERIES_KEY,
         totals={"version": F.lit(1)},
         following={"next": F.struct("fetched_at", "n_later")},

@@ -7,9 +7,13 @@ from urllib.parse import urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statloom.sources import files
 
+# With so many numbers tried for each bucket, it is all but certain that every bucket gets one.
+_TRIES_PER_BUCKET = 32
+
 _proven_shared: set[tuple[str, str]] = set()
 
 
@@ -71,18 +75,35 @@ def written(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def bucketed(frame: DataFrame, key: str) -> DataFrame:
+def bucketed(frame: DataFrame, key: str, n_values: int = 1) -> DataFrame:
     """Like :func:`written`, but windows and groups that include ``key`` then need no shuffle.
 
     Meant for a key of which each partition holds one value; any other would make many small files.
+    One task reads a whole bucket, so give the key's ``n_values`` if they can outnumber the shuffle
+    partitions.
     """
     spark = frame.sparkSession
     # Only the catalog can record buckets. The frame keeps them once the table has been looked up.
     name = f"statloom_step_{uuid.uuid4().hex}"
-    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
-    writer = frame.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    writer = frame.write.bucketBy(_n_buckets(spark, n_values), key)
     try:
         writer.saveAsTable(name, "parquet", path=new_folder(spark, "step"))
         return spark.table(name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def separate_keys(spark: SparkSession, n_values: int) -> list[int]:
+    """Ascending ``int`` keys that :func:`bucketed` keeps apart; fewer if the buckets run out.
+
+    Buckets go by hash, so consecutive numbers would crowd some of them and leave others empty.
+    """
+    n_buckets = _n_buckets(spark, n_values)
+    numbers = spark.range(n_buckets * _TRIES_PER_BUCKET)
+    bucket = F.pmod(F.hash(F.col("id").cast("int")), n_buckets)
+    return sorted(key for _, key in numbers.groupBy(bucket).min("id").collect())[:n_values]
+
+
+def _n_buckets(spark: SparkSession, n_values: int) -> int:
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_values)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))

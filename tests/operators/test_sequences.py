@@ -1,12 +1,15 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators import sequences
-from tests.support import assert_same_rows, executed_plan, frame, rows
+from statloom.session import session_settings
+from tests.support import assert_same_rows, executed_plan, frame, rows, rows_per_task
 
 SCHEMA = "key STRING, number BIGINT, value BIGINT"
 RESULT = ["key", "number", "total", "rest", "before", "after"]
+ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 
 
 def skewed_records() -> list[tuple]:
@@ -63,6 +66,36 @@ def test_a_hot_group_spans_many_blocks(spark):
     assert max(size for _, size in sizes) < 2500
 
 
+def test_a_long_scan_is_split_however_few_the_shuffle_partitions(spark):
+    numbers = spark.range(1_200_000).selectExpr("id % 2 AS key", "id")
+    with session_settings(spark, ONE_PARTITION):
+        ranked = sequences.scan_groups(numbers, ["key"], ["id"], totals={"rank": F.lit(1)})
+        sizes = rows_per_task(ranked.where("rank = id DIV 2 + 1"))
+    assert sum(sizes) == 1_200_000 and max(sizes) < 900_000
+
+
+@pytest.mark.parametrize("max_buckets", [3, 1000])
+def test_blocks_share_a_task_only_if_the_buckets_run_out(spark, monkeypatch, max_buckets):
+    monkeypatch.setattr(sequences, "BLOCK_BYTES", 1000)
+    records = skewed_records()
+    with session_settings(spark, {"spark.sql.sources.bucketing.maxBuckets": str(max_buckets)}):
+        blocks = sequences.sorted_blocks(frame(spark, SCHEMA, records * 2), RESULT[:2], True)
+    found = sequences.scan_blocks(blocks, ["key"], **all_scans())
+    assert_same_rows(rows(found, *RESULT), scanned_one_by_one(records))
+    n_blocks = blocks.select(sequences.BLOCK).distinct().count()
+    assert sequences.count_blocks(blocks) == n_blocks > 30
+    assert len(rows_per_task(found.where("total >= 0"))) == min(n_blocks, max_buckets)
+
+
+@pytest.mark.parametrize("wide", ["text", "array(text)", "map(id, struct(id, text))"])
+def test_few_wide_rows_are_split_however_well_they_compress(spark, wide):
+    texts = spark.range(500).selectExpr("id", "rpad(id, 100000, 'x') AS text")
+    with session_settings(spark, ONE_PARTITION):
+        numbered = sequences.with_ordinal(texts.selectExpr("id", wide), ["id"], "position")
+        assert max(rows_per_task(numbered)) < 400
+    assert rows(numbered, "id", "position") == [(number, number) for number in range(500)]
+
+
 def test_with_ordinal_has_no_gaps(spark):
     numbered = sequences.with_ordinal(spark.range(1000), [F.desc("id")], "position", start=5)
     assert rows(numbered) == [(number, 1004 - number) for number in range(1000)]

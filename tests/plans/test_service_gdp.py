@@ -3,8 +3,9 @@ import json
 import pytest
 
 from statloom.plans.service_gdp import decode, history, jobs, runs
+from statloom.session import session_settings
 from tests.samples import REGIONS, answer, at, extract_run, saved
-from tests.support import MADE_UP_FAILURE, failing, logged, rows, table
+from tests.support import MADE_UP_FAILURE, failing, logged, rows, rows_per_task, table
 
 
 def payloads(spark, *records):
@@ -127,6 +128,21 @@ def test_a_value_that_returns_starts_a_new_version(spark, warehouse):
     ]
 
 
+def test_a_long_history_is_split_however_few_the_shuffle_partitions(spark):
+    values = spark.range(600_000).selectExpr(
+        "id AS payload_id",
+        "'NGDPD' AS indicator",
+        "'ALA' AS code",
+        "2025 AS year",
+        "CAST(id DIV 3 AS DOUBLE) AS value",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS fetched_at",
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        versions = history.revisions(values)
+        sizes = rows_per_task(versions.where("version = value + 1 AND n_payloads = 3"))
+    assert sum(sizes) == 200_000 and max(sizes) < 150_000
+
+
 def test_the_newest_label_counts_even_if_it_is_absent(spark):
     entries = [{"label": "a"}, {"label": " a"}, {"label": "a"}, {}]
     answers = (answer(n, n, "groups", {"G": entry}) for n, entry in enumerate(entries))

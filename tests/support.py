@@ -64,6 +64,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
+def rows_per_task(result: DataFrame) -> list[int]:
+    """How many rows each task of a query's last stage gives, if it gives any."""
+    return [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare rows in any order, and doubles within rounding error."""
     actual, expected = (sorted(map(tuple, side), key=_sort_key) for side in (actual, expected))

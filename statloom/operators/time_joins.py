@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.sequences import scan_groups
+from statloom.sources.scratch import written
 
 
 def join_latest(
@@ -51,8 +52,9 @@ def _neighbours(
     )
     timeline = known.unionByName(asked, allowMissingColumns=True).dropna(subset=[*keys, time])
     reading = F.col("reading")
+    # The scan reads the timeline several times, and computing the readings again costs more.
     scanned = scan_groups(
-        timeline,
+        written(timeline),
         keys,
         [time, reading.isNull()],
         preceding={"earlier": reading},

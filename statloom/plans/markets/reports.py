@@ -11,7 +11,7 @@ from statloom.plans.gdp_reports import LARGE_ECONOMY_BILLIONS
 from statloom.plans.regions import by_name, region_lines
 from statloom.plans.service_gdp.decode import GDP_INDICATOR
 from statloom.plans.web_gdp.transform import MILLIONS_PER_BILLION
-from statloom.sources.scratch import checkpointed
+from statloom.sources.scratch import checkpointed, written
 
 
 def reconcile_sources(page_rows: DataFrame, values: DataFrame, regions: DataFrame) -> DataFrame:
@@ -26,15 +26,18 @@ def reconcile_sources(page_rows: DataFrame, values: DataFrame, regions: DataFram
         .withColumn("page_billion", F.col("gdp") / MILLIONS_PER_BILLION)
         .select("page_id", "index", "country", "code", "year", "page_billion", "fetched_at")
     )
+    # The scraped rows are read several times, and parsing the pages again would cost more.
+    scraped = checkpointed(scraped)
+    series = ["code", "year"]
     reported = values.where((F.col("indicator") == GDP_INDICATOR) & F.col("value").isNotNull())
-    reported = best_per_group(reported, ["code", "year", "fetched_at"], [F.desc("payload_id")])
+    # A series that no page names can't be matched, so its values need no sorting.
+    named = written(scraped.select(*series).distinct())
+    reported = join_lookup(reported, named, series, "left_semi")
+    reported = best_per_group(reported, [*series, "fetched_at"], [F.desc("payload_id")])
     reported = reported.selectExpr(
         "code", "year", "fetched_at AS reported_at", "payload_id", "value AS api_billion"
     )
-    # The scraped rows are read twice by the join, and parsing the pages again would cost more.
-    compared = join_latest(
-        checkpointed(scraped), reported, ["code", "year"], "fetched_at", "reported_at"
-    )
+    compared = join_latest(scraped, reported, series, "fetched_at", "reported_at")
     ratio = F.try_divide("page_billion", "api_billion").alias("ratio")
     return compared.select(*scraped.columns, "payload_id", "api_billion", ratio).drop("fetched_at")
 

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from statloom.operators.time_joins import join_latest, join_nearest
 from tests.samples import at
@@ -27,3 +28,17 @@ def test_matches_equal_those_of_a_full_search(spark, join, looks_ahead):
         "read_at",
     )
     assert_same_rows(rows(found), [match(*row) for row in asked])
+
+
+def test_each_reading_is_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(number):
+        calls.add(1)
+        return number
+
+    readings = spark.range(0, 100, 10, 1).select("id", counted("id").alias("value"))
+    found = join_latest(frame(spark, "time BIGINT", [(25,)]), readings, [], "time", "id")
+    assert rows(found) == [(25, 20, 20)]
+    assert calls.value == 10

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -36,6 +37,18 @@ def test_a_scraped_figure_meets_the_last_value_reported_by_then(spark, regions):
     ]
 
 
+def test_only_values_of_series_that_a_page_names_are_sorted(spark, regions):
+    scraped = [(1, 0, "Aland", 6000.0, 2025, at(2)), (1, 1, "Borvia", 6000.0, 1990, at(2))]
+    series = [(code, year) for code in ("ALA", "BOR", "COT") for year in range(1980, 2030)]
+    values = [("NGDPD", code, year, float(year), 1, at(1)) for code, year in series]
+    with patch.object(reports, "best_per_group", wraps=reports.best_per_group) as sort:
+        found = reports.reconcile_sources(
+            frame(spark, PAGE_ROWS, scraped), frame(spark, VALUES, values), regions
+        )
+    assert rows(found, "code", "api_billion") == [("ALA", 2025.0), ("BOR", 1990.0)]
+    assert rows(sort.call_args.args[0], "code", "year") == [("ALA", 2025), ("BOR", 1990)]
+
+
 def test_large_markets_without_business_have_zeros(spark, regions):
     gdp = [("NGDPD", code, 2025, value) for code, value in [("BOR", 100.001), ("ALA", 100.0)]]
     customers = [{"customer_id": number, "country": "Borvia"} for number in (1, 2)]
